@@ -6,7 +6,7 @@ from barforge.operators.scopes import Scope
 
 # The contract that stands for the whole market.
 BENCHMARK = "ZENTAVO=C"
-# Models learn from what was known before this day and are judged on the rest.
+# Models learn from what was known before this day and are assessed on the rest.
 TRAINING_CUTOFF = date(2024, 7, 1)
 # The days for which indicators are rebuilt as they were known then.
 KNOWLEDGE_CUTOFFS = (date(2024, 7, 1), date(2025, 2, 1), date(2025, 3, 1))

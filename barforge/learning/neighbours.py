@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators.matrices import chunks, dense, shared_days
 from barforge.operators.series import clipped_log_returns, has_moves, pack_series
-from barforge.runtime import materialize
+from barforge.runtime import materialize, materialize_counted
 
 BLOCK_SERIES = 2048
 # Cells times days: caps the centres, which every executor gets, at 64 MB.
@@ -46,8 +46,7 @@ def similar_series(
     bars: DataFrame, top: int = 5, min_returns: int = 60, recall: float = 0.92, block_series: int = BLOCK_SERIES
 ) -> DataFrame:
     """Each symbol's ``top`` neighbours by cosine of returns; about ``recall`` of them are the true ones."""
-    series = materialize(_unit_series(bars, min_returns))
-    size = series.count()
+    series, size = materialize_counted(_unit_series(bars, min_returns))
     if size < 2:
         return bars.sparkSession.createDataFrame([], "symbol string, place int, neighbour string, similarity double")
     cells = _train_cells(series, size)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.dates import month_start
 from barforge.operators.series import clipped_log_returns
-from barforge.runtime import materialize
+from barforge.runtime import materialize_counted
 from barforge.sources.filesystem import create_text, read_text
 
 FEATURES = ("drift", "realized")
@@ -65,8 +65,8 @@ def fit_regimes(months: DataFrame, regimes: int = 4, seed: int = 0) -> RegimeMod
 
 def assign_regimes(bars: DataFrame, folder: str) -> DataFrame:
     """Fit the regimes, save them in ``folder`` and give every symbol-month its ``regime``."""
-    months = materialize(symbol_months(bars))
-    if months.isEmpty():
+    months, count = materialize_counted(symbol_months(bars))
+    if not count:
         return months.withColumn("regime", F.lit(None).cast("int"))
     fit_regimes(months).save(bars.sparkSession, folder)
     return months.withColumn("regime", RegimeModel.load(bars.sparkSession, folder).regime())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.numbers import finite
 from barforge.functions.rows import or_zero
-from barforge.runtime import materialize
+from barforge.runtime import materialize_measured
 from barforge.sources.filesystem import create_text, read_text
 
 log = logging.getLogger(__name__)
@@ -50,10 +50,11 @@ def classify(training: DataFrame, held_out: DataFrame, folder: str) -> DataFrame
     else:
         scored = model.transform(as_vectors(held_out))
         scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-    scored = materialize(scored.select(*held_out.columns, "probability").drop("features"))
+    scored, (examples, positives) = materialize_measured(
+        scored.select(*held_out.columns, "probability").drop("features"), F.count("label"), F.count_if("label")
+    )
 
     labelled = scored.select("probability", F.col("label").cast("double")).dropna()
-    examples, positives = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     area = evaluator.evaluate(labelled) if 0 < positives < examples else None
     save_quality(scored.sparkSession, folder, {"examples": examples, "positives": positives, "area_under_roc": area})

@@ -63,7 +63,7 @@ class RunRecorder:
     """Times the stages of a job, and on exit logs a start and an end event per run and stage it reached.
 
     Events are written only after the job's own work, and a failure to write them is merely logged, so
-    lineage never holds up or breaks a load. Set ``runs`` to the judged runs once they are known.
+    lineage never holds up or breaks a load. Set ``runs`` to the assessed runs once they are known.
     """
 
     def __init__(self, events: StoredTable, runs: DataFrame):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barforge.functions.rows import first_label, or_zero
 from barforge.operators.scopes import inside, month_pieces
 from barforge.operators.skew import cut_into_slices, with_max_before
-from barforge.runtime import materialize
+from barforge.runtime import materialize, materialize_counted
 from barforge.schemas import KEY
 
 BATCH_ORDER = ("submitted_at", "batch_id")
@@ -44,13 +44,13 @@ def admit_batches(batches: DataFrame, records: DataFrame, raw: DataFrame, decide
         "repeated_day": F.col("day_count") < F.col("record_count"),
         "open": F.col("has_stray"),
     }
-    verdicts = materialize(
+    verdicts, open_batches = _stored(
         batches.select(*BATCH_HEADER)
         .join(contents, "batch_id", "left")
         .join(decided.select("batch_id", "status"), "batch_id", "left")
         .withColumn("status", F.coalesce("status", first_label(problems, otherwise="accepted")))
     )
-    if not _with_status(verdicts, "open").isEmpty():
+    if open_batches:
         touches = _touches(_with_status(verdicts, "open", "accepted"), records, raw)
         verdicts = _updated(verdicts, _settle_all(touches))
     inserted = F.when(F.col("status") == "accepted", F.col("record_count"))
@@ -75,9 +75,9 @@ def _touches(candidates: DataFrame, records: DataFrame, raw: DataFrame) -> DataF
 
 def _settle_all(touches: DataFrame) -> DataFrame:
     """Settle open batches in passes. Each settles at least every symbol's earliest, and usually nearly all."""
-    outcomes = materialize(_settle_once(touches))
-    while not _with_status(outcomes, "open").isEmpty():
-        outcomes = materialize(_updated(outcomes, _settle_once(_updated(touches, outcomes))))
+    outcomes, open_batches = _stored(_settle_once(touches))
+    while open_batches:
+        outcomes, open_batches = _stored(_updated(outcomes, _settle_once(_updated(touches, outcomes))))
     return outcomes
 
 
@@ -102,6 +102,10 @@ def _settle_once(touches: DataFrame) -> DataFrame:
     )
 
 
+def _stored(verdicts: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_counted(verdicts, F.col("status") == "open")
+
+
 def _with_status(rows: DataFrame, *statuses: str) -> DataFrame:
     return rows.where(F.col("status").isin(*statuses))
 

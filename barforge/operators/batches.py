@@ -4,7 +4,7 @@ A *batch* is what the vendor delivered for one symbol of one run inside the run'
 a day twice would break the raw table's key and is refused as a whole.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.rows import or_zero
@@ -15,10 +15,10 @@ BATCH = ["run_id", "symbol"]
 
 
 def batch_bars(windows: DataFrame, vendor_bars: DataFrame) -> DataFrame:
-    """One row per batch and day, with the run's ``triggered_at`` and whether the batch is ``refused``.
+    """One row per batch and day, with the run's ``triggered_at`` and whether the day was ``repeated``.
 
     One aggregate drops copied rows and spots repeated days, so a batch is down to a row per calendar day
-    before it is joined or windowed.
+    before it is joined.
     """
     days = (
         keyed_deliveries(vendor_bars)
@@ -28,19 +28,17 @@ def batch_bars(windows: DataFrame, vendor_bars: DataFrame) -> DataFrame:
             *[F.min(measure).alias(measure) for measure in MEASURES],
         )
     )
-    refused = F.bool_or("repeated").over(Window.partitionBy(*BATCH))
     return (
         days.join(windows, BATCH)
         .where(F.col("trade_date").between(F.col("start_date"), F.col("end_date")))
-        .select("run_id", "triggered_at", *KEY, *MEASURES, refused.alias("refused"))
+        .select("run_id", "triggered_at", *KEY, *MEASURES, "repeated")
     )
 
 
 def summarize_batches(windows: DataFrame, bars: DataFrame) -> DataFrame:
     """Every window with its batch's ``loaded_rows`` and ``refused`` flag, also if nothing was delivered."""
-    delivered = bars.groupBy(*BATCH).agg(
-        F.count_if(~F.col("refused")).alias("loaded_rows"), F.bool_or("refused").alias("refused")
-    )
+    refused = F.bool_or("repeated")
+    delivered = bars.groupBy(*BATCH).agg(F.when(~refused, F.count("*")).alias("loaded_rows"), refused.alias("refused"))
     return windows.join(delivered, BATCH, "left").withColumns(
         {"loaded_rows": or_zero("loaded_rows"), "refused": F.coalesce("refused", F.lit(False))}
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.rows import or_zero
 from barforge.operators.skew import broadcast_if_small
-from barforge.runtime import materialize
+from barforge.runtime import materialize_counted
 
 SKETCH_ACCURACY = 10_000
 
@@ -20,7 +20,7 @@ def describe(rows: DataFrame, keys: Sequence[str], *more: Column, accuracy: int
     The aggregates in ``more`` are computed along with the others.
     """
     keys, value, margin = list(keys), F.col("value"), min(3 / accuracy, 0.5)
-    summary = materialize(
+    summary, groups = materialize_counted(
         rows.groupBy(*keys).agg(
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("missing_count"),
@@ -41,7 +41,7 @@ def describe(rows: DataFrame, keys: Sequence[str], *more: Column, accuracy: int
         rows.where(value.isNotNull())
         .groupBy(*keys, "value")
         .count()
-        .join(broadcast_if_small(summary.select(*keys, "bracket"), summary.count()), keys)
+        .join(broadcast_if_small(summary.select(*keys, "bracket"), groups), keys)
         .groupBy(*keys, bracketed.alias("value"))
         .agg(F.sum("count").alias("count"), F.count("*").alias("distinct_count"))
         .withColumns({"rank": F.sum("count").over(group.orderBy("value")), "total": F.sum("count").over(group)})

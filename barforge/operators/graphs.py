@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.rows import or_zero, rows_of
-from barforge.runtime import materialize
+from barforge.runtime import materialize, materialize_counted
 
 # Storing a pass costs more than following an edge, so each pass follows several.
 HOPS_PER_PASS = 5
@@ -29,16 +29,13 @@ def degrees(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``origin`` with every ``node`` that it reaches, and the fewest ``hops`` needed."""
     frontier = origins.select("origin", F.col("origin").alias("node"))
-    reached = None
+    reached = frontier.withColumn("hops", F.lit(0)).where("false")
     for depth in count(0, HOPS_PER_PASS):
+        at_far_end = F.col("hops") == depth + HOPS_PER_PASS
         found = _walk(frontier, edges, depth).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
-        if reached is None:
-            reached = found = materialize(found)
-        else:
-            found = materialize(found.join(reached, ["origin", "node"], "left_anti"))
-            reached = reached.unionByName(found)
-        frontier = found.where(F.col("hops") == depth + HOPS_PER_PASS).drop("hops")
-        if frontier.isEmpty():
+        found, frontier_size = materialize_counted(found.join(reached, ["origin", "node"], "left_anti"), at_far_end)
+        reached, frontier = reached.unionByName(found), found.where(at_far_end).drop("hops")
+        if not frontier_size:
             return reached
 
 
@@ -48,14 +45,14 @@ def dependency_waves(edges: DataFrame) -> DataFrame:
     The set of nodes at which a walk of k edges can end shrinks as k grows. A node's wave is the last k for
     which it is in the set, and what is left once the set stops shrinking is fed by a cycle.
     """
-    nodes = materialize(degrees(edges))
-    frontier, size = nodes.select("node"), nodes.count()
-    passes = []
+    nodes, size = materialize_counted(degrees(edges))
+    frontier, passes = nodes.select("node"), []
     for depth in count(0, HOPS_PER_PASS):
-        passes.append(materialize(_walk(frontier, edges, depth).groupBy("node").agg(F.max("hops").alias("hops"))))
-        deepest = depth + HOPS_PER_PASS
-        frontier = passes[-1].where(F.col("hops") == deepest).drop("hops")
-        size, size_before = frontier.count(), size
+        deepest, size_before = depth + HOPS_PER_PASS, size
+        found = _walk(frontier, edges, depth).groupBy("node").agg(F.max("hops").alias("hops"))
+        found, size = materialize_counted(found, F.col("hops") == deepest)
+        passes.append(found)
+        frontier = found.where(F.col("hops") == deepest).drop("hops")
         if size in (0, size_before):
             break
     longest = reduce(DataFrame.unionByName, passes).groupBy("node").agg(F.max("hops").alias("wave"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barforge.functions.dates import utc_date
 from barforge.operators.normalize import ARRIVAL_ORDER, keyed_deliveries, priced_deliveries
 from barforge.operators.skew import broadcast_if_small, cut_into_slices
-from barforge.runtime import materialize
+from barforge.runtime import materialize, materialize_counted
 from barforge.schemas import KEY, MEASURES
 
 HOT_DELIVERIES = 200_000
@@ -24,8 +24,8 @@ def bar_versions(vendor_bars: DataFrame, hot_deliveries: int = HOT_DELIVERIES) -
     which are then stitched together.
     """
     deliveries = keyed_deliveries(vendor_bars).select(*KEY, *ARRIVAL_ORDER, *MEASURES)
-    hot = materialize(deliveries.groupBy(*KEY).count().where(F.col("count") > hot_deliveries).select(*KEY))
-    hot_count = hot.count()
+    sizes = deliveries.groupBy(*KEY).count()
+    hot, hot_count = materialize_counted(sizes.where(F.col("count") > hot_deliveries).select(*KEY))
     hot = broadcast_if_small(hot, hot_count)
 
     ordinary = deliveries.join(hot, list(KEY), "left_anti") if hot_count else deliveries

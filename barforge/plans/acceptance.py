@@ -17,7 +17,7 @@ from barforge.quality.suites import RAW_SUITE
 from barforge.runtime import materialize
 
 
-def judge_products(raw: DataFrame, instruments: DataFrame) -> DataFrame:
+def assess_products(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     """Each product's extent in raw, and whether it lacks a symbol, fails the audit or may be published."""
     audit = Audit(RAW_SUITE, raw.schema)
     tallies = audit.add_up(listed(audit.tally(raw, ["symbol"]), instruments, "product"), ["product"])
@@ -43,7 +43,7 @@ def judge_products(raw: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def promote_products(warehouse: Warehouse, instruments: DataFrame, clock: datetime | None = None) -> DataFrame:
     """Publish the products that pass, build and test the models, and count what each product ends up with."""
-    products = materialize(judge_products(warehouse.raw.read(), instruments))
+    products = materialize(assess_products(warehouse.raw.read(), instruments))
     members = instruments.select("symbol", "product").join(products, "product")
     windows = members.where(F.col("status") == "published").select(
         "symbol",

@@ -6,10 +6,9 @@ from barforge.monitoring.alerts import failed_run_alerts
 from barforge.monitoring.run_events import RunRecorder
 from barforge.plans.load import LoadJob, failed_runs
 from barforge.plans.refresh import build_models
-from barforge.plans.warehouse import Warehouse
+from barforge.plans.warehouse import Warehouse, open_warehouse
 from barforge.runtime import tidy_scratch
-from barforge.sources.filesystem import exists
-from barforge.sources.inputs import input_path, read_inputs
+from barforge.sources.inputs import read_inputs
 
 
 def run_daily(spark: SparkSession, input_dir: str, output_dir: str, name: str = "market") -> Warehouse:
@@ -18,8 +17,7 @@ def run_daily(spark: SparkSession, input_dir: str, output_dir: str, name: str =
     ``input_dir`` holds ``load_runs`` and ``vendor_bars``. If it also holds ``raw_bars`` or ``published_bars``,
     a new warehouse starts from them.
     """
-    paths = [input_path(input_dir, table) for table in ("raw_bars", "published_bars")]
-    warehouse = Warehouse(spark, output_dir, name, *[path if exists(spark, path) else None for path in paths])
+    warehouse = open_warehouse(spark, output_dir, name, input_dir)
     load_and_refresh(warehouse, *read_inputs(spark, input_dir, "load_runs", "vendor_bars"))
     return warehouse
 

@@ -17,9 +17,9 @@ from barforge.operators.scopes import deciding_pieces, inside
 from barforge.plans.replace import replace_pieces
 from barforge.plans.warehouse import Warehouse
 from barforge.quality.rules import Rule
-from barforge.quality.run_audits import judge_runs, report_judged_runs
+from barforge.quality.run_audits import assess_runs, report_assessed_runs
 from barforge.quality.suites import SCOPE_SUITE
-from barforge.runtime import materialize
+from barforge.runtime import materialize, materialize_measured
 from barforge.sources.tables import StoredTable
 
 _WINDOW_COLUMNS = (*RUN_ORDER, "symbol", "start_date", "end_date")
@@ -38,10 +38,12 @@ class LoadJob:
     ):
         self.warehouse = warehouse
         self.rules = rules
-        self.runs = materialize(resolve_runs(load_runs).join(warehouse.run_log.read(), "run_id", "left_anti"))
-        first_id, last_id, oldest = self.runs.agg(
-            F.min("run_id"), F.max("run_id"), F.unix_micros(F.min("triggered_at"))
-        ).first()
+        self.runs, (first_id, last_id, oldest) = materialize_measured(
+            resolve_runs(load_runs).join(warehouse.run_log.read(), "run_id", "left_anti"),
+            F.min("run_id"),
+            F.max("run_id"),
+            F.unix_micros(F.min("triggered_at")),
+        )
         self.has_work = first_id is not None
         # Both filters reach the file scans, so a day's runs do not pay for the whole history of the logs.
         self._deliveries = vendor_bars.where(F.col("run_id").between(F.lit(first_id), F.lit(last_id)))
@@ -55,7 +57,7 @@ class LoadJob:
     @cached_property
     def outcomes(self) -> DataFrame:
         """Every run of this job with its status, failed rules and row counts."""
-        return materialize(judge_runs(self.runs, self.bars, self.rules))
+        return materialize(assess_runs(self.runs, self.bars, self.rules))
 
     def run(self) -> None:
         """Carry out all three stages."""
@@ -82,7 +84,7 @@ class LoadJob:
     def audit(self) -> None:
         """Evaluate the rules for every run that loaded, and store the results under the run."""
         if self.has_work:
-            self.warehouse.run_audits.upsert(report_judged_runs(self.outcomes, self.rules))
+            self.warehouse.run_audits.upsert(report_assessed_runs(self.outcomes, self.rules))
 
     def publish(self) -> None:
         """Replace the windows of the runs that passed in the published table, and finish all runs."""

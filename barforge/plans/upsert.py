@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators.normalize import as_raw, keyed_deliveries, newest_per_bar
 from barforge.plans.warehouse import Warehouse
-from barforge.runtime import materialize
+from barforge.runtime import materialize_measured
 from barforge.schemas import KEY
 
 log = logging.getLogger(__name__)
@@ -26,12 +26,10 @@ def merge_deliveries(warehouse: Warehouse, vendor_bars: DataFrame) -> MergeCount
     deliveries = keyed_deliveries(vendor_bars).drop("run_id")
     stored = warehouse.raw.read(touched=deliveries).select(*KEY, F.col("ingested_at").alias("stored_at"))
     is_new = F.col("stored_at").isNull()
-    changes = materialize(
-        newest_per_bar(deliveries)
-        .join(stored, list(KEY), "left")
-        .where(is_new | (F.col("fetched_at") > F.col("stored_at")))
+    newest = newest_per_bar(deliveries).join(stored, list(KEY), "left")
+    changes, (inserted, updated) = materialize_measured(
+        newest.where(is_new | (F.col("fetched_at") > F.col("stored_at"))), F.count_if(is_new), F.count_if(~is_new)
     )
-    inserted, updated = changes.agg(F.count_if(is_new), F.count_if(~is_new)).first()
     counts = MergeCounts(inserted, updated, untouched=warehouse.raw.read().count() - updated)
     warehouse.raw.upsert(as_raw(changes, F.col("fetched_at")))
     log.info("Merged deliveries into the raw table: %s", counts)

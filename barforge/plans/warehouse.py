@@ -8,9 +8,11 @@ from barforge.monitoring.alerts import alert_outbox
 from barforge.monitoring.run_events import run_event_log
 from barforge.runtime import scratch_folder
 from barforge.schemas import KEY, PUBLISHED, RAW, SNAPSHOT
+from barforge.sources.filesystem import exists
 from barforge.sources.inputs import input_path
 from barforge.sources.tables import BY_TRADE_MONTH, StoredTable, by_utc_month
 
+_BAR_TABLES = ("raw_bars", "published_bars")
 _RUN = "run_id bigint, triggered_at timestamp"
 _WINDOW = "start_date date, end_date date"
 _RULE_RESULT = "run_name string, rule_name string, row_count bigint, unexpected_count bigint, success boolean"
@@ -63,8 +65,19 @@ class Warehouse:
         self.alerts = alert_outbox(spark, f"{self.location}/alerts")
         self.run_events = run_event_log(spark, f"{self.location}/run_events")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that none of the tables uses any more."""
+        tables = [table for table in vars(self).values() if isinstance(table, StoredTable)]
+        return [folder for table in tables for folder in table.superseded_folders()]
+
+
+def open_warehouse(spark: SparkSession, location: str, name: str, data_dir: str) -> Warehouse:
+    """The warehouse in ``location``. If it is new, it starts from those bar tables that ``data_dir`` has."""
+    paths = [input_path(data_dir, table) for table in _BAR_TABLES]
+    return Warehouse(spark, location, name, *[path if exists(spark, path) else None for path in paths])
+
 
 def scratch_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:
     """A new warehouse in the scratch space that starts from the bar tables in ``data_dir``, or empty."""
-    initial = [input_path(data_dir, name) for name in ("raw_bars", "published_bars")] if data_dir else []
+    initial = [input_path(data_dir, name) for name in _BAR_TABLES] if data_dir else []
     return Warehouse(spark, scratch_folder(spark, "warehouse"), f"market_{uuid.uuid4().hex[:12]}", *initial)

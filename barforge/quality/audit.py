@@ -36,7 +36,7 @@ class Verdict:
 
 
 class Audit:
-    """A suite of rules bound to the schema of the table it judges.
+    """A suite of rules bound to the schema of the table it assesses.
 
     Auditing has two steps. ``tally`` counts rows and offenders per group, and ``report`` turns tallies into
     verdicts. Tallies add up, so overlapping slices can share one pass over the table.
@@ -69,10 +69,10 @@ class Audit:
                 counts = counts.unionByName(repeated.select(*by, offenders), allowMissingColumns=True)
         return counts
 
-    def add_up(self, tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Sum tallies per group."""
+    def add_up(self, tallies: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+        """Sum tallies per group, computing the aggregates in ``more`` along with them."""
         counters = ["row_count", *self._counters.values()]
-        return tallies.groupBy(*by).agg(*[F.sum(name).alias(name) for name in counters])
+        return tallies.groupBy(*by).agg(*[F.sum(name).alias(name) for name in counters], *more)
 
     def row_count(self) -> Column:
         """The size of a tallied group. A group that an outer join found no tally for is empty."""

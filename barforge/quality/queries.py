@@ -19,7 +19,7 @@ from barforge.quality.deliveries import repeated_keys, screen_deliveries, unlist
 from barforge.quality.prices import frozen_stretches, impossible_bars, payload_differences, profile_measures, spikes
 from barforge.quality.rule_table import audit_by_rule_table
 from barforge.quality.rules import Between, ColumnSet, NotNull, RowCount, UniqueKey
-from barforge.quality.run_audits import OUTCOME_COLUMNS, audit_one_scope, count_stored_scopes, judge_runs, weekly_trend
+from barforge.quality.run_audits import OUTCOME_COLUMNS, audit_one_scope, count_stored_scopes, assess_runs, weekly_trend
 from barforge.quality.suites import RAW_SUITE, SYMBOL_IN_SET, VALUE_SUITE, raw_rules
 from barforge.runtime import materialize, scratch_folder
 from barforge.schemas import KEY, RAW
@@ -77,7 +77,7 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run would get, which rules it would fail and how many rows it would load and publish."""
     load_runs, vendor_bars = read_inputs(spark, data_dir, "load_runs", "vendor_bars")
     runs = resolve_runs(load_runs)
-    return judge_runs(runs, batch_bars(run_windows(runs), vendor_bars), VALUE_SUITE).select(*OUTCOME_COLUMNS)
+    return assess_runs(runs, batch_bars(run_windows(runs), vendor_bars), VALUE_SUITE).select(*OUTCOME_COLUMNS)
 
 
 def count_scope(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ class UniqueValues(UniqueKey):
 
 @dataclass(frozen=True)
 class RowRule(Rule):
-    """A rule that judges each row by itself."""
+    """A rule that assesses each row by itself."""
 
     @abstractmethod
     def offends(self, schema: StructType) -> Column:

@@ -1,4 +1,4 @@
-"""Audits of scopes and of load runs. All runs are judged together, in one pass over the bars."""
+"""Audits of scopes and of load runs. All runs are assessed together, in one pass over the bars."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.dates import utc_date, week_start
 from barforge.functions.rows import first_label, or_zero
+from barforge.operators.batches import BATCH
 from barforge.operators.instruments import mark_listed
 from barforge.operators.normalize import with_provenance
 from barforge.operators.runs import run_windows, usable
@@ -18,8 +19,8 @@ from barforge.schemas import KEY, RAW
 
 OUTCOME_COLUMNS = ("run_id", "status", "failed_rules", "loaded_rows", "published_rows")
 
-# Counted along with a suite, so that one aggregate settles a run's whole outcome.
-_REFUSED = Never("batch_refused", "refused")
+# Counted along with a suite, so that one pass settles a run's whole outcome.
+_REPEATED_DAY = Never("repeated_day", "repeated")
 
 
 def audit_one_scope(
@@ -56,24 +57,26 @@ def count_stored_scopes(runs: DataFrame, raw: DataFrame) -> DataFrame:
     return tallies.select("run_id", "triggered_at", "start_date", "end_date", audit.row_count().alias("raw_rows"))
 
 
-def judge_runs(runs: DataFrame, bars: DataFrame, rules: Sequence[Rule] = SCOPE_SUITE) -> DataFrame:
+def assess_runs(runs: DataFrame, bars: DataFrame, rules: Sequence[Rule] = SCOPE_SUITE) -> DataFrame:
     """Every resolved run with its outcome and the tally behind it.
 
     A run's write replaces its whole scope, so right after it the scope holds exactly the run's batch
     ``bars``. Auditing those gives the verdict it would get alone, whatever other runs overwrite later.
     ``status`` becomes 'invalid', 'load_failed', 'audit_failed' or 'published'.
     """
-    audit = Audit([*rules, _REFUSED], RAW)
+    audit = Audit([*rules, _REPEATED_DAY], RAW)
     # Batches are matched on their run's own symbols, which are the allowed set of its audit.
     rows = with_provenance(bars).withColumns({"ingested_at": F.col("triggered_at"), "is_listed": F.lit(True)})
     problems = {
         "invalid": F.col("status") != "ok",
-        "load_failed": audit.offenders(_REFUSED) > 0,
+        "load_failed": audit.offenders(_REPEATED_DAY) > 0,
         "audit_failed": F.col("failed_rules").isNotNull(),
     }
-    loaded_rows = audit.row_count() - audit.offenders(_REFUSED)
+    loaded = F.sum(F.when(audit.succeeds(_REPEATED_DAY), audit.row_count())).alias("loaded_rows")
+    tallies = audit.add_up(audit.tally(rows, BATCH), ["run_id"], loaded)
+    loaded_rows = or_zero("loaded_rows")
     return (
-        runs.join(audit.tally(rows, ["run_id"]), "run_id", "left")
+        runs.join(tallies, "run_id", "left")
         .withColumn("failed_rules", audit.failed_rules())
         .withColumn("status", first_label(problems, otherwise="published"))
         .withColumns(
@@ -86,9 +89,9 @@ def judge_runs(runs: DataFrame, bars: DataFrame, rules: Sequence[Rule] = SCOPE_S
     )
 
 
-def report_judged_runs(judged: DataFrame, rules: Sequence[Rule] = SCOPE_SUITE) -> DataFrame:
-    """One verdict per rule for the runs that ``judge_runs`` got as far as auditing."""
-    return _run_report(Audit(rules, RAW), judged.where(F.col("status").isin("audit_failed", "published")))
+def report_assessed_runs(assessed: DataFrame, rules: Sequence[Rule] = SCOPE_SUITE) -> DataFrame:
+    """One verdict per rule for the runs that ``assess_runs`` got as far as auditing."""
+    return _run_report(Audit(rules, RAW), assessed.where(F.col("status").isin("audit_failed", "published")))
 
 
 def _run_report(audit: Audit, tallies: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barforge.sources.filesystem import temporary_folder
 
@@ -17,6 +18,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # Call-site capture and per-session class loaders add a fixed cost to every expression and stage.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
 
@@ -63,3 +67,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """As ``materialize``, with aggregates over all rows that are taken during the write and cost no job."""
+    observation = Observation()
+    names = [f"figure_{number}" for number in range(len(aggregates))]
+    stored = materialize(rows.observe(observation, *[figure.alias(name) for figure, name in zip(aggregates, names)]))
+    figures = observation.get
+    return stored, [figures[name] for name in names]
+
+
+def materialize_counted(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """As ``materialize``, with the number of rows, or of those for which ``counted`` holds."""
+    stored, (count,) = materialize_measured(rows, F.count("*") if counted is None else F.count_if(counted))
+    return stored, count

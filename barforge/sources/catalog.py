@@ -45,7 +45,8 @@ def register_table(name: str, table: StoredTable) -> str:
     )
     known = {row.partition.partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     specs = {value: f"PARTITION ({column} = {_literal(value)})" for value in known | set(folders)}
-    places = {value: _location(spark, table.path(paths[0])) for value, paths in folders.items()}
+    root = qualified(spark, table.location)
+    places = {value: "LOCATION " + _literal(f"{root}/{folder}") for value, (folder,) in folders.items()}
 
     if added := [f"{specs[value]} {places[value]}" for value in places.keys() - known]:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")

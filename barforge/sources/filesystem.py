@@ -4,11 +4,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, _PATH_CLASS)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -32,6 +35,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of files that a wildcard pattern matches, without fetching their names."""
+    filesystem, path = _locate(spark, pattern)
+    return len(filesystem.globStatus(path))
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     filesystem, path = _locate(spark, location)
     stream = filesystem.open(path)

@@ -14,11 +14,11 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from barforge.functions.dates import month_start, utc_date
 from barforge.sources.constraints import enforce_constraints
-from barforge.sources.filesystem import create_text, list_names, read_text
+from barforge.sources.filesystem import count_matches, create_text, exists, list_names, read_text
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,7 @@ class StoredTable:
     constrained: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    max_folders: int = 32
 
     @cached_property
     def schema(self) -> StructType:
@@ -79,10 +80,10 @@ class StoredTable:
 
     def current(self) -> Version:
         """The latest version; number 0 while nothing has been written."""
-        names = list_names(self.spark, f"{self.location}/versions")
-        if not names:
-            return Version()
-        return Version(**json.loads(read_text(self.spark, f"{self.location}/versions/{names[-1]}")))
+        number = count_matches(self.spark, self.path("versions/*.json"))
+        while exists(self.spark, self._version_file(number + 1)):
+            number += 1
+        return Version(**json.loads(read_text(self.spark, self._version_file(number)))) if number else Version()
 
     def create(self) -> None:
         """Write the table, empty or with its initial rows, unless it exists."""
@@ -124,11 +125,13 @@ class StoredTable:
         self.rewrite(rows, lambda stored: stored.join(rows, list(self.key), "left_anti").unionByName(rows))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting stored files."""
+        """Add rows. Stored files are rewritten only to merge a partition that many appends have splintered."""
         if self.initial:
             self.create()
         version = self.current()
-        self._write(rows, version, kept=version.folders)
+        kept = {name: folders for name, folders in version.folders.items() if len(folders) < self.max_folders}
+        splintered = self._read(version, version.folders.keys() - kept.keys())
+        self._write(self._conform(rows).unionByName(splintered), version, kept)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key their partition does not hold yet."""
@@ -137,20 +140,23 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire while no writer runs."""
         used = {folder for folders in self.current().folders.values() for folder in folders}
-        writes = list_names(self.spark, f"{self.location}/data")
+        writes = list_names(self.spark, self.path("data"))
         present = [folder for write in writes for folder in self._folders_in(f"data/{write}").values()]
         return [self.path(folder) for folder in present if folder not in used]
 
     def path(self, folder: str) -> str:
         return f"{self.location}/{folder}"
 
+    def _version_file(self, number: int) -> str:
+        return self.path(f"versions/{number:08d}.json")
+
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         # The calendar or the number of buckets bounds what is collected.
         values = rows.select(self.partitioning.value().cast("string")).distinct()
         return {value for (value,) in values.collect()}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+        return rows.selectExpr(*[_typed(f"`{column.name}`", column) for column in self.schema])
 
     def _read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
         if not version.number and self.initial:
@@ -160,8 +166,7 @@ class StoredTable:
 
     def _load(self, folders: Collection[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
+            return self.spark.range(0).selectExpr(*[_typed("NULL", column) for column in self.schema]).where("false")
         reader = self.spark.read.format(self.file_format).schema(self.schema).options(**self.options)
         return reader.load([self.path(folder) for folder in folders])
 
@@ -184,7 +189,7 @@ class StoredTable:
         version = Version(number, folders, note)
         if self.constrained:
             enforce_constraints(self._read(version, written), self.schema, self.key)
-        create_text(self.spark, f"{self.location}/versions/{number:08d}.json", json.dumps(asdict(version)))
+        create_text(self.spark, self._version_file(number), json.dumps(asdict(version)))
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:
@@ -192,3 +197,7 @@ def store(rows: DataFrame, location: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, location, rows.schema, key=())
     table.overwrite(rows)
     return table.read()
+
+
+def _typed(value: str, column: StructField) -> str:
+    return f"CAST({value} AS {column.dataType.simpleString()}) AS `{column.name}`"
