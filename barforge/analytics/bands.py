@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.indicators import BAND_LENGTH, BAND_WIDTH, TOLERANCE, band_side, bollinger_bands
-from barforge.functions.numbers import is_positive, percent_change
+from barforge.functions.numbers import finite, is_positive, percent_change
 from barforge.functions.rows import first_label, rows_of
-from barforge.models.layers import has_full_frame, metrics, rolling_deviation, rolling_mean, snapshot, with_indicators
+from barforge.models.layers import has_full_frame, metrics, snapshot, with_indicators
 from barforge.operators.distributions import describe
 from barforge.operators.instruments import labelled, listed
+from barforge.operators.moments import moments, with_moments
 from barforge.operators.revisions import closes_known_at
 from barforge.operators.series import by_date, is_last, latest_rows, number_stretches, position, preceding, previous
 from barforge.runtime import materialize
@@ -41,16 +42,10 @@ def latest_screen(published: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def bands_by_length(bars: DataFrame, settings: Mapping[int, float] = BAND_SETTINGS) -> DataFrame:
     """Bands for several lookbacks from one sort: a row per bar and setting whose frame is full."""
-    framed = bars.select(
-        *KEY,
-        "close_price",
-        position().alias("position"),
-        *[rolling_mean(length).alias(f"mean_{length}") for length in settings],
-        *[rolling_deviation(length).alias(f"deviation_{length}") for length in settings],
-    )
+    framed = with_moments(bars.withColumn("position", position()), finite(F.col("close_price")), settings)
 
     def bands(length: int, width: float) -> dict[str, object]:
-        mean, deviation = F.col(f"mean_{length}"), F.col(f"deviation_{length}")
+        mean, deviation = moments(length).mean, F.sqrt(moments(length).variance)
         return {"window_size": length, "sma": mean, "volatility": deviation, **bollinger_bands(mean, deviation, width)}
 
     return (
@@ -163,7 +158,8 @@ def standing_bands(published: DataFrame, max_age_days: int = 7) -> DataFrame:
         .withColumn("valid_days", valid_days)
         .where(F.col("volatility") > 0)
         .withColumn("age", F.explode(F.sequence(F.lit(1), "valid_days")))
-        .select("symbol", F.date_add(day, "age").alias("trade_date"), day.alias("band_date"), "upper_band", "lower_band")
+        .withColumns({"trade_date": F.date_add(day, "age"), "band_date": day})
+        .select(*KEY, "band_date", "upper_band", "lower_band")
     )
 
 

@@ -77,8 +77,8 @@ def comoving_groups(
         pairs = _correlate(tile, min_days)
         left, right = (ends[pairs.correlation >= threshold] for ends in (pairs.left, pairs.right))
         linked, links = np.unique(np.concatenate([left, right]), return_counts=True)
-        representative = _representatives(tile.num_rows, left, right)[linked]
-        return pa.table({"child": tile["symbol"].take(linked), "parent": tile["symbol"].take(representative), "links": links})
+        parents = tile["symbol"].take(_representatives(tile.num_rows, left, right)[linked])
+        return pa.table({"child": tile["symbol"].take(linked), "parent": parents, "links": links})
 
     continuous = instruments.where(F.col("expiry_date").isNull()).select("symbol", "commodity")
     series = pack_series(clipped_log_returns(listed(bars, continuous)), "day_return")
@@ -136,9 +136,12 @@ def _correlate(tile: pa.Table, min_days: int) -> _Pairs:
     shared = has_x @ has_y.T
     rows, columns = np.nonzero(np.triu(shared >= min_days, 1) if low == high else shared >= min_days)
     days = shared[rows, columns]
-    sum_x, sum_y, sum_xx, sum_yy, sum_xy = (
-        (one @ other.T)[rows, columns] for one, other in ((x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
-    )
+
+    def pair_sums(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (one @ other.T)[rows, columns]
+
+    sum_x, sum_y = pair_sums(x, has_y), pair_sums(has_x, y)
+    sum_xx, sum_yy, sum_xy = pair_sums(x * x, has_y), pair_sums(has_x, y * y), pair_sums(x, y)
     spread_x, spread_y = sum_xx - sum_x**2 / days, sum_yy - sum_y**2 / days
     with np.errstate(divide="ignore", invalid="ignore"):
         correlation = (sum_xy - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)

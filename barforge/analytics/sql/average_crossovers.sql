@@ -1,5 +1,6 @@
 WITH averages AS (
-    SELECT *, avg(close_price) OVER (w ROWS 19 PRECEDING) AS sma_20, avg(close_price) OVER (w ROWS 49 PRECEDING) AS sma_50
+    SELECT *, avg(close_price) OVER (w ROWS 19 PRECEDING) AS sma_20,
+           avg(close_price) OVER (w ROWS 49 PRECEDING) AS sma_50
     FROM ${priced_bars} WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
 )
 SELECT symbol, trade_date, if(sma_20 > sma_50, 'up', 'down') AS trend, close_price, sma_20, sma_50

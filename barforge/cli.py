@@ -15,7 +15,7 @@ from barforge.plans.bulk import bulk_load
 from barforge.plans.daily import run_daily
 from barforge.plans.refresh import build_models, run_model_tests
 from barforge.plans.replace import publish_scope
-from barforge.plans.warehouse import Warehouse, open_warehouse
+from barforge.plans.warehouse import DEFAULT_NAME, Warehouse, open_warehouse
 from barforge.quality.audit import QualityError, Verdict
 from barforge.registry import named_queries
 from barforge.runtime import build_session, tidy_scratch
@@ -23,13 +23,29 @@ from barforge.schemas import PUBLISHED
 from barforge.sources.inputs import read_input
 from barforge.sources.jdbc import Database
 from barforge.sources.lake import LAKE_FORMATS, export_lake
+from barforge.streaming.bars import ContinuousGate, RollingBands
+from barforge.streaming.deliveries import BreakoutAlerts, DeliveryLanding, HourlyQuality, QuoteBoard
+from barforge.streaming.tasks import FailureIncidents, TaskAttempts
 
 SHOWN_ROWS = 25
+STREAM_JOBS = {
+    job.name: job
+    for job in (
+        ContinuousGate,
+        RollingBands,
+        DeliveryLanding,
+        QuoteBoard,
+        HourlyQuality,
+        BreakoutAlerts,
+        TaskAttempts,
+        FailureIncidents,
+    )
+}
 
 
 def init(args: argparse.Namespace) -> None:
     """Create the raw and published tables, from those in the input folder if it has them."""
-    warehouse = open_warehouse(args.spark, args.warehouse, args.name, args.input)
+    warehouse = open_warehouse(args.spark, args.warehouse, args.input, args.name)
     warehouse.raw.create()
     warehouse.published.create()
 
@@ -66,7 +82,8 @@ def build(args: argparse.Namespace) -> None:
 
 def check_models(args: argparse.Namespace) -> None:
     """Bring the models up to date, run their data tests and keep the report."""
-    _conclude(run_model_tests(_warehouse(args), args.run_name))
+    warehouse = _warehouse(args)
+    _conclude(run_model_tests(warehouse, build_models(warehouse), args.run_name))
 
 
 def export_files(args: argparse.Namespace) -> None:
@@ -79,6 +96,13 @@ def export_database(args: argparse.Namespace) -> None:
     Database(args.spark, args.url).export_bars(_warehouse(args).published.read(), "published_bars", PUBLISHED)
 
 
+def stream(args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that land in its input table's folder, resuming where it stopped."""
+    job = STREAM_JOBS[args.stream](args.spark, args.input, args.warehouse)
+    job.start(job.watch(), args.every).awaitTermination()
+    _show(job.result())
+
+
 def superseded(args: argparse.Namespace) -> None:
     """List the folders that no table uses any more, for a retention job to expire."""
     for folder in _warehouse(args).superseded_folders():
@@ -105,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument("--input", required=True, help="folder with the input tables")
         if job is not query:
             added.add_argument("--warehouse", required=True, help="folder of the stored tables")
-            added.add_argument("--name", default="market", help="prefix of the catalog namespaces")
+            added.add_argument("--name", default=DEFAULT_NAME, help="prefix of the catalog namespaces")
         return added
 
     command(init, reads_input=True)
@@ -126,6 +150,9 @@ def build_parser() -> argparse.ArgumentParser:
     exporting.add_argument("--folder", required=True, help="root of the copies")
     exporting.add_argument("--format", default="parquet", choices=LAKE_FORMATS)
     command(export_database).add_argument("--url", required=True, help="JDBC URL")
+    streaming = command(stream, reads_input=True)
+    streaming.add_argument("stream", choices=STREAM_JOBS)
+    streaming.add_argument("--every", help="keep running at an interval such as '1 minute'")
     command(superseded)
 
     queries = named_queries()

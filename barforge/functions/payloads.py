@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barforge.schemas import PAYLOAD_FIELDS
+from barforge.functions.rows import named
+from barforge.schemas import EMPTY_PAYLOAD, KEY, PAYLOAD_FIELDS
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OTHER_JSON_VALUE = r"\A(?:[-0-9\[{]|true\z|false\z|Infinity\z)"
 
 
 def payload_values() -> dict[str, Column]:
@@ -19,18 +21,30 @@ def payload_values() -> dict[str, Column]:
 
 def raw_payload() -> Column:
     """The current bar as a JSON object with explicit nulls."""
-    fields = [value.alias(name) for name, value in payload_values().items()]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    fields = named(payload_values())
+    # The fallback lets Spark prove that a payload is never null, so an audit need not build one to see.
+    return F.coalesce(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), F.lit(EMPTY_PAYLOAD))
+
+
+def plainly_matches(payload: Column) -> Column:
+    """A quick test, by one typed parse, that a payload agrees with its bar. False can also mean 'cannot tell'.
+
+    A typed parse cannot tell null from absent, nor the text "5" from the number 5, so bars with a null
+    measure or a symbol that looks like another JSON value never pass.
+    """
+    values = {name: value if name in KEY else value.cast("double") for name, value in payload_values().items()}
+    fields = ", ".join(f"{name}: {'string' if name in KEY else 'double'}" for name in values)
+    is_unambiguous = F.least(~F.col("symbol").rlike(_OTHER_JSON_VALUE), *map(F.isnotnull, values.values()))
+    return is_unambiguous & _json_values(payload, f"struct<{fields}>").eqNullSafe(F.array(F.struct(*named(values))))
 
 
 def json_object(text: Column, value_type: str = "variant") -> Column:
     """The members of a text that is exactly one JSON object, as a map; null for any other text.
 
-    A map tells an absent key from an explicit null. The text is read as the only entry of a list because
-    Spark would otherwise overlook anything that follows the object.
+    A map tells an absent key from an explicit null.
     """
-    listed = F.concat(F.lit("["), text, F.lit("]"))
-    objects = F.from_json(listed, f"array<map<string, {value_type}>>", _STANDARD_JSON)
+    objects = _json_values(text, f"map<string, {value_type}>")
+    # Testing the size inside a lambda names the parse once; a conditional would run it twice.
     return F.get(F.get(F.filter(F.array(objects), lambda found: F.size(found) == 1), 0), 0)
 
 
@@ -42,3 +56,8 @@ def json_text(value: Column) -> Column:
 def json_number(value: Column, number_type: str = "double") -> Column:
     """The variant as ``number_type`` if it is a JSON number that fits, otherwise null."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(number_type))
+
+
+def _json_values(text: Column, value_type: str) -> Column:
+    """The text read as the inside of a JSON list, since Spark overlooks whatever follows a lone value."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{value_type}>", _STANDARD_JSON)

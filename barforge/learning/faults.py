@@ -106,7 +106,9 @@ def score_anomalies(raw: DataFrame, instruments: DataFrame) -> DataFrame:
             *KEY, "product", "close_price", _is_unmeasurable().alias("unmeasurable"), "signals.*"
         )
     )
-    product_days = bars.groupBy("product", "trade_date").agg(F.sum("level").alias("total"), F.count("level").alias("quotes"))
+    product_days = bars.groupBy("product", "trade_date").agg(
+        F.sum("level").alias("total"), F.count("level").alias("quotes")
+    )
     level = F.col("level")
     unshared = level - F.try_divide(F.col("total") - level, F.col("quotes") - 1)
 

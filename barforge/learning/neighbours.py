@@ -81,8 +81,9 @@ def _draw(series: DataFrame, count: int, purpose: str) -> pa.Table:
 
 def _train_cells(series: DataFrame, size: int) -> _Cells:
     """Spherical k-means on a sample, with about the square root of ``size`` cells."""
-    calendar = np.sort(series.select(F.explode("days").alias("day")).distinct().toArrow()["day"].to_numpy())
-    count = max(1, min(math.isqrt(size), MAX_CENTRE_VALUES // len(calendar)))
+    days = series.select(F.explode("days").alias("day")).groupBy("day").count().where(F.col("count") > 1)
+    calendar = np.sort(days.toArrow()["day"].to_numpy())
+    count = max(1, min(math.isqrt(size), MAX_CENTRE_VALUES // (len(calendar) + 1)))
     sample = series.sample(min(1.0, count * TRAINING_SERIES_PER_CELL / size), seed=0)
 
     def around(centres: pa.Table) -> _Cells:

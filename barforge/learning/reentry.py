@@ -34,6 +34,7 @@ def reentry_examples(bars: DataFrame) -> DataFrame:
         F.try_divide(step, volatility),
         F.abs(F.col("percent_b") - 0.5),
     ]
+    bounded = [clip(feature, _FEATURE_LIMIT) for feature in features]
     return (
         with_indicators(bars)
         .withColumns(
@@ -52,12 +53,13 @@ def reentry_examples(bars: DataFrame) -> DataFrame:
             }
         )
         .where("is_outside")
-        .select(*KEY, "percent_b", "label", "label_date", feature_array(clip(value, _FEATURE_LIMIT) for value in features))
+        .select(*KEY, "percent_b", "label", "label_date", feature_array(bounded))
     )
 
 
 def predict_reentry(bars: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Train on what was known before ``cutoff``, and score every example from that day on."""
     examples = materialize(reentry_examples(bars))
-    scored = classify(examples.where(F.col("label_date") < cutoff), examples.where(F.col("trade_date") >= cutoff), folder)
+    training, held_out = examples.where(F.col("label_date") < cutoff), examples.where(F.col("trade_date") >= cutoff)
+    scored = classify(training, held_out, folder)
     return scored.select(*KEY, "percent_b", "probability", F.col("label").alias("reentered"))

@@ -24,7 +24,9 @@ class RegimeModel:
     centres: list[list[float]]
 
     def standardized(self) -> list[Column]:
-        return [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in self.scaling.items()]
+        """The features in standard units; 0 for one that is constant."""
+        scales = self.scaling.items()
+        return [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scales]
 
     def regime(self) -> Column:
         """The number of the centre nearest to a row."""

@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from barforge.functions.rows import named
 from barforge.learning.training import as_vectors, feature_array, fit_and_save, save_quality
 from barforge.operators.series import by_date, clipped_log_returns, position, so_far, trailing
 from barforge.runtime import materialize
@@ -55,6 +56,7 @@ def forecast(bars: DataFrame, cutoff: date, folder: str) -> DataFrame:
     scored = model.transform(as_vectors(held_out)) if model else held_out.withColumn("prediction", F.col("recent"))
     scored = scored.withColumn("forecast", F.greatest("prediction", F.lit(0.0)))
 
-    errors = [F.sqrt(F.avg((F.col(name) - F.col("label")) ** 2)).alias(f"{name}_rmse") for name in ("forecast", "recent")]
-    save_quality(bars.sparkSession, folder, scored.agg(F.count("label").alias("examples"), *errors).first().asDict())
+    errors = {f"{name}_rmse": F.sqrt(F.avg((F.col(name) - F.col("label")) ** 2)) for name in ("forecast", "recent")}
+    quality = scored.agg(F.count("label").alias("examples"), *named(errors)).first()
+    save_quality(bars.sparkSession, folder, quality.asDict())
     return scored.select(*KEY, "forecast", F.col("label").alias("realized"))

@@ -59,7 +59,8 @@ def volatility_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three models, run their nineteen tests and warn of those that failed."""
-    return run_model_tests(scratch_warehouse(spark, data_dir), "model_tests").report
+    warehouse = scratch_warehouse(spark, data_dir)
+    return run_model_tests(warehouse, build_models(warehouse), "model_tests").report
 
 
 def model_null_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +138,5 @@ def _per_bar(spark: SparkSession, data_dir: str, **figures: Column) -> DataFrame
 
 
 def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    published = _published(spark, data_dir)
-    return {"staging": layers.staging(published), "metrics": layers.metrics(published), "snapshot": layers.snapshot(published)}
+    bars = _published(spark, data_dir)
+    return {"staging": layers.staging(bars), "metrics": layers.metrics(bars), "snapshot": layers.snapshot(bars)}

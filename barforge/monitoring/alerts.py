@@ -7,6 +7,7 @@ from barforge.functions.dates import utc_text
 from barforge.monitoring.run_events import failed_stage, failure_text
 from barforge.sources.tables import StoredTable
 
+# What stands in for a name that an event lacks.
 UNKNOWN_NAMES = {"dag_name": "unknown_dag", "run_name": "unknown_run", "task_name": "unknown_task"}
 # A task is retried once, so only the failure of its second attempt is final.
 LAST_ATTEMPT = 2

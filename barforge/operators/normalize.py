@@ -9,9 +9,8 @@ from pyspark.sql.types import IntegralType, TimestampType
 from barforge.functions.dates import leading_date, utc_date
 from barforge.functions.numbers import is_finite, nan_to_null, whole_volume
 from barforge.functions.payloads import raw_payload
-from barforge.schemas import DEFAULT_SOURCE, KEY, MEASURES, MIN_CLOSE, PRICES, RAW, VENDOR_FIELDS
+from barforge.schemas import DEFAULT_SOURCE, EMPTY_PAYLOAD, KEY, MEASURES, MIN_CLOSE, PRICES, RAW, VENDOR_FIELDS
 
-EMPTY_PAYLOAD = "{}"
 # Later deliveries supersede earlier ones in this order.
 ARRIVAL_ORDER = ("fetched_at", "delivery_id")
 

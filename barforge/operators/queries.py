@@ -13,7 +13,13 @@ from barforge.operators.batches import batch_bars, summarize_batches
 from barforge.operators.calendars import fill_weekdays, last_weekdays, plan_backfills
 from barforge.operators.changes import change_feed
 from barforge.operators.instruments import labelled, listed
-from barforge.operators.normalize import as_published, clean_deliveries, dated_deliveries, load_time, normalize_deliveries
+from barforge.operators.normalize import (
+    as_published,
+    clean_deliveries,
+    dated_deliveries,
+    load_time,
+    normalize_deliveries,
+)
 from barforge.operators.revisions import bar_versions
 from barforge.operators.runs import desk_envelopes, merge_windows, resolve_runs, run_windows
 from barforge.operators.scopes import Scope, extent, inside, merged_pieces, month_pieces

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.functions.dates import utc_date
+from barforge.functions.rows import named, rows_of
 from barforge.operators.normalize import ARRIVAL_ORDER, keyed_deliveries, priced_deliveries
 from barforge.operators.skew import broadcast_if_small, cut_into_slices
 from barforge.runtime import materialize, materialize_counted
@@ -100,10 +101,17 @@ def closes_known_at(published: DataFrame, vendor_bars: DataFrame, cutoffs: Seque
     delivered = priced_deliveries(vendor_bars).select(
         *KEY, "close_price", F.col("fetched_at").alias("known_at"), "delivery_id"
     )
+    version = F.struct("known_at", "delivery_id", "close_price")
+    latest = {
+        f"latest_{number}": F.max(F.when(utc_date(F.col("known_at")) < cutoff, version))
+        for number, cutoff in enumerate(cutoffs)
+    }
     return (
         stored.unionByName(delivered, allowMissingColumns=True)
-        .withColumn("as_of", F.explode(F.array(*map(F.lit, cutoffs))))
-        .where(utc_date(F.col("known_at")) < F.col("as_of"))
-        .groupBy("as_of", *KEY)
-        .agg(F.max_by("close_price", F.struct("known_at", "delivery_id")).alias("close_price"))
+        .where(utc_date(F.col("known_at")) < max(cutoffs))
+        .groupBy(*KEY)
+        .agg(*named(latest))
+        .select(*KEY, rows_of({"as_of": cutoff, "known": F.col(name)} for cutoff, name in zip(cutoffs, latest)))
+        .where(F.col("known").isNotNull())
+        .select("as_of", *KEY, "known.close_price")
     )

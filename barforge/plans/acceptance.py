@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barforge.functions.rows import first_label, or_zero
 from barforge.operators.instruments import listed
 from barforge.operators.normalize import load_time
-from barforge.plans.refresh import expose_views, run_model_tests
+from barforge.plans.refresh import build_models, run_model_tests
 from barforge.plans.replace import publish_windows
 from barforge.plans.warehouse import Warehouse
 from barforge.quality.audit import Audit
@@ -52,14 +52,15 @@ def promote_products(warehouse: Warehouse, instruments: DataFrame, clock: dateti
         load_time(clock).alias("published_at"),
     )
     publish_windows(warehouse, windows)
-    run_model_tests(warehouse, "acceptance")
+    models = build_models(warehouse)
+    run_model_tests(warehouse, models, "acceptance")
 
     published = (
         warehouse.published.read()
         .join(members, "symbol")
         .where(F.col("trade_date").between(F.col("first_date"), F.col("last_date")))
     )
-    metrics = listed(warehouse.spark.table(expose_views(warehouse).metrics), instruments, "product")
+    metrics = listed(warehouse.spark.table(models["metrics"]), instruments, "product")
     for name, rows in {"published_rows": published, "metric_rows": metrics}.items():
         counts = rows.groupBy("product").agg(F.count("*").alias(name))
         products = products.join(counts, "product", "left").withColumn(name, or_zero(name))

@@ -6,18 +6,18 @@ from barforge.monitoring.alerts import failed_run_alerts
 from barforge.monitoring.run_events import RunRecorder
 from barforge.plans.load import LoadJob, failed_runs
 from barforge.plans.refresh import build_models
-from barforge.plans.warehouse import Warehouse, open_warehouse
+from barforge.plans.warehouse import DEFAULT_NAME, Warehouse, open_warehouse
 from barforge.runtime import tidy_scratch
 from barforge.sources.inputs import read_inputs
 
 
-def run_daily(spark: SparkSession, input_dir: str, output_dir: str, name: str = "market") -> Warehouse:
+def run_daily(spark: SparkSession, input_dir: str, output_dir: str, name: str = DEFAULT_NAME) -> Warehouse:
     """Carry out the runs in ``input_dir`` against the warehouse in ``output_dir``, which is made if absent.
 
     ``input_dir`` holds ``load_runs`` and ``vendor_bars``. If it also holds ``raw_bars`` or ``published_bars``,
     a new warehouse starts from them.
     """
-    warehouse = open_warehouse(spark, output_dir, name, input_dir)
+    warehouse = open_warehouse(spark, output_dir, input_dir, name)
     load_and_refresh(warehouse, *read_inputs(spark, input_dir, "load_runs", "vendor_bars"))
     return warehouse
 

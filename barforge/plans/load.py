@@ -4,10 +4,11 @@ The result is that of carrying out the runs one after another, but there is no l
 each symbol belongs to the last run that covers it, so every table is written once for all runs together.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.operators.batches import batch_bars, summarize_batches
@@ -19,9 +20,11 @@ from barforge.plans.warehouse import Warehouse
 from barforge.quality.rules import Rule
 from barforge.quality.run_audits import assess_runs, report_assessed_runs
 from barforge.quality.suites import SCOPE_SUITE
-from barforge.runtime import materialize, materialize_measured
+from barforge.runtime import materialize, materialize_counted, materialize_measured
 from barforge.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 _WINDOW_COLUMNS = (*RUN_ORDER, "symbol", "start_date", "end_date")
 
 
@@ -57,7 +60,10 @@ class LoadJob:
     @cached_property
     def outcomes(self) -> DataFrame:
         """Every run of this job with its status, failed rules and row counts."""
-        return materialize(assess_runs(self.runs, self.bars, self.rules))
+        outcomes, failed = materialize_counted(assess_runs(self.runs, self.bars, self.rules), ~_has_passed())
+        if failed:
+            log.warning("%d runs publish nothing; %s will say why.", failed, self.warehouse.run_log.location)
+        return outcomes
 
     def run(self) -> None:
         """Carry out all three stages."""
@@ -118,7 +124,7 @@ def published_windows(warehouse: Warehouse) -> DataFrame:
 
 def failed_runs(warehouse: Warehouse) -> DataFrame:
     """The finished runs that published nothing, each with its status and the rules it failed."""
-    return warehouse.run_log.read().where(F.col("status") != "published")
+    return warehouse.run_log.read().where(~_has_passed())
 
 
 def unfinished_runs(warehouse: Warehouse) -> DataFrame:
@@ -127,5 +133,9 @@ def unfinished_runs(warehouse: Warehouse) -> DataFrame:
     return begun.join(warehouse.run_log.read(), "run_id", "left_anti")
 
 
+def _has_passed() -> Column:
+    return F.col("status") == "published"
+
+
 def _of_passed_runs(windows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    return windows.join(outcomes.where(F.col("status") == "published"), list(RUN_ORDER), "left_semi")
+    return windows.join(outcomes.where(_has_passed()), list(RUN_ORDER), "left_semi")

@@ -16,28 +16,27 @@ from barforge.operators.scopes import Scope, whole_scope
 from barforge.plans.acceptance import promote_products
 from barforge.plans.backfill import run_backfills
 from barforge.plans.bulk import bulk_load
-from barforge.plans.daily import load_and_refresh
+from barforge.plans.daily import run_daily
 from barforge.plans.load import LoadJob
 from barforge.plans.refresh import build_models, expose_views
 from barforge.plans.replace import clear_windows, load_windows, publish_runs, publish_scope, publish_windows
 from barforge.plans.upsert import merge_deliveries
-from barforge.plans.warehouse import Warehouse, scratch_warehouse
+from barforge.plans.warehouse import Warehouse, scratch_warehouse, unused_name
 from barforge.quality.coverage import published_totals
+from barforge.runtime import scratch_folder
 from barforge.sources.inputs import read_input, read_inputs
 
 
-def daily_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_market_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The scheduled job from vendor deliveries to the rebuilt daily snapshot, which it returns."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    load_and_refresh(warehouse, *_loads(spark, data_dir))
-    return warehouse.snapshot.read()
+    output_dir = output_dir or scratch_folder(spark, "warehouse")
+    return run_daily(spark, data_dir, output_dir, unused_name()).snapshot.read()
 
 
-def emit_run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def emit_run_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the scheduled job and return its lineage events, without their wall-clock times."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    load_and_refresh(warehouse, *_loads(spark, data_dir))
-    return warehouse.run_events.read().drop("event_time")
+    output_dir = output_dir or scratch_folder(spark, "warehouse")
+    return run_daily(spark, data_dir, output_dir, unused_name()).run_events.read().drop("event_time")
 
 
 def write_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Building, updating and testing the models of a warehouse."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -65,10 +65,9 @@ def build_models(warehouse: Warehouse, force: bool = False) -> dict[str, str]:
     return {"staging": views.staging, "metrics": views.metrics, "snapshot": mart}
 
 
-def run_model_tests(warehouse: Warehouse, run_name: str) -> Verdict:
-    """Build the models, test what was built and store the report under ``run_name``."""
-    models = {model: warehouse.spark.table(name) for model, name in build_models(warehouse).items()}
-    report = materialize(check_models(models))
+def run_model_tests(warehouse: Warehouse, models: Mapping[str, str], run_name: str) -> Verdict:
+    """Test the models that ``build_models`` named, and store the report under ``run_name``."""
+    report = materialize(check_models({model: warehouse.spark.table(name) for model, name in models.items()}))
     warehouse.model_tests.upsert(report.withColumn("run_name", F.lit(run_name)))
     return conclude(f"Model tests {run_name!r}", report, F.concat_ws(".", "model", "test_name", "target"))
 

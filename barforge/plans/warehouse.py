@@ -12,6 +12,8 @@ from barforge.sources.filesystem import exists
 from barforge.sources.inputs import input_path
 from barforge.sources.tables import BY_TRADE_MONTH, StoredTable, by_utc_month
 
+DEFAULT_NAME = "market"
+
 _BAR_TABLES = ("raw_bars", "published_bars")
 _RUN = "run_id bigint, triggered_at timestamp"
 _WINDOW = "start_date date, end_date date"
@@ -36,7 +38,7 @@ class Warehouse:
         self,
         spark: SparkSession,
         location: str,
-        name: str = "market",
+        name: str = DEFAULT_NAME,
         initial_raw: str | None = None,
         initial_published: str | None = None,
     ):
@@ -71,7 +73,7 @@ class Warehouse:
         return [folder for table in tables for folder in table.superseded_folders()]
 
 
-def open_warehouse(spark: SparkSession, location: str, name: str, data_dir: str) -> Warehouse:
+def open_warehouse(spark: SparkSession, location: str, data_dir: str, name: str = DEFAULT_NAME) -> Warehouse:
     """The warehouse in ``location``. If it is new, it starts from those bar tables that ``data_dir`` has."""
     paths = [input_path(data_dir, table) for table in _BAR_TABLES]
     return Warehouse(spark, location, name, *[path if exists(spark, path) else None for path in paths])
@@ -80,4 +82,9 @@ def open_warehouse(spark: SparkSession, location: str, name: str, data_dir: str)
 def scratch_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:
     """A new warehouse in the scratch space that starts from the bar tables in ``data_dir``, or empty."""
     initial = [input_path(data_dir, name) for name in _BAR_TABLES] if data_dir else []
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), f"market_{uuid.uuid4().hex[:12]}", *initial)
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), unused_name(), *initial)
+
+
+def unused_name() -> str:
+    """A warehouse name whose catalog namespaces no other warehouse has."""
+    return f"{DEFAULT_NAME}_{uuid.uuid4().hex[:12]}"

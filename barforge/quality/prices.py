@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.dates import is_weekday, month_start
 from barforge.functions.numbers import finite, nan_to_null, sorted_median
-from barforge.functions.payloads import json_number, json_object, json_text, payload_values
+from barforge.functions.payloads import json_number, json_object, json_text, payload_values, plainly_matches
 from barforge.functions.rows import all_labels, first_label, keep_if, named, or_zero, rows_of
 from barforge.operators.distributions import describe
 from barforge.operators.series import by_date, number_stretches, priced
@@ -93,7 +93,8 @@ def payload_differences(raw: DataFrame) -> DataFrame:
     per_field = F.array(*[check(field, stored) for field, stored in payload_values().items()])
     whole = F.array(finding("*", {"unreadable": members.isNull(), "empty": F.size(members) == 0}))
     return (
-        raw.withColumn("members", json_object(F.col("raw_payload")))
+        raw.where(~plainly_matches(F.col("raw_payload")))
+        .withColumn("members", json_object(F.col("raw_payload")))
         .select(*KEY, F.inline(F.when(F.size(members) > 0, per_field).otherwise(whole)))
         .where(F.col("problem").isNotNull())
     )

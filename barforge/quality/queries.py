@@ -56,7 +56,8 @@ def audit_run_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten rules on each run's slice of the stored raw table, stored under the run."""
     warehouse = scratch_warehouse(spark, data_dir)
     run_scope_audits(warehouse, *read_inputs(spark, data_dir, "load_runs", "instruments"))
-    return warehouse.run_audits.read().select("run_id", "rule_name", "run_name", "row_count", "unexpected_count", "success")
+    stored = warehouse.run_audits.read()
+    return stored.select("run_id", "rule_name", "run_name", "row_count", "unexpected_count", "success")
 
 
 def audit_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:

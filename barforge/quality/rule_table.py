@@ -12,6 +12,7 @@ from barforge.quality.audit import audit_rows
 from barforge.quality.rules import Between, InSet, NotNull, RowCount, Rule
 
 MAX_RULES = 10_000
+# Spark stops generating code for an aggregate of more than 100 columns.
 RULES_PER_SCAN = 90
 
 
@@ -32,7 +33,8 @@ def audit_by_rule_table(rows: DataFrame, rule_table: DataFrame) -> DataFrame:
     """One row per rule: 'passed', 'failed', or 'error' if its kind is unknown or its column unsuitable."""
     # Without rules a placeholder, which the join below drops, gives the empty result its columns.
     rules = read_rules(rule_table) or [RowCount("row_count")]
-    reports = [audit_rows(rows, rules[start : start + RULES_PER_SCAN]) for start in range(0, len(rules), RULES_PER_SCAN)]
+    starts = range(0, len(rules), RULES_PER_SCAN)
+    reports = [audit_rows(rows, rules[start : start + RULES_PER_SCAN]) for start in starts]
     outcomes = {"error": F.col("unexpected_count").isNull(), "passed": F.col("success")}
     return (
         rule_table.withColumn("rule_name", F.col("rule_id").cast("string"))

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barforge.functions.dates import utc_date, week_start
 from barforge.functions.rows import first_label, or_zero
@@ -23,6 +24,16 @@ OUTCOME_COLUMNS = ("run_id", "status", "failed_rules", "loaded_rows", "published
 _REPEATED_DAY = Never("repeated_day", "repeated")
 
 
+class EverySymbolDelivered(Rule):
+    """An optional rule for load jobs: each symbol of a run got a bar.
+
+    Without it, a symbol for which the vendor sends nothing loses its published window when its run passes.
+    """
+
+    def succeeds(self, schema: StructType, row_count: Column, offenders: Column) -> Column:
+        return or_zero("delivered_symbols") == F.size("symbols")
+
+
 def audit_one_scope(
     raw: DataFrame, scope: Scope, instruments: DataFrame | None = None, rules: Sequence[Rule] = RAW_SUITE
 ) -> DataFrame:
@@ -73,7 +84,7 @@ def assess_runs(runs: DataFrame, bars: DataFrame, rules: Sequence[Rule] = SCOPE_
         "audit_failed": F.col("failed_rules").isNotNull(),
     }
     loaded = F.sum(F.when(audit.succeeds(_REPEATED_DAY), audit.row_count())).alias("loaded_rows")
-    tallies = audit.add_up(audit.tally(rows, BATCH), ["run_id"], loaded)
+    tallies = audit.add_up(audit.tally(rows, BATCH), ["run_id"], loaded, F.count("*").alias("delivered_symbols"))
     loaded_rows = or_zero("loaded_rows")
     return (
         runs.join(tallies, "run_id", "left")

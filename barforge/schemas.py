@@ -20,7 +20,9 @@ PRICES = ("open_price", "high_price", "low_price", "close_price")
 MEASURES = (*PRICES, "volume")
 INDICATORS = ("sma_20", "volatility", "upper_band", "lower_band", "percent_b")
 
+# What a load stores where a record has no source or payload, and the lowest close that passes the audit.
 DEFAULT_SOURCE = "vendor"
+EMPTY_PAYLOAD = "{}"
 MIN_CLOSE = 0.01
 
 # What each measure is called in the vendor's files and in the payload kept with a raw bar.

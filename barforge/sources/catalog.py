@@ -44,6 +44,8 @@ def register_table(name: str, table: StoredTable) -> str:
         f"PARTITIONED BY ({column}) {_location(spark, table.path('data'))}"
     )
     known = {row.partition.partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if known and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a managed table of something else; choose another warehouse name.")
     specs = {value: f"PARTITION ({column} = {_literal(value)})" for value in known | set(folders)}
     root = qualified(spark, table.location)
     places = {value: "LOCATION " + _literal(f"{root}/{folder}") for value, (folder,) in folders.items()}

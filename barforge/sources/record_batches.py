@@ -7,8 +7,7 @@ from barforge.functions.dates import iso_date
 from barforge.functions.numbers import finite
 from barforge.functions.payloads import json_number, json_object, json_text
 from barforge.functions.rows import first_label, named
-from barforge.operators.normalize import EMPTY_PAYLOAD
-from barforge.schemas import DEFAULT_SOURCE, MEASURES, PRICES
+from barforge.schemas import DEFAULT_SOURCE, EMPTY_PAYLOAD, MEASURES, PRICES
 
 
 def parse_records(batches: DataFrame) -> DataFrame:

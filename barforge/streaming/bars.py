@@ -1,47 +1,69 @@
 """Jobs that keep the bar tables and their metrics current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 
 from barforge.models.layers import metrics
+from barforge.operators.normalize import newest_per_bar
 from barforge.operators.reach import monthly_census, spans
 from barforge.plans.load import LoadJob
 from barforge.plans.refresh import repair_model
-from barforge.plans.warehouse import Warehouse
+from barforge.plans.warehouse import Warehouse, open_warehouse
 from barforge.schemas import KEY
-from barforge.sources.tables import BY_TRADE_MONTH
+from barforge.sources.inputs import read_input
+from barforge.sources.tables import BY_TRADE_MONTH, StoredTable
 from barforge.streaming.base import StreamJob
 
 
 class ContinuousGate(StreamJob):
-    """Writes, audits and publishes load runs as they arrive. The load job itself copes with any order."""
+    """Writes, audits and publishes load runs as they arrive, in any order, into the warehouse at ``location``.
+
+    A run's deliveries must be in the delivery log by the time the run arrives.
+    """
 
-    def __init__(self, warehouse: Warehouse, vendor_bars: DataFrame):
-        super().__init__(warehouse.spark, warehouse.location)
-        self.warehouse = warehouse
-        self.vendor_bars = vendor_bars
+    name = "gate"
+    input_table = "load_runs"
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return open_warehouse(self.spark, self.location, self.data_dir)
 
     def merge(self, batch: DataFrame) -> None:
-        LoadJob(self.warehouse, batch.distinct(), self.vendor_bars).run()
+        LoadJob(self.warehouse, batch.distinct(), read_input(self.spark, self.data_dir, "vendor_bars")).run()
 
     def result(self) -> DataFrame:
         return self.warehouse.published.read()
 
 
 class RollingBands(StreamJob):
-    """Maintains the metrics model from a stream of published bars, repairing the rows that a late bar reaches."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        close = "symbol string, trade_date date, close_price double"
-        indicators = """
-            sma_20 double, volatility double, window_size bigint, upper_band double, lower_band double,
-            percent_b double"""
-        self.closes = self._table("closes", close, KEY, BY_TRADE_MONTH)
-        self.census = self._table("census", "symbol string, trade_date date, bars bigint", KEY, BY_TRADE_MONTH)
-        self.metrics = self._table("metrics", f"{close}, {indicators}", KEY, BY_TRADE_MONTH)
+    """Maintains the metrics model from a stream of published bars, repairing the rows that a late bar reaches.
+
+    Of several versions of a bar the one published last counts, whenever it arrives.
+    """
+
+    name = "rolling_bands"
+    input_table = "published_bars"
+
+    @cached_property
+    def closes(self) -> StoredTable:
+        columns = "symbol string, trade_date date, close_price double, published_at timestamp"
+        return self._table("closes", columns, KEY, BY_TRADE_MONTH)
+
+    @cached_property
+    def census(self) -> StoredTable:
+        return self._table("census", "symbol string, trade_date date, bars bigint", KEY, BY_TRADE_MONTH)
+
+    @cached_property
+    def metrics(self) -> StoredTable:
+        columns = """
+            symbol string, trade_date date, close_price double, sma_20 double, volatility double,
+            window_size bigint, upper_band double, lower_band double, percent_b double"""
+        return self._table("metrics", columns, KEY, BY_TRADE_MONTH)
 
     def merge(self, batch: DataFrame) -> None:
-        self.closes.upsert(batch.select(*self.closes.schema.names).distinct())
+        arrived = batch.select(*self.closes.schema.names)
+        self.closes.rewrite(arrived, lambda stored: newest_per_bar(stored.unionByName(arrived), ("published_at",)))
         self.census.rewrite(batch, lambda _outdated: monthly_census(self.closes.read(touched=batch)))
         repair_model(self.metrics, metrics, self.closes, self.census.read(), changed=spans(batch))
 

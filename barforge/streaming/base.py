@@ -1,7 +1,8 @@
-"""Opening input streams, and running a job on one."""
+"""What all streaming jobs share: their input stream, their checkpoint and their tables."""
 
 import math
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,30 +14,20 @@ from barforge.sources.tables import Partitioning, StoredTable
 REPLAY_BATCHES = 3
 
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the Parquet files that land in ``folder``, with the declared schema of an input table."""
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream that delivers a stored input table, unchanged and whole, in about ``batches`` micro-batches.
+class StreamJob(ABC):
+    """A job on one input table of ``data_dir``.
 
-    A micro-batch takes whole files, so a table with too few of them is first copied into more.
+    It keeps its tables and its stream checkpoint in ``<location>/<name>`` and resumes from there. Without a
+    location it starts afresh in the scratch space.
     """
-    rows, folder = read_input(spark, data_dir, table), input_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        folder = scratch_folder(spark, "arrivals")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return watch_folder(spark, folder, table, max(1, math.ceil(len(rows.inputFiles()) / batches)))
-
 
-class StreamJob(ABC):
-    """A job that keeps its tables and its stream checkpoint under ``location``, and resumes from there."""
+    name: ClassVar[str]
+    input_table: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, data_dir: str, location: str | None = None):
         self.spark = spark
-        self.location = location
+        self.data_dir = data_dir
+        self.location = location or scratch_folder(spark, "stream")
 
     @abstractmethod
     def merge(self, batch: DataFrame) -> None:
@@ -46,24 +37,39 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Run on ``stream`` with a trigger such as ``processingTime="1 minute"``, or until it is drained."""
+    def watch(self, folder: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+        """A stream, with the declared schema, of the Parquet files landing in the input table or in ``folder``."""
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[self.input_table])
+        folder = folder or input_path(self.data_dir, self.input_table)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run on ``stream`` at an interval such as '1 minute', or until all that has arrived is processed."""
 
         def merge_tidily(batch: DataFrame, _batch_id: int) -> None:
             with tidy_scratch(self.spark):
                 self.merge(batch)
 
-        return (
-            stream.writeStream.foreachBatch(merge_tidily)
-            .option("checkpointLocation", f"{self.location}/stream_checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+        writer = stream.writeStream.foreachBatch(merge_tidily)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", f"{self.location}/{self.name}/checkpoint").start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last start, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, columns: str, key: tuple[str, ...], partitioning: Partitioning) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/{name}", columns, key, partitioning)
+    def replay(self, batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Stream the stored input table, unchanged and whole, through a new job in about ``batches`` batches.
+
+        A micro-batch takes whole files, so a table with too few of them is first copied into more.
+        """
+        rows, folder = read_input(self.spark, self.data_dir, self.input_table), None
+        if len(rows.inputFiles()) < batches:
+            folder = scratch_folder(self.spark, "arrivals")
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+            rows = self.spark.read.schema(rows.schema).parquet(folder)
+        return self.drain(self.watch(folder, max(1, math.ceil(len(rows.inputFiles()) / batches))))
+
+    def _table(self, folder: str, columns: str, key: tuple[str, ...], partitioning: Partitioning) -> StoredTable:
+        return StoredTable(self.spark, f"{self.location}/{self.name}/{folder}", columns, key, partitioning)

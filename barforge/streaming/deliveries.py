@@ -1,19 +1,23 @@
 """Jobs on the stream of vendor deliveries.
 
-A delivery that comes again has the same ``fetched_at``, so looking for it in that day's partition is enough.
+A delivery that comes again is an exact copy, so looking for it in the partition it belongs in is enough.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barforge.analytics.bands import band_breaches, standing_bands
 from barforge.functions.numbers import percent_change
-from barforge.monitoring.feed import DEFECTS, delivery_defects, hourly_quality
+from barforge.monitoring.feed import delivery_defects, hourly_quality
 from barforge.operators.normalize import dated_deliveries, newest_per_bar, priced_deliveries
 from barforge.operators.series import is_last, latest_rows, previous
 from barforge.runtime import materialize
 from barforge.schemas import KEY
-from barforge.sources.tables import BY_TRADE_MONTH, by_hash, by_utc_day, by_utc_month
+from barforge.sources.inputs import read_input
+from barforge.sources.tables import BY_TRADE_MONTH, StoredTable, by_hash, by_utc_day, by_utc_month
 from barforge.streaming.base import StreamJob
 
 _DELIVERY = ("delivery_id",)
@@ -22,30 +26,42 @@ _DELIVERY = ("delivery_id",)
 class DeliveryLanding(StreamJob):
     """Stores every dated delivery once, cleaned."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
+    name = "landing"
+    input_table = "vendor_bars"
+
+    @cached_property
+    def deliveries(self) -> StoredTable:
         columns = """
             delivery_id bigint, run_id bigint, symbol string, trade_date date, open_price double,
             high_price double, low_price double, close_price double, volume bigint, fetched_at timestamp"""
-        self.landing = self._table("landing", columns, _DELIVERY, by_utc_day("fetched_at"))
+        return self._table("deliveries", columns, _DELIVERY, by_utc_day("fetched_at"))
 
     def merge(self, batch: DataFrame) -> None:
-        self.landing.insert_new(dated_deliveries(batch).distinct())
+        self.deliveries.insert_new(dated_deliveries(batch).distinct())
 
     def result(self) -> DataFrame:
-        return self.landing.read()
+        return self.deliveries.read()
 
 
 class HourlyQuality(StreamJob):
-    """Keeps defect counts per hour. The hours a batch touches are counted anew from the deliveries seen."""
+    """Keeps defect counts per hour. The days that a batch touches are counted anew from the deliveries seen."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        flags, counts = (", ".join(f"{name} {kind}" for name in ("undated", *DEFECTS)) for kind in ("boolean", "bigint"))
-        seen = f"delivery_id bigint, fetched_at timestamp, {flags}"
-        hours = f"window_start timestamp, deliveries bigint, {counts}, passed boolean"
-        self.seen = self._table("seen", seen, _DELIVERY, by_utc_day("fetched_at"))
-        self.hours = self._table("hours", hours, ("window_start",), by_utc_month("window_start"))
+    name = "hourly_quality"
+    input_table = "vendor_bars"
+
+    @cached_property
+    def seen(self) -> StoredTable:
+        columns = """
+            delivery_id bigint, fetched_at timestamp, undated boolean, null_symbols boolean,
+            null_closes boolean, low_closes boolean, negative_volumes boolean"""
+        return self._table("seen", columns, _DELIVERY, by_utc_day("fetched_at"))
+
+    @cached_property
+    def hours(self) -> StoredTable:
+        columns = """
+            window_start timestamp, deliveries bigint, undated bigint, null_symbols bigint,
+            null_closes bigint, low_closes bigint, negative_volumes bigint, passed boolean"""
+        return self._table("hours", columns, ("window_start",), by_utc_month("window_start"))
 
     def merge(self, batch: DataFrame) -> None:
         self.seen.insert_new(delivery_defects(batch))
@@ -58,12 +74,16 @@ class HourlyQuality(StreamJob):
 class QuoteBoard(StreamJob):
     """Keeps each symbol's latest close and its change. Its two latest days are all the state that takes."""
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 8):
-        super().__init__(spark, location)
+    name = "quote_board"
+    input_table = "vendor_bars"
+    buckets = 8
+
+    @cached_property
+    def quotes(self) -> StoredTable:
         columns = """
             symbol string, trade_date date, close_price double, volume bigint, delivery_id bigint,
             fetched_at timestamp"""
-        self.quotes = self._table("quotes", columns, KEY, by_hash("symbol", buckets))
+        return self._table("quotes", columns, KEY, by_hash("symbol", self.buckets))
 
     def merge(self, batch: DataFrame) -> None:
         arrived = priced_deliveries(batch).select(*self.quotes.schema.names)
@@ -83,16 +103,25 @@ class QuoteBoard(StreamJob):
 class BreakoutAlerts(StreamJob):
     """Writes an alert, once, for each delivered close outside the bands last published before its day."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        band = "band_date date, upper_band double, lower_band double"
-        alert = f"delivery_id bigint, symbol string, trade_date date, close_price double, side string, {band}"
-        self.bands = self._table("bands", f"symbol string, trade_date date, {band}", KEY, BY_TRADE_MONTH)
-        self.alerts = self._table("alerts", alert, _DELIVERY, BY_TRADE_MONTH)
+    name = "breakout_alerts"
+    input_table = "vendor_bars"
 
-    def use_bands_of(self, published: DataFrame) -> None:
-        """Store the bands to compare with, so that no micro-batch has to work them out."""
-        self.bands.overwrite(standing_bands(published))
+    @cached_property
+    def bands(self) -> StoredTable:
+        columns = "symbol string, trade_date date, band_date date, upper_band double, lower_band double"
+        return self._table("bands", columns, KEY, BY_TRADE_MONTH)
+
+    @cached_property
+    def alerts(self) -> StoredTable:
+        columns = """
+            delivery_id bigint, symbol string, trade_date date, close_price double, side string,
+            band_date date, upper_band double, lower_band double"""
+        return self._table("alerts", columns, _DELIVERY, BY_TRADE_MONTH)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Store the bands of the published bars as they are now, so that no micro-batch has to, and start."""
+        self.bands.overwrite(standing_bands(read_input(self.spark, self.data_dir, "published_bars")))
+        return super().start(stream, every)
 
     def merge(self, batch: DataFrame) -> None:
         deliveries = priced_deliveries(batch)

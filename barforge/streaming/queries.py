@@ -2,53 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barforge.plans.warehouse import scratch_warehouse
-from barforge.runtime import scratch_folder
-from barforge.sources.inputs import read_input
 from barforge.streaming.bars import ContinuousGate, RollingBands
-from barforge.streaming.base import replay
 from barforge.streaming.deliveries import BreakoutAlerts, DeliveryLanding, HourlyQuality, QuoteBoard
 from barforge.streaming.tasks import FailureIncidents, TaskAttempts
 
 
 def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table, with each dated delivery exactly once."""
-    return DeliveryLanding(spark, scratch_folder(spark, "landing")).drain(replay(spark, data_dir, "vendor_bars"))
+    return DeliveryLanding(spark, data_dir).replay()
 
 
 def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each symbol's latest close and its change from the trading day before."""
-    return QuoteBoard(spark, scratch_folder(spark, "board")).drain(replay(spark, data_dir, "vendor_bars"))
+    return QuoteBoard(spark, data_dir).replay()
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's defects, hour by hour."""
-    return HourlyQuality(spark, scratch_folder(spark, "hours")).drain(replay(spark, data_dir, "vendor_bars"))
+    return HourlyQuality(spark, data_dir).replay()
 
 
 def stream_breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each delivered close outside the bands last published before its day."""
-    job = BreakoutAlerts(spark, scratch_folder(spark, "breakouts"))
-    job.use_bands_of(read_input(spark, data_dir, "published_bars"))
-    return job.drain(replay(spark, data_dir, "vendor_bars"))
+    return BreakoutAlerts(spark, data_dir).replay()
 
 
 def stream_write_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table after every run was loaded, audited and published on arrival."""
-    job = ContinuousGate(scratch_warehouse(spark, data_dir), read_input(spark, data_dir, "vendor_bars"))
-    return job.drain(replay(spark, data_dir, "load_runs"))
+    return ContinuousGate(spark, data_dir).replay()
 
 
 def stream_rolling_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics model, maintained as bars are published in any order."""
-    return RollingBands(spark, scratch_folder(spark, "bands")).drain(replay(spark, data_dir, "published_bars"))
+    return RollingBands(spark, data_dir).replay()
 
 
 def stream_task_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start, end, outcome and duration of every task attempt."""
-    return TaskAttempts(spark, scratch_folder(spark, "attempts")).drain(replay(spark, data_dir, "task_events"))
+    return TaskAttempts(spark, data_dir).replay()
 
 
 def stream_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of failures of one task across all workflows, so that an outage raises one alarm."""
-    return FailureIncidents(spark, scratch_folder(spark, "incidents")).drain(replay(spark, data_dir, "task_events"))
+    return FailureIncidents(spark, data_dir).replay()

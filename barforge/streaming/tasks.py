@@ -1,6 +1,8 @@
 """Jobs on the stream of scheduler events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.monitoring.tasks import (
@@ -13,7 +15,7 @@ from barforge.monitoring.tasks import (
     task_failures,
 )
 from barforge.runtime import materialize
-from barforge.sources.tables import by_hash, by_utc_day
+from barforge.sources.tables import StoredTable, by_hash, by_utc_day
 from barforge.streaming.base import StreamJob
 
 
@@ -23,12 +25,16 @@ class TaskAttempts(StreamJob):
     Workflows share their run names and few are active at once, so a batch touches few of the buckets.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 256):
-        super().__init__(spark, location)
+    name = "task_attempts"
+    input_table = "task_events"
+    buckets = 256
+
+    @cached_property
+    def attempts(self) -> StoredTable:
         columns = """
             dag_name string, run_name string, task_name string, attempt int, started_at timestamp,
             succeeded_at timestamp, failed_at timestamp"""
-        self.attempts = self._table("attempts", columns, ATTEMPT, by_hash("run_name", buckets))
+        return self._table("attempts", columns, ATTEMPT, by_hash("run_name", self.buckets))
 
     def merge(self, batch: DataFrame) -> None:
         arrived = attempt_times(batch)
@@ -41,14 +47,18 @@ class TaskAttempts(StreamJob):
 class FailureIncidents(StreamJob):
     """Groups failures into incidents, regrouping only the stretch of time that new failures can affect."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        failure = "event_id bigint, task_name string, dag_name string, event_time timestamp"
-        incident = """
-            task_name string, first_failure timestamp, last_failure timestamp, failures bigint,
-            workflows bigint"""
-        self.failures = self._table("failures", failure, ("event_id",), by_utc_day("event_time"))
-        self.incidents = self._table("incidents", incident, ("task_name", "first_failure"), by_utc_day("first_failure"))
+    name = "failure_incidents"
+    input_table = "task_events"
+
+    @cached_property
+    def failures(self) -> StoredTable:
+        columns = "event_id bigint, task_name string, dag_name string, event_time timestamp"
+        return self._table("failures", columns, ("event_id",), by_utc_day("event_time"))
+
+    @cached_property
+    def incidents(self) -> StoredTable:
+        columns = "task_name string, first_failure timestamp, last_failure timestamp, failures bigint, workflows bigint"
+        return self._table("incidents", columns, ("task_name", "first_failure"), by_utc_day("first_failure"))
 
     def merge(self, batch: DataFrame) -> None:
         arrived = task_failures(batch)
@@ -59,13 +69,13 @@ class FailureIncidents(StreamJob):
 
         failures = self.failures.read(touched=stretches.select(each_day.alias("event_time")))
         regrouped = incidents(failures.join(stretches, "task_name").where(F.col("event_time").between(since, until)))
-        is_unaffected = since.isNull() | ~F.col("first_failure").between(since, until)
-        self.incidents.rewrite(
-            stretches.select(each_day.alias("first_failure")),
-            lambda stored: (
-                stored.join(stretches, "task_name", "left").where(is_unaffected).drop("since", "until").unionByName(regrouped)
-            ),
-        )
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            is_unaffected = since.isNull() | ~F.col("first_failure").between(since, until)
+            kept = stored.join(stretches, "task_name", "left").where(is_unaffected).drop("since", "until")
+            return kept.unionByName(regrouped)
+
+        self.incidents.rewrite(stretches.select(each_day.alias("first_failure")), replaced)
 
     def result(self) -> DataFrame:
         return self.incidents.read()

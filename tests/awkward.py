@@ -104,7 +104,8 @@ def write_with_awkward_rows(source_dir: str, target_dir: str, seed: int = 7) ->
     }
     for name, rows in added.items():
         given = pq.read_table(input_path(source_dir, name))
-        pq.write_table(pa.concat_tables([given, pa.Table.from_pylist(rows, given.schema)]), input_path(target_dir, name))
+        extended = pa.concat_tables([given, pa.Table.from_pylist(rows, given.schema)])
+        pq.write_table(extended, input_path(target_dir, name))
 
 
 def _sometimes(random: Random, share: float, usual: object, odd: list) -> object:
@@ -133,7 +134,7 @@ def _bars(random: Random) -> list[Record]:
 
 
 def _as_raw(random: Random, row: Record) -> Record:
-    values = {field: row[name] for name, field in PAYLOAD_FIELDS.items() if row[name] is None or math.isfinite(row[name])}
+    values = {field: row[name] for name, field in PAYLOAD_FIELDS.items() if math.isfinite(row[name] or 0)}
     payload = json.dumps({"symbol": row["symbol"], "trade_date": str(row["trade_date"]), **values})
     return {
         **row,
@@ -190,10 +191,12 @@ def _frames(random: Random) -> list[Record]:
     def cell() -> Record | None:
         field = random.choice(["Open", "Close", "Volume", "close", None])
         amount = random.choice([*ODD_VOLUMES, 12.5])
-        return _sometimes(random, 0.1, {"field_name": field, "ticker": random.choice([*SYMBOLS[:3], None]), "amount": amount}, [None])
+        ticker = random.choice([*SYMBOLS[:3], None])
+        return _sometimes(random, 0.1, {"field_name": field, "ticker": ticker, "amount": amount}, [None])
 
+    dates = [day(1), day(2), None]
     rows = [
-        {"frame_id": number % 3, "bar_date": random.choice([day(1), day(2), None]), "cells": [cell() for _ in range(number)]}
+        {"frame_id": number % 3, "bar_date": random.choice(dates), "cells": [cell() for _ in range(number)]}
         for number in range(25)
     ]
     return [*rows, *rows[10:15], {"frame_id": 4, "bar_date": day(1), "cells": None}]

@@ -36,7 +36,7 @@ def run_sql(data_dir: str, sql: str) -> list[Record]:
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: DataFrame | Iterable[Mapping]) -> None:
-    actual, expected = (_in_order(records(rows) if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     for found, wanted in zip(actual, expected):
         assert found.keys() == wanted.keys()
         differing = [name for name in wanted if not _same_value(found[name], wanted[name])]
@@ -44,12 +44,13 @@ def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: DataFrame
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def _in_order(rows: Iterable[Mapping]) -> list[Record]:
+def _in_order(rows: DataFrame | Iterable[Mapping]) -> list[Record]:
     def order(row: Record) -> tuple:
         values = [row[name] for name in sorted(row)]
         exact = [repr(value) for value in values if not isinstance(value, float | dict)]
         return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in values]
 
+    rows = records(rows) if isinstance(rows, DataFrame) else rows
     return sorted(({name: _canonical(name, value) for name, value in row.items()} for row in rows), key=order)
 
 

@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Without checksum files, the many small writes take half as long.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             CHECKPOINT_SETTING: str(folder / "scratch"),
             # Far from UTC and not on the hour, so that any reliance on the session's zone shows.

@@ -5,6 +5,7 @@ import pytest
 from barforge.cli import main
 from barforge.plans.warehouse import Warehouse
 from barforge.sources.lake import read_lake
+from barforge.streaming.deliveries import DeliveryLanding
 from tests.builders import batch, closes_of, delivery, frame, run
 
 
@@ -40,6 +41,15 @@ def test_a_query_is_written_to_a_folder(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/extent").columns == ["row_count", "first_date", "last_date"]
 
 
+def test_a_stream_takes_up_new_files_where_it_left_off(spark, tmp_path):
+    folders = [f"{tmp_path}/input", f"{tmp_path}/state"]
+    for ids in ([1, 2], [2, 3]):
+        arrived = frame(spark, "vendor_bars", [delivery(number, 1, "A", number) for number in ids])
+        arrived.write.mode("append").parquet(f"{folders[0]}/vendor_bars.parquet")
+        assert main(["stream", "landing", "--input", folders[0], "--warehouse", folders[1]]) == 0
+    assert set(closes_of(DeliveryLanding(spark, *folders).result())) == {("A", 1), ("A", 2), ("A", 3)}
+
+
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["build", "--warehouse", str(tmp_path)])

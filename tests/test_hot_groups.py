@@ -46,7 +46,8 @@ def test_a_running_maximum_and_a_ranking_carry_across_slices(spark, many_slices)
 
 def test_medians_are_exact_however_coarse_the_sketch(spark):
     random = Random(2)
-    groups = {size: [round(random.expovariate(1), size % 7) for _ in range(size)] for size in (1, 2, 3, 4, 700, 2001, 3000)}
+    sizes = (1, 2, 3, 4, 700, 2001, 3000)
+    groups = {size: [round(random.expovariate(1), size % 7) for _ in range(size)] for size in sizes}
     rows = frame(spark, "size int, value double", [(size, value) for size in groups for value in [*groups[size], None]])
     found = records(describe(rows.repartition(5), ["size"], accuracy=20))
     assert {row["size"]: (row["median_value"], row["distinct_count"]) for row in found} == {
@@ -65,7 +66,7 @@ def test_many_copies_of_a_series_form_one_group_and_steady_growth_correlates_wit
     closes = [100 + Random(number).random() for number in range(70)]
     copies = [row for number in range(30) for row in series(f"copy {number:02}", closes)]
     bars = frame(spark, "published_bars", [*copies, *series("doubling", [2.0**number for number in range(70)])])
-    instruments = bars.select("symbol").distinct().selectExpr("*", "'c' commodity", "'p' product", "date(NULL) expiry_date")
+    instruments = bars.selectExpr("symbol", "'c' commodity", "'p' product", "date(NULL) expiry_date").distinct()
 
     groups = comoving_groups(bars, instruments, block_series=4).select("group_symbol", "group_size", "links")
     assert set(groups.collect()) == {("copy 00", 30, 29), ("doubling", 1, 0)}

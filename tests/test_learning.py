@@ -152,8 +152,8 @@ def test_factors_are_the_leading_eigenvectors(spark, data_dir):
 
 
 def test_there_are_no_factors_without_variance(spark):
-    bars, instruments = frame(spark, "published_bars", series("A", [5.0] * 9)), frame(spark, "instruments", [("A", "c")])
-    assert principal_factors(bars, instruments).isEmpty()
+    bars = frame(spark, "published_bars", series("A", [5.0] * 9))
+    assert principal_factors(bars, frame(spark, "instruments", [("A", "c")])).isEmpty()
 
 
 def test_garch_fits_are_consistent_and_at_least_as_likely_as_any_on_the_grid(spark, data_dir):
@@ -165,7 +165,8 @@ def test_garch_fits_are_consistent_and_at_least_as_likely_as_any_on_the_grid(spa
         best = max(brute_force.garch(values, a / 20, b / 20)[0] for a in range(20) for b in range(20 - a))
         assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.999
         assert (fit.observations, fit.long_variance) == pytest.approx((len(values), np.mean(np.square(values))))
-        assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(brute_force.garch(values, fit.alpha, fit.beta))
+        recomputed = brute_force.garch(values, fit.alpha, fit.beta)
+        assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(recomputed)
         assert fit.log_likelihood >= best - 1e-6
 
 

@@ -7,6 +7,8 @@ from barforge.plans.daily import load_and_refresh
 from barforge.plans.load import LoadJob, failed_runs, unfinished_runs
 from barforge.plans.upsert import MergeCounts, merge_deliveries
 from barforge.plans.warehouse import Warehouse, scratch_warehouse
+from barforge.quality.run_audits import EverySymbolDelivered
+from barforge.quality.suites import SCOPE_SUITE
 from barforge.sources import tables
 from tests.builders import bar, closes_of, delivery, frame, hour, run
 from tests.comparing import assert_same_rows, records
@@ -132,12 +134,19 @@ def test_a_job_stopped_at_every_write_in_turn_ends_like_one_that_never_stopped(s
 
 
 def test_an_older_run_that_arrives_late_neither_overwrites_nor_revives_bars(spark, warehouse):
-    deliveries = [*[delivery(n, 1, "A", n, close_price=1.0) for n in (1, 2, 3)], delivery(4, 2, "A", 2, close_price=2.0)]
+    deliveries = [delivery(number, 1, "A", number, close_price=1.0) for number in (1, 2, 3)]
+    deliveries.append(delivery(4, 2, "A", 2, close_price=2.0))
     for arriving in (run(2, ["A"], 2, 3), run(1, ["A"], 1, 3)):
         LoadJob(warehouse, *inputs(spark, [arriving], deliveries)).run()
     assert closes_of(warehouse.raw.read()) == closes_of(warehouse.published.read()) == {("A", 1): 1.0, ("A", 2): 2.0}
 
 
+def test_a_stricter_suite_holds_back_a_run_with_an_undelivered_symbol(spark, warehouse):
+    rules = [*SCOPE_SUITE, EverySymbolDelivered("all_symbols")]
+    outcomes = LoadJob(warehouse, *inputs(spark, RUNS[:2]), rules).outcomes
+    assert dict(outcomes.select("run_id", "failed_rules").collect()) == {1: "all_symbols", 2: "close_min,volume_min"}
+
+
 def test_merging_deliveries_counts_rows_and_is_idempotent(spark, warehouse):
     warehouse.raw.overwrite(frame(spark, "raw_bars", [bar("A", 1), bar("A", 2, ingested_at=hour(1)), bar("B", 50)]))
     deliveries = frame(spark, "vendor_bars", [delivery(number, 1, "A", number) for number in (1, 2, 3)])

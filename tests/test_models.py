@@ -42,7 +42,8 @@ def test_range_and_return_of_hand_worked_bars(spark):
     opens = [100.0, 0.0, -1.0, None]
     bars = [bar("A", n, 105.0, open_price=price, high_price=110.0, low_price=95.0) for n, price in enumerate(opens)]
     rows = snapshot(frame(spark, "published_bars", bars)).orderBy("trade_date").collect()
-    assert [(row.daily_range, row.daily_return_pct, row.sma_20) for row in rows] == [(15, 5, None)] + [(15, None, None)] * 3
+    assert [row.daily_return_pct for row in rows] == [5, None, None, None]
+    assert {(row.daily_range, row.sma_20) for row in rows} == {(15, None)}
 
 
 def test_the_catalog_follows_rebuilds_in_three_namespaces(spark, warehouse):

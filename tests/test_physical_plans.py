@@ -8,7 +8,13 @@ from barforge.registry import named_queries
 
 QUERIES = named_queries()
 SHUFFLES = {
-    0: ["resolve_load_windows", "flatten_vendor_frames", "apply_load_defaults", "payload_mismatches", "ohlc_violations"],
+    0: [
+        "resolve_load_windows",
+        "flatten_vendor_frames",
+        "apply_load_defaults",
+        "payload_mismatches",
+        "ohlc_violations",
+    ],
     1: [
         "volatility_metrics",
         "materialize_view",
@@ -52,7 +58,9 @@ def test_one_scan_per_table_and_no_more_shuffles_than_needed(plan_of, name, shuf
     assert not re.search("Python|Arrow|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["run_outcomes", "count_scope", "filter_scope", "missing_day_ranges", "symbol_coverage"])
+@pytest.mark.parametrize(
+    "name", ["run_outcomes", "count_scope", "filter_scope", "missing_day_ranges", "symbol_coverage"]
+)
 def test_ranges_are_matched_by_equality_joins(plan_of, name):
     assert not re.search("NestedLoop|Cartesian", plan_of(name))
 
@@ -68,7 +76,12 @@ def test_rankings_are_cut_before_the_shuffle(plan_of):
 
 @pytest.mark.parametrize(
     "name, function, calls",
-    [("apply_load_defaults", "from_json", 1), ("payload_mismatches", "from_json", 1), ("price_spikes", "sort_array", 2)],
+    [
+        ("apply_load_defaults", "from_json", 1),
+        ("payload_mismatches", "from_json(ArrayType(StructType", 1),
+        ("payload_mismatches", "from_json(ArrayType(MapType", 1),
+        ("price_spikes", "sort_array", 2),
+    ],
 )
 def test_costly_expressions_are_not_repeated(plan_of, name, function, calls):
     assert plan_of(name).count(f"{function}(") == calls

@@ -8,6 +8,7 @@ from barforge.monitoring.queries import failure_alerts
 from barforge.operators.scopes import Scope
 from barforge.plans.audits import run_table_audit
 from barforge.quality.audit import QualityError, audit_rows
+from barforge.quality.prices import payload_differences
 from barforge.quality.queries import quarantine_bad_bars
 from barforge.quality.rule_table import RULES_PER_SCAN, audit_by_rule_table
 from barforge.quality.run_audits import audit_one_scope
@@ -67,6 +68,26 @@ def test_a_rule_table_may_be_empty_or_need_several_scans(spark, count):
     assert dict(report.select("rule_id", "unexpected_count").collect()) == {n: int(n > 50) for n in range(count)}
 
 
+def test_payloads_that_agree_in_all_but_type_or_syntax_are_found(spark):
+    # Made-up payloads, each corrupted on purpose in one place.
+    sound = '{"symbol": "S", "trade_date": "2024-01-01", "open": 5, "high": 5.0, "low": 5e0, "close": 5, "volume": 100}'
+    edits = {
+        "sound": ("", "", None),
+        "text": ('"open": 5', '"open": "5"', ("open", "differs")),
+        "case": ('"low"', '"Low"', ("low", "absent")),
+        "trailing": ("}", "} x", ("*", "unreadable")),
+        "twice": ("}", "}, {}", ("*", "unreadable")),
+        "cut": ("}", ', "note', ("*", "unreadable")),
+        "7": ('"7"', "7", ("symbol", "differs")),
+    }
+    rows = [
+        bar(symbol, 1, 5.0, raw_payload=sound.replace("S", symbol).replace(old, new))
+        for symbol, (old, new, _) in edits.items()
+    ]
+    found = payload_differences(frame(spark, "raw_bars", rows)).drop("trade_date").collect()
+    assert sorted(found) == sorted((symbol, *problem) for symbol, (_, _, problem) in edits.items() if problem)
+
+
 def test_every_delivery_is_either_accepted_or_quarantined_with_its_original(spark, data_dir, tmp_path):
     quarantine_bad_bars(spark, data_dir, str(tmp_path))
     accepted, held = (records(spark.read.parquet(f"{tmp_path}/{name}/data/*/*")) for name in ("accepted", "quarantine"))

@@ -19,7 +19,8 @@ RECORD = "symbol string, trade_date date, close_price double"
 
 
 def test_windows_follow_overrides_then_the_interval_then_the_clock(spark):
-    weekend = {"interval_start": datetime(2025, 1, 24, 6, tzinfo=UTC), "interval_end": datetime(2025, 1, 27, 6, tzinfo=UTC)}
+    friday, monday = datetime(2025, 1, 24, 6, tzinfo=UTC), datetime(2025, 1, 27, 6, tzinfo=UTC)
+    weekend = {"interval_start": friday, "interval_end": monday}
     cases = [
         (weekend, ("2025-01-24", "2025-01-26", "ok")),
         ({}, ("2024-12-31", "2024-12-31", "ok")),

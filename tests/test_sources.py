@@ -74,11 +74,12 @@ def test_a_lake_copy_replaces_the_one_before_and_reads_back_to_the_letter(spark,
 def test_a_later_export_inserts_updates_and_deletes_and_a_failed_one_changes_nothing(spark):
     first = frame(spark, "published_bars", [bar("A", 1), bar("A ", 1), bar("A|", 1)])
     second = frame(spark, "published_bars", [bar("A", 1), bar("A ", 1, None), bar("B", 9)])
+    clashing = frame(spark, "published_bars", [bar("C", 1, 1.0), bar("C", 1, 2.0)])
     with embedded_database(spark) as database:
         database.export_bars(first, "bars", PUBLISHED)
         database.export_bars(second, "bars", PUBLISHED)
         with pytest.raises(Py4JJavaError, match="duplicate key"):
-            database.export_bars(frame(spark, "published_bars", [bar("C", 1, 1.0), bar("C", 1, 2.0)]), "bars", PUBLISHED)
+            database.export_bars(clashing, "bars", PUBLISHED)
         assert_same_rows(database.import_bars("bars", PUBLISHED), second)
 
 

@@ -4,44 +4,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from barforge.plans.warehouse import open_warehouse
 from barforge.sources.inputs import read_input
 from barforge.statements import statement
 from barforge.streaming.bars import ContinuousGate, RollingBands
-from barforge.streaming.base import replay, watch_folder
 from barforge.streaming.deliveries import BreakoutAlerts, DeliveryLanding, HourlyQuality, QuoteBoard
 from barforge.streaming.tasks import FailureIncidents, TaskAttempts
 from tests.builders import frame, hour
 from tests.comparing import assert_same_rows, records, run_sql
 
 JOBS = {
-    "stream_ingest_bars": (DeliveryLanding, "vendor_bars"),
-    "stream_latest_bars": (QuoteBoard, "vendor_bars"),
-    "stream_quality_windows": (HourlyQuality, "vendor_bars"),
-    "stream_breakout_alerts": (BreakoutAlerts, "vendor_bars"),
-    "stream_write_audit_publish": (ContinuousGate, "load_runs"),
-    "stream_rolling_bands": (RollingBands, "published_bars"),
-    "stream_task_attempts": (TaskAttempts, "task_events"),
-    "stream_failure_incidents": (FailureIncidents, "task_events"),
+    "stream_ingest_bars": DeliveryLanding,
+    "stream_latest_bars": QuoteBoard,
+    "stream_quality_windows": HourlyQuality,
+    "stream_breakout_alerts": BreakoutAlerts,
+    "stream_write_audit_publish": ContinuousGate,
+    "stream_rolling_bands": RollingBands,
+    "stream_task_attempts": TaskAttempts,
+    "stream_failure_incidents": FailureIncidents,
 }
 
 
-def open_job(kind, spark, location, data_dir):
-    if kind is ContinuousGate:
-        return kind(open_warehouse(spark, location, "streamed", data_dir), read_input(spark, data_dir, "vendor_bars"))
-    job = kind(spark, location)
-    if kind is BreakoutAlerts:
-        job.use_bands_of(read_input(spark, data_dir, "published_bars"))
-    return job
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, data_dir, tmp_path, name):
-    kind, table = JOBS[name]
     arrivals, location = str(tmp_path / "arrivals"), str(tmp_path / "state")
-    read_input(spark, data_dir, table).repartition(2, F.rand(3)).write.parquet(arrivals)
-
-    stopping = open_job(kind, spark, location, data_dir)
+    stopping, resuming = JOBS[name](spark, data_dir, location), JOBS[name](spark, data_dir, location)
+    read_input(spark, data_dir, stopping.input_table).repartition(2, F.rand(3)).write.parquet(arrivals)
     merge = stopping.merge
 
     def merge_then_stop(batch):
@@ -50,22 +37,22 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, data_dir,
 
     stopping.merge = merge_then_stop
     with pytest.raises(StreamingQueryException, match="marked as done"):
-        stopping.drain(watch_folder(spark, arrivals, table, files_per_batch=1))
+        stopping.drain(stopping.watch(arrivals, files_per_batch=1))
 
-    result = open_job(kind, spark, location, data_dir).drain(watch_folder(spark, arrivals, table, files_per_batch=1))
+    result = resuming.drain(resuming.watch(arrivals, files_per_batch=1))
     assert_same_rows(result, run_sql(data_dir, statement(name)))
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, data_dir, tmp_path):
-    sizes = []
-    writer = replay(spark, data_dir, "task_events").writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
-    writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
+def test_a_replay_delivers_every_row_in_several_batches(spark, data_dir):
+    job, sizes = TaskAttempts(spark, data_dir), []
+    job.merge = lambda batch: sizes.append(batch.count())
+    job.replay()
     assert len(sizes) == 3
     assert sum(sizes) == read_input(spark, data_dir, "task_events").count()
 
 
-def test_a_late_failure_joins_two_incidents_across_midnight(spark, tmp_path):
-    job = FailureIncidents(spark, str(tmp_path))
+def test_a_late_failure_joins_two_incidents_across_midnight(spark, data_dir):
+    job = FailureIncidents(spark, data_dir)
     for hours in ([23.25, 23.75, 24.75, 25.25, 70], [24.25]):
         events = [{"event_id": int(at * 4), "event_type": "failure", "event_time": hour(at)} for at in hours]
         job.merge(frame(spark, "task_events", events))
