@@ -36,7 +36,7 @@ def assess_products(raw: DataFrame, instruments: DataFrame) -> DataFrame:
             first_label(problems, otherwise="published").alias("status"),
             "first_date",
             "last_date",
-            audit.row_count().alias("raw_rows"),
+            audit.row_count.alias("raw_rows"),
         )
     )
 

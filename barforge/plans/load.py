@@ -20,7 +20,7 @@ from barforge.plans.warehouse import Warehouse
 from barforge.quality.rules import Rule
 from barforge.quality.run_audits import assess_runs, report_assessed_runs
 from barforge.quality.suites import SCOPE_SUITE
-from barforge.runtime import materialize, materialize_counted, materialize_measured
+from barforge.runtime import materialize, materialize_counted, materialize_measured, side_by_side
 from barforge.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,8 @@ _WINDOW_COLUMNS = (*RUN_ORDER, "symbol", "start_date", "end_date")
 class LoadJob:
     """One attempt at those of ``load_runs`` that the warehouse has not finished.
 
+    Creating the job stores these runs and their batches in the scratch space, so that all stages see the same.
+
     A run counts as finished only once its last write is done, and every write is idempotent, so a job that
     stopped anywhere is completed by starting a new one. Runs may arrive in any order: one that is older than
     runs already carried out leaves their days alone.
@@ -49,13 +51,10 @@ class LoadJob:
         )
         self.has_work = first_id is not None
         # Both filters reach the file scans, so a day's runs do not pay for the whole history of the logs.
-        self._deliveries = vendor_bars.where(F.col("run_id").between(F.lit(first_id), F.lit(last_id)))
+        deliveries = vendor_bars.where(F.col("run_id").between(F.lit(first_id), F.lit(last_id)))
         self._not_older = F.col("triggered_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
-
-    @cached_property
-    def bars(self) -> DataFrame:
-        """The bars of all batches, stored once for the three stages."""
-        return materialize(batch_bars(run_windows(self.runs), self._deliveries))
+        self.windows = run_windows(self.runs)
+        self.bars = materialize(batch_bars(self.windows, deliveries))
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -66,9 +65,8 @@ class LoadJob:
         return outcomes
 
     def run(self) -> None:
-        """Carry out all three stages."""
-        self.write()
-        self.audit()
+        """Carry out all three stages. The audit reads the stored batches, so it need not wait for the write."""
+        side_by_side(self.warehouse.spark, self.write, self.audit)
         self.publish()
 
     def write(self) -> None:
@@ -77,7 +75,7 @@ class LoadJob:
             self.warehouse.raw.create()
             return
         earlier = self.warehouse.load_log.read()
-        batches = materialize(summarize_batches(run_windows(self.runs), self.bars))
+        batches = materialize(summarize_batches(self.windows, self.bars))
         self.warehouse.load_log.upsert(batches)
         loadable = ~F.col("refused")
         self._replace(
@@ -99,7 +97,7 @@ class LoadJob:
             return
         self._replace(
             self.warehouse.published,
-            _of_passed_runs(run_windows(self.runs), self.outcomes),
+            _of_passed_runs(self.windows, self.outcomes),
             published_windows(self.warehouse),
             lambda bars: as_published(with_provenance(bars), F.col("triggered_at")),
         )

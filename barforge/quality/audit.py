@@ -49,6 +49,8 @@ class Audit:
         self.schema = schema
         self._counting = [rule for rule in rules if isinstance(rule, RowRule | UniqueKey) and rule.fits(schema)]
         self._counters = {rule.name: f"offenders_{number}" for number, rule in enumerate(self._counting)}
+        # The size of a tallied group. A group for which an outer join found no tally is empty.
+        self.row_count = or_zero("row_count")
 
     def tally(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Counts per group. Row rules share one scan; only uniqueness shuffles, and only its key."""
@@ -74,10 +76,6 @@ class Audit:
         counters = ["row_count", *self._counters.values()]
         return tallies.groupBy(*by).agg(*[F.sum(name).alias(name) for name in counters], *more)
 
-    def row_count(self) -> Column:
-        """The size of a tallied group. A group that an outer join found no tally for is empty."""
-        return or_zero("row_count")
-
     def offenders(self, rule: Rule) -> Column:
         """A rule's count in a tallied group; null for a rule that counts nothing."""
         counter = self._counters.get(rule.name)
@@ -86,7 +84,7 @@ class Audit:
     def succeeds(self, rule: Rule) -> Column:
         if not rule.fits(self.schema):
             return F.lit(False)
-        return rule.succeeds(self.schema, self.row_count(), self.offenders(rule))
+        return rule.succeeds(self.schema, self.row_count, self.offenders(rule))
 
     def failed_rules(self) -> Column:
         """The names of the rules that a tallied group fails, joined by commas; null if there is none."""
@@ -98,7 +96,7 @@ class Audit:
         verdicts = (
             {
                 "rule_name": rule.name,
-                "row_count": self.row_count(),
+                "row_count": self.row_count,
                 "unexpected_count": self.offenders(rule),
                 "success": self.succeeds(rule),
             }

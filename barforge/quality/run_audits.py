@@ -65,7 +65,7 @@ def count_stored_scopes(runs: DataFrame, raw: DataFrame) -> DataFrame:
     """The number of ``raw_rows`` in each usable run's scope."""
     audit = Audit([], raw.schema)
     tallies = tally_stored_scopes(audit, runs, raw)
-    return tallies.select("run_id", "triggered_at", "start_date", "end_date", audit.row_count().alias("raw_rows"))
+    return tallies.select("run_id", "triggered_at", "start_date", "end_date", audit.row_count.alias("raw_rows"))
 
 
 def assess_runs(runs: DataFrame, bars: DataFrame, rules: Sequence[Rule] = SCOPE_SUITE) -> DataFrame:
@@ -83,7 +83,7 @@ def assess_runs(runs: DataFrame, bars: DataFrame, rules: Sequence[Rule] = SCOPE_
         "load_failed": audit.offenders(_REPEATED_DAY) > 0,
         "audit_failed": F.col("failed_rules").isNotNull(),
     }
-    loaded = F.sum(F.when(audit.succeeds(_REPEATED_DAY), audit.row_count())).alias("loaded_rows")
+    loaded = F.sum(F.when(audit.succeeds(_REPEATED_DAY), audit.row_count)).alias("loaded_rows")
     tallies = audit.add_up(audit.tally(rows, BATCH), ["run_id"], loaded, F.count("*").alias("delivered_symbols"))
     loaded_rows = or_zero("loaded_rows")
     return (

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +84,14 @@ def materialize_counted(rows: DataFrame, counted: Column | None = None) -> tuple
     """As ``materialize``, with the number of rows, or of those for which ``counted`` holds."""
     stored, (count,) = materialize_measured(rows, F.count("*") if counted is None else F.count_if(counted))
     return stored, count
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run independent steps at once, so that each fills the executors the others leave idle.
+
+    All steps end before the first error among them is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()

@@ -30,6 +30,6 @@ def constraint_violations(rows: DataFrame, schema: StructType, key: Sequence[str
 
 def enforce_constraints(rows: DataFrame, schema: StructType, key: Sequence[str]) -> None:
     """Raise ``ConstraintError``, with a few examples, if any row breaks a constraint."""
-    examples = constraint_violations(rows, schema, key).take(_EXAMPLES_IN_ERROR)
+    examples = constraint_violations(rows, schema, key).orderBy(*key).take(_EXAMPLES_IN_ERROR)
     if examples:
         raise ConstraintError(f"Repeated keys or missing values, such as {[row.asDict() for row in examples]}")

@@ -1,12 +1,12 @@
 """Named queries that bring bars in from other formats or carry them out."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators.normalize import dated_deliveries, with_own_names, with_provenance
-from barforge.runtime import materialize, scratch_folder
+from barforge.runtime import materialize, scratch_folder, side_by_side
 from barforge.schemas import KEY, MEASURES, PUBLISHED, RAW
 from barforge.sources.inputs import read_input, read_inputs
 from barforge.sources.jdbc import embedded_database
@@ -71,11 +71,11 @@ def export_bar_lake(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Export the raw table in every lake format, and give monthly control figures of what reads back."""
     output_dir = output_dir or scratch_folder(spark, "lake")
     raw = read_input(spark, data_dir, "raw_bars")
-    figures = []
-    for file_format in LAKE_FORMATS:
-        export_lake(raw, output_dir, file_format)
-        copy = read_lake(spark, output_dir, file_format)
-        figures.append(monthly_figures(copy).select(F.lit(file_format).alias("file_format"), "*"))
+    side_by_side(spark, *[partial(export_lake, raw, output_dir, file_format) for file_format in LAKE_FORMATS])
+    figures = [
+        monthly_figures(read_lake(spark, output_dir, file_format)).select(F.lit(file_format).alias("file_format"), "*")
+        for file_format in LAKE_FORMATS
+    ]
     return reduce(DataFrame.unionByName, figures)
 
 

@@ -147,6 +147,7 @@ def _jsonl_cells(files: DataFrame) -> DataFrame:
     }
     return (
         _lines(files.where(F.col("file_format") == "jsonl"))
-        .withColumn("members", json_object(F.col("line"), "string"))
+        # Some writers leave NaN unquoted, which is no JSON but no reason to lose the line.
+        .withColumn("members", json_object(F.regexp_replace("line", r":\s*NaN\b", ": null"), "string"))
         .select("file_id", "symbol", "line_no", *named(cells))
     )

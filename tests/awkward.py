@@ -74,6 +74,7 @@ ODD_FILES = [
     ("CSV", "Date,Close\n2024-01-02,1.5"),
     ("jsonl", '{"Date": null, "Datetime": "2024-01-02"}\n{"Datetime": "2024-01-03 10:00", "Close": "NaN", "Low": ""}'),
     ("jsonl", '[{"Date": "2024-01-02"}]\n{"Date": "2024-01-03"} x\n{"Date": "2024-01-04", "close": "x", "Open": 2}'),
+    ("jsonl", '{"Date": "2024-01-02", "Open": NaN, "Close": "1.5"}'),
     ("jsonl", '{"Date": "2024-01-02", "Close": 1}\n{"Date": "2024-01-03", "Close": true}'),
 ]
 

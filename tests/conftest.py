@@ -1,7 +1,8 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -51,6 +52,18 @@ def data_dir(data_root: str, pytestconfig: pytest.Config, tmp_path_factory: pyte
     return folder
 
 
+@pytest.fixture(scope="module")
+def start_cases(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Callable]:
+    """Starts a function for the ``name`` of every selected test of a module, and gives the futures by name.
+
+    Jobs on small data mostly wait for Spark to plan, so several at a time finish much sooner.
+    """
+    cases = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    pool = ThreadPoolExecutor(6)
+    yield lambda work: {name: pool.submit(work, name) for name in (case.callspec.params["name"] for case in cases)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse."""

@@ -4,11 +4,16 @@ import pytest
 
 from barforge.registry import named_queries
 from barforge.statements import has_statement, statement
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, records, run_sql
 
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, start_cases):
+    return start_cases(lambda name: records(QUERIES[name](spark, data_dir)))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, statement(name)))
+def test_query_matches_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(data_dir, statement(name)))

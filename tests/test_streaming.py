@@ -1,9 +1,12 @@
 """Streaming jobs end up with the batch result whatever the arrival order, and across a stop."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from barforge.runtime import scratch_folder
 from barforge.sources.inputs import read_input
 from barforge.statements import statement
 from barforge.streaming.bars import ContinuousGate, RollingBands
@@ -24,9 +27,9 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, data_dir, tmp_path, name):
-    arrivals, location = str(tmp_path / "arrivals"), str(tmp_path / "state")
+def stop_and_resume(spark, data_dir, name):
+    """Feed a job shuffled rows, stop it after its first merge, and let a new job finish."""
+    arrivals, location = scratch_folder(spark, "arrivals"), scratch_folder(spark, "state")
     stopping, resuming = JOBS[name](spark, data_dir, location), JOBS[name](spark, data_dir, location)
     read_input(spark, data_dir, stopping.input_table).repartition(2, F.rand(3)).write.parquet(arrivals)
     merge = stopping.merge
@@ -38,9 +41,17 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, data_dir,
     stopping.merge = merge_then_stop
     with pytest.raises(StreamingQueryException, match="marked as done"):
         stopping.drain(stopping.watch(arrivals, files_per_batch=1))
+    return resuming.drain(resuming.watch(arrivals, files_per_batch=1))
+
 
-    result = resuming.drain(resuming.watch(arrivals, files_per_batch=1))
-    assert_same_rows(result, run_sql(data_dir, statement(name)))
+@pytest.fixture(scope="module")
+def resumed(spark, data_dir, start_cases):
+    return start_cases(partial(stop_and_resume, spark, data_dir))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(resumed, data_dir, name):
+    assert_same_rows(resumed[name].result(), run_sql(data_dir, statement(name)))
 
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, data_dir):
