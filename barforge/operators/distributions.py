@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barforge.functions.numbers import is_finite
 from barforge.functions.rows import or_zero
 from barforge.operators.skew import broadcast_if_small
 from barforge.runtime import materialize_counted
@@ -37,6 +38,8 @@ def describe(rows: DataFrame, keys: Sequence[str], *more: Column, accuracy: int
     twice_rank, total = 2 * F.col("rank"), F.col("total")
     lower_middle = F.min(F.when(twice_rank >= total, value))
     upper_middle = F.min(F.when(twice_rank > total, value))
+    median = lower_middle / 2 + upper_middle / 2
+    checked = F.when(is_finite(median), median).otherwise(F.raise_error("The sketch missed a median."))
     middles = (
         rows.where(value.isNotNull())
         .groupBy(*keys, "value")
@@ -46,9 +49,6 @@ def describe(rows: DataFrame, keys: Sequence[str], *more: Column, accuracy: int
         .agg(F.sum("count").alias("count"), F.count("*").alias("distinct_count"))
         .withColumns({"rank": F.sum("count").over(group.orderBy("value")), "total": F.sum("count").over(group)})
         .groupBy(*keys)
-        .agg(
-            F.sum("distinct_count").alias("distinct_count"),
-            ((lower_middle + upper_middle) / 2).alias("median_value"),
-        )
+        .agg(F.sum("distinct_count").alias("distinct_count"), checked.alias("median_value"))
     )
     return summary.drop("bracket").join(middles, keys, "left").withColumn("distinct_count", or_zero("distinct_count"))

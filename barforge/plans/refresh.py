@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from barforge.operators.scopes import Scope, month_pieces
 from barforge.plans.replace import replace_pieces
 from barforge.plans.warehouse import Warehouse
 from barforge.quality.audit import Verdict, conclude
-from barforge.runtime import materialize
+from barforge.runtime import materialize, side_by_side
 from barforge.schemas import KEY
 from barforge.sources.catalog import create_namespace, create_view, register_table
 from barforge.sources.tables import StoredTable
@@ -56,12 +57,9 @@ def build_models(warehouse: Warehouse, force: bool = False) -> dict[str, str]:
 
     The snapshot is kept if it was built from the published table as it is now, unless ``force`` is set.
     """
-    views, state = expose_views(warehouse), _published_state(warehouse)
-    if force or warehouse.snapshot.current().note != state:
-        warehouse.snapshot.overwrite(snapshot(warehouse.published.read()), note=state)
-    else:
-        log.info("Nothing was published since the snapshot was built; keeping it.")
-    mart = register_table(catalog_name(warehouse, "marts", "daily_snapshot"), warehouse.snapshot)
+    views, mart = side_by_side(
+        warehouse.spark, partial(expose_views, warehouse), partial(_rebuild_snapshot, warehouse, force)
+    )
     return {"staging": views.staging, "metrics": views.metrics, "snapshot": mart}
 
 
@@ -96,5 +94,14 @@ def repair_model(
     replace_pieces(table, month_pieces(changed.unionByName(spans(rows))), rows, note)
 
 
+def _rebuild_snapshot(warehouse: Warehouse, force: bool) -> str:
+    state = _published_state(warehouse)
+    if force or warehouse.snapshot.current().note != state:
+        warehouse.snapshot.overwrite(snapshot(warehouse.published.read()), note=state)
+    else:
+        log.info("Nothing was published since the snapshot was built; keeping it.")
+    return register_table(catalog_name(warehouse, "marts", "daily_snapshot"), warehouse.snapshot)
+
+
 def _published_state(warehouse: Warehouse) -> str:
     return f"published version {warehouse.published.current().number}"

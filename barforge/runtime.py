@@ -86,12 +86,11 @@ def materialize_counted(rows: DataFrame, counted: Column | None = None) -> tuple
     return stored, count
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that each fills the executors the others leave idle.
 
-    All steps end before the first error among them is raised.
+    Returns what the steps return. All of them end before the first error among them is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]
