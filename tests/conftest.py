@@ -23,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Without checksum files, the many small writes take half as long.
