@@ -1,7 +1,7 @@
 """Lineage events for the stages of the daily job."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -15,6 +15,8 @@ from barforge.sources.tables import StoredTable, by_utc_day
 
 log = logging.getLogger(__name__)
 
+STAGES = ("write", "audit", "publish", "build_models")
+
 _EVENT = """
     run_id bigint, desk string, triggered_at timestamp, stage_no int, stage string, event_type string,
     inputs array<string>, outputs array<string>, error_text string, event_time timestamp"""
@@ -63,12 +65,12 @@ class RunRecorder:
     """Times the stages of a job, and on exit logs a start and an end event per run and stage it reached.
 
     Events are written only after the job's own work, and a failure to write them is merely logged, so
-    lineage never holds up or breaks a load. Set ``runs`` to the assessed runs once they are known.
+    lineage never holds up or breaks a load. ``runs`` gives the runs with their status by then.
     """
 
-    def __init__(self, events: StoredTable, runs: DataFrame):
+    def __init__(self, events: StoredTable, runs: Callable[[], DataFrame]):
         self.events = events
-        self.runs = runs.withColumn("failed_rules", F.lit(None).cast("string"))
+        self.runs = runs
         self._attempts: list[_Attempt] = []
 
     def __enter__(self) -> Self:
@@ -94,20 +96,20 @@ class RunRecorder:
 
     def _events(self) -> DataFrame:
         stages = []
-        for number, attempt in enumerate(self._attempts):
+        for attempt in self._attempts:
             inputs, outputs = stage_datasets(attempt.stage)
             own_error = F.when(F.col("failed_stage") == attempt.stage, F.col("failure_text"))
-            earlier = [before.stage for before in self._attempts[:number]]
+            earlier = STAGES[: STAGES.index(attempt.stage)]
             stages.append(
                 {
-                    "stage_no": number + 1,
+                    "stage_no": len(earlier) + 1,
                     "stage": attempt.stage,
                     "inputs": inputs,
                     "outputs": outputs,
                     "started_at": attempt.started_at,
                     "ended_at": attempt.ended_at,
                     "error": F.coalesce(own_error, F.lit(attempt.error)),
-                    "is_reached": F.col("failed_stage").isNull() | ~F.col("failed_stage").isin(earlier),
+                    "is_reached": F.col("failed_stage").isNull() | ~F.col("failed_stage").isin(*earlier),
                 }
             )
         error = F.col("error")
@@ -117,7 +119,8 @@ class RunRecorder:
             {"event_type": ending, "event_time": F.col("ended_at"), "error_text": error},
         ]
         return (
-            self.runs.withColumns({"failed_stage": failed_stage(), "failure_text": failure_text()})
+            self.runs()
+            .withColumns({"failed_stage": failed_stage(), "failure_text": failure_text()})
             .select("run_id", "desk", "triggered_at", rows_of(stages))
             .where("is_reached")
             .select("*", rows_of(events))

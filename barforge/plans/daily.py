@@ -30,14 +30,8 @@ def load_and_refresh(warehouse: Warehouse, load_runs: DataFrame, vendor_bars: Da
     """
     with tidy_scratch(warehouse.spark):
         job = LoadJob(warehouse, load_runs, vendor_bars)
-        with RunRecorder(warehouse.run_events, job.runs) as recorder:
-            with recorder.stage("write"):
-                job.write()
-            with recorder.stage("audit"):
-                job.audit()
-                recorder.runs = job.outcomes
-            with recorder.stage("publish"):
-                job.publish()
+        with RunRecorder(warehouse.run_events, lambda: job.outcomes) as recorder:
+            job.run(recorder.stage)
             warehouse.alerts.insert_new(failed_run_alerts(failed_runs(warehouse)))
             with recorder.stage("build_models"):
                 build_models(warehouse)

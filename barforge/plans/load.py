@@ -6,7 +6,8 @@ each symbol belongs to the last run that covers it, so every table is written on
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from contextlib import AbstractContextManager, nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from barforge.quality.rules import Rule
 from barforge.quality.run_audits import assess_runs, report_assessed_runs
 from barforge.quality.suites import SCOPE_SUITE
 from barforge.runtime import materialize, materialize_counted, materialize_measured, side_by_side
-from barforge.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -55,64 +55,71 @@ class LoadJob:
         self._not_older = F.col("triggered_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
         self.windows = run_windows(self.runs)
         self.bars = materialize(batch_bars(self.windows, deliveries))
+        # Each run's status and failed rules as far as they are known; the audit completes them.
+        self.outcomes = self.runs.withColumn("failed_rules", F.lit(None).cast("string"))
+        self._approved: DataFrame | None = None
 
-    @cached_property
-    def outcomes(self) -> DataFrame:
-        """Every run of this job with its status, failed rules and row counts."""
-        outcomes, failed = materialize_counted(assess_runs(self.runs, self.bars, self.rules), ~_has_passed())
-        if failed:
-            log.warning("%d runs publish nothing; %s will say why.", failed, self.warehouse.run_log.location)
-        return outcomes
+    def run(self, stage: Callable[[str], AbstractContextManager] = nullcontext) -> None:
+        """Carry out all three stages, each inside the context that ``stage`` gives for its name.
+
+        The audit reads the stored batches, so it need not wait for the write. Publishing waits for both.
+        """
 
-    def run(self) -> None:
-        """Carry out all three stages. The audit reads the stored batches, so it need not wait for the write."""
-        side_by_side(self.warehouse.spark, self.write, self.audit)
-        self.publish()
+        def carry_out(step: Callable[[], None]) -> None:
+            with stage(step.__name__):
+                step()
+
+        side_by_side(self.warehouse.spark, partial(carry_out, self.write), partial(carry_out, self.audit))
+        carry_out(self.publish)
 
     def write(self) -> None:
         """Replace each batch's window in the raw table, bad values included."""
         if not self.has_work:
             self.warehouse.raw.create()
             return
-        earlier = self.warehouse.load_log.read()
+        load_log, loadable = self.warehouse.load_log, ~F.col("refused")
         batches = materialize(summarize_batches(self.windows, self.bars))
-        self.warehouse.load_log.upsert(batches)
-        loadable = ~F.col("refused")
-        self._replace(
-            self.warehouse.raw,
-            batches.where(loadable),
-            earlier.where(loadable),
-            lambda bars: as_raw(bars, F.col("triggered_at")),
+        pieces, _ = side_by_side(
+            self.warehouse.spark,
+            partial(self._days_won, batches.where(loadable), load_log.read().where(loadable)),
+            partial(load_log.upsert, batches),
         )
+        replace_pieces(self.warehouse.raw, pieces, as_raw(self._bars_in(pieces), F.col("triggered_at")))
 
     def audit(self) -> None:
-        """Evaluate the rules for every run that loaded, and store the results under the run."""
-        if self.has_work:
-            self.warehouse.run_audits.upsert(report_assessed_runs(self.outcomes, self.rules))
+        """Evaluate the rules for every run that loaded, store the results and settle what may be published."""
+        if not self.has_work:
+            return
+        self.outcomes, failed = materialize_counted(assess_runs(self.runs, self.bars, self.rules), ~_has_passed())
+        if failed:
+            log.warning("%d runs publish nothing; %s will say why.", failed, self.warehouse.run_log.location)
+        self._approved, _ = side_by_side(
+            self.warehouse.spark,
+            partial(self._days_won, _of_passed_runs(self.windows, self.outcomes), published_windows(self.warehouse)),
+            partial(self.warehouse.run_audits.upsert, report_assessed_runs(self.outcomes, self.rules)),
+        )
 
     def publish(self) -> None:
         """Replace the windows of the runs that passed in the published table, and finish all runs."""
         if not self.has_work:
             self.warehouse.published.create()
             return
-        self._replace(
-            self.warehouse.published,
-            _of_passed_runs(self.windows, self.outcomes),
-            published_windows(self.warehouse),
-            lambda bars: as_published(with_provenance(bars), F.col("triggered_at")),
-        )
+        if self._approved is None:
+            raise RuntimeError("Runs must be audited before they are published.")
+        rows = as_published(with_provenance(self._bars_in(self._approved)), F.col("triggered_at"))
+        replace_pieces(self.warehouse.published, self._approved, rows)
         self.warehouse.run_log.upsert(self.outcomes)
 
-    def _replace(
-        self, table: StoredTable, windows: DataFrame, applied: DataFrame, as_rows: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Write the batches of ``windows`` on the days that no later window, new or ``applied``, covers."""
+    def _days_won(self, windows: DataFrame, applied: DataFrame) -> DataFrame:
+        """The pieces of ``windows`` that no later window covers, be it new or already ``applied``."""
         contenders = windows.select(*_WINDOW_COLUMNS, F.lit(True).alias("is_new")).unionByName(
             applied.where(self._not_older).select(*_WINDOW_COLUMNS, F.lit(False).alias("is_new"))
         )
         pieces = deciding_pieces(contenders, (*RUN_ORDER, "is_new")).where("is_new")
-        pieces = materialize(pieces.drop("triggered_at", "is_new"))
-        replace_pieces(table, pieces, as_rows(inside(self.bars, pieces, also_on=["run_id"])))
+        return materialize(pieces.drop("triggered_at", "is_new"))
+
+    def _bars_in(self, pieces: DataFrame) -> DataFrame:
+        return inside(self.bars, pieces, also_on=["run_id"])
 
 
 def published_windows(warehouse: Warehouse) -> DataFrame:

@@ -135,7 +135,9 @@ class StoredTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key their partition does not hold yet."""
-        self.append(rows.join(self.read(touched=rows), list(self.key), "left_anti"))
+        # Finding the matches first lets Spark send a small batch to the stored keys, not shuffle them to it.
+        known = self.read(touched=rows).join(rows, list(self.key), "left_semi")
+        self.append(rows.join(known, list(self.key), "left_anti"))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire while no writer runs."""

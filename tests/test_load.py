@@ -143,8 +143,15 @@ def test_an_older_run_that_arrives_late_neither_overwrites_nor_revives_bars(spar
 
 def test_a_stricter_suite_holds_back_a_run_with_an_undelivered_symbol(spark, warehouse):
     rules = [*SCOPE_SUITE, EverySymbolDelivered("all_symbols")]
-    outcomes = LoadJob(warehouse, *inputs(spark, RUNS[:2]), rules).outcomes
-    assert dict(outcomes.select("run_id", "failed_rules").collect()) == {1: "all_symbols", 2: "close_min,volume_min"}
+    job = LoadJob(warehouse, *inputs(spark, RUNS[:2]), rules)
+    job.audit()
+    failed = dict(job.outcomes.select("run_id", "failed_rules").collect())
+    assert failed == {1: "all_symbols", 2: "close_min,volume_min"}
+
+
+def test_nothing_is_published_without_an_audit(spark, warehouse):
+    with pytest.raises(RuntimeError, match="must be audited"):
+        LoadJob(warehouse, *inputs(spark)).publish()
 
 
 def test_merging_deliveries_counts_rows_and_is_idempotent(spark, warehouse):

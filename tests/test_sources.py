@@ -83,6 +83,15 @@ def test_a_later_export_inserts_updates_and_deletes_and_a_failed_one_changes_not
         assert_same_rows(database.import_bars("bars", PUBLISHED), second)
 
 
+def test_an_export_whose_tasks_run_twice_doubles_nothing(spark, monkeypatch):
+    bars = frame(spark, "published_bars", [bar("A", 1), bar("B", 2)])
+    with embedded_database(spark) as database:
+        stage_once = database._staged
+        monkeypatch.setattr(database, "_staged", lambda rows: stage_once(rows.union(rows)))
+        database.export_bars(bars, "bars", PUBLISHED)
+        assert_same_rows(database.import_bars("bars", PUBLISHED), bars)
+
+
 def test_unsupported_targets_are_refused_by_name(spark, tmp_path):
     with pytest.raises(ValueError, match="Unsupported warehouse type 'mysql'"):
         Database(spark, "jdbc:mysql://localhost/bars")
