@@ -18,6 +18,7 @@ from barforge.operators.graphs import connected_components
 from barforge.operators.instruments import listed
 from barforge.operators.matrices import dense, shared_days
 from barforge.operators.series import clipped_log_returns, pack_series, simple_returns
+from barforge.operators.skew import with_group_figures
 from barforge.runtime import materialize
 
 BLOCK_SERIES = 1024
@@ -108,15 +109,10 @@ def _over_tiles(
     series: DataFrame, group: str, block_series: int, work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``work`` to tiles such that every two series of a group meet in exactly one."""
-    series = materialize(series)
-    blocks = (
-        series.groupBy(group)
-        .count()
-        .where(F.col("count") > 1)
-        .select(group, F.ceil(F.col("count") / block_series).alias("blocks"))
-    )
+    blocks = F.ceil(F.count("*") / block_series).alias("blocks")
     return (
-        series.join(blocks, group)
+        with_group_figures(materialize(series), [group], blocks, (F.count("*") > 1).alias("has_pairs"))
+        .where("has_pairs")
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})

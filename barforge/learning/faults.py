@@ -10,7 +10,7 @@ from barforge.functions.rows import first_label, named, or_zero
 from barforge.learning.training import classify, feature_array
 from barforge.operators.instruments import labelled
 from barforge.operators.series import by_date, previous, whole_series
-from barforge.operators.skew import with_overall_place
+from barforge.operators.skew import with_group_figures, with_overall_place
 from barforge.quality.prices import MAD_TO_SIGMA, price_violations
 from barforge.runtime import materialize
 from barforge.schemas import KEY, MEASURES, MIN_CLOSE, PRICES
@@ -106,9 +106,7 @@ def score_anomalies(raw: DataFrame, instruments: DataFrame) -> DataFrame:
             *KEY, "product", "close_price", _is_unmeasurable().alias("unmeasurable"), "signals.*"
         )
     )
-    product_days = bars.groupBy("product", "trade_date").agg(
-        F.sum("level").alias("total"), F.count("level").alias("quotes")
-    )
+    product_day = [F.sum("level").alias("total"), F.count("level").alias("quotes")]
     level = F.col("level")
     unshared = level - F.try_divide(F.col("total") - level, F.col("quotes") - 1)
 
@@ -118,7 +116,7 @@ def score_anomalies(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     spreads = {name: F.greatest(MAD_TO_SIGMA * typical(name), F.lit(floor)) for name, floor in SIGNAL_FLOORS.items()}
     parts = [*SIGNAL_FLOORS, "unmeasurable"]
     scores = (
-        bars.join(product_days, ["product", "trade_date"], "left")
+        with_group_figures(bars, ["product", "trade_date"], *product_day)
         .withColumn("level", F.when(F.abs(unshared) < F.abs(level), unshared).otherwise(level))
         .withColumns({name: F.abs(F.col(name) - typical(name)) for name in SIGNAL_FLOORS})
         .withColumns({name: or_zero(F.col(name) / spread) for name, spread in spreads.items()})

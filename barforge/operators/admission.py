@@ -18,18 +18,10 @@ BATCH_ORDER = ("submitted_at", "batch_id")
 BATCH_HEADER = ("batch_id", "symbol", "start_date", "end_date", "submitted_at")
 
 
-def place_records(records: DataFrame, batches: DataFrame) -> DataFrame:
-    """Parsed records with their batch's ``submitted_at`` and whether each ``is_stray``."""
-    return (
-        records.join(batches.select(*BATCH_HEADER).drop("symbol"), "batch_id")
-        .withColumn("is_stray", ~F.col("trade_date").between(F.col("start_date"), F.col("end_date")))
-        .drop("start_date", "end_date")
-    )
-
-
 def admit_batches(batches: DataFrame, records: DataFrame, raw: DataFrame, decided: DataFrame) -> DataFrame:
     """Every batch with its ``status`` and ``inserted_rows``, as if they were applied one by one to ``raw``.
 
+    ``records`` are the parsed records, with their batch's ``submitted_at`` and whether each ``is_stray``.
     The status is 'accepted', 'bad_record', 'repeated_day' or 'key_collision'. Batches in ``decided`` keep the
     status they have there, so that a rerun does not refuse a batch for colliding with its own rows.
     """

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.rows import or_zero, rows_of
+from barforge.operators.skew import with_group_figures
 from barforge.runtime import materialize, materialize_counted
 
 # Storing a pass costs more than following an edge, so each pass follows several.
@@ -79,12 +80,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest("parent", "child").alias("node"), F.least("parent", "child").alias("root"))
     links = materialize(links.where(node != root).distinct())
     while not _are_stars(links):
-        smallest = links.groupBy(node.alias("via")).agg(F.min(root).alias("smallest"))
-        links = links.join(smallest, root == F.col("via"), "left").select(
-            node, F.coalesce("smallest", root).alias("root")
-        )
-        smallest = links.groupBy(node).agg(F.min(root).alias("smallest"))
-        relinked = links.join(smallest, "node").select(
+        above = materialize(links.groupBy(node.alias("root")).agg(F.min(root).alias("above")))
+        links = links.join(above, "root", "left").select(node, F.coalesce("above", root).alias("root"))
+        relinked = with_group_figures(links, ["node"], F.min(root).alias("smallest")).select(
             F.when(root == F.col("smallest"), node).otherwise(root).alias("node"), F.col("smallest").alias("root")
         )
         links = materialize(relinked.distinct())

@@ -1,4 +1,4 @@
-"""Ordered work on groups that may be too large for one task."""
+"""Joins and ordered work on groups that may be too large for one task."""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -16,6 +16,14 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def with_group_figures(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group without gathering the group; null for rows with a null key.
+
+    The figures are stored first, as Spark does not split a skewed join that an aggregate feeds directly.
+    """
+    return rows.join(materialize(rows.groupBy(*keys).agg(*aggregates)), list(keys), "left")
+
+
 def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``slice``, which cuts each group into task-sized stretches and rises along ``order``.
 

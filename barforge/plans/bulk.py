@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.operators.admission import BATCH_HEADER, BATCH_ORDER, admit_batches, place_records
+from barforge.operators.admission import BATCH_HEADER, BATCH_ORDER, admit_batches
 from barforge.operators.normalize import as_published
 from barforge.operators.scopes import deciding_pieces, inside
 from barforge.plans.replace import replace_pieces
@@ -19,7 +19,9 @@ def bulk_load(warehouse: Warehouse, batches: DataFrame, raw_only: bool = False,
     Returns one row per batch with its status and inserted rows, which also goes to the batch log. With
     ``raw_only`` nothing is published; with ``dry_run`` nothing in the warehouse changes.
     """
-    records = materialize(place_records(parse_records(batches), batches))
+    is_stray = ~F.col("trade_date").between(F.col("start_date"), F.col("end_date"))
+    records = parse_records(batches, keep=("start_date", "end_date", "submitted_at"))
+    records = materialize(records.withColumn("is_stray", is_stray).drop("start_date", "end_date"))
     stored = warehouse.raw.read(touched=records.where("is_stray"))
     report = materialize(admit_batches(batches, records, stored, decided=warehouse.batch_log.read()))
     if dry_run:

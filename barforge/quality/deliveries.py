@@ -50,12 +50,12 @@ def screen_deliveries(vendor_bars: DataFrame, instruments: DataFrame) -> DataFra
 def repeated_keys(vendor_bars: DataFrame) -> DataFrame:
     """The bars that one answer holds more than once, and in how many different ``versions``.
 
-    A narrow first pass finds these few keys, so that the measures of all other bars are never shuffled.
+    A narrow first pass finds these few keys. Their rows are stored before they are grouped, or Spark would
+    keep each key in one task from the join onwards.
     """
+    repeats = _answers(vendor_bars).join(materialize(_answered_twice(vendor_bars)), ANSWER_KEY, "left_semi")
     return (
-        _answers(vendor_bars)
-        .join(materialize(_answered_twice(vendor_bars)), ANSWER_KEY, "left_semi")
-        .select("delivery_id", *ANSWER_KEY, *MEASURES)
+        materialize(repeats.select("delivery_id", *ANSWER_KEY, *MEASURES))
         .distinct()
         .groupBy(*ANSWER_KEY)
         .agg(

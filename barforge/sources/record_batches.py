@@ -1,5 +1,7 @@
 """Reading the JSON records of bulk loads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from barforge.functions.rows import first_label, named
 from barforge.schemas import DEFAULT_SOURCE, EMPTY_PAYLOAD, MEASURES, PRICES
 
 
-def parse_records(batches: DataFrame) -> DataFrame:
-    """One typed row per record, numbered from 1 in its batch.
+def parse_records(batches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One typed row per record, numbered from 1 in its batch, with the batch's columns in ``keep``.
 
     Only absent keys get a default; an explicit null stays null. ``status`` is 'ok' or names the first reason
     why the record cannot be stored, in which case all its values are null.
@@ -38,7 +40,7 @@ def parse_records(batches: DataFrame) -> DataFrame:
         "bad_source": F.col("source").isNull(),
     }
     return (
-        batches.select("batch_id", "symbol", F.posexplode("records").alias("place", "record"))
+        batches.select("batch_id", "symbol", *keep, F.posexplode("records").alias("place", "record"))
         .withColumn("members", json_object(F.col("record")))
         .withColumns(values)
         .withColumn("status", first_label(problems, otherwise="ok"))
@@ -48,5 +50,6 @@ def parse_records(batches: DataFrame) -> DataFrame:
             "status",
             "symbol",
             *named({name: F.when(F.col("status") == "ok", F.col(name)) for name in values}),
+            *keep,
         )
     )
