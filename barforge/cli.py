@@ -13,7 +13,7 @@ from barforge.operators.scopes import Scope
 from barforge.plans.audits import run_table_audit
 from barforge.plans.bulk import bulk_load
 from barforge.plans.daily import run_daily
-from barforge.plans.refresh import build_models, run_model_tests
+from barforge.plans.refresh import Refresh, build_models, run_model_tests
 from barforge.plans.replace import publish_scope
 from barforge.plans.warehouse import DEFAULT_NAME, Warehouse, open_warehouse
 from barforge.quality.audit import QualityError, Verdict
@@ -52,7 +52,7 @@ def init(args: argparse.Namespace) -> None:
 
 def daily(args: argparse.Namespace) -> None:
     """Load, audit and publish all unfinished runs, and rebuild the models."""
-    warehouse = run_daily(args.spark, args.input, args.warehouse, args.name)
+    warehouse = run_daily(args.spark, args.input, args.warehouse, args.name, args.refresh)
     _show(warehouse.run_log.read().groupBy("status", "failed_rules").count().orderBy("status", "failed_rules"))
 
 
@@ -76,7 +76,7 @@ def publish(args: argparse.Namespace) -> None:
 
 def build(args: argparse.Namespace) -> None:
     """Rebuild both views and the snapshot table."""
-    for model, name in build_models(_warehouse(args), force=True).items():
+    for model, name in build_models(_warehouse(args), Refresh.FORCED).items():
         print(f"{model}: {name}")
 
 
@@ -133,7 +133,9 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(init, reads_input=True)
-    command(daily, reads_input=True)
+    command(daily, reads_input=True).add_argument(
+        "--refresh", type=Refresh, choices=Refresh, default=Refresh.FULL, help="how to update the snapshot"
+    )
     loading = command(load_batches, reads_input=True)
     loading.add_argument("--raw-only", action="store_true", help="publish nothing")
     loading.add_argument("--dry-run", action="store_true", help="only report what would happen")

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -38,7 +39,7 @@ class RegimeModel:
         create_text(spark, f"{folder}/regimes.json", json.dumps(asdict(self)))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "RegimeModel":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         return cls(**json.loads(read_text(spark, f"{folder}/regimes.json")))
 
 

@@ -8,9 +8,11 @@ one of its windows. Windows are therefore cut into *pieces*: one row per calenda
 days as the bits of ``days``. Pieces join to bars by equality, and overlaps resolve by bit arithmetic.
 """
 
+from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,11 @@ class Scope:
         if self.end_date < self.start_date:
             raise ValueError(f"The scope ends on {self.end_date}, before its start on {self.start_date}.")
 
+    @classmethod
+    def of_months(cls, first: date, last: date) -> Self:
+        """All symbols in the whole calendar months from that of ``first`` to that of ``last``."""
+        return cls(first.replace(day=1), last.replace(day=monthrange(last.year, last.month)[1]))
+
     def contains(self) -> Column:
         """A predicate on bars that reaches the file scan."""
         in_range = F.col("trade_date").between(self.start_date, self.end_date)

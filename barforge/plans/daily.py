@@ -5,24 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from barforge.monitoring.alerts import failed_run_alerts
 from barforge.monitoring.run_events import RunRecorder
 from barforge.plans.load import LoadJob, failed_runs
-from barforge.plans.refresh import build_models
+from barforge.plans.refresh import Refresh, build_models
 from barforge.plans.warehouse import DEFAULT_NAME, Warehouse, open_warehouse
 from barforge.runtime import tidy_scratch
 from barforge.sources.inputs import read_inputs
 
 
-def run_daily(spark: SparkSession, input_dir: str, output_dir: str, name: str = DEFAULT_NAME) -> Warehouse:
+def run_daily(
+    spark: SparkSession, input_dir: str, output_dir: str, name: str = DEFAULT_NAME, refresh: Refresh = Refresh.FULL
+) -> Warehouse:
     """Carry out the runs in ``input_dir`` against the warehouse in ``output_dir``, which is made if absent.
 
     ``input_dir`` holds ``load_runs`` and ``vendor_bars``. If it also holds ``raw_bars`` or ``published_bars``,
     a new warehouse starts from them.
     """
     warehouse = open_warehouse(spark, output_dir, input_dir, name)
-    load_and_refresh(warehouse, *read_inputs(spark, input_dir, "load_runs", "vendor_bars"))
+    load_and_refresh(warehouse, *read_inputs(spark, input_dir, "load_runs", "vendor_bars"), refresh)
     return warehouse
 
 
-def load_and_refresh(warehouse: Warehouse, load_runs: DataFrame, vendor_bars: DataFrame) -> None:
+def load_and_refresh(
+    warehouse: Warehouse, load_runs: DataFrame, vendor_bars: DataFrame, refresh: Refresh = Refresh.FULL
+) -> None:
     """Write, audit and publish the unfinished runs, raise alerts for failed ones and rebuild the models.
 
     Alerts and models follow from what is stored, not from what this call did, so calling it again after a
@@ -34,4 +38,4 @@ def load_and_refresh(warehouse: Warehouse, load_runs: DataFrame, vendor_bars: Da
             job.run(recorder.stage)
             warehouse.alerts.insert_new(failed_run_alerts(failed_runs(warehouse)))
             with recorder.stage("build_models"):
-                build_models(warehouse)
+                build_models(warehouse, refresh)

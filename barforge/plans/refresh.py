@@ -3,27 +3,38 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
+from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.models.assertions import check_models
-from barforge.models.layers import snapshot
+from barforge.models.layers import snapshot, staging
 from barforge.models.views import metrics_view, staging_view
+from barforge.operators.changes import diff_bars
 from barforge.operators.reach import monthly_census, months_in_reach, recompute, spans
 from barforge.operators.scopes import Scope, month_pieces
 from barforge.plans.replace import replace_pieces
 from barforge.plans.warehouse import Warehouse
 from barforge.quality.audit import Verdict, conclude
 from barforge.runtime import materialize, side_by_side
-from barforge.schemas import KEY
+from barforge.schemas import MEASURES
 from barforge.sources.catalog import create_namespace, create_view, register_table
 from barforge.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
 
+class Refresh(StrEnum):
+    """How the snapshot follows the published table. Only a forced refresh acts if nothing was published."""
+
+    FULL = "full"
+    INCREMENTAL = "incremental"
+    FORCED = "forced"
+
+
 @dataclass(frozen=True)
 class ModelViews:
     """The catalog names of the published table and the two views over it."""
@@ -52,13 +63,10 @@ def expose_views(warehouse: Warehouse) -> ModelViews:
     return views
 
 
-def build_models(warehouse: Warehouse, force: bool = False) -> dict[str, str]:
-    """Expose both views and rebuild the snapshot in full; return the three models' catalog names.
-
-    The snapshot is kept if it was built from the published table as it is now, unless ``force`` is set.
-    """
+def build_models(warehouse: Warehouse, refresh: Refresh = Refresh.FULL) -> dict[str, str]:
+    """Expose both views and bring the snapshot up to date; return the three models' catalog names."""
     views, mart = side_by_side(
-        warehouse.spark, partial(expose_views, warehouse), partial(_rebuild_snapshot, warehouse, force)
+        warehouse.spark, partial(expose_views, warehouse), partial(_refresh_snapshot, warehouse, refresh)
     )
     return {"staging": views.staging, "metrics": views.metrics, "snapshot": mart}
 
@@ -72,11 +80,12 @@ def run_model_tests(warehouse: Warehouse, models: Mapping[str, str], run_name: s
 
 def update_snapshot(warehouse: Warehouse, scope: Scope) -> None:
     """Bring the snapshot up to date, given that all that was published since it was built lies in ``scope``."""
-    days = scope.days(warehouse.spark)
-    before, after = (table.read(touched=days).select(*KEY) for table in (warehouse.snapshot, warehouse.published))
-    changed = spans(before.unionByName(after).where(scope.contains()))
-    census = monthly_census(warehouse.published.read())
-    repair_model(warehouse.snapshot, snapshot, warehouse.published, census, changed, _published_state(warehouse))
+    published, days = warehouse.published, scope.days(warehouse.spark)
+    before = warehouse.snapshot.read(touched=days).where(scope.contains())
+    after = staging(published.read(touched=days)).where(scope.contains())
+    changed = spans(diff_bars(before, after, (*MEASURES, "data_source", "published_at")))
+    census = monthly_census(published.read())
+    repair_model(warehouse.snapshot, snapshot, published, census, changed, built_from=published.current().number)
 
 
 def repair_model(
@@ -85,23 +94,23 @@ def repair_model(
     bars: StoredTable,
     census: DataFrame,
     changed: DataFrame,
-    note: str | None = None,
+    built_from: int | None = None,
 ) -> None:
     """Recompute a stored rolling model for the ``changed`` span of each symbol and the rows that it reaches."""
     changed = materialize(changed)
     months = materialize(months_in_reach(census, changed))
     rows = materialize(recompute(model, bars.read(touched=months), months, changed))
-    replace_pieces(table, month_pieces(changed.unionByName(spans(rows))), rows, note)
+    replace_pieces(table, month_pieces(changed.unionByName(spans(rows))), rows, built_from)
 
 
-def _rebuild_snapshot(warehouse: Warehouse, force: bool) -> str:
-    state = _published_state(warehouse)
-    if force or warehouse.snapshot.current().note != state:
-        warehouse.snapshot.overwrite(snapshot(warehouse.published.read()), note=state)
-    else:
+def _refresh_snapshot(warehouse: Warehouse, refresh: Refresh) -> str:
+    published = warehouse.published
+    latest, built_from = published.current().number, warehouse.snapshot.current().built_from
+    if built_from == latest and refresh is not Refresh.FORCED:
         log.info("Nothing was published since the snapshot was built; keeping it.")
+    elif built_from and refresh is Refresh.INCREMENTAL:
+        if months := [date.fromisoformat(name) for name in published.partitions_written_since(built_from)]:
+            update_snapshot(warehouse, Scope.of_months(min(months), max(months)))
+    else:
+        warehouse.snapshot.overwrite(snapshot(published.read()), built_from=latest)
     return register_table(catalog_name(warehouse, "marts", "daily_snapshot"), warehouse.snapshot)
-
-
-def _published_state(warehouse: Warehouse) -> str:
-    return f"published version {warehouse.published.current().number}"

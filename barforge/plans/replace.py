@@ -21,9 +21,9 @@ from barforge.sources.tables import StoredTable
 log = logging.getLogger(__name__)
 
 
-def replace_pieces(table: StoredTable, pieces: DataFrame, rows: DataFrame, note: str | None = None) -> None:
+def replace_pieces(table: StoredTable, pieces: DataFrame, rows: DataFrame, built_from: int | None = None) -> None:
     """Put ``rows``, which lie inside the pieces, in place of the stored bars that the pieces cover."""
-    table.rewrite(months_touched(pieces), lambda stored: outside(stored, pieces).unionByName(rows), note)
+    table.rewrite(months_touched(pieces), lambda stored: outside(stored, pieces).unionByName(rows), built_from)
 
 
 def load_windows(warehouse: Warehouse, windows: DataFrame, records: DataFrame, clock: datetime | None = None) -> None:

@@ -23,6 +23,8 @@ _SESSION_DEFAULTS = {
     # Call-site capture and per-session class loaders add a fixed cost to every expression and stage.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # One load generates more classes than the default cache holds, so a stream would recompile them each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
 

@@ -47,11 +47,11 @@ def by_hash(column: str, buckets: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of each partition after write ``number``, with a note that the writer left."""
+    """The folders of each partition after write ``number``. A derived table notes its source's version."""
 
     number: int = 0
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    note: str | None = None
+    built_from: int | None = None
 
 
 @dataclass
@@ -83,7 +83,12 @@ class StoredTable:
         number = count_matches(self.spark, self.path("versions/*.json"))
         while exists(self.spark, self._version_file(number + 1)):
             number += 1
-        return Version(**json.loads(read_text(self.spark, self._version_file(number)))) if number else Version()
+        return self._version(number)
+
+    def partitions_written_since(self, number: int) -> set[str]:
+        """The partitions that were added, rewritten or emptied after the write with that number."""
+        before, after = self._version(number).folders, self.current().folders
+        return {name for name in before.keys() | after.keys() if before.get(name) != after.get(name)}
 
     def create(self) -> None:
         """Write the table, empty or with its initial rows, unless it exists."""
@@ -101,12 +106,12 @@ class StoredTable:
             return self._read(version)
         return self._read(version, self._partitions_of(touched))
 
-    def overwrite(self, rows: DataFrame, note: str | None = None) -> None:
+    def overwrite(self, rows: DataFrame, built_from: int | None = None) -> None:
         """Replace all rows."""
-        self._write(rows, self.current(), kept={}, note=note)
+        self._write(rows, self.current(), kept={}, built_from=built_from)
 
     def rewrite(
-        self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], note: str | None = None
+        self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], built_from: int | None = None
     ) -> None:
         """Replace the partitions that ``touched`` falls in by ``change`` of their rows; others are not read.
 
@@ -114,10 +119,10 @@ class StoredTable:
         """
         version = self.current()
         if not version.number:
-            self._write(change(self._read(version)), version, kept={}, note=note)
+            self._write(change(self._read(version)), version, kept={}, built_from=built_from)
         elif partitions := self._partitions_of(touched):
             kept = {name: folders for name, folders in version.folders.items() if name not in partitions}
-            self._write(change(self._read(version, partitions)), version, kept, note)
+            self._write(change(self._read(version, partitions)), version, kept, built_from)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of those with the same key. A key must stay in its partition."""
@@ -149,6 +154,9 @@ class StoredTable:
     def path(self, folder: str) -> str:
         return f"{self.location}/{folder}"
 
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(read_text(self.spark, self._version_file(number)))) if number else Version()
+
     def _version_file(self, number: int) -> str:
         return self.path(f"versions/{number:08d}.json")
 
@@ -176,7 +184,7 @@ class StoredTable:
         return {name.partition("=")[2]: f"{write}/{name}" for name in list_names(self.spark, self.path(write))}
 
     def _write(
-        self, rows: DataFrame, base: Version, kept: Mapping[str, Sequence[str]], note: str | None = None
+        self, rows: DataFrame, base: Version, kept: Mapping[str, Sequence[str]], built_from: int | None = None
     ) -> None:
         number, partition = base.number + 1, self.partitioning.name
         target = f"data/{number:08d}-{uuid.uuid4().hex[:8]}"
@@ -188,7 +196,7 @@ class StoredTable:
 
         written = self._folders_in(target)
         folders = {**kept, **{name: [*kept.get(name, ()), folder] for name, folder in written.items()}}
-        version = Version(number, folders, note)
+        version = Version(number, folders, built_from)
         if self.constrained:
             enforce_constraints(self._read(version, written), self.schema, self.key)
         create_text(self.spark, self._version_file(number), json.dumps(asdict(version)))

@@ -7,7 +7,7 @@ import pytest
 from barforge.models.assertions import check_models
 from barforge.models.layers import metrics, snapshot
 from barforge.operators.scopes import Scope
-from barforge.plans.refresh import build_models, update_snapshot
+from barforge.plans.refresh import Refresh, build_models, update_snapshot
 from barforge.plans.replace import publish_scope
 from tests.builders import bar, day, frame, hour, series
 from tests.comparing import assert_same_rows, records
@@ -75,6 +75,19 @@ def test_an_update_reaches_across_long_gaps_and_leaves_other_months_alone(spark,
     assert {month for month in after if after[month] != before[month]} == {"2024-05-01", "2024-10-01", "2024-11-01"}
 
 
+def test_an_incremental_refresh_finds_out_what_was_published(spark, warehouse):
+    warehouse.published.overwrite(frame(spark, "published_bars", [*series("A", RISING * 6), bar("GONE", 130)]))
+    build_models(warehouse, Refresh.INCREMENTAL)
+    january = warehouse.snapshot.current().folders["2024-01-01"]
+
+    # One write corrects the last day of February, and another empties May.
+    warehouse.published.upsert(frame(spark, "published_bars", [bar("A", 60, 99.0)]))
+    publish_scope(warehouse, Scope(day(130), day(130)))
+    mart = build_models(warehouse, Refresh.INCREMENTAL)["snapshot"]
+    assert_same_rows(spark.table(mart).drop("trade_month"), snapshot(warehouse.published.read()))
+    assert warehouse.snapshot.current().folders["2024-01-01"] == january
+
+
 def test_every_kind_of_model_test_can_fail(spark):
     columns = "symbol string, trade_date date, close_price double, volatility double, sma_20 double"
     broken = frame(spark, columns, [("A", day(1), None, -1.0, 1.0)] * 3 + [(None, day(1), 1.0, 1.0, 1.0)] * 2)
