@@ -1,6 +1,6 @@
 """Reading the JSON records of bulk loads."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barforge.functions.dates import iso_date
 from barforge.functions.numbers import finite
 from barforge.functions.payloads import json_number, json_object, json_text
-from barforge.functions.rows import first_label, named
+from barforge.functions.rows import first_label, named, rows_of
 from barforge.schemas import DEFAULT_SOURCE, EMPTY_PAYLOAD, MEASURES, PRICES
 
 
@@ -19,19 +19,21 @@ def parse_records(batches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     why the record cannot be stored, in which case all its values are null.
     """
     members = F.col("members")
+    keys = ("trade_date", *MEASURES, "source", "raw_payload")
+    given = {key: F.col(f"given_{key}") for key in keys}
 
-    def unless_absent(key: str, value: Column, default: str) -> Column:
-        return F.when(F.map_contains_key(members, key), value).otherwise(default)
+    def unless_absent(key: str, read: Callable[[Column], Column], default: str) -> Column:
+        return F.when(given[key].isNull(), default).otherwise(read(given[key]))
 
     def unreadable(measure: str) -> Column:
-        return F.col(measure).isNull() & members[measure].isNotNull() & ~F.is_variant_null(members[measure])
+        return F.col(measure).isNull() & given[measure].isNotNull() & ~F.is_variant_null(given[measure])
 
     values = {
-        "trade_date": iso_date(json_text(members["trade_date"])),
-        **{price: finite(json_number(members[price])) for price in PRICES},
-        "volume": json_number(members["volume"], "bigint"),
-        "source": unless_absent("source", json_text(members["source"]), DEFAULT_SOURCE),
-        "raw_payload": unless_absent("raw_payload", F.to_json(members["raw_payload"]), EMPTY_PAYLOAD),
+        "trade_date": iso_date(json_text(given["trade_date"])),
+        **{price: finite(json_number(given[price])) for price in PRICES},
+        "volume": json_number(given["volume"], "bigint"),
+        "source": unless_absent("source", json_text, DEFAULT_SOURCE),
+        "raw_payload": unless_absent("raw_payload", F.to_json, EMPTY_PAYLOAD),
     }
     problems = {
         "bad_json": members.isNull(),
@@ -42,6 +44,8 @@ def parse_records(batches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return (
         batches.select("batch_id", "symbol", *keep, F.posexplode("records").alias("place", "record"))
         .withColumn("members", json_object(F.col("record")))
+        # A generator looks each key up once; from a plain projection Spark would repeat the lookup at every use.
+        .select("*", rows_of([{f"given_{key}": members[key] for key in keys}]))
         .withColumns(values)
         .withColumn("status", first_label(problems, otherwise="ok"))
         .select(
