@@ -4,9 +4,11 @@ import pytest
 
 from barforge.cli import main
 from barforge.plans.warehouse import Warehouse
+from barforge.schemas import PUBLISHED
+from barforge.sources.jdbc import embedded_database
 from barforge.sources.lake import read_lake
 from barforge.streaming.deliveries import DeliveryLanding
-from tests.builders import batch, closes_of, delivery, frame, run
+from tests.builders import bar, batch, closes_of, delivery, frame, run
 
 
 def test_a_warehouse_from_first_load_to_export(spark, tmp_path, capsys):
@@ -36,6 +38,21 @@ def test_a_warehouse_from_first_load_to_export(spark, tmp_path, capsys):
     assert exported == closes_of(warehouse.snapshot.read()) == {("A", 1): 20.0, ("A", 5): 0.0}
 
 
+def test_existing_bars_are_adopted_rebuilt_and_sent_to_a_database(spark, tmp_path, capsys):
+    frame(spark, "published_bars", [bar("A", 1)]).write.parquet(f"{tmp_path}/input/published_bars.parquet")
+    target = ["--warehouse", f"{tmp_path}/market", "--name", "adopted"]
+    assert main(["init", "--input", f"{tmp_path}/input", *target]) == 0
+    with embedded_database(spark) as database:
+        assert main(["export-database", "--url", database.url, *target]) == 0
+        assert closes_of(database.import_bars("published_bars", PUBLISHED)) == {("A", 1): 10.0}
+
+    assert main(["build", *target]) == main(["build", *target]) == 0
+    capsys.readouterr()
+    assert main(["superseded", *target]) == 0
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert "/daily_snapshot/data/00000001-" in folder
+
+
 def test_a_query_is_written_to_a_folder(spark, data_dir, tmp_path):
     assert main(["query", "table_extent", "--input", data_dir, "--output", f"{tmp_path}/extent"]) == 0
     assert spark.read.parquet(f"{tmp_path}/extent").columns == ["row_count", "first_date", "last_date"]

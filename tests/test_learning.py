@@ -192,3 +192,11 @@ def test_most_neighbours_are_the_true_ones(spark, large_dir):
 
 def test_neighbours_of_few_awkward_series_in_small_blocks(spark, data_dir):
     assert_good_neighbours(similar_series(read_input(spark, data_dir, "published_bars"), block_series=2), data_dir)
+
+
+def test_copies_find_each_other_and_a_series_that_overlaps_none_still_gets_neighbours(spark):
+    closes = [100.0 + number % 7 for number in range(70)]
+    copies = [row for number in range(20) for row in series(f"copy {number}", closes)]
+    found = similar_series(frame(spark, "published_bars", [*copies, *series("apart", closes, first=500)])).collect()
+    assert len({(row.symbol, row.neighbour) for row in found}) == len(found) == 21 * 5
+    assert all(row.similarity == pytest.approx(float(row.symbol != "apart")) for row in found)

@@ -1,6 +1,7 @@
 """Stored tables: partition rewrites, constraints, and writes that fail."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -84,3 +85,9 @@ def test_scratch_data_goes_to_the_shared_folder_and_only_a_blocks_own_is_removed
         assert all(str(root) in name for name in rows.inputFiles())
     assert set(root.iterdir()) == before
     assert kept.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_root(SimpleNamespace(conf={}, sparkContext=context))
