@@ -88,21 +88,14 @@ def comoving_groups(
     edges = materialize(_over_tiles(series, "commodity", block_series, summarize_links, schema))
 
     roots = connected_components(edges).select(F.col("node").alias("symbol"), F.col("root").alias("group_symbol"))
-    followers = roots.groupBy("group_symbol").count()
     links = edges.groupBy(F.col("child").alias("symbol")).agg(F.sum("links").alias("links"))
-    return (
+    members = (
         continuous.join(roots, "symbol", "left")
         .join(links, "symbol", "left")
-        .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
-        .join(followers, "group_symbol", "left")
-        .select(
-            "symbol",
-            "commodity",
-            "group_symbol",
-            (or_zero("count") + 1).alias("group_size"),
-            or_zero("links").alias("links"),
-        )
+        .withColumns({"group_symbol": F.coalesce("group_symbol", "symbol"), "links": or_zero("links")})
     )
+    sized = with_group_figures(members, ["group_symbol"], F.count("*").alias("group_size"))
+    return sized.select("symbol", "commodity", "group_symbol", "group_size", "links")
 
 
 def _over_tiles(
