@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from barforge.functions.rows import or_zero
 from barforge.llm.texts import expand
-from barforge.llm.tiles import compare_tiles, cut_tiles, join_sets, linked_groups
+from barforge.llm.tiles import compare_tiles, join_sets, linked_groups
 from barforge.operators.matrices import chunks
+from barforge.operators.skew import cut_tiles
 from barforge.runtime import materialize, materialize_measured
 
 MIN_COSINE = 0.98

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.llm.documents import without_documents
-from barforge.llm.tiles import compare_tiles, cut_tiles, join_sets, linked_groups
-from barforge.operators.skew import broadcast_if_small, with_group_figures
+from barforge.llm.tiles import compare_tiles, join_sets, linked_groups
+from barforge.operators.skew import broadcast_if_small, cut_tiles, with_group_figures
 from barforge.runtime import materialize, materialize_counted
 
 SHINGLE_WORDS = 3

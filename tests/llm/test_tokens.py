@@ -21,7 +21,7 @@ from barforge.llm.tokenizing import Encoder, TokenizerFile
 from tests.comparing import assert_same_rows, input_records, records
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
-FRAGMENTS = [*" \n\t\r.,'~-aZé1語🙂\u0301  \u3000\x85\x1f", "  ", "'s", "'ll", "word", "Σ", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'~-aZé1語🙂\u0301\u00a0\u2003\u3000\x85\x1f", "  ", "'s", "'ll", "word", "Σ", "<|endoftext|>"]
 
 
 def library_ids(name, texts):
