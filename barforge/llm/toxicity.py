@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from barforge.llm.texts import Words, offsets_of, slices
 from barforge.runtime import materialize, materialize_measured
 
-_STEPS = 1200
+_STEPS = 1000
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.1
-# Penalties on the size of a term's weight and of its factors, divided by the root of the number of examples.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.02, 0.1
+# Associations are log-likelihood ratios. From this one on, chance is an unlikely explanation.
+_SIGNIFICANT = 9.0
+# There are far more pairs than terms, so a pair has to show more.
+_SIGNIFICANT_PAIR = 14.0
+_PAIRED_TERMS = 512
 
 
 @dataclass(frozen=True)
@@ -60,20 +63,19 @@ def fit_toxicity(
         .limit(max_examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    hashed = texts.select(F.xxhash64("text").alias("key"), "toxic", _term_hashes()("text").alias("terms"))
-    hashed = materialize(hashed.withColumn("row", F.monotonically_increasing_id()))
+    hashes = F.arrow_udf(_term_hashes, "array<bigint>")("text").alias("terms")
+    row = F.monotonically_increasing_id().alias("row")
+    hashed = materialize(texts.select(row, F.xxhash64("text").alias("key"), "toxic", hashes))
     # Repeated ids could bring more texts than were drawn, so the bound is applied once more.
-    chosen = hashed.groupBy("key").agg(F.max_by("row", "toxic").alias("row")).orderBy("key").limit(max_examples)
-    chosen = hashed.select("row", "toxic").join(F.broadcast(chosen), "row", "left_semi")
-    chosen, (count, toxic) = materialize_measured(chosen, F.count("*"), F.count_if("toxic"))
+    distinct = hashed.groupBy("key").agg(F.max(F.struct("toxic", "row")).alias("one")).orderBy("key").limit(max_examples)
+    chosen, (count, toxic) = materialize_measured(distinct.select("one.*"), F.count("*"), F.count_if("toxic"))
     examples = hashed.join(F.broadcast(chosen), "row", "left_semi")
-
-    terms = _choose_terms(examples, count, toxic, max_terms)
+    terms = _choose_terms(examples, (toxic + 1) / (count + 2), max_terms)
 
     @F.arrow_udf("binary")
     def as_bits(hashes: pa.Array) -> pa.Array:
         rows = pc.list_parent_indices(hashes).to_numpy()
-        present = _presence(pd.Index(terms), len(hashes), rows, hashes.flatten().to_numpy())
+        present = _presence(terms.index, len(hashes), rows, hashes.flatten().to_numpy())
         return pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
 
     table = examples.select("key", "toxic", as_bits("terms").alias("bits")).toArrow().sort_by("key")
@@ -102,18 +104,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", score("text").alias("score"))
 
 
-def _term_hashes():
-    @F.arrow_udf("array<bigint>")
-    def term_hashes(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(texts):
-            words = Words(part, str.isalnum)
-            numbers, hashes = pd.factorize(words.hashes(words.starts, words.ends))
-            rows, numbers = np.divmod(pd.unique(words.rows * len(hashes) + numbers), max(len(hashes), 1))
-            parts.append(pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(part))), hashes[numbers]))
-        return pa.concat_arrays(parts)
-
-    return term_hashes
+def _term_hashes(texts: pa.Array) -> pa.Array:
+    parts = []
+    for part in slices(texts):
+        words = Words(part, str.isalnum)
+        numbers, hashes = pd.factorize(words.hashes(words.starts, words.ends))
+        rows, numbers = np.divmod(pd.unique(words.rows * len(hashes) + numbers), max(len(hashes), 1))
+        parts.append(pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(part))), hashes[numbers]))
+    return pa.concat_arrays(parts)
 
 
 def _presence(terms: pd.Index, row_count: int, rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -123,45 +121,71 @@ def _presence(terms: pd.Index, row_count: int, rows: np.ndarray, hashes: np.ndar
     return present
 
 
-def _choose_terms(examples: DataFrame, count: int, toxic: int, max_terms: int) -> np.ndarray:
-    """Half are the terms most tied to the label. Half are the most common, which may matter only in pairs."""
+def _choose_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pd.DataFrame:
+    """The number of ``texts`` and the ``association`` with the label, indexed by term.
+
+    Half are the terms most tied to the label. Half are the most common, which may matter only in pairs.
+    """
 
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (F.col("texts") * share))).otherwise(0.0)
 
-    counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    counts = materialize(counts.agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")).where("texts > 1"))
-    share = (toxic + 1) / (count + 2)
-    association = surprise(F.col("toxic"), share) + surprise(F.col("texts") - F.col("toxic"), 1 - share)
-    telling, common = (counts.orderBy(F.desc(by), "term").limit(max_terms // 2) for by in (association, "texts"))
-    return np.unique(telling.union(common).select("term").toArrow()["term"].to_numpy())
+    association = surprise(F.col("toxic"), toxic_share) + surprise(F.col("texts") - F.col("toxic"), 1 - toxic_share)
+    counts = materialize(
+        examples.select("toxic", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic"))
+        .where("texts > 1")
+        .select("term", "texts", association.alias("association"))
+    )
+    telling, common = (counts.orderBy(F.desc(by), "term").limit(max_terms // 2) for by in ("association", "texts"))
+    return telling.union(common).toArrow().to_pandas().groupby("term").first()
+
 
+def _interacting(terms: pd.DataFrame, bits: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Which terms get factors: those tied to the label alone, and common ones that are tied to it as a pair.
 
-def _descend(terms: np.ndarray, bits: np.ndarray, is_toxic: np.ndarray, rank: int, seed: int) -> ToxicityModel:
-    """Minimise the log loss with Adam. The lasso penalties leave most terms without weight or factors."""
+    With factors on all terms the model would learn its examples by heart before it found any real pair.
+    """
+    common = np.argsort(-terms["texts"].to_numpy(), kind="stable")[:_PAIRED_TERMS]
+    means, residuals = terms["texts"].to_numpy()[common] / len(bits), is_toxic - is_toxic.mean()
+    effects, variances = np.zeros((2, len(common), len(common)))
+    for rows in np.array_split(np.arange(len(bits)), len(bits) // _BATCH_ROWS + 1):
+        centred = np.unpackbits(bits[rows], axis=1)[:, common] - means
+        weighted = centred * residuals[rows, None]
+        effects += centred.T @ weighted
+        variances += centred.T**2 @ weighted**2
+    np.fill_diagonal(effects, 0)
+    interacts = terms["association"].to_numpy() > _SIGNIFICANT
+    interacts[common] |= (effects**2 / (2 * variances + 1) > _SIGNIFICANT_PAIR).any(axis=1)
+    return interacts
+
+
+def _descend(terms: pd.DataFrame, bits: np.ndarray, is_toxic: np.ndarray, rank: int, seed: int) -> ToxicityModel:
+    """Minimise the log loss with Adam. The weaker a term's association, the harder its weight is held at zero."""
     random, count = np.random.default_rng(seed), len(is_toxic)
-    bias = np.log([(is_toxic.sum() + 0.1) / (count - is_toxic.sum() + 1)]).astype(np.float32)
-    factors = random.normal(0, 0.01, (len(terms), rank)).astype(np.float32)
-    model = ToxicityModel(terms, bias, np.zeros(len(terms), np.float32), factors)
-    parameters = (model.bias, model.weights, model.factors)
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    for step in range(1, _STEPS + 1 if count else 0):
+    bias = np.log([(is_toxic.sum() + 0.1) / (count - is_toxic.sum() + 1)], dtype=np.float32)
+    weights, factors = np.zeros(len(terms), np.float32), np.zeros((len(terms), rank), np.float32)
+    model = ToxicityModel(terms.index.to_numpy(), bias, weights, factors)
+    if terms.empty:
+        return model
+    interacts = _interacting(terms, bits, is_toxic)[:, None]
+    factors += random.normal(0, 0.1, factors.shape) * interacts
+    # Where nothing is significant, the best term sets the scale.
+    strength = terms["association"].to_numpy() / np.clip(terms["association"].max(), 1, _SIGNIFICANT)
+    penalties = 1 / (5 * strength**6 + 1e-3) / count
+
+    moments = [np.zeros((2, *values.shape)) for values in (bias, weights, factors)]
+    for step in range(1, _STEPS):
         rows = random.integers(count, size=_BATCH_ROWS)
         present = np.unpackbits(bits[rows], axis=1, count=len(terms)).astype(np.float32)
         errors = ((model.probabilities(present) - is_toxic[rows]) / _BATCH_ROWS).astype(np.float32)
-        by_term = errors @ present
-        directions = factors / (np.linalg.norm(factors, axis=1, keepdims=True) + 1e-12)
-        gradients = (
-            errors.sum(),
-            by_term + _WEIGHT_PENALTY / count**0.5 * np.sign(model.weights),
-            present.T @ (errors[:, None] * (present @ factors))
-            - by_term[:, None] * factors
-            + _FACTOR_PENALTY / count**0.5 * directions,
-        )
+        by_weight = errors @ present
+        by_factor = present.T @ (errors[:, None] * (present @ factors)) - by_weight[:, None] * factors
+        gradients = errors.sum(), by_weight + penalties * weights, (by_factor + factors / count) * interacts
         rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for values, gradient, mean, square, pace in zip(parameters, gradients, means, squares, _PACE):
+        for values, gradient, (mean, square) in zip((bias, weights, factors), gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            values -= pace * rate * mean / (np.sqrt(square) + 1e-8)
+            values -= rate * mean / (np.sqrt(square) + 1e-8)
     return model
-_PACE=(1,1,0.2)
