@@ -2,7 +2,8 @@
 
 Each term has a weight of its own and a short vector of factors. Two terms in one text add the product of their
 vectors, so the model can learn that an insult is toxic beside the name of a group and harmless elsewhere. Terms
-are lower-cased runs of letters and digits, known only by a 64-bit hash, and count once per text.
+are lower-cased runs of letters and digits, and their beginnings as stems for inflected forms. They are known only
+by a 64-bit hash, and count once per text.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from barforge.llm.texts import Words, offsets_of, slices
 from barforge.runtime import materialize, materialize_measured
 
+_STEM_LENGTHS = (5, 7)
 _STEPS = 1000
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.1
@@ -63,7 +65,7 @@ def fit_toxicity(
         .limit(max_examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    hashes = F.arrow_udf(_term_hashes, "array<bigint>")("text").alias("terms")
+    hashes = F.arrow_udf(_distinct_terms, "array<bigint>")("text").alias("terms")
     row = F.monotonically_increasing_id().alias("row")
     hashed = materialize(texts.select(row, F.xxhash64("text").alias("key"), "toxic", hashes))
     # Repeated ids could bring more texts than were drawn, so the bound is applied once more.
@@ -94,22 +96,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         terms = pd.Index(model.terms)
         for texts in batches:
-            scores = []
-            for part in slices(texts):
-                words = Words(part, str.isalnum)
-                present = _presence(terms, len(part), words.rows, words.hashes(words.starts, words.ends))
-                scores.append(model.probabilities(present.astype(np.float64)))
-            yield pa.array(np.concatenate(scores))
+            matrices = (_presence(terms, len(part), *_hashed_terms(part)) for part in slices(texts))
+            yield pa.array(np.concatenate([model.probabilities(present.astype(np.float64)) for present in matrices]))
 
     return docs.select("doc_id", score("text").alias("score"))
 
 
-def _term_hashes(texts: pa.Array) -> pa.Array:
+def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every word and stem."""
+    words = Words(texts, str.isalnum)
+    rows, hashes = [words.rows], [words.hashes(words.starts, words.ends)]
+    for length in _STEM_LENGTHS:
+        longer = np.flatnonzero(words.ends - words.starts > length)
+        rows.append(words.rows[longer])
+        hashes.append(words.hashes(words.starts[longer], words.starts[longer] + length))
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
+def _distinct_terms(texts: pa.Array) -> pa.Array:
     parts = []
     for part in slices(texts):
-        words = Words(part, str.isalnum)
-        numbers, hashes = pd.factorize(words.hashes(words.starts, words.ends))
-        rows, numbers = np.divmod(pd.unique(words.rows * len(hashes) + numbers), max(len(hashes), 1))
+        rows, hashes = _hashed_terms(part)
+        numbers, hashes = pd.factorize(hashes)
+        rows, numbers = np.divmod(np.sort(pd.unique(rows * len(hashes) + numbers)), max(len(hashes), 1))
         parts.append(pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(part))), hashes[numbers]))
     return pa.concat_arrays(parts)
 
