@@ -1,12 +1,17 @@
 """Writing and strict reading of the JSON that accompanies raw bars."""
 
-from pyspark.sql import Column
+import json
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions.rows import named
 from barforge.schemas import EMPTY_PAYLOAD, KEY, PAYLOAD_FIELDS
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Marks the end of a text that is being parsed. It is drawn anew by every job, so no text can imitate it.
+_END_KEY, _END_VALUE = "symbol", f"end-{uuid.uuid4().hex}"
 _OTHER_JSON_VALUE = r"\A(?:[-0-9\[{]|true\z|false\z|Infinity\z)"
 
 
@@ -35,17 +40,20 @@ def plainly_matches(payload: Column) -> Column:
     values = {name: value if name in KEY else value.cast("double") for name, value in payload_values().items()}
     fields = ", ".join(f"{name}: {'string' if name in KEY else 'double'}" for name in values)
     is_unambiguous = F.least(~F.col("symbol").rlike(_OTHER_JSON_VALUE), *map(F.isnotnull, values.values()))
-    return is_unambiguous & _json_values(payload, f"struct<{fields}>").eqNullSafe(F.array(F.struct(*named(values))))
+    return is_unambiguous & _lone_object(payload, f"struct<{fields}>").eqNullSafe(F.struct(*named(values)))
 
 
 def json_object(text: Column, value_type: str = "variant") -> Column:
     """The members of a text that is exactly one JSON object, as a map; null for any other text.
 
-    A map tells an absent key from an explicit null.
+    A map tells an absent key from an explicit null. Variant members need ``allow_repeated_keys``.
     """
-    objects = _json_values(text, f"map<string, {value_type}>")
-    # Testing the size inside a lambda names the parse once; a conditional would run it twice.
-    return F.get(F.get(F.filter(F.array(objects), lambda found: F.size(found) == 1), 0), 0)
+    return _lone_object(text, f"map<string, {value_type}>")
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON lets an object repeat a key, but Spark reads that as a variant only by this session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def json_text(value: Column) -> Column:
@@ -58,6 +66,12 @@ def json_number(value: Column, number_type: str = "double") -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(number_type))
 
 
-def _json_values(text: Column, value_type: str) -> Column:
-    """The text read as the inside of a JSON list, since Spark overlooks whatever follows a lone value."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{value_type}>", _STANDARD_JSON)
+def _lone_object(text: Column, object_type: str) -> Column:
+    """Spark overlooks whatever follows a value. So the text is read as a list's first element, which a mark must follow."""
+
+    def ends_at_mark(found: Column) -> Column:
+        return (F.size(found) == 2) & (F.get(found, 1)[_END_KEY].try_cast("string") == _END_VALUE)
+
+    listed = F.concat(F.lit("["), text, F.lit(f",{json.dumps({_END_KEY: _END_VALUE})}]"))
+    # Testing inside a lambda names the parse once; a conditional would run it twice.
+    return F.get(F.get(F.filter(F.array(F.from_json(listed, f"array<{object_type}>", _STANDARD_JSON)), ends_at_mark), 0), 0)

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from barforge.functions.dates import is_weekday, month_start
 from barforge.functions.numbers import finite, nan_to_null, sorted_median
-from barforge.functions.payloads import json_number, json_object, json_text, payload_values, plainly_matches
+from barforge.functions.payloads import (
+    allow_repeated_keys,
+    json_number,
+    json_object,
+    json_text,
+    payload_values,
+    plainly_matches,
+)
 from barforge.functions.rows import all_labels, first_label, keep_if, named, or_zero, rows_of
 from barforge.operators.distributions import describe
 from barforge.operators.series import by_date, number_stretches, priced
@@ -79,6 +86,7 @@ def payload_differences(raw: DataFrame) -> DataFrame:
 
     A payload that is 'unreadable' or 'empty' gives a single row for the field '*'.
     """
+    allow_repeated_keys(raw.sparkSession)
     members = F.col("members")
 
     def finding(field: str, problems: dict[str, Column]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.dates import iso_date
 from barforge.functions.numbers import finite
-from barforge.functions.payloads import json_number, json_object, json_text
+from barforge.functions.payloads import allow_repeated_keys, json_number, json_object, json_text
 from barforge.functions.rows import first_label, named, rows_of
 from barforge.schemas import DEFAULT_SOURCE, EMPTY_PAYLOAD, MEASURES, PRICES
 
@@ -18,6 +18,7 @@ def parse_records(batches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Only absent keys get a default; an explicit null stays null. ``status`` is 'ok' or names the first reason
     why the record cannot be stored, in which case all its values are null.
     """
+    allow_repeated_keys(batches.sparkSession)
     members = F.col("members")
     keys = ("trade_date", *MEASURES, "source", "raw_payload")
     given = {key: F.col(f"given_{key}") for key in keys}
