@@ -1,17 +1,17 @@
 """The common factors behind the daily moves of all commodities."""
 
+import json
+
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.learning.training import as_vectors, feature_array
+from barforge.learning.training import as_vectors
 from barforge.operators.instruments import listed
 from barforge.operators.series import clipped_log_returns
 from barforge.runtime import materialize
 
-MAX_COMMODITIES = 1_000
-
 _LOADINGS = "factor_no int, commodity string, loading double, explained_share double"
 
 
@@ -25,11 +25,11 @@ def principal_factors(bars: DataFrame, instruments: DataFrame, factors: int = 3)
         .groupBy("trade_date", "commodity")
         .agg(F.avg("day_return").alias("move"))
     )
-    commodities = sorted(name for (name,) in means.select("commodity").distinct().take(MAX_COMMODITIES + 1))
-    if len(commodities) > MAX_COMMODITIES:
-        raise ValueError(f"A covariance matrix of more than {MAX_COMMODITIES} commodities is not supported.")
-    moves = [F.max(F.when(F.col("commodity") == name, F.col("move"))) for name in commodities]
-    days = means.groupBy("trade_date").agg(feature_array(moves))
+    # The result has a row for each of these names, so they are no more than it is.
+    commodities = sorted(name for (name,) in means.select("commodity").distinct().collect())
+    moves = means.groupBy("trade_date").agg(F.map_from_entries(F.collect_list(F.struct("commodity", "move"))).alias("moves"))
+    names = F.from_json(F.lit(json.dumps(commodities)), "array<string>")
+    days = moves.select(F.transform(names, lambda name: F.coalesce(F.col("moves")[name], F.lit(0.0))).alias("features"))
 
     loadings = []
     if commodities and days.select("features").distinct().count() > 1:

@@ -1,64 +1,50 @@
-"""The series in the whole market whose returns look most alike, by an inverted-file search.
+"""The series in the whole market whose returns look most alike, by random-hyperplane buckets.
 
-Series are clustered into *cells*, and each is compared only with the members of the cells nearest to it. How
-many cells that takes depends on the data, so it is measured: the true neighbours of a sample are found by a
-full scan, and enough cells are searched to reach the wanted share of them.
+A *trial* sorts all series by the sides of 64 random hyperplanes that they lie on, which brings similar ones
+together, and compares the series within each bucket of bounded size. There are no centres to train or share.
+How many trials it takes depends on the market, so they go on until the later half has changed few neighbours.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barforge.operators.matrices import chunks, dense, shared_days
+from barforge.operators.matrices import chunks, dense, points, shared_days
 from barforge.operators.series import clipped_log_returns, has_moves, pack_series
-from barforge.runtime import materialize, materialize_counted
+from barforge.operators.skew import cut_tiles
+from barforge.runtime import materialize_counted, materialize_measured
 
 BLOCK_SERIES = 2048
-# Cells times days: caps the centres, which every executor gets, at 64 MB.
-MAX_CENTRE_VALUES = 8_000_000
-TRAINING_SERIES_PER_CELL = 64
-TRAINING_PASSES = 2
-RECALL_SAMPLE = 256
+TRIALS_PER_PASS = 4
 
-_MATCH = "symbol string, neighbour string, similarity double"
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """Cell centres, as a broadcast matrix of unit vectors over a calendar."""
-
-    calendar: np.ndarray
-    centres: Broadcast
-
-    def nearest_first(self, series: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """For each series, all cell numbers by falling closeness."""
-        closeness = dense(series, self.calendar, missing=0.0) @ self.centres.value.T
-        return np.argsort(-closeness, axis=1, kind="stable")
+_HYPERPLANES = 64
+# Similarities that agree in so many digits are tied; the same pair may round differently in another bucket.
+_DIGITS = 10
+_MATCH = "symbol string, neighbour string, similarity double, trial bigint"
 
 
 def similar_series(
-    bars: DataFrame, top: int = 5, min_returns: int = 60, recall: float = 0.92, block_series: int = BLOCK_SERIES
+    bars: DataFrame, top: int = 5, min_returns: int = 60, settled: float = 0.85, block_series: int = BLOCK_SERIES
 ) -> DataFrame:
-    """Each symbol's ``top`` neighbours by cosine of returns; about ``recall`` of them are the true ones."""
+    """Each symbol's ``top`` neighbours by cosine of returns.
+
+    The search ends once the first half of its trials had already found the share ``settled`` of all neighbours.
+    """
     series, size = materialize_counted(_unit_series(bars, min_returns))
-    if size < 2:
-        return bars.sparkSession.createDataFrame([], "symbol string, place int, neighbour string, similarity double")
-    cells = _train_cells(series, size)
-    members = materialize(_assign(_without_surplus_copies(series, top), cells, probes=1))
-    # There is one count per cell, and their number is capped.
-    sizes = np.zeros(len(cells.centres.value), dtype=int)
-    for cell, count in members.groupBy("cell").count().collect():
-        sizes[cell] = count
-    probes = _probes_for_recall(series, members, cells, top, recall)
-    seekers = materialize(_assign(series, cells, probes, sizes, min_members=top + 1))
-    matches = _search(members, seekers, top, block_series)
-    return _best_per_symbol(matches, top).select("symbol", "place", "neighbour", "similarity")
+    best = bars.sparkSession.createDataFrame([], f"{_MATCH}, place int")
+    wanted = size * min(top, size - 1)
+    for passes in count(1) if wanted else ():
+        trials = range((passes - 1) * TRIALS_PER_PASS, passes * TRIALS_PER_PASS)
+        matches = best.drop("place").unionByName(_search(series, trials, top, block_series))
+        figures = F.count("*"), F.count_if(F.col("trial") < trials.stop // 2)
+        best, (found, found_early) = materialize_measured(_best_per_symbol(matches, top), *figures)
+        if found == wanted and found_early >= settled * wanted:
+            break
+    return best.select("symbol", "place", "neighbour", "similarity")
 
 
 def _unit_series(bars: DataFrame, min_returns: int) -> DataFrame:
@@ -68,106 +54,42 @@ def _unit_series(bars: DataFrame, min_returns: int) -> DataFrame:
     return pack_series(scaled, "day_return").where(has_moves(min_returns))
 
 
-def _without_surplus_copies(series: DataFrame, top: int) -> DataFrame:
-    """Identical series tie as neighbours, so ``top`` + 1 of them serve every seeker as well as all would."""
-    fingerprint = F.sha2(F.to_json(F.struct("days", "values")), 256)
-    copy_no = F.row_number().over(Window.partitionBy(fingerprint).orderBy("symbol"))
-    return series.withColumn("copy_no", copy_no).where(F.col("copy_no") <= top + 1).drop("copy_no")
-
-
-def _draw(series: DataFrame, count: int, purpose: str) -> pa.Table:
-    return series.orderBy(F.xxhash64("symbol", F.lit(purpose))).limit(count).toArrow()
-
-
-def _train_cells(series: DataFrame, size: int) -> _Cells:
-    """Spherical k-means on a sample, with about the square root of ``size`` cells."""
-    days = series.select(F.explode("days").alias("day")).groupBy("day").count().where(F.col("count") > 1)
-    calendar = np.sort(days.toArrow()["day"].to_numpy())
-    count = max(1, min(math.isqrt(size), MAX_CENTRE_VALUES // (len(calendar) + 1)))
-    sample = series.sample(min(1.0, count * TRAINING_SERIES_PER_CELL / size), seed=0)
-
-    def around(centres: pa.Table) -> _Cells:
-        vectors = dense(centres, calendar, missing=0.0)
-        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-        return _Cells(calendar, series.sparkSession.sparkContext.broadcast(vectors / np.where(lengths, lengths, 1)))
-
-    cells = around(_draw(series, count, "centres"))
-    for _ in range(TRAINING_PASSES):
-        sums = (
-            _assign(sample, cells, probes=1)
-            .select("cell", F.inline(F.arrays_zip("days", "values")))
-            .groupBy("cell", "days")
-            .agg(F.sum("values").alias("values"))
-            .groupBy("cell")
-            .agg(F.collect_list(F.struct("days", "values")).alias("points"))
-        )
-        cells = around(sums.select("cell", "points.days", "points.values").toArrow().sort_by("cell"))
-    return cells
-
-
-def _assign(
-    series: DataFrame, cells: _Cells, probes: int, sizes: np.ndarray | None = None, min_members: int = 0
-) -> DataFrame:
-    """Each series once per ``cell`` among its ``probes`` nearest, and more until these hold ``min_members``."""
-
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, BLOCK_SERIES):
-            order = cells.nearest_first(chunk)
-            wanted = np.broadcast_to(np.arange(order.shape[1]) < probes, order.shape)
-            if min_members:
-                wanted = wanted | (sizes[order].cumsum(axis=1) - sizes[order] < min_members)
-            yield chunk.take(np.nonzero(wanted)[0]).append_column("cell", pa.array(order[wanted]))
-
-    return series.mapInArrow(nearest, "symbol string, days array<int>, values array<double>, cell bigint")
-
+def _search(series: DataFrame, trials: range, top: int, block_series: int) -> DataFrame:
+    """Each series' ``top`` matches within its bucket of every trial."""
 
-def _probes_for_recall(series: DataFrame, members: DataFrame, cells: _Cells, top: int, recall: float) -> int:
-    """How many of its nearest cells a series must search to meet that share of its true neighbours."""
-    sample = _draw(series, RECALL_SAMPLE, "recall")
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell_places = np.argsort(cells.nearest_first(sample), axis=1) + 1
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, BLOCK_SERIES):
-            seeker, member, matches = _match(sample, chunk, cells.calendar, top)
-            needed = cell_places[seeker, chunk["cell"].to_numpy()[member]]
-            yield from matches.append_column("probes", pa.array(needed)).to_batches()
-
-    truth = _best_per_symbol(members.mapInArrow(scan, f"{_MATCH}, probes bigint"), top)
-    return math.ceil(truth.agg(F.percentile("probes", recall)).first()[0])
-
-
-def _search(members: DataFrame, seekers: DataFrame, top: int, block_series: int) -> DataFrame:
-    """Compare each cell's seekers with its members, block against block so that no cell overloads a task."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        is_member = tile["is_member"].to_numpy()
-        return _match(tile.filter(~is_member), tile.filter(is_member), shared_days(tile), top)[2]
-
-    is_member = F.col("is_member")
-    both = members.withColumn("is_member", F.lit(True)).unionByName(seekers.withColumn("is_member", F.lit(False)))
-    blocks = both.groupBy("cell").agg(
-        F.ceil(F.count_if(is_member) / block_series).alias("member_blocks"),
-        F.ceil(F.count_if(~is_member) / block_series).alias("seeker_blocks"),
-    )
-    tiles = both.join(F.broadcast(blocks.where(F.least("member_blocks", "seeker_blocks") > 0)), "cell")
-    for name, is_own_side in (("member_block", is_member), ("seeker_block", ~is_member)):
-        count = F.col(f"{name}s")
-        own, every = F.array(F.pmod(F.xxhash64("symbol"), count)), F.sequence(F.lit(0), count - 1)
-        tiles = tiles.withColumn(name, F.explode(F.when(is_own_side, own).otherwise(every)))
-    return tiles.groupBy("cell", "member_block", "seeker_block").applyInArrow(compare, _MATCH)
-
-
-def _match(
-    seekers: pa.Table, members: pa.Table | pa.RecordBatch, calendar: np.ndarray, top: int
-) -> tuple[np.ndarray, np.ndarray, pa.Table]:
-    """Each seeker's ``top`` + 1 closest members, which may include itself: their row numbers, and as rows."""
-    cosines = dense(seekers, calendar, missing=0.0) @ dense(members, calendar, missing=0.0).T
-    closest = np.argpartition(-cosines, top, axis=1)[:, : top + 1] if members.num_rows > top else np.argsort(cosines)
-    seeker, member = np.repeat(np.arange(seekers.num_rows), closest.shape[1]), closest.ravel()
-    names = {"symbol": seekers["symbol"].take(seeker), "neighbour": members["symbol"].take(member)}
-    return seeker, member, pa.table({**names, "similarity": np.clip(cosines[seeker, member], -1, 1)})
+            calendar = np.unique(points(chunk)[1])
+            # Seeding by the day gives every task the same hyperplanes without a common calendar.
+            draws = [np.random.default_rng([trials.start, day]) for day in calendar.view(np.uint32)]
+            normals = np.array([draw.normal(size=len(trials) * _HYPERPLANES) for draw in draws])
+            sides = np.packbits(dense(chunk, calendar, missing=0.0) @ normals > 0).view(np.int64)
+            symbols = chunk["symbol"].take(np.repeat(np.arange(chunk.num_rows), len(trials)))
+            yield pa.record_batch({"symbol": symbols, "trial": np.tile(trials, chunk.num_rows), "sides": sides})
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        vectors = dense(bucket, shared_days(bucket), missing=0.0)
+        cosines = np.clip(vectors @ vectors.T, -1, 1)
+        np.fill_diagonal(cosines, -np.inf)
+        kept = min(top, bucket.num_rows - 1)
+        rows, closest = np.repeat(np.arange(bucket.num_rows), kept), np.argpartition(-cosines, kept)[:, :kept].ravel()
+        names = {"symbol": bucket["symbol"].take(rows), "neighbour": bucket["symbol"].take(closest)}
+        return pa.table({**names, "similarity": cosines[rows, closest], "trial": bucket["trial"].take(rows)})
+
+    signed = series.mapInArrow(sign, "symbol string, trial bigint, sides bigint")
+    buckets = cut_tiles(signed, ["trial"], ["sides", F.xxhash64("symbol", "trial")], max(block_series, top + 1))
+    return series.join(buckets.drop("sides"), "symbol").groupBy("trial", "tile").applyInArrow(compare, _MATCH)
 
 
 def _best_per_symbol(matches: DataFrame, top: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour"))
-    return matches.where(F.col("symbol") != F.col("neighbour")).withColumn("place", place).where(F.col("place") <= top)
+    """Ties go to the earlier trial, so that finding another equally good neighbour is no change."""
+    order = F.desc(F.round("similarity", _DIGITS)), "trial", "neighbour"
+    by_symbol = Window.partitionBy("symbol")
+    return (
+        matches.repartition("symbol")
+        .groupBy("symbol", "neighbour")
+        .agg(F.max("similarity").alias("similarity"), F.min("trial").alias("trial"))
+        .withColumn("place", F.row_number().over(by_symbol.orderBy(*order)))
+        .where(F.col("place") <= top)
+        .withColumn("place", F.row_number().over(by_symbol.orderBy(F.desc("similarity"), "neighbour")))
+    )

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions.dates import month_start
@@ -15,6 +15,7 @@ from barforge.runtime import materialize_counted
 from barforge.sources.filesystem import create_text, read_text
 
 FEATURES = ("drift", "realized")
+MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,14 @@ class RegimeModel:
         scales = self.scaling.items()
         return [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scales]
 
+    def distances(self) -> Column:
+        """The squared distance of a row from each centre."""
+        point = self.standardized()
+        return F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres])
+
     def regime(self) -> Column:
         """The number of the centre nearest to a row."""
-        point = self.standardized()
-        distances = F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres])
+        distances = self.distances()
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -56,14 +61,19 @@ def symbol_months(bars: DataFrame, min_returns: int = 10) -> DataFrame:
 
 
 def fit_regimes(months: DataFrame, regimes: int = 4, seed: int = 0) -> RegimeModel:
-    """Cluster by k-means, numbering the regimes from the calmest to the wildest."""
+    """Cluster by k-means, numbering the regimes from the calmest to the wildest.
+
+    There are fewer than ``regimes`` only if there are fewer distinct points.
+    """
     moments = months.agg(*[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES])
     scaling = moments.first().asDict()
     points = months.select(array_to_vector(F.array(*RegimeModel(scaling, []).standardized())).alias("features"))
-    fitted = KMeans(k=regimes, seed=seed, maxIter=200, tol=0.005).fit(points)
+    fitted = KMeans(k=regimes, seed=seed, maxIter=MAX_PASSES, tol=0.005).fit(points)
     found = RegimeModel(scaling, [centre.tolist() for centre in fitted.clusterCenters()])
-    levels = dict(months.groupBy(found.regime()).agg(F.avg("realized")).collect())
-    return RegimeModel(scaling, [found.centres[number] for number in sorted(levels, key=levels.get)])
+    clusters = _clusters(months, found)
+    if len(clusters) < regimes:
+        found, clusters = _fill_empty(months, found, regimes)
+    return RegimeModel(scaling, [found.centres[cluster.regime] for cluster in clusters])
 
 
 def assign_regimes(bars: DataFrame, folder: str) -> DataFrame:
@@ -73,3 +83,30 @@ def assign_regimes(bars: DataFrame, folder: str) -> DataFrame:
         return months.withColumn("regime", F.lit(None).cast("int"))
     fit_regimes(months).save(bars.sparkSession, folder)
     return months.withColumn("regime", RegimeModel.load(bars.sparkSession, folder).regime())
+
+
+def _clusters(months: DataFrame, model: RegimeModel) -> list[Row]:
+    """The regimes that have members, calmest first, each with their ``mean`` and the ``farthest`` of them."""
+    point = F.array(*model.standardized())
+    farthest = F.max(F.struct(F.array_min(model.distances()).alias("distance"), point.alias("point")))
+    clusters = months.groupBy(model.regime().alias("regime")).agg(
+        F.count("*").alias("members"),
+        F.avg("realized").alias("level"),
+        F.array(*map(F.avg, model.standardized())).alias("mean"),
+        F.when(F.min(point) != F.max(point), farthest).alias("farthest"),
+    )
+    return sorted(clusters.collect(), key=lambda cluster: cluster.level)
+
+
+def _fill_empty(months: DataFrame, model: RegimeModel, regimes: int) -> tuple[RegimeModel, list[Row]]:
+    """Go on with k-means until it settles, giving an empty regime the farthest point of a regime that can split."""
+    clusters = _clusters(months, model)
+    for _ in range(MAX_PASSES):
+        sizes = [cluster.members for cluster in clusters]
+        candidates = sorted((cluster.farthest for cluster in clusters if cluster.farthest), reverse=True)
+        seeds = [candidate.point for candidate in candidates[: regimes - len(clusters)]]
+        model = RegimeModel(model.scaling, [cluster.mean for cluster in clusters] + seeds)
+        clusters = _clusters(months, model)
+        if sizes == [cluster.members for cluster in clusters]:
+            break
+    return model, clusters

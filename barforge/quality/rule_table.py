@@ -11,7 +11,6 @@ from barforge.functions.rows import first_label
 from barforge.quality.audit import audit_rows
 from barforge.quality.rules import Between, InSet, NotNull, RowCount, Rule
 
-MAX_RULES = 10_000
 # Spark stops generating code for an aggregate of more than 100 columns.
 RULES_PER_SCAN = 90
 
@@ -23,10 +22,7 @@ class _UnknownKind(Rule):
 
 def read_rules(rule_table: DataFrame) -> list[Rule]:
     """The rules in a table, each named by its ``rule_id``. They are settings, and become expressions."""
-    rows = rule_table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules cannot be evaluated at once; audit suite by suite.")
-    return [_to_rule(row) for row in rows]
+    return [_to_rule(row) for row in rule_table.collect()]
 
 
 def audit_by_rule_table(rows: DataFrame, rule_table: DataFrame) -> DataFrame:

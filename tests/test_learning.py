@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from barforge.learning.factors import principal_factors
 from barforge.learning.faults import classify_faults, latest_verdicts, score_anomalies
 from barforge.learning.neighbours import similar_series
 from barforge.learning.reentry import predict_reentry
-from barforge.learning.regimes import RegimeModel
+from barforge.learning.regimes import RegimeModel, fit_regimes
 from barforge.learning.training import read_quality
 from barforge.learning.volatility import forecast
 from barforge.sources.inputs import read_input, read_inputs
@@ -134,6 +135,12 @@ def test_regimes_cover_every_symbol_month_with_enough_returns(spark, data_dir):
     assert_same_rows(regimes.where("regime BETWEEN 0 AND 3").drop("regime"), run_sql(data_dir, expected))
 
 
+def test_four_distinct_points_give_four_regimes_however_often_they_repeat(spark):
+    points = [(0.0, 0.0)] * 300 + [(0.1, 0.2)] * 50 + [(0.0, 0.001)] * 50 + [(0.0, 0.00101)]
+    months = frame(spark, "drift double, realized double", points)
+    assert sorted(months.groupBy(fit_regimes(months).regime()).count().collect()) == [(0, 300), (1, 50), (2, 1), (3, 50)]
+
+
 def test_factors_are_the_leading_eigenvectors(spark, data_dir):
     commodities = {row["symbol"]: row["commodity"] for row in input_records(data_dir, "instruments")}
     matrix = return_matrix(data_dir).T.groupby(commodities).mean().dropna(how="all").T.dropna(how="all").fillna(0)
@@ -200,3 +207,15 @@ def test_copies_find_each_other_and_a_series_that_overlaps_none_still_gets_neigh
     found = similar_series(frame(spark, "published_bars", [*copies, *series("apart", closes, first=500)])).collect()
     assert len({(row.symbol, row.neighbour) for row in found}) == len(found) == 21 * 5
     assert all(row.similarity == pytest.approx(float(row.symbol != "apart")) for row in found)
+
+
+def test_recall_holds_in_a_market_of_many_buckets(spark):
+    draw, size, days = np.random.default_rng(0), 6000, 64
+    returns = (draw.normal(size=(60, days))[draw.integers(60, size=size)] + draw.normal(size=(size, days))) / 100
+    closes = np.exp(np.cumsum(np.column_stack([np.zeros(size), returns]), axis=1))
+    dates = [day(number) for number in range(days + 1)]
+    bars = {"symbol": np.repeat(np.arange(size), days + 1).astype(str), "trade_date": dates * size, "close_price": closes.ravel()}
+    found = similar_series(spark.createDataFrame(pa.table(bars)), block_series=512).toArrow().to_pandas()
+    units = returns / np.linalg.norm(returns, axis=1, keepdims=True)
+    fifth_best = np.partition(units @ units.T, -6, axis=1)[:, -6]
+    assert len(found) == 5 * size and (found.similarity >= fifth_best[found.symbol.astype(int)] - 1e-9).mean() >= 0.9
