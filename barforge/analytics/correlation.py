@@ -1,11 +1,11 @@
 """Correlations between the return series of a group, each pair over the dates that both have.
 
-Joining series on the date would make a row per pair and day. Instead a group is hashed into blocks of bounded
-size, and a task takes one *tile*, a block against itself or another, as a few matrix products. Only result
-rows leave the task, and a group of any size is spread over as many tiles as it needs.
+Joining series on the date would make a row per pair and day. Instead a group is cut into blocks of bounded
+size, in order of first date, and a task takes one *tile*, a block against itself or another, as a few matrix
+products. Blocks whose dates overlap too little for any pair form no tile. Only result rows leave the task, and
+a group of any size is spread over as many tiles as it needs.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +18,13 @@ from barforge.operators.graphs import connected_components
 from barforge.operators.instruments import listed
 from barforge.operators.matrices import dense, shared_days
 from barforge.operators.series import clipped_log_returns, pack_series, simple_returns
-from barforge.operators.skew import with_group_figures
+from barforge.operators.skew import cut_tiles, with_group_figures
 from barforge.runtime import materialize
 
 BLOCK_SERIES = 1024
 # Where less than this share of a sum of squares is variance, the one-pass formula has lost too many digits.
 _CANCELLATION = 1e-6
+_TILE = ("low_block", "high_block")
 
 
 class _Pairs(NamedTuple):
@@ -52,7 +53,8 @@ def product_correlations(
 
     series = listed(pack_series(simple_returns(bars), "day_return"), instruments, "product")
     schema = "one string, other string, product string, shared_days bigint, correlation double"
-    return _over_tiles(series.where(F.size("days") >= min_days), "product", block_series, list_pairs, schema).select(
+    tiles = series_tiles(series, "product", min_days, block_series).groupBy("product", *_TILE)
+    return tiles.applyInArrow(list_pairs, schema).select(
         F.least("one", "other").alias("symbol_a"),
         F.greatest("one", "other").alias("symbol_b"),
         "product",
@@ -83,9 +85,9 @@ def comoving_groups(
 
     continuous = instruments.where(F.col("expiry_date").isNull()).select("symbol", "commodity")
     series = pack_series(clipped_log_returns(listed(bars, continuous)), "day_return")
-    series = listed(series.where(F.size("days") >= min_days), continuous, "commodity")
+    tiles = series_tiles(listed(series, continuous, "commodity"), "commodity", min_days, block_series)
     schema = "child string, parent string, links bigint"
-    edges = materialize(_over_tiles(series, "commodity", block_series, summarize_links, schema))
+    edges = materialize(tiles.groupBy("commodity", *_TILE).applyInArrow(summarize_links, schema))
 
     roots = connected_components(edges).select(F.col("node").alias("symbol"), F.col("root").alias("group_symbol"))
     links = edges.groupBy(F.col("child").alias("symbol")).agg(F.sum("links").alias("links"))
@@ -98,20 +100,24 @@ def comoving_groups(
     return sized.select("symbol", "commodity", "group_symbol", "group_size", "links")
 
 
-def _over_tiles(
-    series: DataFrame, group: str, block_series: int, work: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``work`` to tiles such that every two series of a group meet in exactly one."""
-    blocks = F.ceil(F.count("*") / block_series).alias("blocks")
-    return (
-        with_group_figures(materialize(series), [group], blocks, (F.count("*") > 1).alias("has_pairs"))
-        .where("has_pairs")
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .groupBy(group, "low_block", "high_block")
-        .applyInArrow(work, schema)
+def series_tiles(series: DataFrame, group: str, min_days: int, block_series: int) -> DataFrame:
+    """Each series once per tile it is in. Two series of a group with ``min_days`` in common meet in exactly one."""
+    series = materialize(series.where(F.size("days") >= min_days))
+    extents = series.select(group, "symbol", F.array_min("days").alias("first"), F.array_max("days").alias("last"))
+    members = cut_tiles(extents, [group], ["first", "last", "symbol"], block_series).withColumnRenamed("tile", "block")
+    blocks = members.groupBy(group, "block").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("size")
+    )
+    overlap = F.least("own.last", "other.last") - F.greatest("own.first", "other.first") + 1
+    partners = (
+        blocks.alias("own")
+        .join(blocks.alias("other"), group)
+        .where((overlap >= min_days) & ((F.col("own.block") != F.col("other.block")) | (F.col("own.size") > 1)))
+        .select(group, "own.block", F.col("other.block").alias("partner"))
     )
+    places = members.select(group, "symbol", "block").join(partners, [group, "block"]).drop(group)
+    tile = dict(zip(_TILE, (F.least("block", "partner"), F.greatest("block", "partner"))))
+    return series.join(places, "symbol").withColumns(tile)
 
 
 def _correlate(tile: pa.Table, min_days: int) -> _Pairs:

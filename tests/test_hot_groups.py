@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from barforge.analytics.correlation import comoving_groups, product_correlations
+from barforge.analytics.correlation import comoving_groups, product_correlations, series_tiles
 from barforge.operators.distributions import describe
 from barforge.operators.graphs import connected_components
 from barforge.operators.revisions import bar_versions
@@ -62,6 +62,13 @@ def test_correlations_in_small_tiles(spark, data_dir):
     assert_same_rows(comoving_groups(*market, block_series=2), groups)
 
 
+def test_series_whose_dates_overlap_too_little_never_meet(spark):
+    firsts = {"early": 0, "overlapping": 41, "one day short": 82, "late": 500}
+    rows = [(symbol, "c", list(range(first, first + 101 - (first == 41)))) for symbol, first in firsts.items()]
+    tiles = series_tiles(frame(spark, "symbol string, commodity string, days array<int>", rows), "commodity", 60, 1)
+    assert sorted(row.symbol for row in tiles.collect()) == ["early", "overlapping"]
+
+
 def test_many_copies_of_a_series_form_one_group_and_steady_growth_correlates_with_nothing(spark):
     closes = [100 + Random(number).random() for number in range(70)]
     copies = [row for number in range(30) for row in series(f"copy {number:02}", closes)]
