@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.operators.skew import broadcast_if_small
+from barforge.runtime import materialize_counted
+
 
 def labelled(rows: DataFrame, instruments: DataFrame, *labels: str) -> DataFrame:
     """All rows, with the given instrument columns; null for symbols that are not listed."""
@@ -18,3 +21,13 @@ def mark_listed(rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """All rows, with ``is_listed``."""
     marked = labelled(rows, instruments.withColumn("is_listed", F.lit(True)), "is_listed")
     return marked.withColumn("is_listed", F.col("is_listed").isNotNull())
+
+
+def mark_listed_in_log(log: DataFrame, instruments: DataFrame) -> DataFrame:
+    """As ``mark_listed``, for rows of which one symbol may hold any share.
+
+    Only the distinct symbols meet the instruments. The unlisted ones are usually few enough to leave the log unshuffled.
+    """
+    unlisted, count = materialize_counted(log.select("symbol").distinct().join(instruments, "symbol", "left_anti"))
+    marked = log.join(broadcast_if_small(unlisted.withColumn("is_listed", F.lit(False)), count), "symbol", "left")
+    return marked.withColumn("is_listed", F.coalesce("is_listed", F.col("symbol").isNotNull()))

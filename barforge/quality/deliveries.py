@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.rows import first_label
-from barforge.operators.instruments import mark_listed
+from barforge.operators.instruments import mark_listed_in_log
 from barforge.operators.normalize import clean_deliveries, keyed_deliveries
 from barforge.runtime import materialize
 from barforge.schemas import KEY, MEASURES, MIN_CLOSE
@@ -39,7 +39,7 @@ def screen_deliveries(vendor_bars: DataFrame, instruments: DataFrame) -> DataFra
     }
     original = F.struct(*vendor_bars.columns).alias("original")
     return (
-        mark_listed(clean_deliveries(vendor_bars.distinct(), original), instruments)
+        clean_deliveries(mark_listed_in_log(vendor_bars, instruments).distinct(), original, F.col("is_listed"))
         .join(materialize(_answered_twice(vendor_bars)), ANSWER_KEY, "left")
         .withColumn("reason", first_label(reasons))
         .withColumn("original", F.when(F.col("reason").isNotNull(), F.col("original")))
@@ -71,8 +71,8 @@ def unlisted_symbols(vendor_bars: DataFrame, instruments: DataFrame) -> DataFram
     """Delivered symbols that are no instrument, with the one that differs only in case or padding, if any."""
     spellings = instruments.groupBy(_plain_spelling().alias("spelling")).agg(F.min("symbol").alias("suggestion"))
     return (
-        vendor_bars.where(F.col("symbol").isNotNull())
-        .join(instruments, "symbol", "left_anti")
+        mark_listed_in_log(vendor_bars.where(F.col("symbol").isNotNull()), instruments)
+        .where(~F.col("is_listed"))
         .groupBy("symbol")
         .agg(
             F.count_distinct("delivery_id").alias("deliveries"),

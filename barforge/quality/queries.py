@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barforge.defaults import REPUBLISH_SCOPE, SECOND_SITTING
 from barforge.operators.batches import batch_bars
-from barforge.operators.instruments import mark_listed
+from barforge.operators.instruments import mark_listed_in_log
 from barforge.operators.normalize import as_raw, clean_deliveries, dated_deliveries
 from barforge.operators.runs import resolve_runs, run_windows
 from barforge.operators.scopes import Scope
@@ -120,7 +120,7 @@ def check_compound_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_in_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the vendor's answer to each run holds only listed symbols."""
-    answers = mark_listed(_answers(spark, data_dir), read_input(spark, data_dir, "instruments"))
+    answers = mark_listed_in_log(_answers(spark, data_dir), read_input(spark, data_dir, "instruments"))
     return audit_rows(answers, [SYMBOL_IN_SET], by=["run_id"])
 
 
