@@ -45,14 +45,14 @@ STREAM_JOBS = {
 
 def init(args: argparse.Namespace) -> None:
     """Create the raw and published tables, from those in the input folder if it has them."""
-    warehouse = open_warehouse(args.spark, args.warehouse, args.input, args.name)
+    warehouse = open_warehouse(args.spark, args.warehouse, args.input, args.name, args.symbol_buckets)
     warehouse.raw.create()
     warehouse.published.create()
 
 
 def daily(args: argparse.Namespace) -> None:
     """Load, audit and publish all unfinished runs, and rebuild the models."""
-    warehouse = run_daily(args.spark, args.input, args.warehouse, args.name, args.refresh)
+    warehouse = run_daily(args.spark, args.input, args.warehouse, args.name, args.refresh, args.suite, args.retry)
     _show(warehouse.run_log.read().groupBy("status", "failed_rules").count().orderBy("status", "failed_rules"))
 
 
@@ -132,10 +132,13 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument("--name", default=DEFAULT_NAME, help="prefix of the catalog namespaces")
         return added
 
-    command(init, reads_input=True)
-    command(daily, reads_input=True).add_argument(
-        "--refresh", type=Refresh, choices=Refresh, default=Refresh.FULL, help="how to update the snapshot"
+    command(init, reads_input=True).add_argument(
+        "--symbol-buckets", type=int, help="parts of each month; by default one per gigabyte of history"
     )
+    running = command(daily, reads_input=True)
+    running.add_argument("--refresh", type=Refresh, choices=Refresh, default=Refresh.FULL, help="of the snapshot")
+    running.add_argument("--suite", help="a suite in audit_rules that runs must pass as well")
+    running.add_argument("--retry", type=int, nargs="+", default=(), metavar="RUN_ID", help="failed runs to run again")
     loading = command(load_batches, reads_input=True)
     loading.add_argument("--raw-only", action="store_true", help="publish nothing")
     loading.add_argument("--dry-run", action="store_true", help="only report what would happen")

@@ -1,10 +1,13 @@
 """Alerts for failed runs. They go to an outbox table, from which any notifier can send them."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions.dates import utc_text
-from barforge.monitoring.run_events import failed_stage, failure_text
+from barforge.functions.rows import named
+from barforge.monitoring.run_events import describe_error, failed_stage, failure_text
 from barforge.sources.tables import StoredTable
 
 # What stands in for a name that an event lacks.
@@ -57,6 +60,20 @@ def failed_run_alerts(failed_runs: DataFrame) -> DataFrame:
     )
 
 
+def crash_alert(spark: SparkSession, job: str, started_at: datetime, stage: str, error: BaseException) -> DataFrame:
+    """The one alert for a job that an exception stopped, whatever number of runs it held."""
+    alert = {
+        "dag_name": job,
+        "run_name": started_at.isoformat(),
+        "task_name": stage,
+        "logical_date": started_at,
+        "failed_at": datetime.now(UTC),
+        "error_text": describe_error(error),
+        "failed_tasks": 1,
+    }
+    return _with_message(spark.range(1, numPartitions=1).select(*named(alert)))
+
+
 def _with_message(alerts: DataFrame) -> DataFrame:
     headline = F.format_string("Task %s of %s failed in run %s.", "task_name", *_RUN)
     moment = F.concat(F.lit("Scheduled for "), utc_text(F.col("logical_date")), F.lit(" UTC"))

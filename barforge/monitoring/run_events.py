@@ -1,16 +1,20 @@
 """Lineage events for the stages of the daily job."""
 
 import logging
+from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property, reduce
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.rows import first_label, rows_of
+from barforge.functions.rows import first_label, named
 from barforge.sources.tables import StoredTable, by_utc_day
 
 log = logging.getLogger(__name__)
@@ -18,7 +22,7 @@ log = logging.getLogger(__name__)
 STAGES = ("write", "audit", "publish", "build_models")
 
 _EVENT = """
-    run_id bigint, desk string, triggered_at timestamp, stage_no int, stage string, event_type string,
+    run_id bigint, desk string, triggered_at timestamp, attempt int, stage_no int, stage string, event_type string,
     inputs array<string>, outputs array<string>, error_text string, event_time timestamp"""
 
 
@@ -54,74 +58,95 @@ def stage_datasets(stage: str) -> tuple[Column, Column]:
 
 
 @dataclass(frozen=True)
-class _Attempt:
+class _Moment:
+    """The start or end of a stage, with the job's runs as they stood then."""
+
     stage: str
-    started_at: datetime
-    ended_at: datetime
+    is_start: bool
     error: str | None
+    time: datetime
+    runs: DataFrame
 
 
 class RunRecorder:
-    """Times the stages of a job, and on exit logs a start and an end event per run and stage it reached.
+    """Logs a start and an end event for each run and each stage that it reaches.
 
-    Events are written only after the job's own work, and a failure to write them is merely logged, so
-    lineage never holds up or breaks a load. ``runs`` gives the runs with their status by then.
+    Events are written in the background as they happen, and a failure to write them is merely logged, so lineage
+    never holds up or breaks a load. ``runs`` gives the job's runs with their status so far. ``attempt`` numbers
+    the jobs that logged events. Those of the ``published`` runs whose models an earlier attempt did not get to
+    build take part in that stage again.
     """
 
-    def __init__(self, events: StoredTable, runs: Callable[[], DataFrame]):
+    def __init__(self, events: StoredTable, runs: Callable[[], DataFrame], published: DataFrame):
         self.events = events
         self.runs = runs
-        self._attempts: list[_Attempt] = []
+        self._published = published
+        self._unwritten: deque[_Moment] = deque()
+        self._writer = ThreadPoolExecutor(1)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        try:
-            self.events.append(self._events())
-        except Exception:
-            log.warning("The lineage events of this job could not be stored.", exc_info=True)
+        self._writer.shutdown()
 
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
         """Record the block as a stage. An exception in it fails the stage for every run that got this far."""
-        started_at, error = datetime.now(UTC), None
+        self._note(name, is_start=True)
         try:
             yield
         except BaseException as raised:
-            error = f"{type(raised).__name__}: {raised}"
+            self._note(name, is_start=False, error=describe_error(raised))
             raise
-        finally:
-            self._attempts.append(_Attempt(name, started_at, datetime.now(UTC), error))
-
-    def _events(self) -> DataFrame:
-        stages = []
-        for attempt in self._attempts:
-            inputs, outputs = stage_datasets(attempt.stage)
-            own_error = F.when(F.col("failed_stage") == attempt.stage, F.col("failure_text"))
-            earlier = STAGES[: STAGES.index(attempt.stage)]
-            stages.append(
-                {
-                    "stage_no": len(earlier) + 1,
-                    "stage": attempt.stage,
-                    "inputs": inputs,
-                    "outputs": outputs,
-                    "started_at": attempt.started_at,
-                    "ended_at": attempt.ended_at,
-                    "error": F.coalesce(own_error, F.lit(attempt.error)),
-                    "is_reached": F.col("failed_stage").isNull() | ~F.col("failed_stage").isin(*earlier),
-                }
-            )
-        error = F.col("error")
-        ending = first_label({"failure": error.isNotNull()}, otherwise="success")
-        events = [
-            {"event_type": "start", "event_time": F.col("started_at"), "error_text": F.lit(None).cast("string")},
-            {"event_type": ending, "event_time": F.col("ended_at"), "error_text": error},
-        ]
-        return (
-            self.runs()
-            .withColumns({"failed_stage": failed_stage(), "failure_text": failure_text()})
-            .select("run_id", "desk", "triggered_at", rows_of(stages))
-            .where("is_reached")
-            .select("*", rows_of(events))
-        )
+        self._note(name, is_start=False)
+
+    def _note(self, stage: str, is_start: bool, error: str | None = None) -> None:
+        self._unwritten.append(_Moment(stage, is_start, error, datetime.now(UTC), self.runs()))
+        self._writer.submit(inheritable_thread_target(self.events.spark)(self._write))
+
+    def _write(self) -> None:
+        """Store all that has happened since the last write. What cannot be stored waits for the next one."""
+        if not (moments := self._unwritten.copy()):
+            return
+        try:
+            self.events.append(reduce(DataFrame.unionByName, map(self._events_at, moments)))
+        except Exception:
+            log.warning("Lineage events of this job could not be stored.", exc_info=True)
+        else:
+            for _ in moments:
+                self._unwritten.popleft()
+
+    @cached_property
+    def _history(self) -> tuple[int, DataFrame]:
+        """This attempt's number, and the published runs of the attempts since the models were last built."""
+        earlier, attempt = self.events.read(), F.col("attempt")
+        has_built = (F.col("stage") == STAGES[-1]) & (F.col("event_type") == "success")
+        last, last_complete = (figure or 0 for figure in earlier.agg(F.max(attempt), F.max(F.when(has_built, attempt))).first())
+        since = earlier.where((attempt > last_complete) & F.lit(last > last_complete))
+        return last + 1, self._published.join(since, "run_id", "left_semi")
+
+    def _events_at(self, moment: _Moment) -> DataFrame:
+        attempt, carried_over = self._history
+        runs, earlier = moment.runs, STAGES[: STAGES.index(moment.stage)]
+        if moment.stage == STAGES[-1]:
+            runs = runs.unionByName(carried_over, allowMissingColumns=True)
+        inputs, outputs = stage_datasets(moment.stage)
+        fails_here = (failed_stage() == moment.stage) & F.lit(not moment.is_start)
+        error = F.coalesce(F.when(fails_here, failure_text()), F.lit(moment.error))
+        event = {
+            "attempt": attempt,
+            "stage_no": len(earlier) + 1,
+            "stage": moment.stage,
+            "event_type": "start" if moment.is_start else first_label({"failure": error.isNotNull()}, "success"),
+            "inputs": inputs,
+            "outputs": outputs,
+            "error_text": error,
+            "event_time": moment.time,
+        }
+        is_reached = failed_stage().isNull() | ~failed_stage().isin(*earlier)
+        return runs.where(is_reached).select("run_id", "desk", "triggered_at", *named(event))
+
+
+def describe_error(error: BaseException) -> str:
+    return f"{type(error).__name__}: {error}"

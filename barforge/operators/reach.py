@@ -13,8 +13,10 @@ from barforge.functions.dates import month_start
 from barforge.functions.indicators import BAND_LENGTH
 from barforge.functions.rows import or_zero
 from barforge.operators.series import so_far
+from barforge.schemas import KEY
 
 NEIGHBOURS = BAND_LENGTH - 1
+CENSUS = "symbol string, trade_date date, bars bigint"
 
 
 def monthly_census(bars: DataFrame) -> DataFrame:
@@ -30,37 +32,40 @@ def spans(bars: DataFrame) -> DataFrame:
 
 
 def months_in_reach(census: DataFrame, changed: DataFrame) -> DataFrame:
-    """The census rows that hold a symbol's ``changed`` span or one of the 19 bars on either side of it."""
-    month = F.col("trade_date")
+    """The ``symbol`` and month, as ``trade_date``, of each ``changed`` key and of the 19 bars on either side of it."""
+    month, bars = F.col("trade_date"), or_zero("bars")
 
-    def bars_in_between(is_beyond: Column, outward: Column) -> Column:
-        nearer = Window.partitionBy("symbol").orderBy(outward).rowsBetween(Window.unboundedPreceding, -1)
-        return or_zero(F.sum(F.when(is_beyond, F.col("bars"))).over(nearer))
+    def bars_since_change(order: Column) -> Column:
+        so_far_in_order = Window.partitionBy("symbol").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        total = F.sum(bars).over(so_far_in_order)
+        return total - bars - F.max(F.when(F.col("is_changed"), total)).over(so_far_in_order)
 
-    before = bars_in_between(F.last_day(month) < F.col("start_date"), month.desc())
-    after = bars_in_between(month > F.col("end_date"), month.asc())
+    changed_months = changed.select("symbol", month_start(month).alias("trade_date"), F.lit(True).alias("is_changed"))
     return (
-        census.join(changed, "symbol")
-        .withColumn("distance", before + after)
+        census.join(changed, "symbol", "left_semi")
+        .join(changed_months.distinct(), list(KEY), "full")
+        .withColumn("distance", F.least(bars_since_change(month.asc()), bars_since_change(month.desc())))
         .where(F.col("distance") < NEIGHBOURS)
-        .select("symbol", "trade_date")
+        .select(*KEY)
     )
 
 
 def recompute(
     model: Callable[[DataFrame], DataFrame], bars: DataFrame, months: DataFrame, changed: DataFrame
 ) -> DataFrame:
-    """The model's rows for the ``changed`` spans and the 19 rows after each, from the bars in ``months``."""
+    """The model's rows for the distinct ``changed`` keys and the 19 rows after each, from the bars in ``months``."""
     context = (
         bars.withColumn("month", month_start(F.col("trade_date")))
         .join(months.withColumnRenamed("trade_date", "month"), ["symbol", "month"], "left_semi")
         .drop("month")
     )
     rows = model(context)
+    # A deleted bar has no row, but still marks where a change begins.
     return (
-        rows.join(changed, "symbol")
-        .where(F.col("trade_date") >= F.col("start_date"))
-        .withColumn("rows_past_change", F.count_if(F.col("trade_date") > F.col("end_date")).over(so_far()))
-        .where(F.col("rows_past_change") <= NEIGHBOURS)
+        rows.withColumn("is_row", F.lit(True))
+        .join(changed.select(*KEY, F.lit(True).alias("is_changed")), list(KEY), "full")
+        .withColumn("row_no", F.count("is_row").over(so_far()))
+        .withColumn("last_change", F.max(F.when(F.col("is_changed"), F.col("row_no"))).over(so_far()))
+        .where(F.col("is_row") & (F.col("row_no") - F.col("last_change") <= NEIGHBOURS))
         .select(*rows.columns)
     )

@@ -8,11 +8,9 @@ one of its windows. Windows are therefore cut into *pieces*: one row per calenda
 days as the bits of ``days``. Pieces join to bars by equality, and overlaps resolve by bit arithmetic.
 """
 
-from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,20 +31,18 @@ class Scope:
         if self.end_date < self.start_date:
             raise ValueError(f"The scope ends on {self.end_date}, before its start on {self.start_date}.")
 
-    @classmethod
-    def of_months(cls, first: date, last: date) -> Self:
-        """All symbols in the whole calendar months from that of ``first`` to that of ``last``."""
-        return cls(first.replace(day=1), last.replace(day=monthrange(last.year, last.month)[1]))
-
     def contains(self) -> Column:
         """A predicate on bars that reaches the file scan."""
         in_range = F.col("trade_date").between(self.start_date, self.end_date)
         return in_range & F.col("symbol").isin(*self.symbols) if self.symbols else in_range
 
     def days(self, spark: SparkSession) -> DataFrame:
-        """Every ``trade_date`` of the range."""
+        """Every ``trade_date`` of the range with each ``symbol``, which is null if the scope has all."""
         offsets = spark.range((self.end_date - self.start_date).days + 1, numPartitions=1)
-        return offsets.select(F.date_add(F.lit(self.start_date), F.col("id").cast("int")).alias("trade_date"))
+        return offsets.select(
+            F.explode(F.lit(list(self.symbols or [None])).cast("array<string>")).alias("symbol"),
+            F.date_add(F.lit(self.start_date), F.col("id").cast("int")).alias("trade_date"),
+        )
 
 
 def extent(bars: DataFrame) -> DataFrame:
@@ -124,8 +120,8 @@ def merged_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def months_touched(pieces: DataFrame) -> DataFrame:
-    """A ``trade_date`` in every month that the pieces reach, to choose table partitions by."""
-    return pieces.select(F.col("month").alias("trade_date"))
+    """The ``symbol`` and a ``trade_date`` of every piece, to choose table partitions by."""
+    return pieces.select("symbol", F.col("month").alias("trade_date"))
 
 
 def day_bit(day_of_month: Column) -> Column:

@@ -1,41 +1,99 @@
 """The scheduled job from end to end."""
 
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barforge.monitoring.alerts import failed_run_alerts
+from barforge.monitoring.alerts import crash_alert, failed_run_alerts
 from barforge.monitoring.run_events import RunRecorder
-from barforge.plans.load import LoadJob, failed_runs
+from barforge.plans.load import LoadJob, failed_runs, published_runs
 from barforge.plans.refresh import Refresh, build_models
 from barforge.plans.warehouse import DEFAULT_NAME, Warehouse, open_warehouse
+from barforge.quality.rule_table import read_rules
+from barforge.quality.rules import Rule
+from barforge.quality.suites import SCOPE_SUITE
 from barforge.runtime import tidy_scratch
-from barforge.sources.inputs import read_inputs
+from barforge.sources.inputs import read_input, read_inputs
+
+log = logging.getLogger(__name__)
+
+JOB_NAME = "daily_job"
 
 
 def run_daily(
-    spark: SparkSession, input_dir: str, output_dir: str, name: str = DEFAULT_NAME, refresh: Refresh = Refresh.FULL
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    name: str = DEFAULT_NAME,
+    refresh: Refresh = Refresh.FULL,
+    suite: str | None = None,
+    retry: Sequence[int] = (),
 ) -> Warehouse:
     """Carry out the runs in ``input_dir`` against the warehouse in ``output_dir``, which is made if absent.
 
     ``input_dir`` holds ``load_runs`` and ``vendor_bars``. If it also holds ``raw_bars`` or ``published_bars``,
-    a new warehouse starts from them.
+    a new warehouse starts from them. ``suite`` names rules in its ``audit_rules`` that runs must pass as well,
+    and ``retry`` gives the ids of failed runs to carry out again.
     """
     warehouse = open_warehouse(spark, output_dir, input_dir, name)
-    load_and_refresh(warehouse, *read_inputs(spark, input_dir, "load_runs", "vendor_bars"), refresh)
+    with _alerting(warehouse, "prepare"):
+        inputs, rules = read_inputs(spark, input_dir, "load_runs", "vendor_bars"), gate_rules(spark, input_dir, suite)
+    load_and_refresh(warehouse, *inputs, refresh, rules, retry)
     return warehouse
 
 
+def gate_rules(spark: SparkSession, input_dir: str, suite: str | None) -> Sequence[Rule]:
+    """The built-in rules and those of a stored suite. A mistyped name must not pass for a suite without rules."""
+    if suite is None:
+        return SCOPE_SUITE
+    if not (stored := read_rules(read_input(spark, input_dir, "audit_rules").where(F.col("suite") == suite))):
+        raise ValueError(f"audit_rules has no suite called {suite!r}.")
+    return [*SCOPE_SUITE, *stored]
+
+
 def load_and_refresh(
-    warehouse: Warehouse, load_runs: DataFrame, vendor_bars: DataFrame, refresh: Refresh = Refresh.FULL
+    warehouse: Warehouse,
+    load_runs: DataFrame,
+    vendor_bars: DataFrame,
+    refresh: Refresh = Refresh.FULL,
+    rules: Sequence[Rule] = SCOPE_SUITE,
+    retry: Sequence[int] = (),
 ) -> None:
     """Write, audit and publish the unfinished runs, raise alerts for failed ones and rebuild the models.
 
     Alerts and models follow from what is stored, not from what this call did, so calling it again after a
-    stop at any stage completes them.
+    stop at any stage completes them. The stop itself leaves one alert.
     """
     with tidy_scratch(warehouse.spark):
-        job = LoadJob(warehouse, load_runs, vendor_bars)
-        with RunRecorder(warehouse.run_events, lambda: job.outcomes) as recorder:
-            job.run(recorder.stage)
-            warehouse.alerts.insert_new(failed_run_alerts(failed_runs(warehouse)))
-            with recorder.stage("build_models"):
+        with _alerting(warehouse, "prepare"):
+            job = LoadJob(warehouse, load_runs, vendor_bars, rules, retry)
+        with RunRecorder(warehouse.run_events, lambda: job.outcomes, published_runs(warehouse)) as recorder:
+
+            @contextmanager
+            def stage(name: str) -> Iterator[None]:
+                with _alerting(warehouse, name), recorder.stage(name):
+                    yield
+
+            job.run(stage)
+            with _alerting(warehouse, "alert"):
+                warehouse.alerts.insert_new(failed_run_alerts(failed_runs(warehouse)))
+            with stage("build_models"):
                 build_models(warehouse, refresh)
+
+
+@contextmanager
+def _alerting(warehouse: Warehouse, stage: str) -> Iterator[None]:
+    """Put an exception of the block in the outbox before it goes on to the caller."""
+    started_at = datetime.now(UTC)
+    try:
+        yield
+    except Exception as error:
+        try:
+            warehouse.alerts.append(crash_alert(warehouse.spark, JOB_NAME, started_at, stage, error))
+        except Exception:
+            log.warning("The alert for a crash in stage %s could not be stored.", stage, exc_info=True)
+        raise

@@ -6,7 +6,7 @@ each symbol belongs to the last run that covers it, so every table is written on
 
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, nullcontext, suppress
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -35,16 +35,23 @@ class LoadJob:
 
     A run counts as finished only once its last write is done, and every write is idempotent, so a job that
     stopped anywhere is completed by starting a new one. Runs may arrive in any order: one that is older than
-    runs already carried out leaves their days alone.
+    runs already carried out leaves their days alone. Runs whose ids are in ``retry`` are carried out again if
+    they failed, with what has been delivered by now.
     """
 
     def __init__(
-        self, warehouse: Warehouse, load_runs: DataFrame, vendor_bars: DataFrame, rules: Sequence[Rule] = SCOPE_SUITE
+        self,
+        warehouse: Warehouse,
+        load_runs: DataFrame,
+        vendor_bars: DataFrame,
+        rules: Sequence[Rule] = SCOPE_SUITE,
+        retry: Sequence[int] = (),
     ):
         self.warehouse = warehouse
         self.rules = rules
+        finished = warehouse.run_log.read().where(_has_passed() | ~F.col("run_id").isin(*retry))
         self.runs, (first_id, last_id, oldest) = materialize_measured(
-            resolve_runs(load_runs).join(warehouse.run_log.read(), "run_id", "left_anti"),
+            resolve_runs(load_runs).join(finished, "run_id", "left_anti"),
             F.min("run_id"),
             F.max("run_id"),
             F.unix_micros(F.min("triggered_at")),
@@ -58,19 +65,26 @@ class LoadJob:
         # Each run's status and failed rules as far as they are known; the audit completes them.
         self.outcomes = self.runs.withColumn("failed_rules", F.lit(None).cast("string"))
         self._approved: DataFrame | None = None
+        self._is_audited = False
 
     def run(self, stage: Callable[[str], AbstractContextManager] = nullcontext) -> None:
         """Carry out all three stages, each inside the context that ``stage`` gives for its name.
 
-        The audit reads the stored batches, so it need not wait for the write. Publishing waits for both.
+        The rules need only the stored batches, so they are evaluated while raw is written. Their results count
+        only once the write has succeeded.
         """
 
-        def carry_out(step: Callable[[], None]) -> None:
-            with stage(step.__name__):
-                step()
+        def assess_early() -> None:
+            # Should this fail, the audit tries again and reports the error as its own.
+            with suppress(Exception):
+                self._assess()
 
-        side_by_side(self.warehouse.spark, partial(carry_out, self.write), partial(carry_out, self.audit))
-        carry_out(self.publish)
+        with stage("write"):
+            side_by_side(self.warehouse.spark, self.write, assess_early)
+        with stage("audit"):
+            self.audit()
+        with stage("publish"):
+            self.publish()
 
     def write(self) -> None:
         """Replace each batch's window in the raw table, bad values included."""
@@ -90,26 +104,30 @@ class LoadJob:
         """Evaluate the rules for every run that loaded, store the results and settle what may be published."""
         if not self.has_work:
             return
-        self.outcomes, failed = materialize_counted(assess_runs(self.runs, self.bars, self.rules), ~_has_passed())
-        if failed:
-            log.warning("%d runs publish nothing; %s will say why.", failed, self.warehouse.run_log.location)
-        self._approved, _ = side_by_side(
-            self.warehouse.spark,
-            partial(self._days_won, _of_passed_runs(self.windows, self.outcomes), published_windows(self.warehouse)),
-            partial(self.warehouse.run_audits.upsert, report_assessed_runs(self.outcomes, self.rules)),
-        )
+        self._assess()
+        self.warehouse.run_audits.upsert(report_assessed_runs(self.outcomes, self.rules))
+        self._is_audited = True
 
     def publish(self) -> None:
         """Replace the windows of the runs that passed in the published table, and finish all runs."""
         if not self.has_work:
             self.warehouse.published.create()
             return
-        if self._approved is None:
+        if not self._is_audited:
             raise RuntimeError("Runs must be audited before they are published.")
         rows = as_published(with_provenance(self._bars_in(self._approved)), F.col("triggered_at"))
         replace_pieces(self.warehouse.published, self._approved, rows)
         self.warehouse.run_log.upsert(self.outcomes)
 
+    def _assess(self) -> None:
+        """Work out, once, each run's outcome and the pieces that the passing runs may publish."""
+        if self._approved is not None or not self.has_work:
+            return
+        self.outcomes, failed = materialize_counted(assess_runs(self.runs, self.bars, self.rules), ~_has_passed())
+        if failed:
+            log.warning("%d runs publish nothing; %s will say why.", failed, self.warehouse.run_log.location)
+        self._approved = self._days_won(_of_passed_runs(self.windows, self.outcomes), published_windows(self.warehouse))
+
     def _days_won(self, windows: DataFrame, applied: DataFrame) -> DataFrame:
         """The pieces of ``windows`` that no later window covers, be it new or already ``applied``."""
         contenders = windows.select(*_WINDOW_COLUMNS, F.lit(True).alias("is_new")).unionByName(
@@ -127,6 +145,11 @@ def published_windows(warehouse: Warehouse) -> DataFrame:
     return _of_passed_runs(warehouse.load_log.read(), warehouse.run_log.read())
 
 
+def published_runs(warehouse: Warehouse) -> DataFrame:
+    """The finished runs that passed their audit."""
+    return warehouse.run_log.read().where(_has_passed())
+
+
 def failed_runs(warehouse: Warehouse) -> DataFrame:
     """The finished runs that published nothing, each with its status and the rules it failed."""
     return warehouse.run_log.read().where(~_has_passed())

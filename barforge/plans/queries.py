@@ -34,9 +34,9 @@ def daily_market_run(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def emit_run_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the scheduled job and return its lineage events, without their wall-clock times."""
+    """Run the scheduled job and return its lineage events."""
     output_dir = output_dir or scratch_folder(spark, "warehouse")
-    return run_daily(spark, data_dir, output_dir, unused_name()).run_events.read().drop("event_time")
+    return run_daily(spark, data_dir, output_dir, unused_name()).run_events.read()
 
 
 def write_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def create_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published bars, read by their name in the catalog."""
-    return spark.table(expose_views(scratch_warehouse(spark, data_dir)).published)
+    return spark.table(expose_views(scratch_warehouse(spark, data_dir)).published).drop("trade_month")
 
 
 def _loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:

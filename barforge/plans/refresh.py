@@ -3,26 +3,24 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.models.assertions import check_models
 from barforge.models.layers import snapshot, staging
 from barforge.models.views import metrics_view, staging_view
 from barforge.operators.changes import diff_bars
-from barforge.operators.reach import monthly_census, months_in_reach, recompute, spans
-from barforge.operators.scopes import Scope, month_pieces
-from barforge.plans.replace import replace_pieces
+from barforge.operators.reach import monthly_census, months_in_reach, recompute
+from barforge.operators.scopes import Scope
 from barforge.plans.warehouse import Warehouse
 from barforge.quality.audit import Verdict, conclude
 from barforge.runtime import materialize, side_by_side
-from barforge.schemas import MEASURES
+from barforge.schemas import KEY, MEASURES
 from barforge.sources.catalog import create_namespace, create_view, register_table
-from barforge.sources.tables import StoredTable
+from barforge.sources.tables import StoredTable, partition_month
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +44,13 @@ class ModelViews:
 
 def catalog_name(warehouse: Warehouse, layer: str, relation: str) -> str:
     """The name of a relation in a layer's own namespace, which is created if absent."""
-    namespace = f"{warehouse.name}_{layer}"
+    namespace = warehouse.namespace(layer)
     create_namespace(warehouse.spark, namespace, f"{warehouse.location}/namespaces/{layer}")
     return f"{namespace}.{relation}"
 
 
 def expose_views(warehouse: Warehouse) -> ModelViews:
-    """Name the published table as it is now in the catalog, with the staging and metrics views over it."""
+    """Name the published table in the catalog, with the staging and metrics views. All three follow later writes."""
     views = ModelViews(
         published=register_table(catalog_name(warehouse, "published", "bars"), warehouse.published),
         staging=catalog_name(warehouse, "staging", "bars"),
@@ -80,12 +78,18 @@ def run_model_tests(warehouse: Warehouse, models: Mapping[str, str], run_name: s
 
 def update_snapshot(warehouse: Warehouse, scope: Scope) -> None:
     """Bring the snapshot up to date, given that all that was published since it was built lies in ``scope``."""
-    published, days = warehouse.published, scope.days(warehouse.spark)
-    before = warehouse.snapshot.read(touched=days).where(scope.contains())
-    after = staging(published.read(touched=days)).where(scope.contains())
-    changed = spans(diff_bars(before, after, (*MEASURES, "data_source", "published_at")))
-    census = monthly_census(published.read())
-    repair_model(warehouse.snapshot, snapshot, published, census, changed, built_from=published.current().number)
+    _update_snapshot(warehouse, scope.days(warehouse.spark), scope.contains())
+
+
+def update_census(warehouse: Warehouse) -> None:
+    """Count the published bars again in the months that were written since the census was last taken."""
+    published, census = warehouse.published, warehouse.census
+    latest, built_from = published.current().number, census.current().built_from
+    if not built_from:
+        census.overwrite(monthly_census(published.read()), built_from=latest)
+    elif built_from != latest:
+        months = _months_written_since(published, built_from)
+        census.rewrite(months, lambda _outdated: monthly_census(published.read(touched=months)), built_from=latest)
 
 
 def repair_model(
@@ -96,11 +100,28 @@ def repair_model(
     changed: DataFrame,
     built_from: int | None = None,
 ) -> None:
-    """Recompute a stored rolling model for the ``changed`` span of each symbol and the rows that it reaches."""
-    changed = materialize(changed)
+    """Recompute a stored rolling model for the ``changed`` keys and the rows that each reaches, and no others."""
+    changed = materialize(changed.select(*KEY).distinct())
     months = materialize(months_in_reach(census, changed))
     rows = materialize(recompute(model, bars.read(touched=months), months, changed))
-    replace_pieces(table, month_pieces(changed.unionByName(spans(rows))), rows, built_from)
+    outdated = changed.unionByName(rows.select(*KEY))
+    table.rewrite(outdated, lambda stored: stored.join(outdated, list(KEY), "left_anti").unionByName(rows), built_from)
+
+
+def _update_snapshot(warehouse: Warehouse, touched: DataFrame, may_differ: Column) -> None:
+    published = warehouse.published
+    before = warehouse.snapshot.read(touched=touched).where(may_differ)
+    after = staging(published.read(touched=touched)).where(may_differ)
+    changed = diff_bars(before, after, (*MEASURES, "data_source", "published_at"))
+    update_census(warehouse)
+    repair_model(warehouse.snapshot, snapshot, published, warehouse.census.read(), changed, published.current().number)
+
+
+def _months_written_since(table: StoredTable, number: int) -> DataFrame:
+    """Rows that choose the whole of each month in which a later write changed anything."""
+    months = sorted({partition_month(name) for name in table.partitions_written_since(number)})
+    first_days = F.explode(F.lit(months).cast("array<date>")).alias("trade_date")
+    return table.spark.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("symbol"), first_days)
 
 
 def _refresh_snapshot(warehouse: Warehouse, refresh: Refresh) -> str:
@@ -109,8 +130,9 @@ def _refresh_snapshot(warehouse: Warehouse, refresh: Refresh) -> str:
     if built_from == latest and refresh is not Refresh.FORCED:
         log.info("Nothing was published since the snapshot was built; keeping it.")
     elif built_from and refresh is Refresh.INCREMENTAL:
-        if months := [date.fromisoformat(name) for name in published.partitions_written_since(built_from)]:
-            update_snapshot(warehouse, Scope.of_months(min(months), max(months)))
+        _update_snapshot(warehouse, _months_written_since(published, built_from), F.lit(True))
     else:
         warehouse.snapshot.overwrite(snapshot(published.read()), built_from=latest)
+        if refresh is Refresh.INCREMENTAL:
+            update_census(warehouse)
     return register_table(catalog_name(warehouse, "marts", "daily_snapshot"), warehouse.snapshot)

@@ -1,6 +1,7 @@
 """Replacing slices of the raw and published tables. Nothing here audits; ``plans.load`` is the gated way.
 
-A replacement is no upsert: stored bars inside the slice that the new rows lack disappear.
+A replacement is no upsert: stored bars inside the slice that the new rows lack disappear. Only the partitions
+that lose or gain a bar are rewritten, however long the slice is.
 """
 
 import logging
@@ -11,32 +12,44 @@ from pyspark.sql import functions as F
 
 from barforge.operators.normalize import as_published, load_time, with_load_defaults
 from barforge.operators.runs import resolve_runs, run_windows
-from barforge.operators.scopes import Scope, deciding_pieces, inside, month_pieces, months_touched, outside
+from barforge.operators.scopes import (
+    Scope,
+    deciding_pieces,
+    inside,
+    merged_pieces,
+    month_pieces,
+    months_touched,
+    outside,
+)
 from barforge.plans.warehouse import Warehouse
 from barforge.quality.run_audits import count_stored_scopes
 from barforge.runtime import materialize
-from barforge.schemas import RAW
+from barforge.schemas import KEY, RAW
 from barforge.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
 
-def replace_pieces(table: StoredTable, pieces: DataFrame, rows: DataFrame, built_from: int | None = None) -> None:
-    """Put ``rows``, which lie inside the pieces, in place of the stored bars that the pieces cover."""
-    table.rewrite(months_touched(pieces), lambda stored: outside(stored, pieces).unionByName(rows), built_from)
+def replace_pieces(table: StoredTable, pieces: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in place of the stored bars that the pieces cover."""
+    lost = inside(table.read(touched=months_touched(pieces)).select(*KEY), merged_pieces(pieces))
+    table.rewrite(lost.unionByName(rows.select(*KEY)), lambda stored: outside(stored, pieces).unionByName(rows))
+
+
+def replace_scope(table: StoredTable, scope: Scope, rows: DataFrame) -> None:
+    """Put ``rows`` in place of the stored bars in one scope."""
+    lost = table.read(touched=scope.days(table.spark)).where(scope.contains()).select(*KEY)
+    table.rewrite(lost.unionByName(rows.select(*KEY)), lambda stored: stored.where(~scope.contains()).unionByName(rows))
 
 
 def load_windows(warehouse: Warehouse, windows: DataFrame, records: DataFrame, clock: datetime | None = None) -> None:
     """Clear a window table in raw and insert ``records``. Those outside it must not collide with a key."""
-    pieces, rows = materialize(month_pieces(windows)), _as_raw_rows(records, clock)
-    touched = months_touched(pieces).unionByName(rows.select("trade_date"))
-    warehouse.raw.rewrite(touched, lambda stored: outside(stored, pieces).unionByName(rows))
+    replace_pieces(warehouse.raw, materialize(month_pieces(windows)), _as_raw_rows(records, clock))
 
 
 def clear_windows(warehouse: Warehouse, windows: DataFrame) -> None:
     """Remove the raw bars inside a window table, as a load with no records does."""
-    pieces = month_pieces(windows)
-    warehouse.raw.rewrite(months_touched(pieces), lambda stored: outside(stored, pieces))
+    replace_pieces(warehouse.raw, month_pieces(windows), warehouse.raw.empty())
 
 
 def load_scope(warehouse: Warehouse, scope: Scope, records: DataFrame, clock: datetime | None = None) -> int:
@@ -44,8 +57,7 @@ def load_scope(warehouse: Warehouse, scope: Scope, records: DataFrame, clock: da
     if not scope.symbols:
         raise ValueError("A load must name its symbols, or an empty batch would erase all of them.")
     rows = materialize(_as_raw_rows(records, clock))
-    touched = scope.days(warehouse.spark).unionByName(rows.select("trade_date"))
-    warehouse.raw.rewrite(touched, lambda stored: stored.where(~scope.contains()).unionByName(rows))
+    replace_scope(warehouse.raw, scope, rows)
     return rows.count()
 
 
@@ -53,7 +65,7 @@ def publish_scope(warehouse: Warehouse, scope: Scope, clock: datetime | None = N
     """Replace one scope of the published table by the raw rows in it; return their number."""
     days = scope.days(warehouse.spark)
     rows = as_published(warehouse.raw.read(touched=days).where(scope.contains()), load_time(clock))
-    warehouse.published.rewrite(days, lambda stored: stored.where(~scope.contains()).unionByName(rows))
+    replace_scope(warehouse.published, scope, rows)
     published = rows.count()
     log.info("Published %d raw rows from %s to %s.", published, scope.start_date, scope.end_date)
     return published

@@ -1,18 +1,24 @@
 """The stored tables that the jobs share."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from barforge.monitoring.alerts import alert_outbox
 from barforge.monitoring.run_events import run_event_log
+from barforge.operators.reach import CENSUS
 from barforge.runtime import scratch_folder
 from barforge.schemas import KEY, PUBLISHED, RAW, SNAPSHOT
-from barforge.sources.filesystem import exists
+from barforge.sources.catalog import follow_table
+from barforge.sources.filesystem import exists, size_of
 from barforge.sources.inputs import input_path
-from barforge.sources.tables import BY_TRADE_MONTH, StoredTable, by_utc_month
+from barforge.sources.tables import BY_TRADE_MONTH, StoredTable, by_month_and_symbol, by_utc_month, partition_buckets
 
 DEFAULT_NAME = "market"
+# How much history one symbol bucket is meant for; over some years of months that gives files of a useful size.
+BUCKET_BYTES = 1 << 30
 
 _BAR_TABLES = ("raw_bars", "published_bars")
 _RUN = "run_id bigint, triggered_at timestamp"
@@ -23,7 +29,9 @@ LOAD_LOG = f"{_RUN}, symbol string, {_WINDOW}, loaded_rows bigint, refused boole
 RUN_LOG = f"{_RUN}, desk string, status string, failed_rules string, loaded_rows bigint, published_rows bigint"
 RUN_AUDITS = f"{_RUN}, {_RULE_RESULT}"
 PUBLISH_LOG = f"{_RUN}, {_WINDOW}, raw_rows bigint"
-BATCH_LOG = f"batch_id bigint, symbol string, {_WINDOW}, submitted_at timestamp, status string, inserted_rows bigint"
+BATCH_LOG = f"""
+    batch_id bigint, symbol string, {_WINDOW}, submitted_at timestamp, status string, inserted_rows bigint,
+    is_loaded boolean, is_published boolean"""
 MODEL_TESTS = "run_name string, model string, test_name string, target string, failures bigint, success boolean"
 
 
@@ -32,6 +40,9 @@ class Warehouse:
 
     ``raw`` is untrusted and takes whatever the vendor sends. ``published`` is what the models read. Both can
     start from existing Parquet data, which is never changed. ``name`` prefixes the catalog namespaces.
+
+    Their months are split into ``symbol_buckets``, so that loading one symbol rewrites only its own. A table keeps
+    the number it was first written with, which by default follows from the size of its initial data.
     """
 
     def __init__(
@@ -41,6 +52,7 @@ class Warehouse:
         name: str = DEFAULT_NAME,
         initial_raw: str | None = None,
         initial_published: str | None = None,
+        symbol_buckets: int | None = None,
     ):
         if not (name.isascii() and name.isidentifier()):
             raise ValueError(f"A warehouse name may hold only letters, digits and underscores, not {name!r}.")
@@ -51,8 +63,17 @@ class Warehouse:
         def table(folder: str, *definition, **settings) -> StoredTable:
             return StoredTable(spark, f"{self.location}/{folder}", *definition, **settings)
 
-        self.raw = table("raw_bars", RAW, KEY, BY_TRADE_MONTH, initial_raw, constrained=True)
-        self.published = table("published_bars", PUBLISHED, KEY, BY_TRADE_MONTH, initial_published, constrained=True)
+        def bar_table(folder: str, columns: StructType, initial: str | None, **settings) -> StoredTable:
+            if partitions := list(table(folder, columns, KEY).current().folders):
+                buckets = partition_buckets(partitions[0])
+            else:
+                buckets = symbol_buckets or 1 + (size_of(spark, initial) // BUCKET_BYTES if initial else 0)
+            return table(folder, columns, KEY, by_month_and_symbol(buckets), initial, constrained=True, **settings)
+
+        follow = partial(follow_table, f"{self.namespace('published')}.bars")
+        self.raw = bar_table("raw_bars", RAW, initial_raw)
+        self.published = bar_table("published_bars", PUBLISHED, initial_published, after_write=follow)
+        self.census = table("published_census", CENSUS, KEY, BY_TRADE_MONTH)
         self.snapshot = table("daily_snapshot", SNAPSHOT, KEY, BY_TRADE_MONTH)
 
         # A run in the load log has begun to write; a run in the run log is finished.
@@ -67,16 +88,21 @@ class Warehouse:
         self.alerts = alert_outbox(spark, f"{self.location}/alerts")
         self.run_events = run_event_log(spark, f"{self.location}/run_events")
 
+    def namespace(self, layer: str) -> str:
+        return f"{self.name}_{layer}"
+
     def superseded_folders(self) -> list[str]:
         """The folders that none of the tables uses any more."""
         tables = [table for table in vars(self).values() if isinstance(table, StoredTable)]
         return [folder for table in tables for folder in table.superseded_folders()]
 
 
-def open_warehouse(spark: SparkSession, location: str, data_dir: str, name: str = DEFAULT_NAME) -> Warehouse:
+def open_warehouse(
+    spark: SparkSession, location: str, data_dir: str, name: str = DEFAULT_NAME, symbol_buckets: int | None = None
+) -> Warehouse:
     """The warehouse in ``location``. If it is new, it starts from those bar tables that ``data_dir`` has."""
     paths = [input_path(data_dir, table) for table in _BAR_TABLES]
-    return Warehouse(spark, location, name, *[path if exists(spark, path) else None for path in paths])
+    return Warehouse(spark, location, name, *[path if exists(spark, path) else None for path in paths], symbol_buckets)
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:

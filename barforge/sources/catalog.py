@@ -1,9 +1,16 @@
-"""Names in the Spark catalog for stored bar tables and the views over them."""
+"""Names in the Spark catalog for stored bar tables and the views over them.
+
+A table's public name is a view of one *build*: an external table over the folders of one version. A new build is
+registered completely under a name of its own before the view switches to it in one step, so readers never see a
+mix of two. Only catalog entries change here; no file is touched.
+"""
+
+import hashlib
 
 from pyspark.sql import SparkSession
 
 from barforge.sources.filesystem import qualified
-from barforge.sources.tables import StoredTable
+from barforge.sources.tables import StoredTable, Version, partition_month
 
 
 def _literal(text: str) -> str:
@@ -20,40 +27,53 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
 
 
 def create_view(spark: SparkSession, name: str, query: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    """Create a view or alter it. Replacing it would drop it first."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
 
 
 def register_table(name: str, table: StoredTable) -> str:
-    """Point an external catalog table at the current folders of a date-partitioned table; return its name.
+    """Let ``name`` show a bar table as it is now, with a ``trade_month`` on which filters prune folders."""
+    spark, version = table.spark, table.current()
+    content = hashlib.sha256(repr((table.location, table.initial, version)).encode()).hexdigest()[:8]
+    build = f"{name}__{version.number:08d}_{content}"
+    month = _create_build(build, table, version)
+    create_view(spark, name, f"SELECT {', '.join(table.schema.names)}, {month} AS trade_month FROM {build}")
+    _forget_old_builds(spark, name, build)
+    return name
+
+
+def follow_table(name: str, table: StoredTable) -> None:
+    """Move ``name`` on to the table's latest write, if the catalog has that name."""
+    if table.spark.catalog.tableExists(name):
+        register_table(name, table)
 
-    Filters on the partition column then prune folders. A table that still consists of its initial data has
-    no partitions and is registered as ``<name>_initial``. Only catalog entries change; no file is touched.
-    """
-    spark, column, version = table.spark, table.partitioning.name, table.current()
+
+def _create_build(build: str, table: StoredTable, version: Version) -> str:
+    """Register the build, or complete one that was stopped, and return the SQL for its month."""
+    spark, columns = table.spark, table.schema.toDDL()
     if table.initial and not version.number:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name}_initial ({table.schema.toDDL()}) USING parquet "
-            f"{_location(spark, table.initial)}"
-        )
-        return f"{name}_initial"
-    folders = version.folders
-    if any(len(paths) > 1 for paths in folders.values()):
-        raise ValueError(f"{name} has a partition in several folders, which the catalog cannot express.")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {build} ({columns}) USING parquet {_location(spark, table.initial)}")
+        return "trunc(trade_date, 'month')"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}, {column} DATE) USING parquet "
-        f"PARTITIONED BY ({column}) {_location(spark, table.path('data'))}"
+        f"CREATE TABLE IF NOT EXISTS {build} ({columns}, trade_month DATE, folder_no INT) USING parquet "
+        f"PARTITIONED BY (trade_month, folder_no) {_location(spark, table.path('data'))}"
     )
-    known = {row.partition.partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    if known and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is a managed table of something else; choose another warehouse name.")
-    specs = {value: f"PARTITION ({column} = {_literal(value)})" for value in known | set(folders)}
     root = qualified(spark, table.location)
-    places = {value: "LOCATION " + _literal(f"{root}/{folder}") for value, (folder,) in folders.items()}
-
-    if added := [f"{specs[value]} {places[value]}" for value in places.keys() - known]:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-    for value in known & places.keys():
-        spark.sql(f"ALTER TABLE {name} {specs[value]} SET {places[value]}")
-    if emptied := [specs[value] for value in known - places.keys()]:
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(emptied)}")
-    return name
+    folders = [(partition_month(name), folder) for name, folders in version.folders.items() for folder in folders]
+    partitions = [
+        f"PARTITION (trade_month = '{month}', folder_no = {number}) LOCATION " + _literal(f"{root}/{folder}")
+        for number, (month, folder) in enumerate(folders)
+    ]
+    if partitions:
+        spark.sql(f"ALTER TABLE {build} ADD IF NOT EXISTS {' '.join(partitions)}")
+    return "trade_month"
+
+
+def _forget_old_builds(spark: SparkSession, name: str, current: str) -> None:
+    """Drop the entries of earlier builds, but for the last one, which running queries may still use."""
+    namespace, _, relation = name.rpartition(".")
+    found = spark.sql(f"SHOW TABLES IN {namespace} LIKE '{relation}__*'").collect()
+    builds = sorted(f"{namespace}.{row.tableName}".lower() for row in found if not row.isTemporary)
+    for build in [build for build in builds if build != current.lower()][:-1]:
+        if spark.catalog.getTable(build).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {build}")

@@ -35,10 +35,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of files that a wildcard pattern matches, without fetching their names."""
-    filesystem, path = _locate(spark, pattern)
-    return len(filesystem.globStatus(path))
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or folder."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.getContentSummary(path).getLength() if filesystem.exists(path) else 0
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -63,6 +63,14 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
+def move(spark: SparkSession, location: str, target: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    (filesystem, path), (_, new_path) = _locate(spark, location), _locate(spark, target)
+    filesystem.mkdirs(new_path.getParent())
+    if filesystem.exists(new_path) or not filesystem.rename(path, new_path):
+        raise FileExistsError(target)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name inside ``parent``, and remove that folder when the block ends."""

@@ -1,4 +1,9 @@
-"""Copies of the raw table as monthly folders of Parquet, CSV and JSON-lines files."""
+"""Copies of the raw table as monthly folders of Parquet, CSV and JSON-lines files.
+
+A copy is an ordinary partitioned folder, ``<location>/<format>/trade_month=<first day>``, that any tool can read.
+"""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +12,8 @@ from barforge.functions.dates import month_start
 from barforge.functions.numbers import finite
 from barforge.functions.rows import or_zero
 from barforge.schemas import KEY, RAW
-from barforge.sources.tables import BY_TRADE_MONTH, StoredTable
+from barforge.sources.filesystem import exists, move
+from barforge.sources.tables import BY_TRADE_MONTH
 
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # Spark's CSV defaults trim text, escape with backslashes and break records at quoted line ends.
@@ -26,24 +32,28 @@ LAKE_FORMATS = {
 }
 
 
-def lake_table(spark: SparkSession, location: str, file_format: str) -> StoredTable:
-    if file_format not in LAKE_FORMATS:
-        raise ValueError(f"Unsupported lake format {file_format!r}; use one of {sorted(LAKE_FORMATS)}.")
-    source, options = LAKE_FORMATS[file_format]
-    return StoredTable(
-        spark, f"{location}/{file_format}", RAW, KEY, BY_TRADE_MONTH, file_format=source, options=options
-    )
-
-
 def export_lake(raw: DataFrame, location: str, file_format: str) -> None:
-    """Write a copy that takes the place of the earlier one in that format once it is complete."""
-    lake_table(raw.sparkSession, location, file_format).overwrite(raw)
+    """Write a copy that takes the place of the earlier one in that format once it is complete.
+
+    The earlier copy is kept in ``<location>/superseded``, from where it can be put back.
+    """
+    (source, options), spark, month = _format(file_format), raw.sparkSession, BY_TRADE_MONTH.name
+    export = f"{file_format}-{uuid.uuid4().hex}"
+    draft, target = f"{location}/_drafts/{export}", f"{location}/{file_format}"
+    rows = raw.select(*RAW.names, BY_TRADE_MONTH.value().alias(month))
+    rows = rows.hint("rebalance", month).sortWithinPartitions(month, *KEY)
+    rows.write.format(source).options(**options).partitionBy(month).save(draft)
+    if exists(spark, target):
+        move(spark, target, f"{location}/superseded/{export}")
+    move(spark, draft, target)
 
 
 def read_lake(spark: SparkSession, location: str, file_format: str) -> DataFrame:
     """The current copy, with the declared raw schema."""
+    source, options = _format(file_format)
+    rows = spark.read.format(source).schema(RAW).options(**options).load(f"{location}/{file_format}")
     # CSV reads empty text as null. No text column of the raw table can be null, so nothing is lost.
-    return lake_table(spark, location, file_format).read().fillna("")
+    return rows.select(*RAW.names).fillna("")
 
 
 def monthly_figures(raw: DataFrame) -> DataFrame:
@@ -56,3 +66,9 @@ def monthly_figures(raw: DataFrame) -> DataFrame:
         F.sum(F.length("raw_payload")).alias("payload_chars"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
+
+
+def _format(file_format: str) -> tuple[str, dict[str, str]]:
+    if file_format not in LAKE_FORMATS:
+        raise ValueError(f"Unsupported lake format {file_format!r}; use one of {sorted(LAKE_FORMATS)}.")
+    return LAKE_FORMATS[file_format]

@@ -8,9 +8,11 @@ also keeps every DataFrame that was read earlier valid. A table has one writer a
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +20,53 @@ from pyspark.sql.types import StructField, StructType
 
 from barforge.functions.dates import month_start, utc_date
 from barforge.sources.constraints import enforce_constraints
-from barforge.sources.filesystem import count_matches, create_text, exists, list_names, read_text
+from barforge.sources.filesystem import create_text, exists, list_names, read_text
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The name in a table's partition folders, and the expression that gives a row's partition."""
+    """The name in a table's partition folders, and the expression that gives a row's partition.
+
+    ``reach`` takes its place for choosing partitions, where one row may stand for several.
+    """
 
     name: str
     value: Callable[[], Column]
+    reach: Callable[[], Column] | None = None
 
 
 UNPARTITIONED = Partitioning("part", lambda: F.lit("all"))
 BY_TRADE_MONTH = Partitioning("trade_month", lambda: month_start(F.col("trade_date")))
 
 
+def by_month_and_symbol(buckets: int) -> Partitioning:
+    """Trade months, each split by a hash of the symbol, as in ``2024-03-01_5of16``. A null symbol reaches all buckets."""
+    if buckets == 1:
+        return BY_TRADE_MONTH
+
+    def partition(bucket: Column) -> Column:
+        return F.concat(month_start(F.col("trade_date")), F.lit("_"), bucket + 1, F.lit(f"of{buckets}"))
+
+    def value() -> Column:
+        return partition(by_hash("symbol", buckets).value())
+
+    def reach() -> Column:
+        whole_month = F.transform(F.sequence(F.lit(0), F.lit(buckets - 1)), partition)
+        return F.explode(F.when(F.col("symbol").isNull(), whole_month).otherwise(F.array(value())))
+
+    return Partitioning("month_bucket", value, reach)
+
+
+def partition_month(partition: str) -> str:
+    """The first day of the trade month of a bar table's partition."""
+    return partition.partition("_")[0]
+
+
+def partition_buckets(partition: str) -> int:
+    """Into how many buckets the month of a bar table's partition is split."""
+    return int(partition.partition("of")[2] or 1)
+
+
 def by_utc_month(instant: str) -> Partitioning:
     return Partitioning("utc_month", lambda: month_start(utc_date(F.col(instant))))
 
@@ -60,7 +94,7 @@ class StoredTable:
 
     ``initial`` names existing Parquet data that the table starts from. It is only read, and the first write
     copies it in along with its own change. With ``constrained``, a write that repeats a key or leaves a
-    required column null is refused.
+    required column null is refused. ``after_write`` is called once a write counts.
     """
 
     spark: SparkSession
@@ -70,9 +104,8 @@ class StoredTable:
     partitioning: Partitioning = UNPARTITIONED
     initial: str | None = None
     constrained: bool = False
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
     max_folders: int = 32
+    after_write: Callable[["StoredTable"], object] | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -80,10 +113,12 @@ class StoredTable:
 
     def current(self) -> Version:
         """The latest version; number 0 while nothing has been written."""
-        number = count_matches(self.spark, self.path("versions/*.json"))
-        while exists(self.spark, self._version_file(number + 1)):
-            number += 1
-        return self._version(number)
+
+        def is_unwritten(number: int) -> bool:
+            return not exists(self.spark, self._version_file(number))
+
+        beyond = next(filter(is_unwritten, (2**power for power in count())))
+        return self._version(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unwritten) - 1)
 
     def partitions_written_since(self, number: int) -> set[str]:
         """The partitions that were added, rewritten or emptied after the write with that number."""
@@ -106,6 +141,10 @@ class StoredTable:
             return self._read(version)
         return self._read(version, self._partitions_of(touched))
 
+    def empty(self) -> DataFrame:
+        """No rows, with the table's columns."""
+        return self.spark.range(0).selectExpr(*[_typed("NULL", column) for column in self.schema]).where("false")
+
     def overwrite(self, rows: DataFrame, built_from: int | None = None) -> None:
         """Replace all rows."""
         self._write(rows, self.current(), kept={}, built_from=built_from)
@@ -162,7 +201,8 @@ class StoredTable:
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         # The calendar or the number of buckets bounds what is collected.
-        values = rows.select(self.partitioning.value().cast("string")).distinct()
+        reach = self.partitioning.reach
+        values = rows.select(reach() if reach else self.partitioning.value().cast("string")).distinct()
         return {value for (value,) in values.collect()}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -176,9 +216,8 @@ class StoredTable:
 
     def _load(self, folders: Collection[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).selectExpr(*[_typed("NULL", column) for column in self.schema]).where("false")
-        reader = self.spark.read.format(self.file_format).schema(self.schema).options(**self.options)
-        return reader.load([self.path(folder) for folder in folders])
+            return self.empty()
+        return self.spark.read.schema(self.schema).parquet(*map(self.path, folders))
 
     def _folders_in(self, write: str) -> dict[str, str]:
         return {name.partition("=")[2]: f"{write}/{name}" for name in list_names(self.spark, self.path(write))}
@@ -192,7 +231,7 @@ class StoredTable:
         if self.partitioning is not UNPARTITIONED:
             # Unlike repartition, rebalancing spreads a large partition over as many tasks as it needs.
             rows = rows.hint("rebalance", partition).sortWithinPartitions(partition, *self.key)
-        rows.write.format(self.file_format).options(**self.options).partitionBy(partition).save(self.path(target))
+        rows.write.partitionBy(partition).parquet(self.path(target))
 
         written = self._folders_in(target)
         folders = {**kept, **{name: [*kept.get(name, ()), folder] for name, folder in written.items()}}
@@ -200,6 +239,8 @@ class StoredTable:
         if self.constrained:
             enforce_constraints(self._read(version, written), self.schema, self.key)
         create_text(self.spark, self._version_file(number), json.dumps(asdict(version)))
+        if self.after_write:
+            self.after_write(self)
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:

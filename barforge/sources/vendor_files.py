@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barforge.functions.dates import leading_date
 from barforge.functions.numbers import whole_volume
@@ -11,30 +12,35 @@ from barforge.functions.payloads import json_object
 from barforge.functions.rows import named, rows_of
 from barforge.operators.normalize import from_vendor_columns
 from barforge.operators.scopes import Scope
-from barforge.runtime import materialize
+from barforge.operators.skew import broadcast_if_small
+from barforge.runtime import materialize, materialize_measured
 from barforge.schemas import KEY, MEASURES, PRICES, VENDOR_FIELDS
 
 # The header of a regular CSV download.
 EXPECTED_FIELDS = ("Date", "Open", "High", "Low", "Close", "Adj Close", "Volume")
 
-FEED_COLUMNS = "symbol string, Date string, Open double, High double, Low double, Close double, Volume double"
-_FEED_OPTIONS = {
-    "csv": {"header": "true", "enforceSchema": "false", "escape": '"', "mode": "FAILFAST"},
-    "json": {"mode": "FAILFAST"},
-    "parquet": {},
-}
+FEED_COLUMNS = """
+    symbol string, Date string, Datetime string, Open double, High double, Low double, Close double, Volume double"""
+FEED_FORMATS = ("csv", "json", "parquet")
 
+_HEADER_LINE = r'(?:^|,)"?Date(?:time)?"?(?:,|$)'
 _LINE_END = r"\r?\n"
 _NUMERAL = r"\A\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 _NO_VALUE = ("", "NaN")
 
 
 def scan_feed(spark: SparkSession, path: str, file_format: str, scope: Scope | None = None) -> DataFrame:
-    """Cleaned bars from bulk files of any size that all have ``FEED_COLUMNS``. Junk values raise."""
-    if file_format not in _FEED_OPTIONS:
-        raise ValueError(f"Unsupported feed format {file_format!r}; use one of {sorted(_FEED_OPTIONS)}.")
-    reader = spark.read.format(file_format).schema(FEED_COLUMNS).options(**_FEED_OPTIONS[file_format])
-    bars = from_vendor_columns(reader.load(path))
+    """Cleaned bars from bulk files of any size. Junk values raise.
+
+    Each file is read by its own field names: those beyond ``FEED_COLUMNS`` are ignored and absent ones are null.
+    """
+    if file_format not in FEED_FORMATS:
+        raise ValueError(f"Unsupported feed format {file_format!r}; use one of {FEED_FORMATS}.")
+    if file_format == "csv":
+        fields = _scan_csv(spark, path)
+    else:
+        fields = spark.read.format(file_format).schema(FEED_COLUMNS).option("mode", "FAILFAST").load(path)
+    bars = from_vendor_columns(fields.withColumn("Date", F.coalesce("Date", "Datetime")))
     return bars.where(scope.contains()) if scope else bars
 
 
@@ -108,6 +114,29 @@ def header_drift(files: DataFrame, expected: tuple[str, ...] = EXPECTED_FIELDS)
     )
 
 
+def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The feed columns as text. Spark's CSV reader has one layout for all files, so lines join their file's header."""
+    names = StructType.fromDDL(FEED_COLUMNS).names
+    lines = spark.read.text(path).select(F.xxhash64("_metadata.file_path").alias("file_id"), "value")
+    is_header = F.col("value").contains("Date") & F.col("value").rlike(_HEADER_LINE)
+    header = F.split(F.translate(F.min("value"), '"', ""), ",")
+    places = F.struct(*[(F.array_position(header, name) - 1).cast("int").alias(name) for name in names])
+    layouts, (files, width) = materialize_measured(
+        lines.where(is_header).groupBy("file_id").agg(places.alias("places"), F.size(header).alias("width")),
+        F.count("*"),
+        F.max("width"),
+    )
+    cells = [f"cell_{place}" for place in range(width or 1)]
+    parsed = F.from_csv("value", ", ".join(f"{cell} string" for cell in cells), {"escape": '"'})
+    return (
+        lines.where(~is_header)
+        .join(broadcast_if_small(layouts, files), "file_id", "left")
+        .withColumn("places", F.coalesce("places", F.raise_error("A CSV feed has no header with Date or Datetime.")))
+        .select("places", F.inline(F.array(parsed)))
+        .select(*[F.get(F.array(*cells), F.col("places")[name]).alias(name) for name in names])
+    )
+
+
 def _header() -> Column:
     first_line = F.split(F.coalesce("file_text", F.lit("")), _LINE_END, 2)[0]
     return F.split(first_line, ",")

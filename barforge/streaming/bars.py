@@ -2,11 +2,12 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barforge.models.layers import metrics
 from barforge.operators.normalize import newest_per_bar
-from barforge.operators.reach import monthly_census, spans
+from barforge.operators.reach import CENSUS, monthly_census
+from barforge.plans.daily import gate_rules
 from barforge.plans.load import LoadJob
 from barforge.plans.refresh import repair_model
 from barforge.plans.warehouse import Warehouse, open_warehouse
@@ -19,18 +20,24 @@ from barforge.streaming.base import StreamJob
 class ContinuousGate(StreamJob):
     """Writes, audits and publishes load runs as they arrive, in any order, into the warehouse at ``location``.
 
-    A run's deliveries must be in the delivery log by the time the run arrives.
+    A run's deliveries must be in the delivery log by the time the run arrives. The rules of a stored
+    ``suite`` are read anew for each batch.
     """
 
     name = "gate"
     input_table = "load_runs"
 
+    def __init__(self, spark: SparkSession, data_dir: str, location: str | None = None, suite: str | None = None):
+        super().__init__(spark, data_dir, location)
+        self.suite = suite
+
     @cached_property
     def warehouse(self) -> Warehouse:
         return open_warehouse(self.spark, self.location, self.data_dir)
 
     def merge(self, batch: DataFrame) -> None:
-        LoadJob(self.warehouse, batch.distinct(), read_input(self.spark, self.data_dir, "vendor_bars")).run()
+        rules = gate_rules(self.spark, self.data_dir, self.suite)
+        LoadJob(self.warehouse, batch.distinct(), read_input(self.spark, self.data_dir, "vendor_bars"), rules).run()
 
     def result(self) -> DataFrame:
         return self.warehouse.published.read()
@@ -52,7 +59,7 @@ class RollingBands(StreamJob):
 
     @cached_property
     def census(self) -> StoredTable:
-        return self._table("census", "symbol string, trade_date date, bars bigint", KEY, BY_TRADE_MONTH)
+        return self._table("census", CENSUS, KEY, BY_TRADE_MONTH)
 
     @cached_property
     def metrics(self) -> StoredTable:
@@ -65,7 +72,7 @@ class RollingBands(StreamJob):
         arrived = batch.select(*self.closes.schema.names)
         self.closes.rewrite(arrived, lambda stored: newest_per_bar(stored.unionByName(arrived), ("published_at",)))
         self.census.rewrite(batch, lambda _outdated: monthly_census(self.closes.read(touched=batch)))
-        repair_model(self.metrics, metrics, self.closes, self.census.read(), changed=spans(batch))
+        repair_model(self.metrics, metrics, self.closes, self.census.read(), changed=batch)
 
     def result(self) -> DataFrame:
         return self.metrics.read()

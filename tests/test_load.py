@@ -3,7 +3,7 @@
 import pytest
 
 from barforge.monitoring.lineage import rebuild_order
-from barforge.plans.daily import load_and_refresh
+from barforge.plans.daily import JOB_NAME, load_and_refresh, run_daily
 from barforge.plans.load import LoadJob, failed_runs, unfinished_runs
 from barforge.plans.upsert import MergeCounts, merge_deliveries
 from barforge.plans.warehouse import Warehouse, scratch_warehouse
@@ -127,10 +127,48 @@ def test_a_job_stopped_at_every_write_in_turn_ends_like_one_that_never_stopped(s
             assert {row.run_id for row in unfinished_runs(warehouse).collect()} == {1, 2, 3, 5}
 
     load_and_refresh(warehouse, *inputs(spark))
-    for name in written:
+    for name in set(written) - {"alerts"}:
         assert_same_rows(getattr(warehouse, name).read(), getattr(finished, name).read())
-    stops = warehouse.run_events.read().where("run_id = 1 AND event_type = 'failure' AND error_text LIKE 'Stop%'")
-    assert {row.stage for row in stops.collect()} == {"write", "audit", "publish"}
+
+    alerts = warehouse.alerts.read().orderBy("failed_at")
+    assert_same_rows(alerts.where(alerts.dag_name != JOB_NAME), finished.alerts.read())
+    crashes = [row.task_name for row in alerts.collect() if row.error_text.startswith("Stop")]
+    # The one stop without an alert is that of the outbox itself.
+    assert crashes == ["write", "write", "audit", "publish", "publish", "build_models"]
+
+    trails = {}
+    for row in warehouse.run_events.read().where("run_id = 1 AND event_type != 'start'").orderBy("stage_no").collect():
+        trails.setdefault(row.attempt, []).append(row.event_type == "success")
+    assert trails == {
+        1: [False],
+        2: [False],
+        3: [True, False],
+        4: [True, True, False],
+        5: [True, True, False],
+        6: [True, True, True],
+        7: [False],
+        8: [True],
+    }
+    assert warehouse.run_events.read().where("attempt > 6").select("stage").distinct().collect() == [("build_models",)]
+
+
+def test_a_stored_suite_blocks_a_run_until_it_is_mended_and_retried(spark, tmp_path):
+    def daily(delivered, **options):
+        folder = tmp_path / f"input-{len(list(tmp_path.iterdir()))}"
+        rule = {"rule_id": 7, "suite": "desk", "kind": "between", "target_column": "close_price", "max_value": 50.0}
+        given = {"load_runs": [run(1, ["A"], 1, 1)], "vendor_bars": [delivered], "audit_rules": [rule]}
+        for name, rows in given.items():
+            frame(spark, name, rows).write.parquet(f"{folder}/{name}.parquet")
+        return run_daily(spark, str(folder), str(tmp_path / "market"), "retried", **options)
+
+    with pytest.raises(ValueError, match="no suite called 'typo'"):
+        daily(delivery(1, 1, "A", 1), suite="typo")
+    warehouse = daily(delivery(1, 1, "A", 1, close_price=2000.0), suite="desk")
+    assert failed_runs(warehouse).select("run_id", "failed_rules").collect() == [(1, "7")]
+    assert not LoadJob(warehouse, *inputs(spark, RUNS[:1])).has_work
+    daily(delivery(2, 1, "A", 1), suite="desk", retry=[1])
+    assert closes_of(warehouse.raw.read()) == closes_of(warehouse.snapshot.read()) == {("A", 1): 20.0}
+    assert not LoadJob(warehouse, *inputs(spark, RUNS[:1]), retry=[1]).has_work
 
 
 def test_an_older_run_that_arrives_late_neither_overwrites_nor_revives_bars(spark, warehouse):

@@ -1,15 +1,19 @@
 """The models: figures worked out by hand, their place in the catalog, and incremental updates."""
 
 import math
+from itertools import count
 
 import pytest
 
-from barforge.models.assertions import check_models
+from barforge.models.assertions import NON_NEGATIVE_VOLATILITY, check_models
 from barforge.models.layers import metrics, snapshot
 from barforge.operators.scopes import Scope
 from barforge.plans.refresh import Refresh, build_models, update_snapshot
 from barforge.plans.replace import publish_scope
-from tests.builders import bar, day, frame, hour, series
+from barforge.plans.warehouse import Warehouse, unused_name
+from barforge.quality.audit import offending_rows
+from barforge.sources.catalog import register_table
+from tests.builders import bar, closes_of, day, frame, hour, series
 from tests.comparing import assert_same_rows, records
 
 RISING = [float(close) for close in range(1, 21)]
@@ -58,6 +62,47 @@ def test_the_catalog_follows_rebuilds_in_three_namespaces(spark, warehouse):
     assert [spark.table(name).count() for name in names.values()] == [20, 1, 20]
 
 
+def test_both_views_show_a_publish_without_a_model_build(spark, tmp_path):
+    frame(spark, "published_bars", series("A", RISING)).write.parquet(initial := str(tmp_path / "initial"))
+    warehouse = Warehouse(spark, str(tmp_path / "market"), unused_name(), initial_published=initial, symbol_buckets=4)
+    names = build_models(warehouse)
+    warehouse.raw.overwrite(frame(spark, "raw_bars", [bar("A", 21, 99.0), bar("B", 21, 98.0)]))
+    publish_scope(warehouse, Scope(day(21), day(21)))
+    assert closes_of(spark.table(names["staging"]).where("close_price > 20")) == {("A", 21): 99.0, ("B", 21): 98.0}
+    assert closes_of(spark.table(names["metrics"])) == {("A", 20): 20.0, ("A", 21): 99.0}
+
+
+def test_a_stop_at_any_catalog_statement_leaves_the_mart_wholly_old_or_new(spark, warehouse, monkeypatch):
+    def store(close):
+        warehouse.snapshot.overwrite(snapshot(frame(spark, "published_bars", [bar("A", n, close) for n in (1, 40, 70)])))
+
+    mart, sql, seen = build_models(warehouse)["snapshot"], spark.sql, []
+    store(1.0)
+    register_table(mart, warehouse.snapshot)
+    store(2.0)
+    for allowed in range(5):
+        calls = count()
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(spark, "sql", lambda text: sql(text) if next(calls) < allowed else 1 / 0)
+            register_table(mart, warehouse.snapshot)
+        seen.append(list(closes_of(spark.table(mart)).values()))
+    assert seen == [[1.0] * 3] * 3 + [[2.0] * 3] * 2
+
+
+def test_corrections_far_apart_read_only_the_months_that_they_reach(spark, warehouse, monkeypatch):
+    published, months_read = warehouse.published, set()
+    published.overwrite(frame(spark, "published_bars", series("A", RISING * 18)))
+    build_models(warehouse, Refresh.INCREMENTAL)
+    published.upsert(frame(spark, "published_bars", [bar("A", 65, 99.0), bar("A", 300, 98.0)]))
+    with monkeypatch.context() as patch:
+        load = published._load
+        patch.setattr(published, "_load", lambda folders: months_read.update(name[-5:-3] for name in folders) or load(folders))
+        build_models(warehouse, Refresh.INCREMENTAL)
+    assert months_read == {"02", "03", "04", "09", "10", "11"}
+    assert warehouse.snapshot.partitions_written_since(1) == {"2024-03-01", "2024-10-01", "2024-11-01"}
+    assert_same_rows(warehouse.snapshot.read(), snapshot(published.read()))
+
+
 def test_an_update_reaches_across_long_gaps_and_leaves_other_months_alone(spark, warehouse):
     around = [*series("A", RISING * 2), *series("A", RISING * 3, first=300)]
     warming = [*series("B", RISING[:18]), *series("B", RISING[:3], first=300)]
@@ -100,3 +145,4 @@ def test_every_kind_of_model_test_can_fail(spark):
         ("unique", "series_key"): 1,
         ("non_negative", "volatility"): 3,
     }
+    assert [row.volatility for row in offending_rows(broken, NON_NEGATIVE_VOLATILITY).collect()] == [-1.0] * 3

@@ -1,5 +1,6 @@
 """Vendor files, lake copies and the relational warehouse."""
 
+import json
 import math
 from datetime import datetime
 
@@ -9,12 +10,14 @@ from pyspark.errors import PySparkException
 
 from barforge.operators.normalize import from_vendor_columns
 from barforge.operators.scopes import Scope
+from barforge.quality.queries import payload_mismatches
 from barforge.schemas import PUBLISHED
 from barforge.sources.inputs import read_input
 from barforge.sources.jdbc import Database, embedded_database
 from barforge.sources.lake import LAKE_FORMATS, export_lake, read_lake
+from barforge.sources.record_batches import parse_records
 from barforge.sources.vendor_files import FEED_COLUMNS, parse_downloads, read_downloads, scan_feed
-from tests.builders import bar, closes_of, day, frame
+from tests.builders import bar, batch, closes_of, day, frame
 from tests.comparing import assert_same_rows, records
 
 
@@ -33,6 +36,38 @@ def test_all_feed_formats_give_the_same_bars(spark, tmp_path, file_format):
     assert [(row.trade_date, row.close_price, row.volume) for row in bars] == [(day(2), None, -1), (day(3), 2.5, None)]
 
 
+def test_each_feed_file_is_read_by_its_own_header(spark, tmp_path):
+    files = {
+        "usual.csv": "symbol,Date,Open,High,Low,Close,Adj Close,Volume\nA,2024-01-02,1,2,3,4,5,6\nB,2024-01-02,,,,,,\n",
+        "other.csv": '"Close",Datetime,symbol\r\n7.5,2024-01-03T00:00:00+09:00,"A"\r\n8,2024-01-09,A\r\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    bars = scan_feed(spark, str(tmp_path), "csv", Scope(day(1), day(5), ["A"])).orderBy("trade_date")
+    assert bars.collect() == [("A", day(2), 1, 2, 3, 4, 6), ("A", day(3), None, None, None, 7.5, None)]
+    (tmp_path / "headless.csv").write_text("A,2024-01-04,1\n")
+    with pytest.raises(PySparkException, match="no header"):
+        scan_feed(spark, str(tmp_path), "csv").collect()
+
+
+def test_text_after_a_json_object_is_no_json_but_a_repeated_key_is(spark, tmp_path):
+    # Made-up records, most of them corrupted on purpose.
+    record = '{"trade_date": "2024-01-05"}'
+    texts = [f"{record}] junk", f"{record},{record}", f"{record},", '{"trade_date": "2024-01-05", "note": {"a": 1, "a": 2}}']
+    parsed = parse_records(frame(spark.newSession(), "record_batches", [batch(1, "A", 1, 9, [], records=texts)]))
+    assert [row.status for row in parsed.orderBy("record_no").collect()] == ["bad_json"] * 3 + ["ok"]
+
+    prices = dict.fromkeys(("open", "high", "low", "close"), 10)
+    payloads = {symbol: json.dumps({"symbol": symbol, "trade_date": "2024-01-01", **prices, "volume": 100}) for symbol in "AB"}
+    raw = [bar("A", 1, raw_payload=payloads["A"]), bar("B", 1, raw_payload=payloads["B"] + "] junk")]
+    frame(spark, "raw_bars", raw).write.parquet(f"{tmp_path}/raw_bars.parquet")
+    assert payload_mismatches(spark, str(tmp_path)).select("symbol", "problem").collect() == [("B", "unreadable")]
+
+    lines = '{"Date":"2024-01-02","Close":1}\n{"Date":"2024-01-03","Close":2}]'
+    files = frame(spark, "vendor_files", [(1, "A", "jsonl", lines)])
+    assert closes_of(parse_downloads(files).bars) == {("A", 2): 1.0}
+
+
 def test_a_vendor_frame_may_lack_measures_and_carry_others(spark):
     columns = "symbol string, Datetime timestamp_ntz, Volume bigint, Dividends double"
     (row,) = from_vendor_columns(frame(spark, columns, [("A", datetime(2024, 1, 2, 23, 30), 2**53 + 1, 1.0)])).collect()
@@ -69,6 +104,8 @@ def test_a_lake_copy_replaces_the_one_before_and_reads_back_to_the_letter(spark,
     export_lake(raw, str(tmp_path), file_format)
     copy = read_lake(spark, str(tmp_path), file_format)
     assert sorted(map(repr, records(copy))) == sorted(map(repr, records(raw)))
+    source, options = LAKE_FORMATS[file_format]
+    assert spark.read.format(source).options(**options).load(f"{tmp_path}/{file_format}").count() == raw.count()
 
 
 def test_a_later_export_inserts_updates_and_deletes_and_a_failed_one_changes_nothing(spark):
