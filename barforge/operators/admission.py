@@ -2,9 +2,15 @@
 
 A batch deletes its window and inserts its records, all or nothing. Records inside the window always find
 room. A *stray* record outside it collides if the bar exists at that moment, and that can depend on whether
-earlier batches were admitted. Only the bars that strays aim at need that history.
+earlier batches were admitted. Only the bars that strays aim at need that history. One pass over those bars
+settles nearly all batches; the rest are settled in order, a symbol at a time.
 """
 
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +23,8 @@ from barforge.schemas import KEY
 BATCH_ORDER = ("submitted_at", "batch_id")
 BATCH_HEADER = ("batch_id", "symbol", "start_date", "end_date", "submitted_at")
 
+_VERDICTS_PER_BATCH = 10_000
+
 
 def admit_batches(batches: DataFrame, records: DataFrame, raw: DataFrame, decided: DataFrame) -> DataFrame:
     """Every batch with its ``status`` and ``inserted_rows``, as if they were applied one by one to ``raw``.
@@ -66,11 +74,35 @@ def _touches(candidates: DataFrame, records: DataFrame, raw: DataFrame) -> DataF
 
 
 def _settle_all(touches: DataFrame) -> DataFrame:
-    """Settle open batches in passes. Each settles at least every symbol's earliest, and usually nearly all."""
+    """The status of every open batch, in two steps however long the chains of batches that hinge on each other."""
     outcomes, open_batches = _stored(_settle_once(touches))
-    while open_batches:
-        outcomes, open_batches = _stored(_updated(outcomes, _settle_once(_updated(touches, outcomes))))
-    return outcomes
+    if not open_batches:
+        return outcomes
+    touches = _with_status(_updated(touches, outcomes), "open", "accepted")
+    in_doubt = materialize(_with_status(touches, "open").where("is_stray").select(*KEY).distinct())
+    in_order = touches.join(in_doubt, list(KEY)).repartition("symbol").sortWithinPartitions("symbol", *BATCH_ORDER)
+    return _updated(outcomes, in_order.mapInArrow(_sweep, "batch_id bigint, status string"))
+
+
+def _sweep(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply sorted touches batch by batch. All that is held is one flag per day of the current symbol."""
+
+    def verdicts() -> Iterator[dict]:
+        numbered = (chunk.append_column("day", chunk["trade_date"].cast(pa.int32())) for chunk in chunks)
+        rows = (row for chunk in numbered for row in chunk.drop_columns(["trade_date", "submitted_at"]).to_pylist())
+        for _, of_symbol in groupby(rows, itemgetter("symbol")):
+            occupied = {}
+            for (batch_id, status), of_batch in groupby(of_symbol, itemgetter("batch_id", "status")):
+                touches = list(of_batch)
+                strays = [touch for touch in touches if touch["is_stray"] and status == "open"]
+                collides = any(occupied.get(touch["day"], touch["was_stored"]) for touch in strays)
+                if not collides:
+                    occupied.update((touch["day"], touch["leaves_row"]) for touch in touches)
+                yield {"batch_id": batch_id, "status": "key_collision" if collides else "accepted"}
+
+    settled = verdicts()
+    while some := list(islice(settled, _VERDICTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
 
 
 def _settle_once(touches: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def bulk_load(warehouse: Warehouse, batches: DataFrame, raw_only: bool = False,
     """Apply record batches in order of submission, each all or nothing, and publish their windows.
 
     Returns one row per batch with its status and inserted rows, which also goes to the batch log. With
-    ``raw_only`` nothing is published; with ``dry_run`` nothing in the warehouse changes.
+    ``raw_only`` nothing is published; with ``dry_run`` nothing in the warehouse changes. The log notes each
+    batch's finished writes, so handing a batch in again completes it but never repeats it over newer bars.
     """
     is_stray = ~F.col("trade_date").between(F.col("start_date"), F.col("end_date"))
     records = parse_records(batches, keep=("start_date", "end_date", "submitted_at"))
@@ -26,10 +27,21 @@ def bulk_load(warehouse: Warehouse, batches: DataFrame, raw_only: bool = False,
     report = materialize(admit_batches(batches, records, stored, decided=warehouse.batch_log.read()))
     if dry_run:
         return report
+    progress = warehouse.batch_log.read(touched=report).select("batch_id", "is_loaded", "is_published")
+    logged = materialize(report.join(progress, "batch_id", "left").fillna(False))
     # Verdicts are stored first, as they cannot be worked out again once the raw table has changed.
-    warehouse.batch_log.upsert(report)
+    warehouse.batch_log.upsert(logged)
 
-    windows = report.where(F.col("status") == "accepted").select(*BATCH_HEADER)
+    is_accepted = F.col("status") == "accepted"
+    steps = {"is_loaded": _load} if raw_only else {"is_loaded": _load, "is_published": _publish}
+    for step, write in steps.items():
+        write(warehouse, records, logged.where(is_accepted & ~F.col(step)).select(*BATCH_HEADER))
+        logged = logged.withColumn(step, is_accepted)
+        warehouse.batch_log.upsert(logged)
+    return report
+
+
+def _load(warehouse: Warehouse, records: DataFrame, windows: DataFrame) -> None:
     stray_days = (
         records.where("is_stray")
         .join(windows, "batch_id", "left_semi")
@@ -38,11 +50,12 @@ def bulk_load(warehouse: Warehouse, batches: DataFrame, raw_only: bool = False,
     )
     pieces, rows = _surviving(records, windows.unionByName(stray_days))
     replace_pieces(warehouse.raw, pieces, rows.withColumnRenamed("submitted_at", "ingested_at").select(*RAW.names))
-    if not raw_only:
-        # Right after a batch its window holds exactly its own records, so those are what it publishes.
-        pieces, rows = _surviving(records, windows)
-        replace_pieces(warehouse.published, pieces, as_published(rows, F.col("submitted_at")))
-    return report
+
+
+def _publish(warehouse: Warehouse, records: DataFrame, windows: DataFrame) -> None:
+    """Right after a batch its window holds exactly its own records, so those are what it publishes."""
+    pieces, rows = _surviving(records, windows)
+    replace_pieces(warehouse.published, pieces, as_published(rows, F.col("submitted_at")))
 
 
 def _surviving(records: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,12 +1,15 @@
 """Bulk loads, against applying the batches one by one."""
 
+from random import Random
+
+from barforge.operators import admission
 from barforge.plans.bulk import bulk_load
 from barforge.plans.queries import bulk_load_and_publish
 from barforge.plans.warehouse import scratch_warehouse
 from barforge.sources.inputs import read_input
 from barforge.sources.queries import apply_load_defaults
 from tests import brute_force
-from tests.builders import batch, closes_of, frame
+from tests.builders import bar, batch, closes_of, frame
 from tests.comparing import assert_same_rows, input_records, records
 
 
@@ -59,3 +62,27 @@ def test_a_rerun_does_not_collide_with_its_own_rows(spark, warehouse):
     assert statuses(bulk_load(warehouse, batches)) == {1: "accepted"}
     assert closes_of(warehouse.raw.read()) == {("A", 1): 1.0, ("A", 40): 1.0}
     assert closes_of(warehouse.published.read()) == {("A", 1): 1.0}
+
+
+def test_a_second_load_never_undoes_newer_bars(spark, warehouse):
+    first = batch(1, "A", 1, 2, [1])
+    bulk_load(warehouse, frame(spark, "record_batches", [first]))
+    for table, name in ((warehouse.raw, "raw_bars"), (warehouse.published, "published_bars")):
+        table.upsert(frame(spark, name, [bar("A", 1, 77.0)]))
+    bulk_load(warehouse, frame(spark, "record_batches", [first, batch(2, "A", 3, 3, [3])]))
+    assert closes_of(warehouse.raw.read()) == closes_of(warehouse.published.read()) == {("A", 1): 77.0, ("A", 3): 2.0}
+
+
+def test_long_chains_of_dependent_batches_take_one_pass_and_a_sweep(spark, warehouse, monkeypatch):
+    draw, passes, settle_once = Random(0), [], admission._settle_once
+    batches = [batch(number, "A", 900, 900, [number, number + 1]) for number in range(1, 201)]
+    for number in range(201, 600):
+        first = draw.randrange(1, 12)
+        batches.append(batch(number, draw.choice("BC"), first, first + draw.randrange(4), draw.sample(range(1, 12), 2)))
+    stored = [bar("B", number) for number in (2, 5, 7)]
+    warehouse.raw.overwrite(frame(spark, "raw_bars", stored))
+    monkeypatch.setattr(admission, "_settle_once", lambda touches: passes.append(1) or settle_once(touches))
+    report = bulk_load(warehouse, frame(spark, "record_batches", batches), dry_run=True)
+    _, _, accepted = brute_force.bulk_load(batches, brute_force.by_key(stored), {})
+    assert {number for number, status in statuses(report).items() if status == "accepted"} == accepted.keys()
+    assert len(passes) == 1
