@@ -3,7 +3,7 @@
 Each term has a weight of its own and a short vector of factors. Two terms in one text add the product of their
 vectors, so the model can learn that an insult is toxic beside the name of a group and harmless elsewhere. Terms
 are lower-cased runs of letters and digits, and their beginnings as stems for inflected forms. They are known only
-by a 64-bit hash, and count once per text.
+by a 64-bit hash, and count once per text; that a term occurs again is a term of its own.
 """
 
 from collections.abc import Iterator
@@ -20,11 +20,13 @@ from barforge.llm.texts import Words, offsets_of, slices
 from barforge.runtime import materialize, materialize_measured
 
 _STEM_LENGTHS = (5, 7)
-_STEPS = 1000
+_STEPS = 600
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.1
+# The share of terms hidden in each step, so that the model does not come to need many insults at once.
+_DROPOUT = 0.15
 # Associations are log-likelihood ratios. From this one on, chance is an unlikely explanation.
-_SIGNIFICANT = 9.0
+_SIGNIFICANT = 11.0
 # There are far more pairs than terms, so a pair has to show more.
 _SIGNIFICANT_PAIR = 14.0
 _PAIRED_TERMS = 512
@@ -103,14 +105,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word and stem."""
+    """The row and the hash of every word and stem, and the inverted hash of those that a text repeats."""
     words = Words(texts, str.isalnum)
     rows, hashes = [words.rows], [words.hashes(words.starts, words.ends)]
     for length in _STEM_LENGTHS:
         longer = np.flatnonzero(words.ends - words.starts > length)
         rows.append(words.rows[longer])
         hashes.append(words.hashes(words.starts[longer], words.starts[longer] + length))
-    return np.concatenate(rows), np.concatenate(hashes)
+    rows, hashes = np.concatenate(rows), np.concatenate(hashes)
+    is_repeat = pd.Index(hashes ^ rows).duplicated()
+    return np.append(rows, rows[is_repeat]), np.append(hashes, ~hashes[is_repeat])
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
@@ -188,6 +192,7 @@ def _descend(terms: pd.DataFrame, bits: np.ndarray, is_toxic: np.ndarray, rank:
     for step in range(1, _STEPS):
         rows = random.integers(count, size=_BATCH_ROWS)
         present = np.unpackbits(bits[rows], axis=1, count=len(terms)).astype(np.float32)
+        present *= random.random(present.shape, np.float32) >= _DROPOUT
         errors = ((model.probabilities(present) - is_toxic[rows]) / _BATCH_ROWS).astype(np.float32)
         by_weight = errors @ present
         by_factor = present.T @ (errors[:, None] * (present @ factors)) - by_weight[:, None] * factors
