@@ -42,7 +42,7 @@ def test_articles_lose_their_template_but_keep_quotes_and_copies(spark):
     def page(body):
         return "https://a.example/", f"<article>{body}<p>Tell a friend</p></article>"
 
-    bodies = [f"<p>Story {number}</p>" + "<p>A quote</p>" * (number < 3) for number in range(6)] + ["<p>Copied</p>"] * 40
+    bodies = [f"<p>Story {n}</p>" + "<p>A quote</p>" * (n < 3) for n in range(6)] + ["<p>Copied</p>"] * 40
     assert extracted(spark, map(page, bodies)) == [" ".join(re.findall("<p>(.*?)</p>", body)) for body in bodies]
 
 
@@ -54,12 +54,17 @@ def test_markup_of_all_kinds(spark):
         "<main>no<article><header><h1>T</h1></header>x<div id=comments><article>no</article></div></article>": "T x",
         "<form><div class=with-sidebar><h1>Title</h1><p>text</p><p hidden>no</p></div></form>": "Title text",
         "<ul><li><a href=/>Home</a><li><a href=/x/>More</a></ul><p>See <a>this</a> text": "See this text",
+        "<div>Buy</div><div><div><h1>T</h1>by Ann</div><p>The story as it goes</div><p>First!": (
+            "T by Ann The story as it goes"
+        ),
+        "<div><h2>One</h2>first part</div><div><h2>Two</h2>second part</div>": "One first part Two second part",
         "<p class=ad>no<p>yes<table><tr><td class=menu>no<td>cell</table>": "yes cell",
         "<pre>x <span class=comment># note</span></pre><b><div class=ad></b>no</div>": "x # note",
         "<div>" * 20_000 + "deep &#" + "9" * 5000 + ";": "deep \ufffd",
         "<p>word</p>" * 30_000: " ".join(["word"] * 30_000),
     }
-    assert extracted(spark, [(f"//{number}.example", html) for number, html in enumerate(cases)]) == list(cases.values())
+    pages = [(f"//{number}.example", html) for number, html in enumerate(cases)]
+    assert extracted(spark, pages) == list(cases.values())
 
 
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
