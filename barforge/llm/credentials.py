@@ -49,7 +49,8 @@ _TOKEN = Detector(
 )
 _ENDPOINT = Detector(
     "linked_endpoint",
-    rf"""(?i)(?<![a-z])(?:[a-z][a-z0-9+]{{1,20}}://[^\s"'<>;,]++|(?:host(?:name)?|server|endpoint){_ASSIGNED}[\w.:/-]++)""",
+    r"""(?i)(?<![a-z])(?:[a-z][a-z0-9+]{1,20}://[^\s"'<>;,]++"""
+    rf"|(?:host(?:name)?|server|endpoint){_ASSIGNED}[\w.:/-]++)",
     _SIGNS,
 )
 _WEAK = (_LOGIN, _SESSION, _PASSWORD, _TOKEN, _ENDPOINT)
@@ -88,7 +89,8 @@ def _is_suspect(text: Column) -> Column:
 
 def _with_spans(docs: DataFrame, carried: Column, reach: int) -> DataFrame:
     text = F.col("text")
-    parts = F.when(_is_suspect(text), let(detect(text, (*STRONG, *_WEAK, _SCOPE_END)), _with_scopes)).otherwise(F.array())
+    found = detect(text, (*STRONG, *_WEAK, _SCOPE_END))
+    parts = F.when(_is_suspect(text), let(found, _with_scopes)).otherwise(F.array())
     row = F.monotonically_increasing_id()
     scanned = materialize(docs.select(row.alias("row"), carried.alias("carried"), parts.alias("parts")))
 
@@ -115,7 +117,9 @@ def _confirmed(parts: DataFrame, reach: int) -> DataFrame:
 
     weak = parts.where(F.col("kind").isin(list(_COMPLEMENTS))).withColumn("stretch", stretches(reach)).alias("weak")
     other = parts.withColumn("stretch", stretches(0)).alias("other")
-    complements = [(F.col("weak.kind") == kind) & F.col("other.kind").isin(*kinds) for kind, kinds in _COMPLEMENTS.items()]
+    complements = [
+        (F.col("weak.kind") == kind) & F.col("other.kind").isin(*kinds) for kind, kinds in _COMPLEMENTS.items()
+    ]
     conditions = [
         *[F.col(f"weak.{key}") == F.col(f"other.{key}") for key in ("row", "scope", "stretch")],
         F.col("other.start") <= F.col("weak.end") + reach,

@@ -156,7 +156,8 @@ def _search_block(texts: DataFrame, block: pa.Table, window: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = _Items(shared.value, window)
         for batch in batches:
-            found = zip(*[_matches(_Shard(part, items.vocabulary), items) for part in slices(batch["text"], SHARD_BYTES)])
+            shards = (_Shard(part, items.vocabulary) for part in slices(batch["text"], SHARD_BYTES))
+            found = zip(*[_matches(shard, items) for shard in shards])
             columns = [batch["doc_id"], batch["text_hash"], *map(pa.concat_arrays, found)]
             yield pa.record_batch(columns, ["doc_id", "text_hash", "n_words", "longest_match", "matches"])
 

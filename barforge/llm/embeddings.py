@@ -34,7 +34,9 @@ _SLACK = 1e-6
 _GROUP = ("label", "size")
 
 
-def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE, tile_rows: int = TILE_ROWS) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Each row's ``vec_id``, its ``n_links`` to other vectors, and ``component_id``, the smallest id they lead to.
 
     Vectors link if they have the same ``label`` and length and at least ``min_cosine`` in double precision.
@@ -54,7 +56,8 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE
         .withColumn("size", F.size("embedding")),
         F.max("size"),
     )
-    found = materialize(_compare(distinct, principal_axes(distinct, min(longest or 1, _MAX_AXES)), min_cosine, tile_rows))
+    axes = principal_axes(distinct, min(longest or 1, _MAX_AXES))
+    found = materialize(_compare(distinct, axes, min_cosine, tile_rows))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = materialize(distinct.join(degrees, "node", "left").join(linked_groups(found), "node", "left"))
     return rows.join(classes, ["label", "embedding"], "left").select(

@@ -92,7 +92,8 @@ class Page:
         if tag not in _VOID and attributes[-2:].lstrip("\"' ") != "/":
             depth = len(self._open)
             self._depths[tag].append(depth)
-            self._open.append(Subtree(tag, attributes, len(self.runs), depth if is_block else self._open[-1].block_depth))
+            block_depth = depth if is_block else self._open[-1].block_depth
+            self._open.append(Subtree(tag, attributes, len(self.runs), block_depth))
 
     def _end_tag(self, tag: str) -> None:
         depths, is_block = self._depths[tag], tag not in INLINE

@@ -80,7 +80,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     support to a pattern.
     """
     text = F.col("text")
-    found = F.struct(detect(text, RULES).alias("spans"), F.transform(_IDENTIFIER.matches(text), _mention).alias("mentions"))
+    candidates = F.transform(_IDENTIFIER.matches(text), _mention)
+    found = F.struct(detect(text, RULES).alias("spans"), candidates.alias("mentions"))
     row = F.monotonically_increasing_id().alias("row")
     scanned = materialize(docs.select(row, "doc_id", F.when(text.rlike("[0-9@]"), found).alias("found")))
     mentions = scanned.select("row", F.inline("found.mentions"))
@@ -94,7 +95,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
 
     tagged = in_context.drop("kind").join(patterns, "pattern").select("row", "start", "end", "kind", "trust")
     if seeds is not None:
-        tagged = tagged.union(mentions.drop("kind").join(seeds, "value").select("row", "start", "end", "kind", F.lit(1.0)))
+        given = mentions.drop("kind").join(seeds, "value").withColumn("trust", F.lit(1.0))
+        tagged = tagged.unionByName(given.select(*tagged.columns))
     kind = F.concat(F.lit(LEARNT_PREFIX), F.col("kind"))
     learnt = _most_trusted(tagged, "row", "start", "end").groupBy("row")
     learnt = learnt.agg(F.collect_list(span(F.col("start"), F.col("end"), kind)).alias("learnt"))

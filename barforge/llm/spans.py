@@ -11,7 +11,8 @@ from operator import add, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start: int, end: int, kind: string>>"
+from barforge.functions.rows import named
+
 REDACTED = "[REDACTED]"
 
 _CONTEXT_CHARS = 80
@@ -92,12 +93,10 @@ def add_spans(base: Column, added: Column) -> Column:
     """All ``base`` spans and those ``added`` ones, which may be null, that lie within no other span; sorted."""
 
     def keyed(spans: Column, is_added: bool) -> Column:
-        return F.transform(
-            spans,
-            lambda one: F.struct(
-                one["start"].alias("start"), (-one["end"]).alias("back"), F.lit(is_added).alias("is_added"), one.alias("span")
-            ),
-        )
+        def with_key(one: Column) -> Column:
+            return F.struct(*named({"start": one["start"], "back": -one["end"], "is_added": is_added, "span": one}))
+
+        return F.transform(spans, with_key)
 
     def uncovered(ordered: Column, reach: Column) -> Column:
         return F.filter(ordered, lambda one, place: ~one["is_added"] | (-one["back"] > _or_zero(reach, place - 1)))
@@ -113,7 +112,8 @@ def redact(text: Column, spans: Column, placeholder: str = REDACTED) -> Column:
     def rewrite(characters: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             places = F.sequence(start, end - 1, F.lit(1))
-            return F.when(end > start, F.array_join(F.transform(places, lambda place: characters[place]), "")).otherwise("")
+            stretch = F.array_join(F.transform(places, lambda place: characters[place]), "")
+            return F.when(end > start, stretch).otherwise("")
 
         def up_to(one: Column, place: Column) -> Column:
             done = _or_zero(reach, place - 1)

@@ -71,7 +71,8 @@ def fit_toxicity(
     row = F.monotonically_increasing_id().alias("row")
     hashed = materialize(texts.select(row, F.xxhash64("text").alias("key"), "toxic", hashes))
     # Repeated ids could bring more texts than were drawn, so the bound is applied once more.
-    distinct = hashed.groupBy("key").agg(F.max(F.struct("toxic", "row")).alias("one")).orderBy("key").limit(max_examples)
+    distinct = hashed.groupBy("key").agg(F.max(F.struct("toxic", "row")).alias("one"))
+    distinct = distinct.orderBy("key").limit(max_examples)
     chosen, (count, toxic) = materialize_measured(distinct.select("one.*"), F.count("*"), F.count_if("toxic"))
     examples = hashed.join(F.broadcast(chosen), "row", "left_semi")
     terms = _choose_terms(examples, (toxic + 1) / (count + 2), max_terms)

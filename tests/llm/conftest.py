@@ -15,7 +15,8 @@ def corpus_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     for name, rows in ODD_ROWS.items():
         table = pq.read_table(f"{data_root}/sf0.001/{name}.parquet").replace_schema_metadata()
-        table = pa.Table.from_pylist(table.to_pylist() + rows, pa.schema(field.with_nullable(True) for field in table.schema))
+        schema = pa.schema(field.with_nullable(True) for field in table.schema)
+        table = pa.Table.from_pylist(table.to_pylist() + rows, schema)
         for column in CLASHING_COLUMNS:
             table = table.append_column(column, pa.repeat("extra", table.num_rows))
         pq.write_table(table, folder / f"{name}.parquet")

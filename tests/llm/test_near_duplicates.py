@@ -35,7 +35,7 @@ def test_text_groups_equal_brute_force(spark, corpus_dir):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in input_records(corpus_dir, "documents")}
     groups = plain_groups(prints, 2)
     assert groups[9001] == groups[9002] == 9000
-    expected = [{"doc_id": key, "fingerprint": f"{value:016x}", "component_id": groups[key]} for key, value in prints.items()]
+    expected = [{"doc_id": key, "fingerprint": f"{prints[key]:016x}", "component_id": groups[key]} for key in prints]
     assert_same_rows(queries.simhash_groups(spark, corpus_dir), expected)
 
 
@@ -44,7 +44,8 @@ def test_the_index_loses_no_link_in_dense_clouds(spark, distance, tile_rows):
     draw = random.Random(distance)
     centres = [0, 2**64 - 1, *[draw.getrandbits(64) for _ in range(40)]]
     values = [
-        draw.choice(centres[: draw.choice([3, 42])]) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4)))
+        draw.choice(centres[: draw.choice([3, 42])])
+        ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4)))
         for _ in range(1500)
     ]
     prints = dict(enumerate(np.array(values, np.uint64).view(np.int64).tolist()))
@@ -56,7 +57,8 @@ def test_links_spread_over_tasks_form_the_same_groups(spark):
     nodes = random.Random(0).sample(range(-500, 500), 60)
     links = [pair for number, pair in enumerate(zip(nodes, nodes[1:])) if number % 20]
     found = linked_groups(spark.createDataFrame(links, "node bigint, root bigint"), links_per_task=15)
-    assert by_id(found, "root", "node") == {node: root for node, root in smallest_reachable(nodes, links).items() if node != root}
+    expected = {node: root for node, root in smallest_reachable(nodes, links).items() if node != root}
+    assert by_id(found, "root", "node") == expected
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -81,7 +83,7 @@ def plain_vector_groups(rows):
         if (x_label, len(x)) == (y_label, len(y)) and x @ y / np.linalg.norm(x) / np.linalg.norm(y) >= 0.98
     ]
     degrees, groups = Counter(node for link in links for node in link), smallest_reachable(usable, links)
-    return [{"vec_id": vec_id, "n_links": degrees[vec_id], "component_id": groups.get(vec_id, vec_id)} for vec_id, *_ in rows]
+    return [{"vec_id": key, "n_links": degrees[key], "component_id": groups.get(key, key)} for key, *_ in rows]
 
 
 @pytest.mark.parametrize("tile_rows", [23, 4096])
@@ -90,7 +92,7 @@ def test_vector_groups_equal_brute_force(spark, tile_rows):
     centres = draw.normal(size=(25, 40)) * np.linspace(3, 0.3, 40)
     vectors = (centres[draw.integers(25, size=600)] + draw.normal(0, 0.27, (600, 40))).tolist()
     same, nan, infinity = vectors[0], float("nan"), float("inf")
-    odd = [None, [], [0.0] * 40, [0.0] * 40, [None, *same[1:]], [nan, *same[1:]], [infinity, *same[1:]], same[:3], same[:3]]
+    odd = [None, [], *[[0.0] * 40, same[:3]] * 2, *[[flaw, *same[1:]] for flaw in (None, nan, infinity)]]
     scaled = [[value * factor for value in same] for factor in (1e200, 1e-200, -1.0, *[1.0] * 60)]
     rows = [(number, vector, number % 2 if number < 600 else 0) for number, vector in enumerate(vectors + odd + scaled)]
     rows += [rows[0], (1000, same, None), (1001, same, None), (None, same, 0)]

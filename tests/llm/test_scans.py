@@ -38,8 +38,8 @@ SECRET = {
     "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
     "hex": ("[0-9a-f]+", lambda match: len(match[0]) >= 24),
 }
-PERSONAL_FRAGMENTS = [*"..@@+ -()_%0é🙂\n", "a", "a@b.c", "1.2", "0255.1", "256", "+1 555", "4242", "4242 4242 4242", "1.2.3.4"]
-SECRET_FRAGMENTS = [*"=: \"'é🙂\n", "Token", "toKen", "api_key=", "PASSWD:", "abc", "AKIA", "ABCDEFGH12345", "0123456789ab"]
+PERSONAL_FRAGMENTS = [*"..@@+ -()_%0é🙂\n", *"a,a@b.c,1.2,0255.1,256,+1 555,4242,4242 4242 4242,1.2.3.4".split(",")]
+SECRET_FRAGMENTS = [*"=: \"'é🙂\n", *"Token toKen api_key= PASSWD: abc AKIA ABCDEFGH12345 0123456789ab".split()]
 LONG_RUNS = ["1 " * 50_000, "a@b" + ".c" * 50_000, "1.2.3.4 a@b.c token=abcdef " * 3000, "9" * 400 + ".1.1.1"]
 
 
@@ -125,4 +125,5 @@ def test_redaction_replaces_secrets_and_nothing_else(spark):
     }
     docs = documents(spark, [*cases] * 2, [None, *range(1, len(cases))] * 2).selectExpr("*", "1 AS row", "2 AS spans")
     redacted = redact_secrets(docs).orderBy("doc_id").collect()
-    assert redacted[::2] == redacted[1::2] == [(number or None, text, 1, 2) for number, text in enumerate(cases.values())]
+    expected = [(number or None, text, 1, 2) for number, text in enumerate(cases.values())]
+    assert redacted[::2] == redacted[1::2] == expected

@@ -114,7 +114,8 @@ def test_shards_pack_odd_rows_alike_under_any_partitioning(spark):
     assert_gapless(records(packed), 16)
     assert_same_rows(pack_documents(docs.repartition(3), tokenizer, 1, 16, 10), packed)
     tokens = np.frombuffer(b"".join(row["ids"] for row in records(assemble_sequences(packed))), "<u4")
-    assert Counter(tokens) == Counter(token for ids in library_ids(queries.PACKING_TOKENIZER, texts) for token in [*ids, 1])
+    expected = [token for ids in library_ids(queries.PACKING_TOKENIZER, texts) for token in [*ids, 1]]
+    assert Counter(tokens) == Counter(expected)
     assert pack_documents(documents(spark, []), tokenizer, 1).count() == 0
 
 
