@@ -67,11 +67,12 @@ def json_number(value: Column, number_type: str = "double") -> Column:
 
 
 def _lone_object(text: Column, object_type: str) -> Column:
-    """Spark overlooks whatever follows a value. So the text is read as a list's first element, which a mark must follow."""
+    """The text read as a list's first element with a mark after it, since Spark overlooks what follows a value."""
 
     def ends_at_mark(found: Column) -> Column:
         return (F.size(found) == 2) & (F.get(found, 1)[_END_KEY].try_cast("string") == _END_VALUE)
 
     listed = F.concat(F.lit("["), text, F.lit(f",{json.dumps({_END_KEY: _END_VALUE})}]"))
     # Testing inside a lambda names the parse once; a conditional would run it twice.
-    return F.get(F.get(F.filter(F.array(F.from_json(listed, f"array<{object_type}>", _STANDARD_JSON)), ends_at_mark), 0), 0)
+    parsed = F.array(F.from_json(listed, f"array<{object_type}>", _STANDARD_JSON))
+    return F.get(F.get(F.filter(parsed, ends_at_mark), 0), 0)

@@ -27,7 +27,8 @@ def principal_factors(bars: DataFrame, instruments: DataFrame, factors: int = 3)
     )
     # The result has a row for each of these names, so they are no more than it is.
     commodities = sorted(name for (name,) in means.select("commodity").distinct().collect())
-    moves = means.groupBy("trade_date").agg(F.map_from_entries(F.collect_list(F.struct("commodity", "move"))).alias("moves"))
+    by_commodity = F.map_from_entries(F.collect_list(F.struct("commodity", "move")))
+    moves = means.groupBy("trade_date").agg(by_commodity.alias("moves"))
     names = F.from_json(F.lit(json.dumps(commodities)), "array<string>")
     days = moves.select(F.transform(names, lambda name: F.coalesce(F.col("moves")[name], F.lit(0.0))).alias("features"))
 

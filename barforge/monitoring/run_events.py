@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.rows import first_label, named
+from barforge.functions.rows import first_label, named, or_zero
 from barforge.sources.tables import StoredTable, by_utc_day
 
 log = logging.getLogger(__name__)
@@ -122,7 +122,7 @@ class RunRecorder:
         """This attempt's number, and the published runs of the attempts since the models were last built."""
         earlier, attempt = self.events.read(), F.col("attempt")
         has_built = (F.col("stage") == STAGES[-1]) & (F.col("event_type") == "success")
-        last, last_complete = (figure or 0 for figure in earlier.agg(F.max(attempt), F.max(F.when(has_built, attempt))).first())
+        last, last_complete = earlier.agg(or_zero(F.max(attempt)), or_zero(F.max(F.when(has_built, attempt)))).first()
         since = earlier.where((attempt > last_complete) & F.lit(last > last_complete))
         return last + 1, self._published.join(since, "run_id", "left_semi")
 

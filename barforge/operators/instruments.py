@@ -26,7 +26,7 @@ def mark_listed(rows: DataFrame, instruments: DataFrame) -> DataFrame:
 def mark_listed_in_log(log: DataFrame, instruments: DataFrame) -> DataFrame:
     """As ``mark_listed``, for rows of which one symbol may hold any share.
 
-    Only the distinct symbols meet the instruments. The unlisted ones are usually few enough to leave the log unshuffled.
+    Only distinct symbols meet the instruments. While the unlisted ones are few, the log is not shuffled.
     """
     unlisted, count = materialize_counted(log.select("symbol").distinct().join(instruments, "symbol", "left_anti"))
     marked = log.join(broadcast_if_small(unlisted.withColumn("is_listed", F.lit(False)), count), "symbol", "left")

@@ -40,7 +40,7 @@ BY_TRADE_MONTH = Partitioning("trade_month", lambda: month_start(F.col("trade_da
 
 
 def by_month_and_symbol(buckets: int) -> Partitioning:
-    """Trade months, each split by a hash of the symbol, as in ``2024-03-01_5of16``. A null symbol reaches all buckets."""
+    """Trade months split by a hash of the symbol, as in ``2024-03-01_5of16``. A null symbol reaches all buckets."""
     if buckets == 1:
         return BY_TRADE_MONTH
 

@@ -138,7 +138,7 @@ def test_regimes_cover_every_symbol_month_with_enough_returns(spark, data_dir):
 def test_four_distinct_points_give_four_regimes_however_often_they_repeat(spark):
     points = [(0.0, 0.0)] * 300 + [(0.1, 0.2)] * 50 + [(0.0, 0.001)] * 50 + [(0.0, 0.00101)]
     months = frame(spark, "drift double, realized double", points)
-    assert sorted(months.groupBy(fit_regimes(months).regime()).count().collect()) == [(0, 300), (1, 50), (2, 1), (3, 50)]
+    assert dict(months.groupBy(fit_regimes(months).regime()).count().collect()) == {0: 300, 1: 50, 2: 1, 3: 50}
 
 
 def test_factors_are_the_leading_eigenvectors(spark, data_dir):
@@ -214,7 +214,8 @@ def test_recall_holds_in_a_market_of_many_buckets(spark):
     returns = (draw.normal(size=(60, days))[draw.integers(60, size=size)] + draw.normal(size=(size, days))) / 100
     closes = np.exp(np.cumsum(np.column_stack([np.zeros(size), returns]), axis=1))
     dates = [day(number) for number in range(days + 1)]
-    bars = {"symbol": np.repeat(np.arange(size), days + 1).astype(str), "trade_date": dates * size, "close_price": closes.ravel()}
+    symbols = np.repeat(np.arange(size), days + 1).astype(str)
+    bars = {"symbol": symbols, "trade_date": dates * size, "close_price": closes.ravel()}
     found = similar_series(spark.createDataFrame(pa.table(bars)), block_series=512).toArrow().to_pandas()
     units = returns / np.linalg.norm(returns, axis=1, keepdims=True)
     fifth_best = np.partition(units @ units.T, -6, axis=1)[:, -6]

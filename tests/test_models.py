@@ -74,7 +74,8 @@ def test_both_views_show_a_publish_without_a_model_build(spark, tmp_path):
 
 def test_a_stop_at_any_catalog_statement_leaves_the_mart_wholly_old_or_new(spark, warehouse, monkeypatch):
     def store(close):
-        warehouse.snapshot.overwrite(snapshot(frame(spark, "published_bars", [bar("A", n, close) for n in (1, 40, 70)])))
+        bars = frame(spark, "published_bars", [bar("A", number, close) for number in (1, 40, 70)])
+        warehouse.snapshot.overwrite(snapshot(bars))
 
     mart, sql, seen = build_models(warehouse)["snapshot"], spark.sql, []
     store(1.0)
@@ -90,15 +91,15 @@ def test_a_stop_at_any_catalog_statement_leaves_the_mart_wholly_old_or_new(spark
 
 
 def test_corrections_far_apart_read_only_the_months_that_they_reach(spark, warehouse, monkeypatch):
-    published, months_read = warehouse.published, set()
+    published, folders_read = warehouse.published, set()
     published.overwrite(frame(spark, "published_bars", series("A", RISING * 18)))
     build_models(warehouse, Refresh.INCREMENTAL)
     published.upsert(frame(spark, "published_bars", [bar("A", 65, 99.0), bar("A", 300, 98.0)]))
     with monkeypatch.context() as patch:
         load = published._load
-        patch.setattr(published, "_load", lambda folders: months_read.update(name[-5:-3] for name in folders) or load(folders))
+        patch.setattr(published, "_load", lambda folders: folders_read.update(folders) or load(folders))
         build_models(warehouse, Refresh.INCREMENTAL)
-    assert months_read == {"02", "03", "04", "09", "10", "11"}
+    assert {folder.split("-")[-2] for folder in folders_read} == {"02", "03", "04", "09", "10", "11"}
     assert warehouse.snapshot.partitions_written_since(1) == {"2024-03-01", "2024-10-01", "2024-11-01"}
     assert_same_rows(warehouse.snapshot.read(), snapshot(published.read()))
 

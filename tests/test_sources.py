@@ -53,12 +53,13 @@ def test_each_feed_file_is_read_by_its_own_header(spark, tmp_path):
 def test_text_after_a_json_object_is_no_json_but_a_repeated_key_is(spark, tmp_path):
     # Made-up records, most of them corrupted on purpose.
     record = '{"trade_date": "2024-01-05"}'
-    texts = [f"{record}] junk", f"{record},{record}", f"{record},", '{"trade_date": "2024-01-05", "note": {"a": 1, "a": 2}}']
+    texts = [f"{record}] junk", f"{record},{record}", f"{record},", record[:-1] + ', "note": {"a": 1, "a": 2}}']
     parsed = parse_records(frame(spark.newSession(), "record_batches", [batch(1, "A", 1, 9, [], records=texts)]))
     assert [row.status for row in parsed.orderBy("record_no").collect()] == ["bad_json"] * 3 + ["ok"]
 
     prices = dict.fromkeys(("open", "high", "low", "close"), 10)
-    payloads = {symbol: json.dumps({"symbol": symbol, "trade_date": "2024-01-01", **prices, "volume": 100}) for symbol in "AB"}
+    values = {"trade_date": "2024-01-01", **prices, "volume": 100}
+    payloads = {symbol: json.dumps({"symbol": symbol, **values}) for symbol in "AB"}
     raw = [bar("A", 1, raw_payload=payloads["A"]), bar("B", 1, raw_payload=payloads["B"] + "] junk")]
     frame(spark, "raw_bars", raw).write.parquet(f"{tmp_path}/raw_bars.parquet")
     assert payload_mismatches(spark, str(tmp_path)).select("symbol", "problem").collect() == [("B", "unreadable")]

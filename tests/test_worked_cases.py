@@ -35,7 +35,8 @@ def test_max_drawdown(result):
 def test_value_at_risk(result):
     # Five falls of 50% to 10%, each made good at once, and after a hundred returns a fall of 20%.
     closes = [close for low in (50.0, 60.0, 70.0, 80.0, 90.0) for close in (100.0, low)] + [100.0] * 91 + [80.0]
-    assert result(analytics.value_at_risk, published_bars=series("A", closes)) == [("A", day(102), -0.2, 0.1, 0.3, True)]
+    found = result(analytics.value_at_risk, published_bars=series("A", closes))
+    assert found == [("A", day(102), -0.2, 0.1, 0.3, True)]
 
 
 def test_continuous_contract(result):
@@ -68,7 +69,8 @@ def test_missing_day_ranges(result):
 def test_promote_full_history(result):
     instruments = [("A", "oil", "good"), ("B", "oil", "flawed"), ("C", "oil", "partial"), ("D", "oil", "partial")]
     raw = [*series("A", [10.0] * 21, first=2), bar("B", 1, 0.0), bar("C", 1)]
-    assert result(promote_full_history, instruments=instruments, raw_bars=raw, published_bars=[bar("A", 1), bar("B", 1)]) == [
+    published = [bar("A", 1), bar("B", 1)]
+    assert result(promote_full_history, instruments=instruments, raw_bars=raw, published_bars=published) == [
         ("flawed", "audit_failed", day(1), day(1), 1, 1, 0),
         ("good", "published", day(2), day(22), 21, 21, 3),
         ("partial", "missing_symbol", day(1), day(1), 1, 0, 0),
