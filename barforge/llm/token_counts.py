@@ -5,7 +5,8 @@ It is only ever appended to. Counts are a function of their key, so jobs may sha
 written twice does no harm.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,15 +20,30 @@ from barforge.sources.filesystem import exists
 _ENTRIES = "digest binary, n_tokens bigint"
 
 
-def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> DataFrame:
+def verbatim(text: Column) -> Column:
+    """The normal form for any tokenizer. With a byte-level one, even another line end changes the count."""
+    return text
+
+
+def uncased_words(text: Column) -> Column:
+    """The normal form for tokenizers that ignore case and white space, under which more texts share an entry."""
+    return F.translate(F.trim(F.regexp_replace(text, r"\s+", " ")), ascii_uppercase, ascii_lowercase)
+
+
+def count_tokens(
+    docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str, normalise: Callable[[Column], Column] = verbatim
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes`` in UTF-8, ``n_tokens``, and whether the count ``was_cached``.
 
+    Texts are looked up and encoded in the form that ``normalise`` gives, which must not change their count.
     A null text counts as empty. Repeated rows and null ids give a result row each.
     """
     spark, partition = docs.sparkSession, f"{cache_dir.rstrip('/')}/tokenizer={tokenizer.version}"
-    contents = docs.select("doc_id", _normalised(F.col("text")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("bigint")
+    contents = docs.select("doc_id", size.alias("n_bytes"), normalise(text).alias("text"))
     contents = contents.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    keyed = materialize(contents.select("doc_id", "digest", F.octet_length("text").cast("bigint").alias("n_bytes")))
+    keyed = materialize(contents.drop("text"))
 
     distinct = keyed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     is_miss = F.col("n_tokens").isNull()
@@ -43,11 +59,6 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
     return keyed.join(counts, "digest").drop("digest")
 
 
-def _normalised(text: Column) -> Column:
-    """Only null is folded into the empty text. Any other change, even of line ends, could change the count."""
-    return F.coalesce(text, F.lit(""))
-
-
 def _stored_counts(spark: SparkSession, partition: str) -> DataFrame:
     folders = [partition] if exists(spark, partition) else []
     return spark.read.schema(_ENTRIES).parquet(*folders).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))

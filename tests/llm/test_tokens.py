@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from barforge.llm import queries
 from barforge.llm.packing import OpenSequences, assemble_sequences, pack_documents
-from barforge.llm.token_counts import count_tokens
+from barforge.llm.token_counts import count_tokens, uncased_words
 from barforge.llm.tokenizing import Encoder, TokenizerFile
 from tests.comparing import assert_same_rows, input_records, records
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
@@ -83,6 +83,7 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert spark.read.parquet(cache).count() == 3
     other = TokenizerFile.read(queries.PACKING_TOKENIZER)
     assert by_id(count_tokens(grown, other, cache), "was_cached") == {0: False, 1: False}
+    assert count_tokens(documents(spark, [" A \n b"]), other, cache, uncased_words).collect() == [(0, 6, 2, True)]
 
 
 def assert_gapless(pieces, capacity):
