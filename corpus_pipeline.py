@@ -13,6 +13,7 @@ from barforge.llm.language import fit_languages, keep_identified
 from barforge.llm.packing import pack_documents
 from barforge.llm.queries import END_ID, PACKING_TOKENIZER, held_out, read_table
 from barforge.llm.simhash import drop_near_duplicates
+from barforge.llm.spans import REDACTED
 from barforge.llm.tokenizing import TokenizerFile
 from barforge.runtime import materialize
 
@@ -36,8 +37,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with a placeholder for each secret and ``n_chars`` counted anew; it is null for a null text."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Keep every row, with a placeholder for each secret and ``n_chars`` to match. Other rows pass unchanged."""
+    n_chars = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
