@@ -32,7 +32,7 @@ def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
 
 
-def cut_tiles(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
+def cut_tiles(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: Column | int) -> DataFrame:
     """Add ``tile``, which cuts each group into stretches of at most ``size`` rows and rises along ``order``.
 
     Like slices, tiles rest on a sample, so the result is stored.

@@ -80,11 +80,18 @@ def load_and_refresh(
 
             job.run(stage)
             with _alerting(warehouse, "alert"):
-                warehouse.alerts.insert_new(failed_run_alerts(failed_runs(warehouse)))
+                _alert_failed_runs(warehouse)
             with stage("build_models"):
                 build_models(warehouse, refresh)
 
 
+def _alert_failed_runs(warehouse: Warehouse) -> None:
+    """The outbox notes how far it has followed the run log, so that old failures are not looked at again."""
+    latest, followed = warehouse.run_log.current().number, warehouse.alerts.current().built_from or 0
+    if followed != latest:
+        warehouse.alerts.insert_new(failed_run_alerts(failed_runs(warehouse, followed)), built_from=latest)
+
+
 @contextmanager
 def _alerting(warehouse: Warehouse, stage: str) -> Iterator[None]:
     """Put an exception of the block in the outbox before it goes on to the caller."""

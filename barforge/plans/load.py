@@ -150,9 +150,12 @@ def published_runs(warehouse: Warehouse) -> DataFrame:
     return warehouse.run_log.read().where(_has_passed())
 
 
-def failed_runs(warehouse: Warehouse) -> DataFrame:
-    """The finished runs that published nothing, each with its status and the rules it failed."""
-    return warehouse.run_log.read().where(~_has_passed())
+def failed_runs(warehouse: Warehouse, since_write: int = 0) -> DataFrame:
+    """The finished runs that published nothing, each with its status and the rules it failed.
+
+    ``since_write`` leaves out the months of the run log that no later write has changed.
+    """
+    return warehouse.run_log.read_written_since(since_write).where(~_has_passed())
 
 
 def unfinished_runs(warehouse: Warehouse) -> DataFrame:

@@ -141,6 +141,10 @@ class StoredTable:
             return self._read(version)
         return self._read(version, self._partitions_of(touched))
 
+    def read_written_since(self, number: int) -> DataFrame:
+        """The rows of the partitions that a write after the one with that number has changed."""
+        return self._read(self.current(), self.partitions_written_since(number))
+
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""
         return self.spark.range(0).selectExpr(*[_typed("NULL", column) for column in self.schema]).where("false")
@@ -168,20 +172,20 @@ class StoredTable:
         rows = self._conform(rows)
         self.rewrite(rows, lambda stored: stored.join(rows, list(self.key), "left_anti").unionByName(rows))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, built_from: int | None = None) -> None:
         """Add rows. Stored files are rewritten only to merge a partition that many appends have splintered."""
         if self.initial:
             self.create()
         version = self.current()
         kept = {name: folders for name, folders in version.folders.items() if len(folders) < self.max_folders}
         splintered = self._read(version, version.folders.keys() - kept.keys())
-        self._write(self._conform(rows).unionByName(splintered), version, kept)
+        self._write(self._conform(rows).unionByName(splintered), version, kept, built_from or version.built_from)
 
-    def insert_new(self, rows: DataFrame) -> None:
+    def insert_new(self, rows: DataFrame, built_from: int | None = None) -> None:
         """Append the rows whose key their partition does not hold yet."""
         # Finding the matches first lets Spark send a small batch to the stored keys, not shuffle them to it.
         known = self.read(touched=rows).join(rows, list(self.key), "left_semi")
-        self.append(rows.join(known, list(self.key), "left_anti"))
+        self.append(rows.join(known, list(self.key), "left_anti"), built_from)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire while no writer runs."""

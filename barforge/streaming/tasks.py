@@ -14,7 +14,7 @@ from barforge.monitoring.tasks import (
     incidents,
     task_failures,
 )
-from barforge.runtime import materialize
+from barforge.runtime import materialize, materialize_measured
 from barforge.sources.tables import StoredTable, by_hash, by_utc_day
 from barforge.streaming.base import StreamJob
 
@@ -85,9 +85,12 @@ class FailureIncidents(StreamJob):
         bounds = [F.min("since").alias("since"), F.max("until").alias("until")]
         moment = F.col("event_time")
         new = arrived.withColumns({"since": moment, "until": moment}).groupBy("task_name").agg(*bounds)
+        new, (earliest,) = materialize_measured(new, F.unix_micros(F.min("since")))
         first, last = F.col("first_failure"), F.col("last_failure")
         adjoining = (
             self.incidents.read()
+            # A constant bound reaches the scan, which then skips the files of incidents that ended earlier.
+            .where(last >= F.timestamp_micros(F.lit(earliest).cast("bigint")) - incident_gap())
             .join(new, "task_name")
             .where((first <= F.col("until") + incident_gap()) & (last >= F.col("since") - incident_gap()))
             .select("task_name", first.alias("since"), last.alias("until"))
