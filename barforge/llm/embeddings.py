@@ -28,6 +28,8 @@ TILE_ROWS = 4096
 # The axes span at most so many leading components. Any others count towards the remaining norm, which loses nothing.
 _MAX_AXES = 1024
 _FIRST_AXES = 16
+# Tiles of long vectors have fewer rows, so that they hold about this many numbers at most.
+_TILE_VALUES = 2 << 20
 _STRIP_ROWS = 256
 # Bounds are widened by far more than their rounding errors; links are decided by the cosine itself.
 _SLACK = 1e-6
@@ -138,7 +140,8 @@ def _compare(distinct: DataFrame, axes: np.ndarray, min_cosine: float, tile_rows
             join_sets(roots, left, right)
         return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
-    tiled = cut_tiles(distinct.withColumn("lead", along_first_axis("embedding")), _GROUP, ["lead", "node"], tile_rows)
+    size = F.least(F.lit(tile_rows), F.ceil(_TILE_VALUES / F.col("size")))
+    tiled = cut_tiles(distinct.withColumn("lead", along_first_axis("embedding")), _GROUP, ["lead", "node"], size)
     extents = tiled.groupBy(*_GROUP, "tile").agg(F.min("lead").alias("low"), F.max("lead").alias("high"))
     in_reach = F.col("b.low") - F.col("a.high") <= sqrt(2 - 2 * min_cosine) + _SLACK
     pairs = (

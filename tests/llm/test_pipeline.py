@@ -1,5 +1,7 @@
 """Every stage's decisions take effect, and clean documents pass unchanged."""
 
+import pytest
+
 import corpus_pipeline
 from barforge.llm import queries
 from barforge.runtime import materialize
@@ -24,6 +26,23 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, docs, corpus_dir):
     assert by_id(tables[-1], "piece").keys() == redacted.keys() == clean.keys()
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.identify_language, [None, 1, 1]),
+        (corpus_pipeline.deduplicate, [None, 1, 2]),
+        (corpus_pipeline.decontaminate, [None, 1, 1, 2, 3]),
+        (corpus_pipeline.remove_secrets, [None, 1, 1, 2, 3]),
+        (corpus_pipeline.pack, [None, 1, 1, 2, 3]),
+    ],
+)
+def test_nulls_and_repeated_rows_in_each_stage(spark, corpus_dir, stage, kept):
+    rows = [*[(1, "twice over", "en", "a", 10)] * 2, (None, "no id", "en", "a", 5), (2, None, None, None, None)]
+    columns = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    result = stage(spark, spark.createDataFrame([*rows, (3, "", "en", "a", 0)], columns), corpus_dir)
+    assert [row.doc_id for row in result.orderBy("doc_id").collect()] == kept
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, corpus_dir, tmp_path):
     for name in ("documents", "benchmark"):
         queries.read_table(spark, corpus_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
