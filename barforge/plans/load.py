@@ -65,22 +65,21 @@ class LoadJob:
         # Each run's status and failed rules as far as they are known; the audit completes them.
         self.outcomes = self.runs.withColumn("failed_rules", F.lit(None).cast("string"))
         self._approved: DataFrame | None = None
-        self._is_audited = False
 
     def run(self, stage: Callable[[str], AbstractContextManager] = nullcontext) -> None:
         """Carry out all three stages, each inside the context that ``stage`` gives for its name.
 
-        The rules need only the stored batches, so they are evaluated while raw is written. Their results count
-        only once the write has succeeded.
+        The audit reads the stored batches, so its work is done while raw is written. Its stage is entered only
+        once the write has succeeded.
         """
 
-        def assess_early() -> None:
-            # Should this fail, the audit tries again and reports the error as its own.
+        def audit_early() -> None:
+            # Should this fail, the audit stage tries again and reports the error as its own.
             with suppress(Exception):
-                self._assess()
+                self.audit()
 
         with stage("write"):
-            side_by_side(self.warehouse.spark, self.write, assess_early)
+            side_by_side(self.warehouse.spark, self.write, audit_early)
         with stage("audit"):
             self.audit()
         with stage("publish"):
@@ -102,32 +101,28 @@ class LoadJob:
 
     def audit(self) -> None:
         """Evaluate the rules for every run that loaded, store the results and settle what may be published."""
-        if not self.has_work:
+        if self._approved is not None or not self.has_work:
             return
-        self._assess()
-        self.warehouse.run_audits.upsert(report_assessed_runs(self.outcomes, self.rules))
-        self._is_audited = True
+        self.outcomes, failed = materialize_counted(assess_runs(self.runs, self.bars, self.rules), ~_has_passed())
+        if failed:
+            log.warning("%d runs publish nothing; %s will say why.", failed, self.warehouse.run_log.location)
+        self._approved, _ = side_by_side(
+            self.warehouse.spark,
+            partial(self._days_won, _of_passed_runs(self.windows, self.outcomes), published_windows(self.warehouse)),
+            partial(self.warehouse.run_audits.upsert, report_assessed_runs(self.outcomes, self.rules)),
+        )
 
     def publish(self) -> None:
         """Replace the windows of the runs that passed in the published table, and finish all runs."""
         if not self.has_work:
             self.warehouse.published.create()
             return
-        if not self._is_audited:
+        if self._approved is None:
             raise RuntimeError("Runs must be audited before they are published.")
         rows = as_published(with_provenance(self._bars_in(self._approved)), F.col("triggered_at"))
         replace_pieces(self.warehouse.published, self._approved, rows)
         self.warehouse.run_log.upsert(self.outcomes)
 
-    def _assess(self) -> None:
-        """Work out, once, each run's outcome and the pieces that the passing runs may publish."""
-        if self._approved is not None or not self.has_work:
-            return
-        self.outcomes, failed = materialize_counted(assess_runs(self.runs, self.bars, self.rules), ~_has_passed())
-        if failed:
-            log.warning("%d runs publish nothing; %s will say why.", failed, self.warehouse.run_log.location)
-        self._approved = self._days_won(_of_passed_runs(self.windows, self.outcomes), published_windows(self.warehouse))
-
     def _days_won(self, windows: DataFrame, applied: DataFrame) -> DataFrame:
         """The pieces of ``windows`` that no later window covers, be it new or already ``applied``."""
         contenders = windows.select(*_WINDOW_COLUMNS, F.lit(True).alias("is_new")).unionByName(

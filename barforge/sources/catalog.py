@@ -38,7 +38,8 @@ def register_table(name: str, table: StoredTable) -> str:
     build = f"{name}__{version.number:08d}_{content}"
     month = _create_build(build, table, version)
     create_view(spark, name, f"SELECT {', '.join(table.schema.names)}, {month} AS trade_month FROM {build}")
-    _forget_old_builds(spark, name, build)
+    if version.number > 1:
+        _forget_old_builds(spark, name, build)
     return name
 
 
