@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm.documents import without_documents
+from barforge.llm.documents import in_small_batches, without_documents
 from barforge.llm.texts import cut_strings, expand, offsets_of, slices, utf8
 
 WINDOW_WORDS = 10
@@ -161,7 +161,7 @@ def _search_block(texts: DataFrame, block: pa.Table, window: int) -> DataFrame:
             columns = [batch["doc_id"], batch["text_hash"], *map(pa.concat_arrays, found)]
             yield pa.record_batch(columns, ["doc_id", "text_hash", "n_words", "longest_match", "matches"])
 
-    return texts.mapInArrow(search, _FOUND)
+    return in_small_batches(texts).mapInArrow(search, _FOUND)
 
 
 def _matches(shard: _Shard, items: _Items) -> tuple[pa.Array, pa.Array, pa.Array]:

@@ -1,10 +1,22 @@
-"""Applying decisions about documents to the table that holds their texts."""
+"""Sending texts to Python tasks, and applying decisions to the table that holds them."""
 
 from pyspark.sql import DataFrame
 
 from barforge.operators.skew import broadcast_if_small
 from barforge.runtime import materialize_counted
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands them to Python 4 MB at a time unless the caller chose a size.
+
+    A batch is copied several times outside the heap, where Spark's 64 MB outgrow an executor's usual allowance.
+    """
+    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_SETTING, "4m")
+    return texts
+
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``; null is an id like any other.

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barforge.llm.documents import in_small_batches
 from barforge.llm.texts import Words, expand, slices
 from barforge.operators.skew import broadcast_if_small
 from barforge.runtime import materialize_counted
@@ -52,7 +53,8 @@ def fit_languages(examples: DataFrame, sample_bytes: int = 4 << 20, max_entries:
 
     table = Window.partitionBy("lang", "order")
     entries = (
-        sample.mapInArrow(_count_features, "lang string, order int, feature bigint, occurrences bigint")
+        in_small_batches(sample)
+        .mapInArrow(_count_features, "lang string, order int, feature bigint, occurrences bigint")
         .groupBy("lang", "order", "feature")
         .agg(F.sum("occurrences").alias("occurrences"))
         .withColumn("gain", F.log1p(F.col("occurrences") / F.sum("occurrences").over(table) / _FREQUENCY_IF_ABSENT))
@@ -72,7 +74,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text or one without a letter is ``und`` with score 0, and so is every text under an empty model. Ties
     go to the first language in alphabetical order. Repeated rows and null ids give a result row each.
     """
-    return docs.select("doc_id", _prediction(docs.sparkSession, model).alias("found")).select("doc_id", "found.*")
+    found = _prediction(docs.sparkSession, model).alias("found")
+    return in_small_batches(docs).select("doc_id", found).select("doc_id", "found.*")
 
 
 def keep_identified(
@@ -85,7 +88,8 @@ def keep_identified(
     if not model.languages:
         return docs.where(_has_letter())
     found = _prediction(docs.sparkSession, model)
-    return docs.where(found["lang_pred"].isin(wanted or model.languages) & (found["score"] >= min_score))
+    is_wanted = found["lang_pred"].isin(wanted or model.languages)
+    return in_small_batches(docs).where(is_wanted & (found["score"] >= min_score))
 
 
 def _has_letter() -> Column:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.documents import in_small_batches
 from barforge.llm.texts import expand
 from barforge.llm.tokenizing import TokenizerFile
 
@@ -73,7 +74,7 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, capacity:
                 yield _pieces(doc_ids[: len(ids)], ids, end_id, capacity)
                 doc_ids = doc_ids[len(ids) :]
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECES)
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm.documents import without_documents
+from barforge.llm.documents import in_small_batches, without_documents
 from barforge.llm.tiles import compare_tiles, join_sets, linked_groups
 from barforge.operators.skew import broadcast_if_small, cut_tiles, with_group_figures
 from barforge.runtime import materialize, materialize_counted
@@ -59,7 +59,7 @@ def near_duplicates(
             found = [fingerprint(text.as_py() or b"", shingle_words) for text in batch["text"]]
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(found, pa.int64())})
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     signed = materialize(texts.mapInArrow(fingerprints, "doc_id bigint, fingerprint bigint"))
     return group_fingerprints(signed, max_distance, tile_rows)
 

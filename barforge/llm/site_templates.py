@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.documents import in_small_batches
 from barforge.llm.markup import INLINE, Page, Subtree
 from barforge.llm.texts import offsets_of
 from barforge.operators.matrices import chunks
@@ -62,7 +63,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     A page that is nothing but template keeps it, as it is a copy of others and not their frame. Repeated rows
     and null ids give a result row each.
     """
-    located = pages.select("page_id", "url", _host(F.col("url")).alias("host"), "html")
+    located = in_small_batches(pages).select("page_id", "url", _host(F.col("url")).alias("host"), "html")
     # A host's list holds no more than the subtrees of its average page, divided by the least share.
     templates = site_templates(located, recurrence).groupBy("host")
     templates = templates.agg(F.map_from_entries(F.collect_list(F.struct("digest", "share"))).alias("template"))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barforge.llm.documents import in_small_batches
 from barforge.llm.tokenizing import TokenizerFile
 from barforge.operators.skew import broadcast_if_small
 from barforge.runtime import materialize, materialize_counted
@@ -73,4 +74,4 @@ def _encode(contents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
             lengths = pa.concat_arrays([ids.value_lengths() for ids in encoder.encode(batch["text"])])
             yield pa.record_batch({"digest": batch["digest"], "n_tokens": lengths.cast(pa.int64())})
 
-    return contents.select("digest", "text").mapInArrow(count, _ENTRIES)
+    return in_small_batches(contents).select("digest", "text").mapInArrow(count, _ENTRIES)

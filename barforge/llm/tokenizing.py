@@ -17,6 +17,8 @@ from barforge.llm.texts import cut_strings, slices, utf8
 
 _IDS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 128
+# Common words come early, so an encoder that stops learning here misses little.
+_REMEMBERED_WORDS = 1_000_000
 # A word that real text hardly holds. Its id shows where words end when many are encoded in one call.
 _DIVIDER = " ~"
 # Every way in which white space, letters and punctuation meet where texts are cut into words.
@@ -53,12 +55,13 @@ class TokenizerFile:
 class Encoder:
     """Gives the library's ids for whole texts, without added special tokens, truncation or padding.
 
-    Most tokenizers never merge across word ends. For those, each distinct word of a batch is encoded once and
-    the texts are put together from the results, which is several times faster than encoding them.
+    Most tokenizers never merge across word ends. For those, the ids of each word are remembered and the texts
+    are put together from them, which is several times faster than encoding them.
     """
 
     def __init__(self, file: TokenizerFile) -> None:
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=file.content) if file.is_sentencepiece else None
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
         self.encodes_by_word = False
         if not file.is_sentencepiece:
             # Spark already runs a task on every core.
@@ -77,7 +80,7 @@ class Encoder:
         words, first_words = zip(*map(_cut_words, slices(texts)))
         # The empty word keeps the dictionary from being empty.
         encoded = pa.chunked_array([*words, pa.array([""])]).dictionary_encode()
-        ids_by_word = self._encode_words(encoded.chunks[-1].dictionary)
+        ids_by_word = self._look_up(encoded.chunks[-1].dictionary)
         numbers = pa.chunked_array([chunk.indices for chunk in encoded.chunks])
         for firsts in first_words:
             ids = ids_by_word.take(numbers[: firsts[-1]].combine_chunks())
@@ -89,6 +92,18 @@ class Encoder:
             return self._pieces.encode(text)
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Only those that are not remembered are encoded."""
+        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        if len(self._known_words) < _REMEMBERED_WORDS:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word that begins with white space cannot merge with a divider before it, so those share calls."""
         can_share = pc.match_substring_regex(words, rf"^[ \n][^{_DIVIDER[-1]}]*$").to_numpy(zero_copy_only=False)

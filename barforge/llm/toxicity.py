@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.documents import in_small_batches
 from barforge.llm.texts import Words, offsets_of, slices
 from barforge.runtime import materialize, materialize_measured
 
@@ -66,7 +67,7 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id", F.lit(seed)))
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     hashes = F.arrow_udf(_distinct_terms, "array<bigint>")("text").alias("terms")
     row = F.monotonically_increasing_id().alias("row")
     hashed = materialize(texts.select(row, F.xxhash64("text").alias("key"), "toxic", hashes))
@@ -102,7 +103,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             matrices = (_presence(terms, len(part), *_hashed_terms(part)) for part in slices(texts))
             yield pa.array(np.concatenate([model.probabilities(present.astype(np.float64)) for present in matrices]))
 
-    return docs.select("doc_id", score("text").alias("score"))
+    return in_small_batches(docs).select("doc_id", score("text").alias("score"))
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
