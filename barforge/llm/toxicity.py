@@ -56,13 +56,14 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
     At most ``max_examples`` are used, drawn by a hash of their id. Spark counts their terms and keeps
-    ``max_terms``, so the fit itself works on one bit per example and term. Null ids and labels teach nothing,
-    equal texts count once, and of conflicting labels the toxic one holds. Without examples all scores are low.
+    ``max_terms``, so the fit itself works on one bit per example and term. Null ids and labels teach nothing.
+    Equal texts count once, with the label that most have; a tie is toxic. Without examples all scores are low.
     """
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
+    majority = (2 * F.count_if("toxic") >= F.count("*")).alias("toxic")
     drawn = (
         verdicts.groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
+        .agg(majority)
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id", F.lit(seed)))
         .limit(max_examples)
@@ -72,10 +73,9 @@ def fit_toxicity(
     row = F.monotonically_increasing_id().alias("row")
     hashed = materialize(texts.select(row, F.xxhash64("text").alias("key"), "toxic", hashes))
     # Repeated ids could bring more texts than were drawn, so the bound is applied once more.
-    distinct = hashed.groupBy("key").agg(F.max(F.struct("toxic", "row")).alias("one"))
-    distinct = distinct.orderBy("key").limit(max_examples)
-    chosen, (count, toxic) = materialize_measured(distinct.select("one.*"), F.count("*"), F.count_if("toxic"))
-    examples = hashed.join(F.broadcast(chosen), "row", "left_semi")
+    distinct = hashed.groupBy("key").agg(F.min("row").alias("row"), majority).orderBy("key").limit(max_examples)
+    chosen, (count, toxic) = materialize_measured(distinct.drop("key"), F.count("*"), F.count_if("toxic"))
+    examples = hashed.drop("toxic").join(F.broadcast(chosen), "row")
     terms = _choose_terms(examples, (toxic + 1) / (count + 2), max_terms)
 
     @F.arrow_udf("binary")

@@ -76,3 +76,9 @@ def test_toxicity_with_conflicts_repeats_and_no_examples(spark):
     untaught = fit_toxicity(docs.limit(0), labels.limit(0))
     assert max(by_id(score_toxicity(docs, untaught), "score").values()) < 0.3
     assert score_toxicity(docs.limit(0), untaught).count() == 0
+
+
+def test_one_wrong_label_does_not_condemn_a_text_with_many_copies(spark):
+    docs = documents(spark, ["bad a", "bad b", "fine a", *["fine b"] * 9])
+    labels = spark.createDataFrame([(number, int(number in (0, 1, 5))) for number in range(12)], LABELS)
+    assert by_id(score_toxicity(docs, fit_toxicity(docs, labels)), "score")[5] < 0.3
