@@ -51,8 +51,9 @@ def pack_documents(
 
     return (
         cut_pieces(docs, tokenizer, end_id, capacity)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)))
-        .repartition("shard")
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).cast("int"))
+        # Hashing so few keys again would give some tasks several shards and others none.
+        .repartitionById(min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "shard")
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece")
         .mapInArrow(place, f"{_PIECES}, sequence_id bigint, offset bigint")
     )
