@@ -23,6 +23,8 @@ _REMEMBERED_WORDS = 1_000_000
 _DIVIDER = " ~"
 # Every way in which white space, letters and punctuation meet where texts are cut into words.
 _PROBE = " It's  a test,e.g. of 3.14, (x)...\n\nÉté. \n\tcafé,\r\nn'est\u00a0 ça \u0301a 'll 語 ΟΔΟΣ. end!\n  "
+# Latin letters with and without accents. No Unicode normal form joins two of them.
+_LATIN = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 # The last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -71,6 +73,10 @@ class Encoder:
             self._tokenizer.no_padding()
             self._divider = self._ids(_DIVIDER)
             self.encodes_by_word = len(self._divider) == 1 and self._keeps_words_apart()
+        if self.encodes_by_word:
+            self._spellings = self._latin_spellings()
+            self._model_alone = tokenizers.Tokenizer(self._tokenizer.model)
+            self._model_alone.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, in consecutive slices of the batch. Null counts as empty."""
@@ -106,14 +112,25 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word that begins with white space cannot merge with a divider before it, so those share calls."""
-        can_share = pc.match_substring_regex(words, rf"^[ \n][^{_DIVIDER[-1]}]*$").to_numpy(zero_copy_only=False)
-        sharing = words.filter(can_share)
-        groups = [sharing[start : start + _WORDS_PER_CALL] for start in range(0, len(sharing), _WORDS_PER_CALL)]
-        ids = pa.concat_arrays([*map(self._encode_together, groups), self._encode_each(words.filter(~can_share))])
-        return ids.take(np.where(can_share, np.cumsum(can_share), len(sharing) + np.cumsum(~can_share)) - 1)
-
-    def _encode_together(self, words: pa.Array) -> pa.ListArray:
-        ids = np.array(self._ids(_DIVIDER.join([*words.to_numpy(zero_copy_only=False), ""])), np.int32)
+        letters = "".join(map(chr, self._spellings)).strip()
+        routes = {f"^ [{letters}]+$": self._latin_ids, f"^[ \n][^{_DIVIDER[-1]}]*$": self._ids}
+        parts, places, pending = [], [], np.arange(len(words))
+        for pattern, encode in routes.items():
+            fits = pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+            fitting = words.filter(fits)
+            starts = range(0, len(fitting), _WORDS_PER_CALL)
+            parts += [self._encode_together(fitting[start : start + _WORDS_PER_CALL], encode) for start in starts]
+            places.append(pending[fits])
+            words, pending = words.filter(~fits), pending[~fits]
+        ids = pa.concat_arrays([*parts, self._encode_each(words)])
+        return ids.take(np.argsort(np.concatenate([*places, pending])))
+
+    def _latin_ids(self, text: str) -> list[int]:
+        """Words of Latin letters are spelt by table, which spares half of the library's work."""
+        return self._model_alone.encode_batch_fast([text.translate(self._spellings)], add_special_tokens=False)[0].ids
+
+    def _encode_together(self, words: pa.Array, encode: Callable[[str], list[int]]) -> pa.ListArray:
+        ids = np.array(encode(_DIVIDER.join([*words.to_numpy(zero_copy_only=False), ""])), np.int32)
         is_divider = ids == self._divider[0]
         ends = np.flatnonzero(is_divider)
         if len(ends) != len(words):
@@ -123,18 +140,29 @@ class Encoder:
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         return pa.array(map(self._ids, texts.to_pylist()), _IDS)
 
+    def _units(self, text: str) -> list[str]:
+        """The strings that the tokenizer's model gets to see for a text."""
+        normalized = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+        return [unit for unit, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
     def _keeps_words_apart(self) -> bool:
-        tokenizer = self._tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
-        if not tokenizer.pre_tokenizer or any(token.rstrip or set(token.content) & set(" \n.,") for token in added):
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.rstrip or token.content.isalpha() or set(token.content) & set(" \n.,") for token in added):
+            return False
+        if not self._tokenizer.pre_tokenizer or len(self._units(" word")) != 1:
             return False
-
-        def units(text: str) -> list[str]:
-            normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-            return [unit for unit, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
-
         words, _ = _cut_words(pa.array([_PROBE]))
-        return units(_PROBE) == [unit for word in words.to_pylist() for unit in units(word)]
+        return self._units(_PROBE) == [unit for word in words.to_pylist() for unit in self._units(word)]
+
+    def _latin_spellings(self) -> dict[int, str]:
+        """How the model sees the space before a word, and each letter at which the tokenizer does not split one."""
+        start = self._units(" x")[0].removesuffix("x")
+        spellings = {ord(" "): f" {start}"}
+        for letter in _LATIN:
+            unit, *others = self._units(f" x{letter}x")
+            if not others:
+                spellings[ord(letter)] = unit[len(start) + 1 : -1]
+        return spellings
 
 
 def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -38,7 +38,9 @@ def test_encoding_by_word_equals_encoding_whole_texts(file_name):
     file = TokenizerFile.read(file_name)
     encoder, tokenizer = Encoder(file), Tokenizer.from_buffer(file.content)
     assert encoder.encodes_by_word
-    assert encoded(encoder, [""] * 5000 + ODD_TEXTS * 2) == library_ids(file_name, [""] * 5000 + ODD_TEXTS * 2)
+    pairs = [" ".join(chr(first) + chr(second) for second in range(0x190)) for first in range(0x190)]
+    for texts in ([""] * 5000 + ODD_TEXTS * 2, pairs):
+        assert encoded(encoder, texts) == library_ids(file_name, texts)
 
     @settings(max_examples=1000, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join), min_size=1))
