@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from barforge.llm.documents import in_small_batches
 from barforge.llm.markup import INLINE, Page, Subtree
@@ -89,7 +90,7 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
             contents, digests, counts = [], [], []
             for page in map(Page, batch["html"].to_pylist()):
                 found = {_WHOLE_PAGE, *[subtree.digest for subtree in page.subtrees if subtree.tag not in INLINE]}
-                contents.append(_Layout(page).text({}))
+                contents.append(xxh3_64_intdigest(_Layout(page).text({}).encode()) >> 1)
                 digests += found
                 counts.append(len(found))
             digests = pa.ListArray.from_arrays(offsets_of(np.array(counts)), pa.array(digests, pa.int64()))
@@ -98,8 +99,7 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
     counts = materialize(
         pages.select("host", "html")
         .dropna()
-        .mapInArrow(hash_subtrees, "host string, content string, digests array<bigint>")
-        .withColumn("content", F.xxhash64("content"))
+        .mapInArrow(hash_subtrees, "host string, content bigint, digests array<bigint>")
         .select("host", "content", F.explode("digests").alias("digest"))
         .groupBy("host", "digest")
         .agg(F.count_distinct("content").alias("pages"))
