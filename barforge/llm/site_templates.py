@@ -27,7 +27,7 @@ from barforge.runtime import materialize, materialize_measured
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation
+    complementary consent contentinfo cookie cookies dialog footer form masthead menu modal nav navbar navigation
     newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
@@ -61,8 +61,8 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     """Each row's ``page_id``, ``url`` and ``text``: the article's blocks, decoded and joined by single spaces.
 
     Null or empty ``html`` gives an empty text. A page whose ``url`` is null or names no host has no template.
-    A page that is nothing but template keeps it, as it is a copy of others and not their frame. Repeated rows
-    and null ids give a result row each.
+    An ``article`` element that is nothing but template stays, as it is a copy of others and not their frame.
+    Repeated rows and null ids give a result row each.
     """
     located = in_small_batches(pages).select("page_id", "url", _host(F.col("url")).alias("host"), "html")
     # A host's list holds no more than the subtrees of its average page, divided by the least share.
@@ -75,7 +75,8 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
         texts = []
         for html, template in zip(htmls, shares):
             layout = _Layout(Page(html.as_py() or ""))
-            texts.append(layout.text(dict(template.as_py() or ()), recurrence.min_share_in_article) or layout.text({}))
+            text = layout.text(dict(template.as_py() or ()), recurrence.min_share_in_article)
+            texts.append(layout.text({}) if layout.has_article and not text else text)
         return pa.array(texts, pa.string())
 
     matched = located.join(broadcast_if_small(templates, entries or 0), "host", "left")
@@ -124,10 +125,12 @@ class _Layout:
         mains = [subtree for subtree in page.subtrees if subtree.tag == "main" or _MAIN_ROLE.search(subtree.attributes)]
         in_content = self._runs_of(articles or mains)
         in_code = self._runs_of(subtree for subtree in page.subtrees if subtree.tag in ("pre", "code"))
+        article_start = next((article.start for article in articles if article.has_title), -1)
         self.kept = ~self._runs_of(
             subtree
             for subtree in page.subtrees
-            if _is_furniture(subtree, in_content[subtree.start], page.root.chars) and not in_code[subtree.start]
+            if _is_furniture(subtree, in_content[subtree.start])
+            and not (in_code[subtree.start] or _wraps_content(subtree, article_start, page.root.chars))
         )
         articles = [article for article in articles if self.kept[article.start : article.end].any()]
         self.has_article = bool(articles)
@@ -171,18 +174,22 @@ class _Layout:
         return covered
 
 
-def _is_furniture(subtree: Subtree, is_in_content: bool, page_chars: int) -> bool:
-    if subtree.tag in _FURNITURE_TAGS:
-        return not subtree.has_main
+def _is_furniture(subtree: Subtree, is_in_content: bool) -> bool:
     words = {subtree.tag}
     if subtree.attributes and subtree.tag not in _NEVER_FURNITURE:
         words.update(map(str.lower, _NAME_WORD.findall(" ".join(_NAMES.findall(subtree.attributes)))))
         if ("hidden" in subtree.attributes or "none" in subtree.attributes) and _HIDDEN.search(subtree.attributes):
-            return not subtree.has_main
-    # An article's own header holds its title. A form or a "with-sidebar" block may wrap the whole page.
-    is_declared = subtree.tag == "form" or words & _FURNITURE_WORDS or ("header" in words and not is_in_content)
-    is_wrapper = subtree.has_main or (subtree.has_title and subtree.tag != "header" and 2 * subtree.chars > page_chars)
-    return bool(is_declared) and not is_wrapper
+            return True
+    # An article's own header holds its title.
+    is_page_header = "header" in words and not is_in_content
+    return is_page_header or subtree.tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+
+
+def _wraps_content(subtree: Subtree, article_start: int, page_chars: int) -> bool:
+    """Whether an element that looks like furniture, such as a form or a "with-sidebar" block, holds the article."""
+    if not subtree.has_title or subtree.tag in _FURNITURE_TAGS or subtree.tag == "header":
+        return subtree.has_main
+    return subtree.has_main or subtree.start <= article_start < subtree.end or 2 * subtree.chars > page_chars
 
 
 def _is_menu(subtree: Subtree) -> bool:

@@ -33,6 +33,8 @@ def test_subtrees_go_only_on_the_host_where_they_recur(spark, monkeypatch):
     pages = [(f"https://{'A' if number % 2 else 'a'}.example/{number}", page(number)) for number in range(5)]
     pages += [("https://b.example/", page(5)), (None, page(6)), (None, page(7)), (None, page(8))]
     expected = [f"Story {n}" if n < 5 else f"Welcome to us Story {n} Tell a friend" for n in range(9)]
+    pages.append(("https://a.example/nothing", "<div>Welcome to <b>us</b></div>"))
+    expected.append("")
     assert extracted(spark, pages) == expected
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     assert extracted(spark, pages) == expected
@@ -58,6 +60,7 @@ def test_markup_of_all_kinds(spark):
             "T by Ann The story as it goes"
         ),
         "<div><h2>One</h2>first part</div><div><h2>Two</h2>second part</div>": "One first part Two second part",
+        "<nav>a long menu</nav><div class=has-sidebar><article><h1>T</h1></article></div>": "T",
         "<p class=ad>no<p>yes<table><tr><td class=menu>no<td>cell</table>": "yes cell",
         "<pre>x <span class=comment># note</span></pre><b><div class=ad></b>no</div>": "x # note",
         "<div>" * 20_000 + "deep &#" + "9" * 5000 + ";": "deep \ufffd",
