@@ -13,6 +13,7 @@ from barforge.operators.scopes import Scope
 from barforge.plans.audits import run_table_audit
 from barforge.plans.bulk import bulk_load
 from barforge.plans.daily import run_daily
+from barforge.plans.files import load_files, unpublished_files
 from barforge.plans.refresh import Refresh, build_models, run_model_tests
 from barforge.plans.replace import publish_scope
 from barforge.plans.warehouse import DEFAULT_NAME, Warehouse, open_warehouse
@@ -23,6 +24,7 @@ from barforge.schemas import PUBLISHED
 from barforge.sources.inputs import read_input
 from barforge.sources.jdbc import Database
 from barforge.sources.lake import LAKE_FORMATS, export_lake
+from barforge.sources.vendor_files import read_downloads
 from barforge.streaming.bars import ContinuousGate, RollingBands
 from barforge.streaming.deliveries import BreakoutAlerts, DeliveryLanding, HourlyQuality, QuoteBoard
 from barforge.streaming.tasks import FailureIncidents, TaskAttempts
@@ -52,10 +54,21 @@ def init(args: argparse.Namespace) -> None:
 
 def daily(args: argparse.Namespace) -> None:
     """Load, audit and publish all unfinished runs, and rebuild the models."""
-    warehouse = run_daily(args.spark, args.input, args.warehouse, args.name, args.refresh, args.suite, args.retry)
+    warehouse = run_daily(
+        args.spark, args.input, args.warehouse, args.name, args.refresh, args.suite, args.retry, args.suite_only
+    )
     _show(warehouse.run_log.read().groupBy("status", "failed_rules").count().orderBy("status", "failed_rules"))
 
 
+def load_downloads(args: argparse.Namespace) -> None:
+    """Load, audit and publish each vendor file of a folder, and list those that were held back."""
+    warehouse, scope = _warehouse(args), None
+    if args.start or args.end or args.symbol:
+        scope = Scope(args.start or date.min, args.end or date.max, args.symbol)
+    load_files(warehouse, read_downloads(args.spark, args.folder), scope)
+    _show(unpublished_files(warehouse).select("symbol", "received_at", "status", "reason"))
+
+
 def load_batches(args: argparse.Namespace) -> None:
     """Load prepared record batches and publish their windows without an audit."""
     batches = read_input(args.spark, args.input, "record_batches")
@@ -138,7 +151,13 @@ def build_parser() -> argparse.ArgumentParser:
     running = command(daily, reads_input=True)
     running.add_argument("--refresh", type=Refresh, choices=Refresh, default=Refresh.FULL, help="of the snapshot")
     running.add_argument("--suite", help="a suite in audit_rules that runs must pass as well")
+    running.add_argument("--suite-only", action="store_true", help="the suite replaces the built-in rules on values")
     running.add_argument("--retry", type=int, nargs="+", default=(), metavar="RUN_ID", help="failed runs to run again")
+    dropping = command(load_downloads)
+    dropping.add_argument("--folder", required=True, help="holds symbol=<symbol>/<name>.csv or .jsonl")
+    dropping.add_argument("--start", type=date.fromisoformat, help="first day to take, as yyyy-MM-dd")
+    dropping.add_argument("--end", type=date.fromisoformat, help="last day to take")
+    dropping.add_argument("--symbol", action="append", help="may be repeated; all symbols if left out")
     loading = command(load_batches, reads_input=True)
     loading.add_argument("--raw-only", action="store_true", help="publish nothing")
     loading.add_argument("--dry-run", action="store_true", help="only report what would happen")

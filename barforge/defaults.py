@@ -14,6 +14,8 @@ KNOWLEDGE_CUTOFFS = (date(2024, 7, 1), date(2025, 2, 1), date(2025, 3, 1))
 # The range that is republished for all symbols, and the clock of loads that no run started.
 REPUBLISH_SCOPE = Scope(date(2024, 8, 15), date(2024, 11, 10))
 LOAD_CLOCK = datetime(2025, 4, 2, tzinfo=UTC)
+# The stored suite that decides what may be published.
+GATE_SUITE = "intake"
 # Where jobs that work in two sittings divide the runs.
 SECOND_SITTING = datetime(2025, 2, 15, tzinfo=UTC)
 

@@ -1,9 +1,12 @@
-"""The dataset graph that lineage events describe."""
+"""The dataset graph that lineage events describe, and the versions of each dataset in it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.functions.rows import rows_of
+from barforge.monitoring.tasks import ATTEMPT, attempt_outcomes, attempt_times
 from barforge.operators.graphs import degrees, dependency_waves, shortest_paths
+from barforge.operators.skew import cut_into_slices, with_running_count
 from barforge.runtime import materialize
 
 
@@ -35,3 +38,46 @@ def rebuild_order(events: DataFrame) -> DataFrame:
     return dependency_waves(dataset_edges(events)).select(
         F.col("node").alias("dataset"), "wave", F.col("wave").isNull().alias("blocked"), "parents"
     )
+
+
+def version_lineage(task_events: DataFrame) -> DataFrame:
+    """One row per version of a dataset and input that it was made from.
+
+    Every successful attempt makes a version of each of its outputs; they count from 1 by ``written_at``, ties going
+    by the attempt's names. ``input_version`` is the last one written before the attempt both began and ended, or
+    null. ``superseded`` says that the input has been written since. A version without inputs gives no row.
+
+    A dataset's reads and writes lie on one timeline, where the count of writes so far gives both numbers. It is
+    counted in slices, as one feed may be read by every workflow.
+    """
+    order = ("at", "is_write", *ATTEMPT)
+    timeline = cut_into_slices(materialize(_accesses(task_events)), ["dataset"], order)
+    numbered = materialize(with_running_count(timeline, ["dataset"], order, F.col("is_write")))
+    number = F.nullif("so_far", F.lit(0)).cast("int")
+    versions = numbered.where("is_write").select(
+        *ATTEMPT, "dataset", number.alias("version_no"), F.col("at").alias("written_at")
+    )
+    sources = numbered.where("NOT is_write").select(
+        *ATTEMPT,
+        F.col("dataset").alias("input_dataset"),
+        number.alias("input_version"),
+        (F.col("so_far") < F.col("in_all")).alias("superseded"),
+    )
+    return versions.join(sources, list(ATTEMPT)).select(
+        "dataset", "version_no", "input_dataset", "input_version", "superseded", "written_at", *ATTEMPT
+    )
+
+
+def _accesses(task_events: DataFrame) -> DataFrame:
+    """Each ``dataset`` that a successful attempt read or wrote, and ``at`` what time."""
+    succeeded = attempt_outcomes(attempt_times(task_events)).where(F.col("outcome") == "success")
+    lists = [{"is_write": False, "names": F.col("inputs")}, {"is_write": True, "names": F.col("outputs")}]
+    at = F.when(F.col("is_write"), F.col("ended_at")).otherwise(F.least("started_at", "ended_at"))
+    return (
+        task_events.where(F.col("event_type") == "success")
+        .select(*ATTEMPT, rows_of(lists))
+        .select(*ATTEMPT, "is_write", F.explode(F.array_compact("names")).alias("dataset"))
+        .distinct()
+        .join(succeeded, list(ATTEMPT))
+        .select("dataset", at.alias("at"), "is_write", *ATTEMPT)
+    )

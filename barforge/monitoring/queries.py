@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barforge.monitoring.alerts import alert_outbox, failed_task_alerts
 from barforge.monitoring.feed import busiest_symbols, distinct_bar_estimates, lateness
-from barforge.monitoring.lineage import downstream_impact, rebuild_order
+from barforge.monitoring.lineage import downstream_impact, rebuild_order, version_lineage
 from barforge.runtime import scratch_folder
 from barforge.sources.inputs import read_input
+from barforge.sources.tables import store
 
 
 def failure_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,6 +27,12 @@ def lineage_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_order(read_input(spark, data_dir, "task_events"))
 
 
+def backfill_dataset_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every version of each dataset with the task that wrote it and the versions it read; return the table."""
+    lineage = version_lineage(read_input(spark, data_dir, "task_events"))
+    return store(lineage, output_dir or scratch_folder(spark, "lineage"))
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how old the delivered bars were and how many were new."""
     return lateness(read_input(spark, data_dir, "vendor_bars"))

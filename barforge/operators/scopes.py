@@ -31,9 +31,15 @@ class Scope:
         if self.end_date < self.start_date:
             raise ValueError(f"The scope ends on {self.end_date}, before its start on {self.start_date}.")
 
+    def describe(self) -> str:
+        """A text that is the same for scopes that select the same."""
+        return f"{self.start_date} to {self.end_date} of {sorted(set(self.symbols)) if self.symbols else 'all'}"
+
     def contains(self) -> Column:
         """A predicate on bars that reaches the file scan."""
-        in_range = F.col("trade_date").between(self.start_date, self.end_date)
+        # As text, because PySpark cannot pass on dates before the year 1000, such as that of an open start.
+        bounds = [F.lit(day.isoformat()).cast("date") for day in (self.start_date, self.end_date)]
+        in_range = F.col("trade_date").between(*bounds)
         return in_range & F.col("symbol").isin(*self.symbols) if self.symbols else in_range
 
     def days(self, spark: SparkSession) -> DataFrame:
@@ -97,6 +103,15 @@ def deciding_pieces(windows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def pieces_won(windows: DataFrame, applied: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The pieces of ``windows`` that no window later in ``order`` covers, be it one of them or already ``applied``."""
+    columns = [*order, "symbol", "start_date", "end_date"]
+    contenders = windows.select(*columns, F.lit(True).alias("is_new")).unionByName(
+        applied.select(*columns, F.lit(False).alias("is_new"))
+    )
+    return deciding_pieces(contenders, (*order, "is_new")).where("is_new").drop("is_new")
+
+
 def inside(bars: DataFrame, pieces: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """Each bar once per piece that covers it and agrees in ``also_on``, with that piece's other columns."""
     return (

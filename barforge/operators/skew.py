@@ -64,6 +64,20 @@ def with_max_before(
     return sliced.join(summary, group).withColumns(maxima).drop("inherited")
 
 
+def with_running_count(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], counted: Column) -> DataFrame:
+    """Add how many rows of the group are ``counted``: ``so_far``, this row included, and ``in_all``."""
+    group = [*keys, "slice"]
+    slices = Window.partitionBy(*keys)
+    inherited = F.sum("own").over(slices.orderBy("slice")) - F.col("own")
+    summary = (
+        sliced.groupBy(*group)
+        .agg(F.count_if(counted).alias("own"))
+        .select(*group, inherited.alias("so_far"), F.sum("own").over(slices).alias("in_all"))
+    )
+    up_to_here = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.join(summary, group).withColumn("so_far", F.col("so_far") + F.count_if(counted).over(up_to_here))
+
+
 def with_overall_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``place``, from 1, in an order over the whole table that has no ties."""
     sliced = cut_into_slices(rows, (), order)

@@ -6,14 +6,13 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barforge.monitoring.alerts import crash_alert, failed_run_alerts
 from barforge.monitoring.run_events import RunRecorder
 from barforge.plans.load import LoadJob, failed_runs, published_runs
 from barforge.plans.refresh import Refresh, build_models
 from barforge.plans.warehouse import DEFAULT_NAME, Warehouse, open_warehouse
-from barforge.quality.rule_table import read_rules
+from barforge.quality.rule_table import deciding_suite, read_suite
 from barforge.quality.rules import Rule
 from barforge.quality.suites import SCOPE_SUITE
 from barforge.runtime import tidy_scratch
@@ -32,25 +31,31 @@ def run_daily(
     refresh: Refresh = Refresh.FULL,
     suite: str | None = None,
     retry: Sequence[int] = (),
+    suite_only: bool = False,
 ) -> Warehouse:
     """Carry out the runs in ``input_dir`` against the warehouse in ``output_dir``, which is made if absent.
 
     ``input_dir`` holds ``load_runs`` and ``vendor_bars``. If it also holds ``raw_bars`` or ``published_bars``,
-    a new warehouse starts from them. ``suite`` names rules in its ``audit_rules`` that runs must pass as well,
-    and ``retry`` gives the ids of failed runs to carry out again.
+    a new warehouse starts from them. ``suite`` names rules in its ``audit_rules`` that runs must pass as well, or
+    with ``suite_only`` in place of the built-in rules on values. ``retry`` gives the ids of failed runs to carry out
+    again.
     """
     warehouse = open_warehouse(spark, output_dir, input_dir, name)
     with _alerting(warehouse, "prepare"):
-        inputs, rules = read_inputs(spark, input_dir, "load_runs", "vendor_bars"), gate_rules(spark, input_dir, suite)
+        inputs = read_inputs(spark, input_dir, "load_runs", "vendor_bars")
+        rules = gate_rules(spark, input_dir, suite, suite_only)
     load_and_refresh(warehouse, *inputs, refresh, rules, retry)
     return warehouse
 
 
-def gate_rules(spark: SparkSession, input_dir: str, suite: str | None) -> Sequence[Rule]:
+def gate_rules(spark: SparkSession, input_dir: str, suite: str | None, suite_only: bool = False) -> Sequence[Rule]:
     """The built-in rules and those of a stored suite. A mistyped name must not pass for a suite without rules."""
     if suite is None:
         return SCOPE_SUITE
-    if not (stored := read_rules(read_input(spark, input_dir, "audit_rules").where(F.col("suite") == suite))):
+    rule_table = read_input(spark, input_dir, "audit_rules")
+    if suite_only:
+        return deciding_suite(rule_table, suite)
+    if not (stored := read_suite(rule_table, suite)):
         raise ValueError(f"audit_rules has no suite called {suite!r}.")
     return [*SCOPE_SUITE, *stored]
 

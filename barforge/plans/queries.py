@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.defaults import LOAD_CLOCK, REPUBLISH_SCOPE, SECOND_SITTING
+from barforge.defaults import GATE_SUITE, LOAD_CLOCK, REPUBLISH_SCOPE, SECOND_SITTING
 from barforge.operators.normalize import keyed_deliveries, load_time, newest_per_bar, with_provenance
 from barforge.operators.reach import spans
 from barforge.operators.runs import resolve_runs, run_windows
@@ -16,7 +16,8 @@ from barforge.operators.scopes import Scope, whole_scope
 from barforge.plans.acceptance import promote_products
 from barforge.plans.backfill import run_backfills
 from barforge.plans.bulk import bulk_load
-from barforge.plans.daily import run_daily
+from barforge.plans.daily import gate_rules, run_daily
+from barforge.plans.files import load_files
 from barforge.plans.load import LoadJob
 from barforge.plans.refresh import build_models, expose_views
 from barforge.plans.replace import clear_windows, load_windows, publish_runs, publish_scope, publish_windows
@@ -46,6 +47,20 @@ def write_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.published.read()
 
 
+def gate_with_stored_suite(spark: SparkSession, data_dir: str, suite: str = GATE_SUITE) -> DataFrame:
+    """The published table after every run was loaded and held to a suite of rules that users keep as data."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    LoadJob(warehouse, *_loads(spark, data_dir), gate_rules(spark, data_dir, suite, suite_only=True)).run()
+    return warehouse.published.read()
+
+
+def publish_vendor_files(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> DataFrame:
+    """The published table after each of the vendor's downloads was loaded and audited on its own."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    load_files(warehouse, read_input(spark, data_dir, "vendor_files"), scope)
+    return warehouse.published.read()
+
+
 def load_raw_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The write stage alone: the raw table after each requested window was replaced by its deliveries."""
     warehouse = scratch_warehouse(spark, data_dir)

@@ -23,7 +23,9 @@ BUCKET_BYTES = 1 << 30
 _BAR_TABLES = ("raw_bars", "published_bars")
 _RUN = "run_id bigint, triggered_at timestamp"
 _WINDOW = "start_date date, end_date date"
-_RULE_RESULT = "run_name string, rule_name string, row_count bigint, unexpected_count bigint, success boolean"
+_FILE = "file_id bigint, received_at timestamp, scope string"
+_VERDICT = "rule_name string, row_count bigint, unexpected_count bigint, success boolean"
+_RULE_RESULT = f"run_name string, {_VERDICT}"
 
 LOAD_LOG = f"{_RUN}, symbol string, {_WINDOW}, loaded_rows bigint, refused boolean"
 RUN_LOG = f"{_RUN}, desk string, status string, failed_rules string, loaded_rows bigint, published_rows bigint"
@@ -32,6 +34,8 @@ PUBLISH_LOG = f"{_RUN}, {_WINDOW}, raw_rows bigint"
 BATCH_LOG = f"""
     batch_id bigint, symbol string, {_WINDOW}, submitted_at timestamp, status string, inserted_rows bigint,
     is_loaded boolean, is_published boolean"""
+FILE_LOG = f"{_FILE}, symbol string, {_WINDOW}, status string, reason string, loaded_rows bigint"
+FILE_AUDITS = f"{_FILE}, {_VERDICT}"
 MODEL_TESTS = "run_name string, model string, test_name string, target string, failures bigint, success boolean"
 
 
@@ -83,6 +87,9 @@ class Warehouse:
         self.run_audits = table("run_audits", RUN_AUDITS, ("run_id", "rule_name"), by_run_month)
         self.publish_log = table("publish_log", PUBLISH_LOG, ("run_id",), by_run_month)
         self.batch_log = table("batch_log", BATCH_LOG, ("batch_id",), by_utc_month("submitted_at"))
+        file_key, by_file_month = ("file_id", "received_at", "scope"), by_utc_month("received_at")
+        self.file_log = table("file_log", FILE_LOG, file_key, by_file_month)
+        self.file_audits = table("file_audits", FILE_AUDITS, file_key, by_file_month)
         self.table_audits = table("table_audits", _RULE_RESULT, ("run_name",))
         self.model_tests = table("model_tests", MODEL_TESTS, ("run_name",))
         self.alerts = alert_outbox(spark, f"{self.location}/alerts")

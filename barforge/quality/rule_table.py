@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 from barforge.functions.rows import first_label
 from barforge.quality.audit import audit_rows
 from barforge.quality.rules import Between, InSet, NotNull, RowCount, Rule
+from barforge.quality.suites import STRUCTURE_SUITE
 
 # Spark stops generating code for an aggregate of more than 100 columns.
 RULES_PER_SCAN = 90
 
 
-class _UnknownKind(Rule):
+class _Unusable(Rule):
     def fits(self, schema: StructType) -> bool:
         return False
 
@@ -25,6 +26,16 @@ def read_rules(rule_table: DataFrame) -> list[Rule]:
     return [_to_rule(row) for row in rule_table.collect()]
 
 
+def read_suite(rule_table: DataFrame, suite: str) -> list[Rule]:
+    """The rules of exactly one suite, in an order that does not depend on the table's."""
+    return sorted(read_rules(rule_table.where(F.col("suite") == suite).distinct()), key=lambda rule: rule.name)
+
+
+def deciding_suite(rule_table: DataFrame, suite: str) -> list[Rule]:
+    """A gate at which a stored suite alone judges the values. One without rules lets nothing pass."""
+    return [*STRUCTURE_SUITE, *(read_suite(rule_table, suite) or [_Unusable("suite_has_rules")])]
+
+
 def audit_by_rule_table(rows: DataFrame, rule_table: DataFrame) -> DataFrame:
     """One row per rule: 'passed', 'failed', or 'error' if its kind is unknown or its column unsuitable."""
     # Without rules a placeholder, which the join below drops, gives the empty result its columns.
@@ -51,7 +62,7 @@ def _to_rule(row: Row) -> Rule:
         case "in_set":
             return InSet(name, row.target_column, [entry for entry in row.allowed or () if entry is not None])
         case _:
-            return _UnknownKind(name)
+            return _Unusable(name)
 
 
 def _bound(value: float | None) -> float | None:

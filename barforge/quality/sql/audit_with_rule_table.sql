@@ -1,23 +1,4 @@
-WITH cells AS (
-    SELECT unnest([
-        {target: 'symbol', fits: 'in_set', text: symbol, number: NULL::DOUBLE},
-        ('source', 'in_set', source, NULL), ('raw_payload', 'in_set', raw_payload, NULL),
-        ('trade_date', '', trade_date::VARCHAR, NULL), ('ingested_at', '', ingested_at::VARCHAR, NULL),
-        ('open_price', 'between', NULL, nullif(open_price, 'NaN')),
-        ('high_price', 'between', NULL, nullif(high_price, 'NaN')),
-        ('low_price', 'between', NULL, nullif(low_price, 'NaN')),
-        ('close_price', 'between', NULL, nullif(close_price, 'NaN')),
-        ('volume', 'between', NULL, volume::DOUBLE)
-    ], recursive := true)
-    FROM raw_bars
-), counted AS (
-    SELECT rule_id, count(*) FILTER (CASE kind
-        WHEN 'not_null' THEN text IS NULL AND number IS NULL
-        WHEN 'between' THEN number < nullif(min_value, 'NaN') OR number > nullif(max_value, 'NaN')
-        ELSE text IS NOT NULL AND NOT coalesce(list_contains(allowed, text), false) END) AS unexpected_count
-    FROM audit_rules JOIN cells ON target = target_column WHERE kind = 'not_null' OR (kind = fits AND fits <> '')
-    GROUP BY rule_id
-)
+WITH audited AS (SELECT *, 0 AS run_id FROM raw_bars)
 SELECT rule_id, suite, (SELECT count(*) FROM raw_bars) AS row_count, unexpected_count,
        CASE WHEN unexpected_count = 0 THEN 'passed' WHEN unexpected_count > 0 THEN 'failed' ELSE 'error' END AS status
-FROM audit_rules LEFT JOIN counted USING (rule_id)
+FROM audit_rules LEFT JOIN ${rule_counts} USING (rule_id)

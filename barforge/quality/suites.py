@@ -3,6 +3,8 @@
 from barforge.quality.rules import Between, ColumnSet, Never, NotNull, RowCount, Rule, UniqueKey
 from barforge.schemas import KEY, MIN_CLOSE, RAW
 
+KEY_UNIQUE = UniqueKey("key_unique", KEY)
+
 RAW_SUITE = (
     ColumnSet("column_set", tuple(RAW.names)),
     RowCount("row_count"),
@@ -12,7 +14,7 @@ RAW_SUITE = (
     NotNull("payload_not_null", "raw_payload"),
     Between("close_min", "close_price", minimum=MIN_CLOSE),
     Between("volume_min", "volume", minimum=0),
-    UniqueKey("key_unique", KEY),
+    KEY_UNIQUE,
 )
 
 # The allowed symbols can be too many for a list, so a join marks them in ``is_listed`` beforehand.
@@ -20,10 +22,11 @@ SYMBOL_IN_SET = Never("symbol_in_set", "symbol IS NOT NULL AND NOT is_listed")
 
 SCOPE_SUITE = (*RAW_SUITE, SYMBOL_IN_SET)
 
+_ON_VALUES = ("close_not_null", "close_min", "volume_min")
 # The rules that can still fail once bars are typed and unique by key.
-VALUE_SUITE = tuple(
-    rule for rule in RAW_SUITE if rule.name in ("row_count", "close_not_null", "close_min", "volume_min")
-)
+VALUE_SUITE = tuple(rule for rule in RAW_SUITE if rule.name in ("row_count", *_ON_VALUES))
+# The rules that hold for a run whatever prices and volumes its users accept.
+STRUCTURE_SUITE = tuple(rule for rule in SCOPE_SUITE if rule.name not in _ON_VALUES)
 
 
 def raw_rules(kind: type[Rule]) -> list[Rule]:

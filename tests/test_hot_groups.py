@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barforge.analytics.correlation import comoving_groups, product_correlations, series_tiles
+from barforge.monitoring.lineage import version_lineage
 from barforge.operators.distributions import describe
 from barforge.operators.graphs import connected_components
 from barforge.operators.revisions import bar_versions
@@ -32,6 +33,11 @@ def test_versions_stitched_from_slices(spark, data_dir, many_slices, hot_deliver
     assert_same_rows(versions, run_sql(data_dir, statement("bar_revision_history")))
 
 
+def test_dataset_versions_are_numbered_across_slices(spark, data_dir, many_slices):
+    lineage = version_lineage(read_input(spark, data_dir, "task_events"))
+    assert_same_rows(lineage, run_sql(data_dir, statement("backfill_dataset_lineage")))
+
+
 def test_a_running_maximum_and_a_ranking_carry_across_slices(spark, many_slices):
     values = Random(1).sample(range(1000), 200)
     rows = frame(spark, "name string, turn int, value int", [("hot", *pair) for pair in enumerate(values)])

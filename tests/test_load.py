@@ -7,6 +7,7 @@ from barforge.plans.daily import JOB_NAME, load_and_refresh, run_daily
 from barforge.plans.load import LoadJob, failed_runs, unfinished_runs
 from barforge.plans.upsert import MergeCounts, merge_deliveries
 from barforge.plans.warehouse import Warehouse, scratch_warehouse
+from barforge.quality.rule_table import deciding_suite
 from barforge.quality.run_audits import EverySymbolDelivered
 from barforge.quality.suites import SCOPE_SUITE
 from barforge.sources import tables
@@ -171,6 +172,26 @@ def test_a_stored_suite_blocks_a_run_until_it_is_mended_and_retried(spark, tmp_p
     assert not LoadJob(warehouse, *inputs(spark, RUNS[:1]), retry=[1]).has_work
 
 
+@pytest.mark.parametrize(
+    ("suite", "failed"),
+    [
+        ("lenient", {1: None, 2: None, 5: "row_count"}),
+        ("capped", {1: None, 2: "2", 5: "row_count"}),
+        ("broken", {1: "3", 2: "3", 5: "row_count,3"}),
+        ("absent", {1: "suite_has_rules", 2: "suite_has_rules", 5: "row_count,suite_has_rules"}),
+    ],
+)
+def test_a_stored_suite_can_take_the_place_of_the_rules_on_values(spark, warehouse, suite, failed):
+    stored = [
+        (1, "lenient", "not_null", "close_price"),
+        *[(2, "capped", "between", "close_price", None, 20.0)] * 2,
+        (3, "broken", "between", "source"),
+    ]
+    job = LoadJob(warehouse, *inputs(spark), deciding_suite(frame(spark, "audit_rules", stored), suite))
+    job.audit()
+    assert dict(job.outcomes.where("run_id IN (1, 2, 5)").select("run_id", "failed_rules").collect()) == failed
+
+
 def test_an_older_run_that_arrives_late_neither_overwrites_nor_revives_bars(spark, warehouse):
     deliveries = [delivery(number, 1, "A", number, close_price=1.0) for number in (1, 2, 3)]
     deliveries.append(delivery(4, 2, "A", 2, close_price=2.0))
