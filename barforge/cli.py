@@ -14,6 +14,7 @@ from barforge.plans.audits import run_table_audit
 from barforge.plans.bulk import bulk_load
 from barforge.plans.daily import run_daily
 from barforge.plans.files import load_files, unpublished_files
+from barforge.plans.load import finished_runs
 from barforge.plans.refresh import Refresh, build_models, run_model_tests
 from barforge.plans.replace import publish_scope
 from barforge.plans.warehouse import DEFAULT_NAME, Warehouse, open_warehouse
@@ -54,10 +55,10 @@ def init(args: argparse.Namespace) -> None:
 
 def daily(args: argparse.Namespace) -> None:
     """Load, audit and publish all unfinished runs, and rebuild the models."""
-    warehouse = run_daily(
-        args.spark, args.input, args.warehouse, args.name, args.refresh, args.suite, args.retry, args.suite_only
-    )
-    _show(warehouse.run_log.read().groupBy("status", "failed_rules").count().orderBy("status", "failed_rules"))
+    options = {name: getattr(args, name) for name in ("name", "refresh", "suite", "suite_only", "retry")}
+    rerun_at = datetime.now(UTC) if args.rerun_failed else None
+    warehouse = run_daily(args.spark, args.input, args.warehouse, rerun_at=rerun_at, **options)
+    _show(finished_runs(warehouse).groupBy("status", "failed_rules").count().orderBy("status", "failed_rules"))
 
 
 def load_downloads(args: argparse.Namespace) -> None:
@@ -152,7 +153,9 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument("--refresh", type=Refresh, choices=Refresh, default=Refresh.FULL, help="of the snapshot")
     running.add_argument("--suite", help="a suite in audit_rules that runs must pass as well")
     running.add_argument("--suite-only", action="store_true", help="the suite replaces the built-in rules on values")
-    running.add_argument("--retry", type=int, nargs="+", default=(), metavar="RUN_ID", help="failed runs to run again")
+    again = running.add_mutually_exclusive_group()
+    again.add_argument("--retry", type=int, nargs="+", default=(), metavar="RUN_ID", help="failed runs to run again")
+    again.add_argument("--rerun-failed", action="store_true", help="run only the failed runs, after all finished ones")
     dropping = command(load_downloads)
     dropping.add_argument("--folder", required=True, help="holds symbol=<symbol>/<name>.csv or .jsonl")
     dropping.add_argument("--start", type=date.fromisoformat, help="first day to take, as yyyy-MM-dd")

@@ -2,13 +2,13 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions.dates import utc_text
 from barforge.functions.rows import named
-from barforge.monitoring.run_events import describe_error, failed_stage, failure_text
-from barforge.sources.tables import StoredTable
+from barforge.monitoring.run_events import STAGES, describe_error, failed_stage, failure_text
+from barforge.sources.tables import StoredTable, by_utc_month
 
 # What stands in for a name that an event lacks.
 UNKNOWN_NAMES = {"dag_name": "unknown_dag", "run_name": "unknown_run", "task_name": "unknown_task"}
@@ -19,13 +19,21 @@ _RUN = ("dag_name", "run_name")
 _ALERT = """
     dag_name string, run_name string, task_name string, logical_date timestamp, failed_at timestamp,
     error_text string, failed_tasks bigint, message string"""
+_RUN_ALERT = """
+    run_id bigint, desk string, triggered_at timestamp, stage string, cause string, error_text string,
+    message string"""
 
 
 def alert_outbox(spark: SparkSession, location: str) -> StoredTable:
-    """The outbox. Alerts are added with ``insert_new``, so a run never gets a second one."""
+    """An outbox for whole workflows. Alerts are added with ``insert_new``, so a run never gets a second one."""
     return StoredTable(spark, location, _ALERT, _RUN)
 
 
+def run_outbox(spark: SparkSession, location: str) -> StoredTable:
+    """An outbox for load runs, which likewise holds one alert for each at most."""
+    return StoredTable(spark, location, _RUN_ALERT, ("run_id",), by_utc_month("triggered_at"))
+
+
 def failed_task_alerts(task_events: DataFrame, last_attempt: int = LAST_ATTEMPT) -> DataFrame:
     """One alert per scheduler run with a final task failure, describing the earliest."""
     earliest = F.min(F.struct("event_time", "event_id", "task_name", "logical_date", "error_text"))
@@ -46,17 +54,21 @@ def failed_task_alerts(task_events: DataFrame, last_attempt: int = LAST_ATTEMPT)
 
 
 def failed_run_alerts(failed_runs: DataFrame) -> DataFrame:
-    """One alert per failed load run, naming the stage it failed in and why."""
-    return _with_message(
-        failed_runs.select(
-            F.col("desk").alias("dag_name"),
-            F.col("run_id").cast("string").alias("run_name"),
-            failed_stage().alias("task_name"),
-            F.col("triggered_at").alias("logical_date"),
-            F.col("triggered_at").alias("failed_at"),
-            failure_text().alias("error_text"),
-            F.lit(1).cast("bigint").alias("failed_tasks"),
-        ).fillna(UNKNOWN_NAMES)
+    """One alert per load run that failed on its data, naming the stage and why."""
+    return _run_alerts(failed_runs, failed_stage(), F.lit("data"), failure_text())
+
+
+def stopped_run_alerts(runs: DataFrame, stage: str, error: BaseException) -> DataFrame:
+    """One alert per run of a job that crashed in ``stage``.
+
+    A run that its data would have ended by then anyway is reported for that, since mending the crash won't help it.
+    """
+    is_data = failed_stage().isin(*STAGES[: STAGES.index(stage) + 1])
+    return _run_alerts(
+        runs,
+        F.when(is_data, failed_stage()).otherwise(stage),
+        F.when(is_data, "data").otherwise("crash"),
+        F.when(is_data, failure_text()).otherwise(describe_error(error)),
     )
 
 
@@ -74,6 +86,14 @@ def crash_alert(spark: SparkSession, job: str, started_at: datetime, stage: str,
     return _with_message(spark.range(1, numPartitions=1).select(*named(alert)))
 
 
+def _run_alerts(runs: DataFrame, stage: Column, cause: Column, error_text: Column) -> DataFrame:
+    found = named({"stage": stage, "cause": cause, "error_text": error_text})
+    headline = F.format_string("Run %d failed in stage %s.", "run_id", "stage")
+    moment = F.concat(F.lit("Triggered at "), utc_text(F.col("triggered_at")), F.lit(" UTC"))
+    message = F.concat_ws("\n", headline, F.concat(F.lit("Desk "), "desk"), moment, "error_text")
+    return runs.select("run_id", "desk", "triggered_at", *found).withColumn("message", message)
+
+
 def _with_message(alerts: DataFrame) -> DataFrame:
     headline = F.format_string("Task %s of %s failed in run %s.", "task_name", *_RUN)
     moment = F.concat(F.lit("Scheduled for "), utc_text(F.col("logical_date")), F.lit(" UTC"))

@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 STAGES = ("write", "audit", "publish", "build_models")
 
 _EVENT = """
-    run_id bigint, desk string, triggered_at timestamp, attempt int, stage_no int, stage string, event_type string,
-    inputs array<string>, outputs array<string>, error_text string, event_time timestamp"""
+    run_id bigint, desk string, triggered_at timestamp, attempt int, stage_no int, stage string, try_no int,
+    event_type string, inputs array<string>, outputs array<string>, error_text string, event_time timestamp"""
 
 
 def run_event_log(spark: SparkSession, location: str) -> StoredTable:
@@ -62,6 +62,7 @@ class _Moment:
     """The start or end of a stage, with the job's runs as they stood then."""
 
     stage: str
+    try_no: int
     is_start: bool
     error: str | None
     time: datetime
@@ -73,8 +74,8 @@ class RunRecorder:
 
     Events are written in the background as they happen, and a failure to write them is merely logged, so lineage
     never holds up or breaks a load. ``runs`` gives the job's runs with their status so far. ``attempt`` numbers
-    the jobs that logged events. Those of the ``published`` runs whose models an earlier attempt did not get to
-    build take part in that stage again.
+    the jobs that logged events, and ``try_no`` the tries at a stage within one. Those of the ``published`` runs
+    whose models an earlier attempt did not get to build take part in that stage again.
     """
 
     def __init__(self, events: StoredTable, runs: Callable[[], DataFrame], published: DataFrame):
@@ -91,18 +92,18 @@ class RunRecorder:
         self._writer.shutdown()
 
     @contextmanager
-    def stage(self, name: str) -> Iterator[None]:
+    def stage(self, name: str, try_no: int = 1) -> Iterator[None]:
         """Record the block as a stage. An exception in it fails the stage for every run that got this far."""
-        self._note(name, is_start=True)
+        self._note(name, try_no, is_start=True)
         try:
             yield
         except BaseException as raised:
-            self._note(name, is_start=False, error=describe_error(raised))
+            self._note(name, try_no, is_start=False, error=describe_error(raised))
             raise
-        self._note(name, is_start=False)
+        self._note(name, try_no, is_start=False)
 
-    def _note(self, stage: str, is_start: bool, error: str | None = None) -> None:
-        self._unwritten.append(_Moment(stage, is_start, error, datetime.now(UTC), self.runs()))
+    def _note(self, stage: str, try_no: int, is_start: bool, error: str | None = None) -> None:
+        self._unwritten.append(_Moment(stage, try_no, is_start, error, datetime.now(UTC), self.runs()))
         self._writer.submit(inheritable_thread_target(self.events.spark)(self._write))
 
     def _write(self) -> None:
@@ -138,6 +139,7 @@ class RunRecorder:
             "attempt": attempt,
             "stage_no": len(earlier) + 1,
             "stage": moment.stage,
+            "try_no": moment.try_no,
             "event_type": "start" if moment.is_start else first_label({"failure": error.isNotNull()}, "success"),
             "inputs": inputs,
             "outputs": outputs,

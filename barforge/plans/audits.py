@@ -30,6 +30,6 @@ def run_table_audit(
 
 
 def run_scope_audits(warehouse: Warehouse, load_runs: DataFrame, instruments: DataFrame) -> None:
-    """Audit each run's scope of raw as it stands. Results replace earlier ones of the same run in the history."""
+    """Audit each run's scope of raw as it stands. The history keeps the latest such results as its pass 0."""
     report = audit_stored_scopes(resolve_runs(load_runs), warehouse.raw.read(), instruments)
-    warehouse.run_audits.upsert(materialize(report))
+    warehouse.run_audits.upsert(materialize(report).withColumn("pass_no", F.lit(0)))

@@ -1,13 +1,14 @@
 """The scheduled job from end to end."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barforge.monitoring.alerts import crash_alert, failed_run_alerts
+from barforge.monitoring.alerts import LAST_ATTEMPT, crash_alert, failed_run_alerts, stopped_run_alerts
 from barforge.monitoring.run_events import RunRecorder
 from barforge.plans.load import LoadJob, failed_runs, published_runs
 from barforge.plans.refresh import Refresh, build_models
@@ -32,19 +33,20 @@ def run_daily(
     suite: str | None = None,
     retry: Sequence[int] = (),
     suite_only: bool = False,
+    rerun_at: datetime | None = None,
 ) -> Warehouse:
     """Carry out the runs in ``input_dir`` against the warehouse in ``output_dir``, which is made if absent.
 
     ``input_dir`` holds ``load_runs`` and ``vendor_bars``. If it also holds ``raw_bars`` or ``published_bars``,
     a new warehouse starts from them. ``suite`` names rules in its ``audit_rules`` that runs must pass as well, or
-    with ``suite_only`` in place of the built-in rules on values. ``retry`` gives the ids of failed runs to carry out
-    again.
+    with ``suite_only`` in place of the built-in rules on values. ``retry`` and ``rerun_at`` carry out failed runs
+    again, as ``LoadJob`` describes.
     """
     warehouse = open_warehouse(spark, output_dir, input_dir, name)
     with _alerting(warehouse, "prepare"):
         inputs = read_inputs(spark, input_dir, "load_runs", "vendor_bars")
         rules = gate_rules(spark, input_dir, suite, suite_only)
-    load_and_refresh(warehouse, *inputs, refresh, rules, retry)
+    load_and_refresh(warehouse, *inputs, refresh, rules, retry, rerun_at)
     return warehouse
 
 
@@ -67,27 +69,35 @@ def load_and_refresh(
     refresh: Refresh = Refresh.FULL,
     rules: Sequence[Rule] = SCOPE_SUITE,
     retry: Sequence[int] = (),
+    rerun_at: datetime | None = None,
 ) -> None:
-    """Write, audit and publish the unfinished runs, raise alerts for failed ones and rebuild the models.
+    """Write, audit and publish the runs that are due, raise alerts for failed ones and rebuild the models.
 
-    Alerts and models follow from what is stored, not from what this call did, so calling it again after a
-    stop at any stage completes them. The stop itself leaves one alert.
+    A stage that raises is tried once more. If it raises again, the job gets an alert, so does each of its runs that
+    has none yet, and the error goes on to the caller. Alerts and models follow from what is stored, not from what
+    this call did, so calling it again after a stop at any stage completes them.
     """
     with tidy_scratch(warehouse.spark):
         with _alerting(warehouse, "prepare"):
-            job = LoadJob(warehouse, load_runs, vendor_bars, rules, retry)
+            job = LoadJob(warehouse, load_runs, vendor_bars, rules, retry, rerun_at)
         with RunRecorder(warehouse.run_events, lambda: job.outcomes, published_runs(warehouse)) as recorder:
-
-            @contextmanager
-            def stage(name: str) -> Iterator[None]:
-                with _alerting(warehouse, name), recorder.stage(name):
-                    yield
-
+            stage = partial(_run_stage, job, recorder)
             job.run(stage)
             with _alerting(warehouse, "alert"):
                 _alert_failed_runs(warehouse)
-            with stage("build_models"):
-                build_models(warehouse, refresh)
+            stage("build_models", partial(build_models, warehouse, refresh))
+
+
+def _run_stage(job: LoadJob, recorder: RunRecorder, name: str, work: Callable[[], object]) -> None:
+    for try_no in range(1, LAST_ATTEMPT):
+        try:
+            with recorder.stage(name, try_no):
+                work()
+            return
+        except Exception as error:
+            log.warning("Stage %s crashed and is tried again: %s", name, error)
+    with _alerting(job.warehouse, name, job), recorder.stage(name, LAST_ATTEMPT):
+        work()
 
 
 def _alert_failed_runs(warehouse: Warehouse) -> None:
@@ -98,14 +108,24 @@ def _alert_failed_runs(warehouse: Warehouse) -> None:
 
 
 @contextmanager
-def _alerting(warehouse: Warehouse, stage: str) -> Iterator[None]:
-    """Put an exception of the block in the outbox before it goes on to the caller."""
+def _alerting(warehouse: Warehouse, stage: str, job: LoadJob | None = None) -> Iterator[None]:
+    """Put an exception of the block in the outboxes before it goes on to the caller."""
     started_at = datetime.now(UTC)
     try:
         yield
     except Exception as error:
-        try:
-            warehouse.alerts.append(crash_alert(warehouse.spark, JOB_NAME, started_at, stage, error))
-        except Exception:
-            log.warning("The alert for a crash in stage %s could not be stored.", stage, exc_info=True)
+        with _best_effort(f"The alert for a crash in stage {stage}"):
+            warehouse.job_alerts.append(crash_alert(warehouse.spark, JOB_NAME, started_at, stage, error))
+        if job and job.has_work:
+            with _best_effort(f"The alerts for the runs stopped in stage {stage}"):
+                warehouse.alerts.insert_new(stopped_run_alerts(job.outcomes, stage, error))
         raise
+
+
+@contextmanager
+def _best_effort(subject: str) -> Iterator[None]:
+    """Merely log a failure to store something, so that it cannot hide the error being reported."""
+    try:
+        yield
+    except Exception:
+        log.warning("%s could not be stored.", subject, exc_info=True)

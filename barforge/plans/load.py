@@ -6,16 +6,18 @@ each symbol belongs to the last run that covers it, so every table is written on
 
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, nullcontext, suppress
+from contextlib import suppress
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barforge.functions.rows import or_zero
 from barforge.operators.batches import batch_bars, summarize_batches
 from barforge.operators.normalize import as_published, as_raw, with_provenance
 from barforge.operators.runs import RUN_ORDER, resolve_runs, run_windows
-from barforge.operators.scopes import deciding_pieces, inside
+from barforge.operators.scopes import inside, pieces_won
 from barforge.plans.replace import replace_pieces
 from barforge.plans.warehouse import Warehouse
 from barforge.quality.rules import Rule
@@ -25,7 +27,10 @@ from barforge.runtime import materialize, materialize_counted, materialize_measu
 
 log = logging.getLogger(__name__)
 
-_WINDOW_COLUMNS = (*RUN_ORDER, "symbol", "start_date", "end_date")
+# A run takes effect at its trigger, and a rerun when it is asked for.
+_EFFECT_ORDER = ("effective_at", *RUN_ORDER)
+
+StageRunner = Callable[[str, Callable[[], object]], object]
 
 
 class LoadJob:
@@ -35,8 +40,12 @@ class LoadJob:
 
     A run counts as finished only once its last write is done, and every write is idempotent, so a job that
     stopped anywhere is completed by starting a new one. Runs may arrive in any order: one that is older than
-    runs already carried out leaves their days alone. Runs whose ids are in ``retry`` are carried out again if
-    they failed, with what has been delivered by now.
+    runs already carried out leaves their days alone.
+
+    A failed run gets a further pass, on what has been delivered by now, only if asked. Those whose ids are in
+    ``retry`` keep their place in the order. With ``rerun_at``, the job holds all runs that failed to load or to pass
+    and no others; their rows get that time, and they come after every finished run, so each replaces its whole
+    window. The logs keep the outcome and audit results of every pass.
     """
 
     def __init__(
@@ -46,28 +55,33 @@ class LoadJob:
         vendor_bars: DataFrame,
         rules: Sequence[Rule] = SCOPE_SUITE,
         retry: Sequence[int] = (),
+        rerun_at: datetime | None = None,
     ):
         self.warehouse = warehouse
         self.rules = rules
-        finished = warehouse.run_log.read().where(_has_passed() | ~F.col("run_id").isin(*retry))
+        self._loaded_at = effective_at = F.col("triggered_at")
+        is_due = (F.col("pass_no") == 1) | F.col("run_id").isin(*retry)
+        if rerun_at:
+            self._loaded_at, effective_at = F.lit(rerun_at), _after_finished_runs(warehouse, rerun_at)
+            is_due = F.col("last_status").isin("load_failed", "audit_failed")
         self.runs, (first_id, last_id, oldest) = materialize_measured(
-            resolve_runs(load_runs).join(finished, "run_id", "left_anti"),
+            _unpublished(warehouse, resolve_runs(load_runs)).where(is_due).drop("last_status"),
             F.min("run_id"),
             F.max("run_id"),
-            F.unix_micros(F.min("triggered_at")),
+            F.unix_micros(F.min(effective_at)),
         )
         self.has_work = first_id is not None
         # Both filters reach the file scans, so a day's runs do not pay for the whole history of the logs.
         deliveries = vendor_bars.where(F.col("run_id").between(F.lit(first_id), F.lit(last_id)))
-        self._not_older = F.col("triggered_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
-        self.windows = run_windows(self.runs)
+        self._not_older = F.col("effective_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
+        self.windows = run_windows(self.runs).withColumn("effective_at", effective_at)
         self.bars = materialize(batch_bars(self.windows, deliveries))
         # Each run's status and failed rules as far as they are known; the audit completes them.
         self.outcomes = self.runs.withColumn("failed_rules", F.lit(None).cast("string"))
         self._approved: DataFrame | None = None
 
-    def run(self, stage: Callable[[str], AbstractContextManager] = nullcontext) -> None:
-        """Carry out all three stages, each inside the context that ``stage`` gives for its name.
+    def run(self, stage: StageRunner = lambda _name, work: work()) -> None:
+        """Carry out all three stages, handing each one's name and work to ``stage``. The work may be repeated.
 
         The audit reads the stored batches, so its work is done while raw is written. Its stage is entered only
         once the write has succeeded.
@@ -78,12 +92,9 @@ class LoadJob:
             with suppress(Exception):
                 self.audit()
 
-        with stage("write"):
-            side_by_side(self.warehouse.spark, self.write, audit_early)
-        with stage("audit"):
-            self.audit()
-        with stage("publish"):
-            self.publish()
+        stage("write", partial(side_by_side, self.warehouse.spark, self.write, audit_early))
+        stage("audit", self.audit)
+        stage("publish", self.publish)
 
     def write(self) -> None:
         """Replace each batch's window in the raw table, bad values included."""
@@ -97,7 +108,7 @@ class LoadJob:
             partial(self._days_won, batches.where(loadable), load_log.read().where(loadable)),
             partial(load_log.upsert, batches),
         )
-        replace_pieces(self.warehouse.raw, pieces, as_raw(self._bars_in(pieces), F.col("triggered_at")))
+        replace_pieces(self.warehouse.raw, pieces, as_raw(self._bars_in(pieces), self._loaded_at))
 
     def audit(self) -> None:
         """Evaluate the rules for every run that loaded, store the results and settle what may be published."""
@@ -119,17 +130,13 @@ class LoadJob:
             return
         if self._approved is None:
             raise RuntimeError("Runs must be audited before they are published.")
-        rows = as_published(with_provenance(self._bars_in(self._approved)), F.col("triggered_at"))
+        rows = as_published(with_provenance(self._bars_in(self._approved)), self._loaded_at)
         replace_pieces(self.warehouse.published, self._approved, rows)
         self.warehouse.run_log.upsert(self.outcomes)
 
     def _days_won(self, windows: DataFrame, applied: DataFrame) -> DataFrame:
-        """The pieces of ``windows`` that no later window covers, be it new or already ``applied``."""
-        contenders = windows.select(*_WINDOW_COLUMNS, F.lit(True).alias("is_new")).unionByName(
-            applied.where(self._not_older).select(*_WINDOW_COLUMNS, F.lit(False).alias("is_new"))
-        )
-        pieces = deciding_pieces(contenders, (*RUN_ORDER, "is_new")).where("is_new")
-        return materialize(pieces.drop("triggered_at", "is_new"))
+        pieces = pieces_won(windows, applied.where(self._not_older), _EFFECT_ORDER)
+        return materialize(pieces.drop("effective_at", "triggered_at"))
 
     def _bars_in(self, pieces: DataFrame) -> DataFrame:
         return inside(self.bars, pieces, also_on=["run_id"])
@@ -145,12 +152,19 @@ def published_runs(warehouse: Warehouse) -> DataFrame:
     return warehouse.run_log.read().where(_has_passed())
 
 
-def failed_runs(warehouse: Warehouse, since_write: int = 0) -> DataFrame:
-    """The finished runs that published nothing, each with its status and the rules it failed.
+def finished_runs(warehouse: Warehouse, since_write: int = 0) -> DataFrame:
+    """The outcome of each finished run's last pass.
 
     ``since_write`` leaves out the months of the run log that no later write has changed.
     """
-    return warehouse.run_log.read_written_since(since_write).where(~_has_passed())
+    is_last = F.col("pass_no") == F.max("pass_no").over(Window.partitionBy("run_id"))
+    passes = warehouse.run_log.read_written_since(since_write)
+    return passes.withColumn("is_last", is_last).where("is_last").drop("is_last")
+
+
+def failed_runs(warehouse: Warehouse, since_write: int = 0) -> DataFrame:
+    """Those of ``finished_runs`` that published nothing, each with its status and the rules it failed."""
+    return finished_runs(warehouse, since_write).where(~_has_passed())
 
 
 def unfinished_runs(warehouse: Warehouse) -> DataFrame:
@@ -163,5 +177,22 @@ def _has_passed() -> Column:
     return F.col("status") == "published"
 
 
+def _unpublished(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
+    """The runs that have not passed yet, with the ``pass_no`` they are due for and their ``last_status``, if any."""
+    history = warehouse.run_log.read().groupBy("run_id")
+    last = history.agg(F.max("pass_no").alias("pass_no"), F.max_by("status", "pass_no").alias("last_status"))
+    return (
+        runs.join(last, "run_id", "left")
+        .where(~F.col("last_status").eqNullSafe("published"))
+        .withColumn("pass_no", or_zero("pass_no") + 1)
+    )
+
+
+def _after_finished_runs(warehouse: Warehouse, clock: datetime) -> Column:
+    """The ``clock``, or the instant after the last trigger of a finished run if that is later."""
+    (last,) = warehouse.run_log.read().agg(F.unix_micros(F.max("triggered_at"))).first()
+    return F.greatest(F.lit(clock), F.timestamp_micros(F.lit(last).cast("bigint") + 1))
+
+
 def _of_passed_runs(windows: DataFrame, outcomes: DataFrame) -> DataFrame:
     return windows.join(outcomes.where(_has_passed()), list(RUN_ORDER), "left_semi")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from barforge.monitoring.alerts import alert_outbox
+from barforge.monitoring.alerts import alert_outbox, run_outbox
 from barforge.monitoring.run_events import run_event_log
 from barforge.operators.reach import CENSUS
 from barforge.runtime import scratch_folder
@@ -22,14 +22,15 @@ BUCKET_BYTES = 1 << 30
 
 _BAR_TABLES = ("raw_bars", "published_bars")
 _RUN = "run_id bigint, triggered_at timestamp"
+_PASS = f"{_RUN}, pass_no int"
 _WINDOW = "start_date date, end_date date"
 _FILE = "file_id bigint, received_at timestamp, scope string"
 _VERDICT = "rule_name string, row_count bigint, unexpected_count bigint, success boolean"
 _RULE_RESULT = f"run_name string, {_VERDICT}"
 
-LOAD_LOG = f"{_RUN}, symbol string, {_WINDOW}, loaded_rows bigint, refused boolean"
-RUN_LOG = f"{_RUN}, desk string, status string, failed_rules string, loaded_rows bigint, published_rows bigint"
-RUN_AUDITS = f"{_RUN}, {_RULE_RESULT}"
+LOAD_LOG = f"{_RUN}, effective_at timestamp, symbol string, {_WINDOW}, loaded_rows bigint, refused boolean"
+RUN_LOG = f"{_PASS}, desk string, status string, failed_rules string, loaded_rows bigint, published_rows bigint"
+RUN_AUDITS = f"{_PASS}, {_RULE_RESULT}"
 PUBLISH_LOG = f"{_RUN}, {_WINDOW}, raw_rows bigint"
 BATCH_LOG = f"""
     batch_id bigint, symbol string, {_WINDOW}, submitted_at timestamp, status string, inserted_rows bigint,
@@ -83,8 +84,8 @@ class Warehouse:
         # A run in the load log has begun to write; a run in the run log is finished.
         by_run_month = by_utc_month("triggered_at")
         self.load_log = table("load_log", LOAD_LOG, ("run_id", "symbol"), by_run_month)
-        self.run_log = table("run_log", RUN_LOG, ("run_id",), by_run_month)
-        self.run_audits = table("run_audits", RUN_AUDITS, ("run_id", "rule_name"), by_run_month)
+        self.run_log = table("run_log", RUN_LOG, ("run_id", "pass_no"), by_run_month)
+        self.run_audits = table("run_audits", RUN_AUDITS, ("run_id", "pass_no", "rule_name"), by_run_month)
         self.publish_log = table("publish_log", PUBLISH_LOG, ("run_id",), by_run_month)
         self.batch_log = table("batch_log", BATCH_LOG, ("batch_id",), by_utc_month("submitted_at"))
         file_key, by_file_month = ("file_id", "received_at", "scope"), by_utc_month("received_at")
@@ -92,7 +93,8 @@ class Warehouse:
         self.file_audits = table("file_audits", FILE_AUDITS, file_key, by_file_month)
         self.table_audits = table("table_audits", _RULE_RESULT, ("run_name",))
         self.model_tests = table("model_tests", MODEL_TESTS, ("run_name",))
-        self.alerts = alert_outbox(spark, f"{self.location}/alerts")
+        self.alerts = run_outbox(spark, f"{self.location}/run_alerts")
+        self.job_alerts = alert_outbox(spark, f"{self.location}/job_alerts")
         self.run_events = run_event_log(spark, f"{self.location}/run_events")
 
     def namespace(self, layer: str) -> str:

@@ -101,14 +101,15 @@ def assess_runs(runs: DataFrame, bars: DataFrame, rules: Sequence[Rule] = SCOPE_
 
 
 def report_assessed_runs(assessed: DataFrame, rules: Sequence[Rule] = SCOPE_SUITE) -> DataFrame:
-    """One verdict per rule for the runs that ``assess_runs`` got as far as auditing."""
-    return _run_report(Audit(rules, RAW), assessed.where(F.col("status").isin("audit_failed", "published")))
+    """One verdict per rule for the runs that ``assess_runs`` got as far as auditing, under their ``pass_no``."""
+    audited = assessed.where(F.col("status").isin("audit_failed", "published"))
+    return _run_report(Audit(rules, RAW), audited, "pass_no")
 
 
-def _run_report(audit: Audit, tallies: DataFrame) -> DataFrame:
+def _run_report(audit: Audit, tallies: DataFrame, *keep: str) -> DataFrame:
     dates = [F.col(name).cast("string") for name in ("start_date", "end_date")]
     run_name = F.concat_ws("_", *dates, F.lit("raw_validation"))
-    return audit.report(tallies, "run_id", "triggered_at", run_name.alias("run_name"))
+    return audit.report(tallies, "run_id", "triggered_at", *keep, run_name.alias("run_name"))
 
 
 def weekly_trend(history: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """The write, audit and publish gate, and the daily job around it."""
 
+from itertools import count
+from math import inf
+
 import pytest
 
 from barforge.monitoring.lineage import rebuild_order
@@ -52,12 +55,12 @@ def inputs(spark, runs=RUNS, deliveries=DELIVERIES):
     return frame(spark, "load_runs", runs), frame(spark, "vendor_bars", deliveries)
 
 
-def stop_before_commit(patch, table):
+def stop_before_commit(patch, table, times=inf):
     """Make writes to a table stop after their files are complete and before they count."""
-    create_text = tables.create_text
+    create_text, stops = tables.create_text, count(1)
 
     def stopping(spark, location, text):
-        if location.startswith(f"{table.location}/"):
+        if location.startswith(f"{table.location}/") and next(stops) <= times:
             raise Stop(location)
         create_text(spark, location, text)
 
@@ -84,9 +87,9 @@ def test_failed_runs_are_reported_with_their_rules_and_alerted(finished):
         4: ("invalid", None),
         5: ("audit_failed", "row_count"),
     }
-    alerts = {row["run_name"]: row["message"] for row in records(finished.alerts.read())}
-    assert alerts.keys() == {"2", "3", "4", "5"}
-    assert "close_min,volume_min" in alerts["2"]
+    alerts = {row["run_id"]: row["message"] for row in records(finished.alerts.read())}
+    assert alerts.keys() == {2, 3, 4, 5}
+    assert "close_min,volume_min" in alerts[2]
 
 
 def test_ten_results_are_stored_for_every_loaded_run(finished):
@@ -131,28 +134,70 @@ def test_a_job_stopped_at_every_write_in_turn_ends_like_one_that_never_stopped(s
     for name in set(written) - {"alerts"}:
         assert_same_rows(getattr(warehouse, name).read(), getattr(finished, name).read())
 
-    alerts = warehouse.alerts.read().orderBy("failed_at")
-    assert_same_rows(alerts.where(alerts.dag_name != JOB_NAME), finished.alerts.read())
-    crashes = [row.task_name for row in alerts.collect() if row.error_text.startswith("Stop")]
-    # The one stop without an alert is that of the outbox itself.
-    assert crashes == ["write", "write", "audit", "publish", "publish", "build_models"]
+    # Each run keeps the one alert of the first stop.
+    causes = {1: "crash", 2: "crash", 3: "data", 4: "data", 5: "crash"}
+    alerted = warehouse.alerts.read().select("run_id", "cause", "stage").collect()
+    assert sorted(alerted) == [(*cause, "write") for cause in causes.items()]
+    alerts = warehouse.job_alerts.read().orderBy("failed_at").collect()
+    crashes = [row.task_name for row in alerts if row.dag_name == JOB_NAME and row.error_text.startswith("Stop")]
+    assert crashes == ["write", "write", "audit", "publish", "publish", "alert", "build_models"]
 
     trails = {}
     for row in warehouse.run_events.read().where("run_id = 1 AND event_type != 'start'").orderBy("stage_no").collect():
         trails.setdefault(row.attempt, []).append(row.event_type == "success")
     assert trails == {
-        1: [False],
-        2: [False],
-        3: [True, False],
-        4: [True, True, False],
-        5: [True, True, False],
+        1: [False, False],
+        2: [False, False],
+        3: [True, False, False],
+        4: [True, True, False, False],
+        5: [True, True, False, False],
         6: [True, True, True],
-        7: [False],
+        7: [False, False],
         8: [True],
     }
     assert warehouse.run_events.read().where("attempt > 6").select("stage").distinct().collect() == [("build_models",)]
 
 
+def test_a_stage_that_recovers_on_its_second_try_raises_no_alert(spark, warehouse, monkeypatch):
+    stop_before_commit(monkeypatch, warehouse.published, times=1)
+    load_and_refresh(warehouse, *inputs(spark, RUNS[:1]))
+    assert closes_of(warehouse.snapshot.read()) == {("A", 2): 20.0}
+    assert warehouse.alerts.read().isEmpty() and warehouse.job_alerts.read().isEmpty()
+    ends = warehouse.run_events.read().where("stage = 'publish' AND event_type != 'start'")
+    assert dict(ends.select("try_no", "event_type").collect()) == {1: "failure", 2: "success"}
+
+
+def test_broken_outboxes_do_not_hide_the_error(spark, warehouse, monkeypatch):
+    for table in (warehouse.load_log, warehouse.alerts, warehouse.job_alerts):
+        stop_before_commit(monkeypatch, table)
+    with pytest.raises(Stop, match="load_log"):
+        load_and_refresh(warehouse, *inputs(spark, RUNS[:1]))
+
+
+def test_reruns_replace_the_bars_of_later_runs_and_every_pass_stays_on_record(spark, warehouse):
+    runs = [run(1, ["A"], 1, 3), run(2, ["A"], 2, 4), run(3, ["B"], 1, 1), run(4, ["A"], 9, 8)]
+    later = [delivery(number, 2, "A", number, close_price=2.0) for number in (2, 3, 4)]
+    LoadJob(warehouse, *inputs(spark, runs, [delivery(1, 1, "A", 2, close_price=0.0), *later])).run()
+    # The clock of the reruns lies before the trigger of run 2, and run 5 has not had its first pass.
+    mended = inputs(spark, [*runs, run(5, ["A"], 1, 1)], [delivery(5, 1, "A", 2, close_price=1.0)])
+    LoadJob(warehouse, *mended, rerun_at=hour(1.5)).run()
+
+    assert closes_of(warehouse.raw.read()) == closes_of(warehouse.published.read()) == {("A", 2): 1.0, ("A", 4): 2.0}
+    assert {row["published_at"] for row in records(warehouse.published.read())} == {hour(1.5), hour(2)}
+    assert sorted(warehouse.run_log.read().select("run_id", "pass_no", "status").collect()) == [
+        (1, 1, "audit_failed"),
+        (1, 2, "published"),
+        (2, 1, "published"),
+        (3, 1, "audit_failed"),
+        (3, 2, "audit_failed"),
+        (4, 1, "invalid"),
+    ]
+    audits = warehouse.run_audits.read().where("run_id = 1 AND rule_name = 'close_min'")
+    assert dict(audits.select("pass_no", "success").collect()) == {1: False, 2: True}
+    assert sorted(row.run_id for row in failed_runs(warehouse).collect()) == [3, 4]
+    assert [row.run_id for row in LoadJob(warehouse, *mended, rerun_at=hour(1.5)).runs.collect()] == [3]
+
+
 def test_a_stored_suite_blocks_a_run_until_it_is_mended_and_retried(spark, tmp_path):
     def daily(delivered, **options):
         folder = tmp_path / f"input-{len(list(tmp_path.iterdir()))}"
