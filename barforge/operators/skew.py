@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barforge.runtime import materialize
+from barforge.runtime import materialize, materialize_measured
 
 BROADCAST_ROWS = 500_000
 
@@ -16,6 +16,25 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """A left join in which no key, not even null, brings one task much more than its share of ``rows``.
+
+    The rows of a larger key are dealt to several salts by a hash of ``spread_by``, and its ``lookup`` rows are copied
+    to each. Fewer keys than there are tasks can exceed a task's share, which bounds the broadcast.
+    """
+    sizes, (total,) = materialize_measured(rows.groupBy(F.col(key).alias("hot_key")).count(), F.sum("count"))
+    share = (total or 1) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = sizes.select("hot_key", F.ceil(F.col("count") / share).alias("salts")).where("salts > 1")
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("hot_key")), "left")
+        return sized.withColumn("salt", salt).drop("hot_key", "salts")
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.pmod(F.xxhash64(spread_by), salts)).join(copies, [key, "salt"], "left").drop("salt")
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group without gathering the group; null for rows with a null key.
 

@@ -11,7 +11,7 @@ from barforge.monitoring.lineage import version_lineage
 from barforge.operators.distributions import describe
 from barforge.operators.graphs import connected_components
 from barforge.operators.revisions import bar_versions
-from barforge.operators.skew import cut_into_slices, with_max_before, with_overall_place
+from barforge.operators.skew import cut_into_slices, salted_lookup, with_max_before, with_overall_place
 from barforge.sources.inputs import read_input, read_inputs
 from barforge.statements import statement
 from tests.builders import frame, series
@@ -27,6 +27,15 @@ def many_slices(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def shuffled_joins(spark, many_slices):
+    """Keep Spark from broadcasting small tables of its own accord."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, -1)
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.mark.parametrize("hot_deliveries", [0, 100])
 def test_versions_stitched_from_slices(spark, data_dir, many_slices, hot_deliveries):
     versions = bar_versions(read_input(spark, data_dir, "vendor_bars"), hot_deliveries)
@@ -38,6 +47,16 @@ def test_dataset_versions_are_numbered_across_slices(spark, data_dir, many_slice
     assert_same_rows(lineage, run_sql(data_dir, statement("backfill_dataset_lineage")))
 
 
+def test_a_salted_lookup_spreads_hot_and_null_keys_and_loses_no_row(spark, shuffled_joins):
+    names = ["hot"] * 400 + [None] * 400 + [f"rare{number}" for number in range(200)]
+    rows = frame(spark, "turn int, name string", enumerate(names))
+    lookup = frame(spark, "name string, value int", [("hot", 1), ("rare7", 2), ("unused", 3)])
+    joined = salted_lookup(rows, lookup, "name", F.col("turn"))
+    assert_same_rows(joined, rows.join(lookup, "name", "left"))
+    placed = joined.select("name", "value", F.spark_partition_id().alias("task")).collect()
+    assert all(len({row.task for row in placed if row.name == name}) > 1 for name in ("hot", None))
+
+
 def test_a_running_maximum_and_a_ranking_carry_across_slices(spark, many_slices):
     values = Random(1).sample(range(1000), 200)
     rows = frame(spark, "name string, turn int, value int", [("hot", *pair) for pair in enumerate(values)])
