@@ -19,8 +19,8 @@ from xxhash import xxh3_64_intdigest
 from barforge.llm.documents import in_small_batches
 from barforge.llm.markup import INLINE, Page, Subtree
 from barforge.llm.texts import offsets_of
+from barforge.operators import skew
 from barforge.operators.matrices import chunks
-from barforge.operators.skew import broadcast_if_small
 from barforge.runtime import materialize, materialize_measured
 
 # Tags, and words in a class, id or role, that mark what is not part of an article.
@@ -79,7 +79,10 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
             texts.append(layout.text({}) if layout.has_article and not text else text)
         return pa.array(texts, pa.string())
 
-    matched = located.join(broadcast_if_small(templates, entries or 0), "host", "left")
+    if (entries or 0) <= skew.BROADCAST_ROWS:
+        matched = located.join(F.broadcast(templates), "host", "left")
+    else:
+        matched = skew.salted_lookup(located, templates, "host", F.struct("page_id", "url"))
     return matched.select("page_id", "url", extract("html", "template").alias("text"))
 
 
