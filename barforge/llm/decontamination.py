@@ -12,11 +12,14 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm.documents import in_small_batches, without_documents
+from barforge.llm.documents import in_small_batches
 from barforge.llm.texts import cut_strings, expand, offsets_of, slices, utf8
+from barforge.operators.skew import broadcast_if_small
+from barforge.runtime import materialize_counted
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
@@ -42,16 +45,8 @@ def find_contamination(
     each. Null and empty texts have no words and match nothing. Repeated rows of either table count once, a null
     ``doc_id`` is an id like any other, and a null ``item_id`` is reported as the empty string.
     """
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
-    blocks = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
-    found = [
-        _search_block(texts, items.where((block == number) & (F.col("text") != "")).distinct().toArrow(), window)
-        for number in range(blocks)
-    ]
     return (
-        reduce(DataFrame.unionByName, found)
+        _search_blocks(docs, _share_blocks(benchmark, block_bytes), window)
         .groupBy("doc_id", "text_hash", "n_words")
         .agg(
             F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches"),
@@ -61,9 +56,22 @@ def find_contamination(
     )
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents without a match. Rows that share a ``doc_id`` go or stay together."""
-    return without_documents(docs, find_contamination(docs, benchmark, window).where("n_hit > 0"))
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows whose own text has no match, whatever ``doc_id`` they have or share.
+
+    The first block of the benchmark filters the rows where they are read, however many go. Only what further
+    blocks find is joined back.
+    """
+    first, *others = _share_blocks(benchmark, block_bytes)
+    clean = in_small_batches(docs).where(~_has_match(first, window))
+    if not others:
+        return clean
+    found = _search_blocks(docs, others, window).where("longest_match > 0")
+    hit, count = materialize_counted(found.select("doc_id", "text_hash"))
+    is_hit = clean["doc_id"].eqNullSafe(hit["doc_id"]) & (F.xxhash64(clean["text"]) == hit["text_hash"])
+    return clean.join(broadcast_if_small(hit, count), is_hit, "left_anti")
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -150,11 +158,34 @@ class _Shard:
         return (keys - keys % size)[which] + self.order[slots]
 
 
-def _search_block(texts: DataFrame, block: pa.Table, window: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(block)
+def _share_blocks(benchmark: DataFrame, block_bytes: int) -> list[Broadcast]:
+    """The distinct items as broadcast tables of about ``block_bytes``; an empty benchmark is one empty block."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+    count = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    tables = (items.where((block == number) & (F.col("text") != "")).distinct().toArrow() for number in range(count))
+    return list(map(benchmark.sparkSession.sparkContext.broadcast, tables))
+
+
+def _has_match(block: Broadcast, window: int) -> Column:
+    @F.arrow_udf("boolean")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        items = _Items(block.value, window)
+        for texts in batches:
+            longest = [_Shard(part, items.vocabulary).search(items)[-1] for part in slices(texts, SHARD_BYTES)]
+            yield pa.array(np.concatenate(longest) > 0)
+
+    return search("text")
+
+
+def _search_blocks(docs: DataFrame, blocks: list[Broadcast], window: int) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
+    return reduce(DataFrame.unionByName, [_search_block(texts, block, window) for block in blocks])
+
 
+def _search_block(texts: DataFrame, block: Broadcast, window: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = _Items(shared.value, window)
+        items = _Items(block.value, window)
         for batch in batches:
             shards = (_Shard(part, items.vocabulary) for part in slices(batch["text"], SHARD_BYTES))
             found = zip(*[_matches(shard, items) for shard in shards])

@@ -2,6 +2,7 @@
 
 import duckdb
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,6 +52,15 @@ def test_matches_are_located_and_do_not_cross_texts(spark):
     assert sorted(remove_contaminated(docs, benchmark, window=3).collect()) == [(1, "a b"), (2, "c d")]
 
 
+@pytest.mark.parametrize("block_bytes", [8, 1000])
+def test_each_row_goes_by_its_own_text_and_one_block_needs_no_join(spark, block_bytes):
+    benchmark = spark.createDataFrame([(name, f"{name} {name}") for name in "abcdef"], ITEMS)
+    docs = documents(spark, [*[f"x {name} {name}" for name in "abcdef"], "a b", None], [1, 2, 3, 4, 5, None, 1, None])
+    clean = remove_contaminated(docs.selectExpr("*", "0 AS text_hash"), benchmark, block_bytes=block_bytes)
+    assert sorted(clean.collect(), key=str) == [(1, "a b", 0), (None, None, 0)]
+    assert ("Join" in clean._jdf.queryExecution().optimizedPlan().toString()) == (block_bytes == 8)
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([("q", "a b")], ITEMS)
     assert find_contamination(documents(spark, []), benchmark).count() == 0
