@@ -38,7 +38,6 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 _MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 _MENU_LINK_SHARE = 0.8
-_MIN_BODY_SHARE = 0.3
 # The digest under which every page counts itself.
 _WHOLE_PAGE = 0
 _PAGES_PER_CHUNK = 500
@@ -148,28 +147,10 @@ class _Layout:
         needed = min_share_in_article if self.marked else 0.0
         recurring = (subtree for subtree in self.page.subtrees if template.get(subtree.digest, -1.0) >= needed)
         kept = self.kept & ~self._runs_of(recurring)
-        if not self.has_article:
-            kept &= self._under_headline(kept)
         # The spaces around a block stay when it goes, so that its neighbours do not run together.
         runs = compress(self.page.runs, (is_kept or run == " " for is_kept, run in zip(kept.tolist(), self.page.runs)))
         return " ".join("".join(runs).split())
 
-    def _under_headline(self, kept: np.ndarray) -> np.ndarray:
-        """The smallest element with the page's one headline and a fair share of its text; all runs if there is none.
-
-        That leaves out comments and adverts that nothing names as such.
-        """
-        chars = offsets_of(kept * [len(run.strip()) for run in self.page.runs])
-        left = [subtree for subtree in self.page.subtrees if chars[subtree.end] > chars[subtree.start]]
-        headlines = [one for one in left if one.tag == "h1"] or [one for one in left if one.tag == "h2"]
-        if len(headlines) != 1 or chars[headlines[0].start] > _MIN_BODY_SHARE * chars[-1]:
-            return kept
-        start, end = headlines[0].start, headlines[0].end
-        for subtree in left:
-            if subtree.start <= start and chars[subtree.end] - chars[end] >= _MIN_BODY_SHARE * chars[-1]:
-                return self._runs_of([subtree])
-        return kept
-
     def _runs_of(self, subtrees: Iterable[Subtree]) -> np.ndarray:
         covered = np.zeros(len(self.page.runs), bool)
         for subtree in subtrees:

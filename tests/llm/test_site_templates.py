@@ -48,6 +48,13 @@ def test_articles_lose_their_template_but_keep_quotes_and_copies(spark):
     assert extracted(spark, map(page, bodies)) == [" ".join(re.findall("<p>(.*?)</p>", body)) for body in bodies]
 
 
+def test_all_sections_stay_on_a_page_without_an_article_element(spark):
+    first, second = " ".join(["early"] * 40), " ".join(["later"] * 60)
+    body = f"<section><h1>T</h1><p>{first}</p></section><section><h2>More</h2><p>{second}</p></section>"
+    pages = [(f"//{tag}.example", f"<nav>no</nav><{tag}>{body}<p class=ad>no</p></{tag}>") for tag in ("main", "div")]
+    assert extracted(spark, pages) == [f"T {first} More {second}"] * 2
+
+
 def test_markup_of_all_kinds(spark):
     cases = {
         "<P>a<B>b</B> \n c<br>d &amp;lt; &#233;&nbsp;&bogus; 1 < 2": "ab c d &lt; é &bogus; 1 < 2",
@@ -57,7 +64,7 @@ def test_markup_of_all_kinds(spark):
         "<form><div class=with-sidebar><h1>Title</h1><p>text</p><p hidden>no</p></div></form>": "Title text",
         "<ul><li><a href=/>Home</a><li><a href=/x/>More</a></ul><p>See <a>this</a> text": "See this text",
         "<div>Buy</div><div><div><h1>T</h1>by Ann</div><p>The story as it goes</div><p>First!": (
-            "T by Ann The story as it goes"
+            "Buy T by Ann The story as it goes First!"
         ),
         "<div><h2>One</h2>first part</div><div><h2>Two</h2>second part</div>": "One first part Two second part",
         "<nav>a long menu</nav><div class=has-sidebar><article><h1>T</h1></article></div>": "T",
