@@ -1,4 +1,4 @@
-"""The main text of web pages, by removing what the pages of one host have in common.
+"""The main text of web pages, by removing what the pages of one host, or of a part of it, have in common.
 
 One pass hashes the element subtrees of every page, and Spark counts on how many of a host's pages each occurs.
 A second pass deletes those that recur. Counting cannot see what changes from page to page, such as adverts and
@@ -6,7 +6,8 @@ comments, or anything on a host with one page, so what the markup itself declare
 """
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -21,7 +22,7 @@ from barforge.llm.markup import INLINE, Page, Subtree
 from barforge.llm.texts import offsets_of
 from barforge.operators import skew
 from barforge.operators.matrices import chunks
-from barforge.runtime import materialize, materialize_measured
+from barforge.runtime import materialize, materialize_counted, materialize_measured
 
 # Tags, and words in a class, id or role, that mark what is not part of an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
@@ -41,6 +42,8 @@ _MENU_LINK_SHARE = 0.8
 # The digest under which every page counts itself.
 _WHOLE_PAGE = 0
 _PAGES_PER_CHUNK = 500
+_HASHED_PAGES = """page bigint, host string, section string, content bigint, is_marked boolean, has_article boolean,
+    in_text bigint, digests array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -49,11 +52,19 @@ class Recurrence:
 
     Inside an element marked as the article it takes ``min_share_in_article``, which spares passages that many
     articles quote. Pages with the same main text count once.
+
+    A host may have many frames, none of which reaches that share. So a subtree is template too in a section, the
+    first folder of the path, where it is on ``min_pages`` and ``min_share_in_section`` of the pages; inside an
+    ``article`` element that takes ``min_section_pages_in_article``. Without such an element, ``many_pages`` of the
+    host are enough whatever their share and path.
     """
 
     min_pages: int = 3
     min_share: float = 0.2
     min_share_in_article: float = 0.8
+    min_share_in_section: float = 0.8
+    min_section_pages_in_article: int = 20
+    many_pages: int = 1000
 
 
 def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
@@ -63,59 +74,78 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     An ``article`` element that is nothing but template stays, as it is a copy of others and not their frame.
     Repeated rows and null ids give a result row each.
     """
-    located = in_small_batches(pages).select("page_id", "url", _host(F.col("url")).alias("host"), "html")
-    # A host's list holds no more than the subtrees of its average page, divided by the least share.
-    templates = site_templates(located, recurrence).groupBy("host")
-    templates = templates.agg(F.map_from_entries(F.collect_list(F.struct("digest", "share"))).alias("template"))
+    located = (
+        in_small_batches(pages)
+        .select("page_id", "url", _host(F.col("url")).alias("host"), _section(F.col("url")).alias("section"), "html")
+        .withColumn("page", F.xxhash64("host", "section", "html"))
+    )
+    templates = site_templates(located, recurrence).groupBy("page").agg(F.collect_set("digest").alias("template"))
     templates, (entries,) = materialize_measured(templates, F.sum(F.size("template")))
 
     @F.arrow_udf("string")
-    def extract(htmls: pa.Array, shares: pa.Array) -> pa.Array:
+    def extract(htmls: pa.Array, digests: pa.Array) -> pa.Array:
         texts = []
-        for html, template in zip(htmls, shares):
+        for html, template in zip(htmls, digests):
             layout = _Layout(Page(html.as_py() or ""))
-            text = layout.text(dict(template.as_py() or ()), recurrence.min_share_in_article)
-            texts.append(layout.text({}) if layout.has_article and not text else text)
+            text = layout.text(set(template.as_py() or ()))
+            texts.append(layout.text() if layout.has_article and not text else text)
         return pa.array(texts, pa.string())
 
     if (entries or 0) <= skew.BROADCAST_ROWS:
-        matched = located.join(F.broadcast(templates), "host", "left")
+        matched = located.join(F.broadcast(templates), "page", "left")
     else:
-        matched = skew.salted_lookup(located, templates, "host", F.struct("page_id", "url"))
+        matched = skew.salted_lookup(located, templates, "page", F.struct("page_id", "url"))
     return matched.select("page_id", "url", extract("html", "template").alias("text"))
 
 
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """From ``host`` and ``html``: the ``digest`` of each recurring subtree, and the ``share`` of pages that have it."""
-
-    def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, _PAGES_PER_CHUNK):
-            contents, digests, counts = [], [], []
-            for page in map(Page, batch["html"].to_pylist()):
-                found = {_WHOLE_PAGE, *[subtree.digest for subtree in page.subtrees if subtree.tag not in INLINE]}
-                contents.append(xxh3_64_intdigest(_Layout(page).text({}).encode()) >> 1)
-                digests += found
-                counts.append(len(found))
-            digests = pa.ListArray.from_arrays(offsets_of(np.array(counts)), pa.array(digests, pa.int64()))
-            yield pa.record_batch({"host": batch["host"], "content": contents, "digests": digests})
-
-    counts = materialize(
-        pages.select("host", "html")
-        .dropna()
-        .mapInArrow(hash_subtrees, "host string, content bigint, digests array<bigint>")
-        .select("host", "content", F.explode("digests").alias("digest"))
-        .groupBy("host", "digest")
-        .agg(F.count_distinct("content").alias("pages"))
-        .where("pages > 1")
+    """From ``host``, ``section`` and ``html``: the ``digest`` of each subtree to delete from each ``page``."""
+    hashed = pages.select("page", "host", "section", "html").dropna().mapInArrow(_hash_subtrees, _HASHED_PAGES)
+    found = materialize(hashed).select("*", F.posexplode("digests").alias("place", "digest")).drop("digests")
+    repeated = _with_page_counts(found, ["host"], "host")
+    counted = _with_page_counts(repeated, ["host", "section"], "section", how="left")
+
+    host_pages, section_pages, has_article = map(F.col, ("host_pages", "section_pages", "has_article"))
+    host_share = F.when(F.col("is_marked"), recurrence.min_share_in_article).otherwise(0.0)
+    section_least = F.when(has_article, recurrence.min_section_pages_in_article).otherwise(recurrence.min_pages)
+    frames_host = (host_pages >= F.least(F.lit(recurrence.min_pages), "host_total")) & (
+        host_pages / F.col("host_total") >= F.greatest(host_share, F.lit(recurrence.min_share))
     )
-    is_total = F.col("digest") == _WHOLE_PAGE
-    return (
-        counts.where(~is_total)
-        .join(counts.where(is_total).select("host", F.col("pages").alias("all_pages")), "host")
-        .where(F.col("pages") >= F.least(F.lit(recurrence.min_pages), "all_pages"))
-        .select("host", "digest", (F.col("pages") / F.col("all_pages")).alias("share"))
-        .where(F.col("share") >= recurrence.min_share)
+    frames_section = (section_pages >= section_least) & (
+        section_pages / F.col("section_total") >= recurrence.min_share_in_section
     )
+    is_template = frames_host | frames_section | (~has_article & (host_pages >= recurrence.many_pages))
+    return counted.where(F.col("place") < F.col("in_text")).where(is_template).select("page", "digest")
+
+
+def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's ``digests``. The first ``in_text`` of them hold text that the markup alone does not rule out."""
+    for batch in chunks(batches, _PAGES_PER_CHUNK):
+        columns, digests, counts = defaultdict(list), [], []
+        for page in map(Page, batch["html"].to_pylist()):
+            layout = _Layout(page)
+            kept_before = offsets_of(layout.kept).tolist()
+            blocks = [subtree for subtree in page.subtrees if subtree.tag not in INLINE]
+            in_text = {block.digest for block in blocks if kept_before[block.end] > kept_before[block.start]}
+            found = {_WHOLE_PAGE, *[block.digest for block in blocks]}
+            columns["content"].append(xxh3_64_intdigest(layout.text().encode()) >> 1)
+            columns["is_marked"].append(bool(layout.marked))
+            columns["has_article"].append(layout.has_article)
+            columns["in_text"].append(len(in_text))
+            digests += [*in_text, *(found - in_text)]
+            counts.append(len(found))
+        digests = pa.ListArray.from_arrays(offsets_of(np.array(counts)), pa.array(digests, pa.int64()))
+        keys = {name: batch[name] for name in ("page", "host", "section")}
+        yield pa.record_batch({**keys, **columns, "digests": digests})
+
+
+def _with_page_counts(found: DataFrame, group: list[str], name: str, how: str = "inner") -> DataFrame:
+    """Join, where a subtree is on several of its group's pages, their number and that of all the group's pages."""
+    pages = F.count_distinct("content").alias(f"{name}_pages")
+    counts, size = materialize_counted(found.groupBy(*group, "digest").agg(pages).where(f"{name}_pages > 1"))
+    totals = counts.where(F.col("digest") == _WHOLE_PAGE).select(*group, F.col(f"{name}_pages").alias(f"{name}_total"))
+    shares = materialize(counts.join(skew.broadcast_if_small(totals, size), group))
+    return found.join(skew.broadcast_if_small(shares, size), [*group, "digest"], how)
 
 
 class _Layout:
@@ -142,11 +172,9 @@ class _Layout:
         else:
             self.kept &= ~self._runs_of(filter(_is_menu, page.subtrees))
 
-    def text(self, template: Mapping[int, float], min_share_in_article: float = 1.0) -> str:
-        """The article without the subtrees of a template, which gives each digest's share of the host's pages."""
-        needed = min_share_in_article if self.marked else 0.0
-        recurring = (subtree for subtree in self.page.subtrees if template.get(subtree.digest, -1.0) >= needed)
-        kept = self.kept & ~self._runs_of(recurring)
+    def text(self, template: Container[int] = ()) -> str:
+        """The article without the subtrees whose digests are in ``template``."""
+        kept = self.kept & ~self._runs_of(subtree for subtree in self.page.subtrees if subtree.digest in template)
         # The spaces around a block stay when it goes, so that its neighbours do not run together.
         runs = compress(self.page.runs, (is_kept or run == " " for is_kept, run in zip(kept.tolist(), self.page.runs)))
         return " ".join("".join(runs).split())
@@ -183,3 +211,8 @@ def _is_menu(subtree: Subtree) -> bool:
 
 def _host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#\s]+)", 1)), F.lit(""))
+
+
+def _section(url: Column) -> Column:
+    """The first folder of the path; empty for a page that lies in none."""
+    return F.regexp_extract(url, r"^[^/]*//[^/?#]*/([^/?#]+)/", 1)

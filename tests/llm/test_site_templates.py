@@ -48,6 +48,31 @@ def test_articles_lose_their_template_but_keep_quotes_and_copies(spark):
     assert extracted(spark, map(page, bodies)) == [" ".join(re.findall("<p>(.*?)</p>", body)) for body in bodies]
 
 
+def test_each_section_of_a_host_loses_its_own_frame(spark, monkeypatch):
+    def page(tag, number):
+        part = number % 8
+        return f"https://{tag}.example/part{part}/{number}", f"<{tag}><p>Frame {part}<p>Story {number}</{tag}>"
+
+    cases = [(tag, number) for tag, count in (("div", 32), ("main", 32), ("article", 160)) for number in range(count)]
+    pages, expected = [page(*case) for case in cases], [f"Story {number}" for _, number in cases]
+    assert extracted(spark, pages) == expected
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    assert extracted(spark, pages) == expected
+
+
+def test_frames_on_many_pages_go_whatever_their_share_and_path(spark):
+    pages = [(f"https://a.example/?id={n}", f"<div>Frame {n % 6}</div><p>Story {n}") for n in range(6000)]
+    pages.append(("https://a.example/quoting", "<article><div>Frame 0</div><p>is quoted</article>"))
+    assert extracted(spark, pages) == [*[f"Story {n}" for n in range(6000)], "Frame 0 is quoted"]
+
+
+def test_small_sections_keep_quotes_and_versions_of_an_article(spark):
+    pages = [(f"https://a.example/news/{n}", f"<p>Story {n}") for n in range(30)]
+    pages += [(f"https://a.example/blog/{n}", f"<p>Post {n}" + "<p>A quote" * (n < 3)) for n in range(6)]
+    pages += [(f"https://a.example/essay/{n}", f"<article><p>The essay<p>Version {n}</article>") for n in range(4)]
+    assert extracted(spark, pages) == [" ".join(re.sub("<[^>]*>", " ", html).split()) for _, html in pages]
+
+
 def test_all_sections_stay_on_a_page_without_an_article_element(spark):
     first, second = " ".join(["early"] * 40), " ".join(["later"] * 60)
     body = f"<section><h1>T</h1><p>{first}</p></section><section><h2>More</h2><p>{second}</p></section>"
