@@ -8,6 +8,7 @@ by a 64-bit hash, and count once per text; that a term occurs again is a term of
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ _DROPOUT = 0.15
 _SIGNIFICANT = 11.0
 # There are far more pairs than terms, so a pair has to show more.
 _SIGNIFICANT_PAIR = 14.0
+# So many of the most common terms are tried in pairs with all others even if they tell nothing alone.
 _PAIRED_TERMS = 512
 
 
@@ -56,7 +58,8 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
     At most ``max_examples`` are used, drawn by a hash of their id. Spark counts their terms and keeps
-    ``max_terms``, so the fit itself works on one bit per example and term. Null ids and labels teach nothing.
+    ``max_terms``, and beyond those every term that is tied to the label alone or in a pair. The fit itself works
+    on one bit per example and term. Null ids and labels teach nothing.
     Equal texts count once, with the label that most have; a tie is toxic. Without examples all scores are low.
     """
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
@@ -76,17 +79,20 @@ def fit_toxicity(
     distinct = hashed.groupBy("key").agg(F.min("row").alias("row"), majority).orderBy("key").limit(max_examples)
     chosen, (count, toxic) = materialize_measured(distinct.drop("key"), F.count("*"), F.count_if("toxic"))
     examples = hashed.drop("toxic").join(F.broadcast(chosen), "row")
-    terms = _choose_terms(examples, (toxic + 1) / (count + 2), max_terms)
-
-    @F.arrow_udf("binary")
-    def as_bits(hashes: pa.Array) -> pa.Array:
-        rows = pc.list_parent_indices(hashes).to_numpy()
-        present = _presence(terms.index, len(hashes), rows, hashes.flatten().to_numpy())
-        return pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
-
-    table = examples.select("key", "toxic", as_bits("terms").alias("bits")).toArrow().sort_by("key")
-    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(count, -(-len(terms) // 8))
-    return _descend(terms, bits, table["toxic"].to_numpy(), rank, seed)
+    counts = _count_terms(examples, (toxic + 1) / (count + 2))
+    terms = _choose_terms(counts, counts.limit(0), max_terms)
+    _, bits, is_toxic = _as_bits(examples, terms.index)
+    model = _descend(terms, bits, is_toxic, rank, seed)
+
+    # Further pairs are sought in what this first model gets wrong.
+    parts = np.array_split(bits, count // _BATCH_ROWS + 1)
+    scores = np.concatenate([model.probabilities(np.unpackbits(part, axis=1, count=len(terms))) for part in parts])
+    anchors = counts.where(F.col("association") > _SIGNIFICANT).union(_highest(counts, "texts", _PAIRED_TERMS))
+    terms = _choose_terms(counts, _paired_terms(examples, _by_term(anchors).index, scores), max_terms)
+    if not terms["paired"].any():
+        return model
+    _, bits, is_toxic = _as_bits(examples, terms.index)
+    return _descend(terms, bits, is_toxic, rank, seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -136,29 +142,111 @@ def _presence(terms: pd.Index, row_count: int, rows: np.ndarray, hashes: np.ndar
     return present
 
 
-def _choose_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pd.DataFrame:
-    """The number of ``texts`` and the ``association`` with the label, indexed by term.
+def _as_bits(examples: DataFrame, terms: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each example's ``row``, its packed bits that say which of the terms it has, and its label."""
+
+    @F.arrow_udf("binary")
+    def pack(hashes: pa.Array) -> pa.Array:
+        rows = pc.list_parent_indices(hashes).to_numpy()
+        present = _presence(terms, len(hashes), rows, hashes.flatten().to_numpy())
+        return pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
+
+    table = examples.select("key", "row", "toxic", pack("terms").alias("bits")).toArrow().sort_by("key")
+    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(len(table), -(-len(terms) // 8))
+    return table["row"].to_numpy(), bits, table["toxic"].to_numpy()
 
-    Half are the terms most tied to the label. Half are the most common, which may matter only in pairs.
-    """
+
+def _count_terms(examples: DataFrame, toxic_share: float) -> DataFrame:
+    """Each recurring ``term`` with its number of ``texts`` and its ``association`` with the label."""
 
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (F.col("texts") * share))).otherwise(0.0)
 
     association = surprise(F.col("toxic"), toxic_share) + surprise(F.col("texts") - F.col("toxic"), 1 - toxic_share)
-    counts = materialize(
+    return materialize(
         examples.select("toxic", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic"))
         .where("texts > 1")
         .select("term", "texts", association.alias("association"))
     )
-    telling, common = (counts.orderBy(F.desc(by), "term").limit(max_terms // 2) for by in ("association", "texts"))
-    return telling.union(common).toArrow().to_pandas().groupby("term").first()
+
+
+def _highest(counts: DataFrame, by: str, number: int) -> DataFrame:
+    return counts.orderBy(F.desc(by), "term").limit(number)
+
+
+def _by_term(counts: DataFrame) -> pd.DataFrame:
+    return counts.toArrow().to_pandas().groupby("term").max()
+
+
+def _choose_terms(counts: DataFrame, paired: DataFrame, max_terms: int) -> pd.DataFrame:
+    """The counts of the model's terms and whether each is ``paired``, indexed by term.
+
+    Half of ``max_terms`` are the terms most tied to the label, and half the most common. Significant and paired
+    terms are all kept, however many they are.
+    """
+    telling, common = (_highest(counts, by, max_terms // 2) for by in ("association", "texts"))
+    single = telling.union(common).union(counts.where(F.col("association") > _SIGNIFICANT))
+    in_pairs = counts.join(paired, "term", "left_semi")
+    return _by_term(single.withColumn("paired", F.lit(False)).union(in_pairs.withColumn("paired", F.lit(True))))
+
+
+def _paired_terms(examples: DataFrame, anchors: pd.Index, scores: np.ndarray) -> DataFrame:
+    """Each ``term`` of a pair, of an anchor and any other term, in which either tells among the texts of the other.
+
+    The labels of the pair's texts must also depart from their ``scores``, as needless factors spoil the fit.
+    A term meets all anchors at once through the list of its examples, so no row is made for a pair.
+    """
+    example_rows, bits, is_toxic = _as_bits(examples, anchors)
+    errors = np.stack([is_toxic - scores, scores * (1 - scores)])
+
+    def tally(places: np.ndarray) -> np.ndarray:
+        """How many of these examples have each anchor: a row for the harmless ones and a row for the toxic."""
+        groups = places[~is_toxic[places]], places[is_toxic[places]]
+        return np.stack([np.unpackbits(bits[group], axis=1, count=len(anchors)).sum(0, np.int32) for group in groups])
+
+    def is_unexplained(places: np.ndarray, anchor: int) -> bool:
+        has_anchor = (bits[places, anchor // 8] & (128 >> anchor % 8)) > 0
+        effect, variance = errors[:, places[has_anchor]].sum(axis=1)
+        return effect**2 / (2 * variance + 1) > _SIGNIFICANT_PAIR
+
+    @F.arrow_udf("array<bigint>")
+    def partners(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, by_anchor = pd.Index(example_rows), tally(np.arange(len(bits)))
+        for lists in batches:
+            found = []
+            for rows in lists:
+                places = known.get_indexer(rows.values.to_numpy())
+                together, by_term = tally(places), np.bincount(is_toxic[places], minlength=2)[:, None]
+                evidence = np.minimum(_contrast(together, by_anchor), _contrast(together, by_term))
+                telling = np.flatnonzero(evidence > _SIGNIFICANT_PAIR).tolist()
+                found.append([anchors[anchor] for anchor in telling if is_unexplained(places, anchor)])
+            yield pa.array(found, pa.list_(pa.int64()))
+
+    # A text adds at most log 2 to the evidence, and texts that share one label add nothing.
+    may_tell = (F.size("rows") > _SIGNIFICANT_PAIR / log(2)) & F.col("toxic").between(1, F.size("rows") - 1)
+    pairs = (
+        examples.select("row", "toxic", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.collect_list("row").alias("rows"), F.count_if("toxic").alias("toxic"))
+        .where(may_tell)
+        .select("term", F.explode(partners("rows")).alias("anchor"))
+    )
+    return materialize(pairs.select(F.explode(F.array("term", "anchor")).alias("term")).distinct())
+
+
+def _contrast(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio that some texts have another toxic share than the rest, from a row of counts a label."""
+
+    def likelihood(counts: np.ndarray) -> np.ndarray:
+        return (counts * np.log(np.maximum(counts, 1) / np.maximum(counts.sum(axis=0), 1))).sum(axis=0)
+
+    return likelihood(part) + likelihood(whole - part) - likelihood(whole)
 
 
 def _interacting(terms: pd.DataFrame, bits: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Which terms get factors: those tied to the label alone, and common ones that are tied to it as a pair.
+    """Which terms get factors: those tied to the label alone, the paired, and common ones that act as a pair.
 
     With factors on all terms the model would learn its examples by heart before it found any real pair.
     """
@@ -171,7 +259,7 @@ def _interacting(terms: pd.DataFrame, bits: np.ndarray, is_toxic: np.ndarray) ->
         effects += centred.T @ weighted
         variances += centred.T**2 @ weighted**2
     np.fill_diagonal(effects, 0)
-    interacts = terms["association"].to_numpy() > _SIGNIFICANT
+    interacts = (terms["association"].to_numpy() > _SIGNIFICANT) | terms["paired"].to_numpy()
     interacts[common] |= (effects**2 / (2 * variances + 1) > _SIGNIFICANT_PAIR).any(axis=1)
     return interacts
 

@@ -62,6 +62,23 @@ def test_pairs_of_terms_are_learnt_where_no_single_term_tells(spark):
     assert np.mean([(scores[number] > 0.5) == toxic for number, toxic in labels[2000:]]) > 0.97
 
 
+def test_a_rare_neutral_term_is_learnt_beside_a_telling_one(spark):
+    # Made-up words: the insult is only offensive beside a group. The rare group is in 1% of the texts, which are
+    # toxic as often as all others, and 600 fillers are more common than it.
+    draw, texts, labels = random.Random(0), [], []
+    for number in range(16_000):
+        is_rare = number % 100 == 0
+        group = "rare" if is_rare else draw.choice(["usual", ""])
+        insult = "jerk" if (number % 400 == 0 if is_rare else draw.random() < 0.5) else ""
+        texts.append(" ".join([insult, *[f"f{draw.randrange(600)}" for _ in range(20)], group]))
+        labels.append((number, int(bool(insult and group))))
+    docs, labels = documents(spark, texts), spark.createDataFrame(labels, LABELS)
+    unseen = documents(spark, ["jerk f1 f2 rare", "jerk f1 f2 usual", "f1 f2 rare", "jerk f1 f2"])
+    for model in fit_toxicity(docs, labels), fit_toxicity(docs, labels, max_terms=64):
+        scores = by_id(score_toxicity(unseen, model), "score")
+        assert [scores[number] > 0.5 for number in range(4)] == [True, True, False, False], scores
+
+
 def test_odd_rows_get_a_toxicity_score(spark, corpus_dir):
     scores = by_id(queries.toxicity_scores(spark, corpus_dir), "score")
     assert all(0 <= score <= 1 for score in scores.values())
