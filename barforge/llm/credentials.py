@@ -2,7 +2,8 @@
 
 Some strings are reported wherever they occur. Others, such as a random-looking token, a short password or a
 host name, are too common for that. They are weak candidates, and are reported only if an interval join finds a
-complementary part close by in the same scope: a block of one text between blank lines.
+complementary part close by in the same scope: a block of one text between blank lines. Other parts do not add to
+the distance, so a long session token does not separate the key before it from the identifier after it.
 """
 
 from functools import reduce
@@ -11,7 +12,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm.spans import REDACTED, Detector, add_spans, detect, let, redact, running, span
+from barforge.llm.spans import REDACTED, Detector, add_spans, detect, let, redact, running, span, uncovered_before
 from barforge.runtime import materialize
 
 REACH_CHARS = 300
@@ -90,14 +91,14 @@ def _is_suspect(text: Column) -> Column:
 def _with_spans(docs: DataFrame, carried: Column, reach: int) -> DataFrame:
     text = F.col("text")
     found = detect(text, (*STRONG, *_WEAK, _SCOPE_END))
-    parts = F.when(_is_suspect(text), let(found, _with_scopes)).otherwise(F.array())
+    parts = F.when(_is_suspect(text), let(let(found, _with_scopes), _with_places)).otherwise(F.array())
     row = F.monotonically_increasing_id()
     scanned = materialize(docs.select(row.alias("row"), carried.alias("carried"), parts.alias("parts")))
 
     confirmed = _confirmed(scanned.select("row", F.inline("parts")), reach)
     linked = confirmed.groupBy("row").agg(F.collect_set(span(*map(F.col, ("start", "end", "kind")))).alias("linked"))
     strong = F.filter("parts", lambda part: part["kind"].isin([detector.kind for detector in STRONG]))
-    strong = F.transform(strong, lambda part: part.dropFields("scope"))
+    strong = F.transform(strong, lambda part: part.dropFields("scope", "place"))
     return scanned.join(linked, "row", "left").select("carried", add_spans(strong, F.col("linked")).alias("spans"))
 
 
@@ -108,22 +109,31 @@ def _with_scopes(found: Column) -> Column:
     return F.filter(scoped, lambda part: part["kind"] != _SCOPE_END.kind)
 
 
-def _confirmed(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that have a complement nearby. Parts meet in stretches of the text, each of which holds few."""
+def _with_places(parts: Column) -> Column:
+    """The sorted parts with ``place``, the number of characters before each that belong to no part."""
+    return F.zip_with(parts, uncovered_before(parts), lambda part, place: part.withField("place", place))
+
 
-    def stretches(margin: int) -> Column:
-        first, last = F.col("start") - margin, F.col("end") + margin
-        return F.explode(F.sequence(F.floor(first / (reach + 1)), F.floor(last / (reach + 1))))
+def _confirmed(parts: DataFrame, reach: int) -> DataFrame:
+    """The weak parts that have a complement nearby, in their own stretch of the text or in one beside it.
 
-    weak = parts.where(F.col("kind").isin(list(_COMPLEMENTS))).withColumn("stretch", stretches(reach)).alias("weak")
-    other = parts.withColumn("stretch", stretches(0)).alias("other")
+    A stretch may hold any number of parts, but if one is within reach, so is the first or the last of its kind.
+    """
+    stretch, position = F.floor(F.col("place") / (reach + 1)), F.struct("place", "end")
+    around = F.explode(F.sequence(stretch - 1, stretch + 1))
+    weak = parts.where(F.col("kind").isin(list(_COMPLEMENTS))).withColumn("stretch", around).alias("weak")
+    other = (
+        parts.groupBy("row", "scope", stretch.alias("stretch"), "kind")
+        .agg(F.array(F.min(position), F.max(position)).alias("outermost"))
+        .select("row", "scope", "stretch", "kind", F.inline("outermost"))
+        .alias("other")
+    )
     complements = [
         (F.col("weak.kind") == kind) & F.col("other.kind").isin(*kinds) for kind, kinds in _COMPLEMENTS.items()
     ]
     conditions = [
         *[F.col(f"weak.{key}") == F.col(f"other.{key}") for key in ("row", "scope", "stretch")],
-        F.col("other.start") <= F.col("weak.end") + reach,
-        F.col("weak.start") <= F.col("other.end") + reach,
+        F.abs(F.col("weak.place") - F.col("other.place")) <= reach,
         # Parts that end together are two readings of one value, such as a client id that looks like a token.
         F.col("weak.end") != F.col("other.end"),
         reduce(or_, complements),

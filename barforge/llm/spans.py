@@ -106,6 +106,15 @@ def add_spans(base: Column, added: Column) -> Column:
     return F.when(added.isNull(), base).otherwise(F.sort_array(merged["span"]))
 
 
+def uncovered_before(spans: Column) -> Column:
+    """For each of the sorted spans, how many characters before it lie in no span."""
+
+    def gaps(reach: Column) -> Column:
+        return F.transform(spans, lambda one, place: F.greatest(one["start"] - _or_zero(reach, place - 1), F.lit(0)))
+
+    return running(let(_reach(spans), gaps), add)
+
+
 def redact(text: Column, spans: Column, placeholder: str = REDACTED) -> Column:
     """The text with one ``placeholder`` for each of the sorted spans, or for each run of overlapping ones."""
 

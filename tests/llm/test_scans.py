@@ -114,6 +114,23 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
     assert found_values(find_secrets(documents(spark, cases)), list(cases)) == list(cases.values())
 
 
+def test_parts_in_between_do_not_use_up_the_reach(spark):
+    # The key, the session token and the access identifier are made up for the test.
+    key, session, access = TOKEN + "MadeUp", TOKEN * 30, "ASIA" + "MADEUP00" * 2
+    cases = {
+        f"SecretAccessKey: {key}\nSessionToken: {session}\nId {access}": (
+            "SecretAccessKey: [REDACTED]\nSession[REDACTED]\nId [REDACTED]"
+        ),
+        f"{access} {session} {session} {key}": " ".join(["[REDACTED]"] * 4),
+        f"{key}{' ' * 150}{session}{' ' * 150}{access}": (" " * 150).join(["[REDACTED]"] * 3),
+        f"{key}{' ' * 151}{session}{' ' * 150}{access}": f"{key}{' ' * 151}[REDACTED]{' ' * 150}[REDACTED]",
+        f"{key}\n\n{session} {access}": f"{key}\n\n[REDACTED] [REDACTED]",
+    }
+    docs = documents(spark, cases)
+    assert ("linked_token", key) in found_values(find_secrets(docs), list(cases))[0]
+    assert [row.text for row in redact_secrets(docs).orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_redaction_replaces_secrets_and_nothing_else(spark):
     cases = {
         f'🙂 token = "{"ab12" * 10}" é {ACCESS} {TOKEN}': '🙂 [REDACTED]" é [REDACTED] [REDACTED]',
