@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from barforge.llm import queries
-from barforge.llm.packing import OpenSequences, assemble_sequences, pack_documents
+from barforge.llm.packing import OpenSequences, assemble_sequences, cut_pieces, pack_documents
 from barforge.llm.token_counts import count_tokens, uncased_words
 from barforge.llm.tokenizing import Encoder, TokenizerFile
 from tests.comparing import assert_same_rows, input_records, records
@@ -138,3 +138,18 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
             gaps.append(30)
         assert offset == 30 - gaps[sequence]
         gaps[sequence] -= length
+
+
+def test_tasks_of_one_worker_share_an_encoder(spark):
+    load_encoder = TokenizerFile.read(queries.PACKING_TOKENIZER).share(spark)
+    assert load_encoder() is load_encoder()
+
+
+@pytest.mark.parametrize("end_id, width", [(65_535, 2), (65_536, 4)])
+def test_ids_travel_in_16_bits_where_they_fit_and_arrive_in_32(spark, end_id, width):
+    tokenizer, texts = TokenizerFile.read(queries.PACKING_TOKENIZER), ["Some words.", None, "Été 語"]
+    docs = documents(spark, texts)
+    pieces = records(cut_pieces(docs, tokenizer, end_id, 64, compact=True))
+    assert {len(piece["ids"]) / piece["length"] for piece in pieces} == {width}
+    expected = [np.array([*ids, end_id], "<u4").tobytes() for ids in library_ids(queries.PACKING_TOKENIZER, texts)]
+    assert by_id(pack_documents(docs, tokenizer, end_id), "ids") == dict(enumerate(expected))
