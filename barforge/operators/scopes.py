@@ -6,6 +6,7 @@ of ``symbol``, ``start_date`` and ``end_date``, both ends included.
 Joining bars to windows on the symbol alone would compare every bar of a much-requested symbol with every
 one of its windows. Windows are therefore cut into *pieces*: one row per calendar ``month``, with the covered
 days as the bits of ``days``. Pieces join to bars by equality, and overlaps resolve by bit arithmetic.
+Spark's estimate of their size overlooks that one request makes many of them, so it is told not to broadcast them.
 """
 
 from collections.abc import Sequence
@@ -116,7 +117,7 @@ def inside(bars: DataFrame, pieces: DataFrame, also_on: Sequence[str] = ()) -> D
     """Each bar once per piece that covers it and agrees in ``also_on``, with that piece's other columns."""
     return (
         bars.withColumn("month", month_start(F.col("trade_date")))
-        .join(pieces, ["symbol", "month", *also_on])
+        .join(pieces.hint("merge"), ["symbol", "month", *also_on])
         .where(_covers_trade_date())
         .drop("month", "days")
     )

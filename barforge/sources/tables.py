@@ -170,7 +170,9 @@ class StoredTable:
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of those with the same key. A key must stay in its partition."""
         rows = self._conform(rows)
-        self.rewrite(rows, lambda stored: stored.join(rows, list(self.key), "left_anti").unionByName(rows))
+        # Keys compress so well that Spark would take millions of them for few enough to broadcast.
+        keys = rows.select(*self.key).hint("merge")
+        self.rewrite(rows, lambda stored: stored.join(keys, list(self.key), "left_anti").unionByName(rows))
 
     def append(self, rows: DataFrame, built_from: int | None = None) -> None:
         """Add rows. Stored files are rewritten only to merge a partition that many appends have splintered."""
