@@ -47,3 +47,8 @@ def test_an_upsert_does_not_broadcast_its_keys(spark, warehouse, moved):
     warehouse.raw.upsert(frame(spark, "raw_bars", [bar("A", 2, 20.0)]))
     assert moved("BroadcastExchange") == []
     assert closes_of(warehouse.raw.read()) == {("A", 1): 10.0, ("A", 2): 20.0}
+
+
+def test_counting_scopes_broadcasts_no_windows(spark, data_dir):
+    plan = plan_of(QUERIES["count_scope"](spark, data_dir))
+    assert not [names for names in moved_columns(plan, "BroadcastExchange") if "symbol" in names]
