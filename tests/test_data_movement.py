@@ -52,3 +52,8 @@ def test_an_upsert_does_not_broadcast_its_keys(spark, warehouse, moved):
 def test_counting_scopes_broadcasts_no_windows(spark, data_dir):
     plan = plan_of(QUERIES["count_scope"](spark, data_dir))
     assert not [names for names in moved_columns(plan, "BroadcastExchange") if "symbol" in names]
+
+
+def test_auditing_scopes_broadcasts_no_windows(spark, data_dir, moved):
+    QUERIES["audit_run_scopes"](spark, data_dir)
+    assert not [names for names in moved("BroadcastExchange") if "month" in names]
