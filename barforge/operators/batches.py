@@ -9,27 +9,38 @@ from pyspark.sql import functions as F
 
 from barforge.functions.rows import or_zero
 from barforge.operators.normalize import keyed_deliveries
+from barforge.operators.skew import BROADCAST_ROWS
+from barforge.runtime import materialize_counted
 from barforge.schemas import KEY, MEASURES
 
 BATCH = ["run_id", "symbol"]
 
 
-def batch_bars(windows: DataFrame, vendor_bars: DataFrame) -> DataFrame:
+def narrowed_to_runs(vendor_bars: DataFrame, runs: DataFrame) -> DataFrame:
+    """Drop the deliveries of other runs ahead of any shuffle, unless a bitmap of the ids is too large to broadcast."""
+    word = F.shiftright("run_id", 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("run_id").bitwiseAND(63).cast("int"))
+    bitmap, words = materialize_counted(runs.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    if words > BROADCAST_ROWS:
+        return vendor_bars
+    is_listed = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return vendor_bars.join(F.broadcast(bitmap), is_listed, "left_semi")
+
+
+def batch_bars(windows: DataFrame, vendor_bars: DataFrame, buckets: int | None = None) -> DataFrame:
     """One row per batch and day, with the run's ``triggered_at`` and whether the day was ``repeated``.
 
     One aggregate drops copied rows and spots repeated days, so a batch is down to a row per calendar day
-    before it is joined.
+    before it is joined. Both share one shuffle by batch, into that many ``buckets`` if a number is given.
     """
-    days = (
-        keyed_deliveries(vendor_bars)
-        .groupBy("run_id", *KEY)
-        .agg(
-            (F.min("delivery_id") < F.max("delivery_id")).alias("repeated"),
-            *[F.min(measure).alias(measure) for measure in MEASURES],
-        )
+    deliveries = keyed_deliveries(vendor_bars).drop("fetched_at")
+    by_batch = deliveries.repartition(buckets, *BATCH) if buckets else deliveries.repartition(*BATCH)
+    days = by_batch.groupBy("run_id", *KEY).agg(
+        (F.min("delivery_id") < F.max("delivery_id")).alias("repeated"),
+        *[F.min(measure).alias(measure) for measure in MEASURES],
     )
     return (
-        days.join(windows, BATCH)
+        days.join(windows.hint("merge"), BATCH)
         .where(F.col("trade_date").between(F.col("start_date"), F.col("end_date")))
         .select("run_id", "triggered_at", *KEY, *MEASURES, "repeated")
     )

@@ -123,6 +123,18 @@ def inside(bars: DataFrame, pieces: DataFrame, also_on: Sequence[str] = ()) -> D
     )
 
 
+def inside_own(bars: DataFrame, pieces: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """The bars that a piece of the same ``owner``, which includes the symbol, covers.
+
+    Only those columns are join keys, so bars that are bucketed by them stay where they are. Each bar meets all the
+    pieces of its owner, who should have one per month at most.
+    """
+    day = F.datediff("trade_date", "month") + 1
+    covers = day.between(1, 31) & (F.col("days").bitwiseAND(day_bit(day)) != 0)
+    same_owner = [F.col(f"bar.{name}") == F.col(f"piece.{name}") for name in owner]
+    return bars.alias("bar").join(pieces.alias("piece").hint("merge"), [*same_owner, covers], "left_semi")
+
+
 def outside(bars: DataFrame, pieces: DataFrame) -> DataFrame:
     """The bars that no piece covers."""
     covered = merged_pieces(pieces).withColumnRenamed("symbol", "covered_symbol")

@@ -14,21 +14,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.functions.rows import or_zero
-from barforge.operators.batches import batch_bars, summarize_batches
+from barforge.operators.batches import BATCH, batch_bars, narrowed_to_runs, summarize_batches
 from barforge.operators.normalize import as_published, as_raw, with_provenance
 from barforge.operators.runs import RUN_ORDER, resolve_runs, run_windows
-from barforge.operators.scopes import inside, pieces_won
+from barforge.operators.scopes import inside_own, pieces_won
 from barforge.plans.replace import replace_pieces
 from barforge.plans.warehouse import Warehouse
 from barforge.quality.rules import Rule
 from barforge.quality.run_audits import assess_runs, report_assessed_runs
 from barforge.quality.suites import SCOPE_SUITE
-from barforge.runtime import materialize, materialize_counted, materialize_measured, side_by_side
+from barforge.runtime import materialize, materialize_bucketed, materialize_counted, materialize_measured, side_by_side
 
 log = logging.getLogger(__name__)
 
 # A run takes effect at its trigger, and a rerun when it is asked for.
 _EFFECT_ORDER = ("effective_at", *RUN_ORDER)
+# A job holds at most one bar per requested symbol and day, so a small one needs few buckets.
+_DAYS_PER_BUCKET = 400_000
+# More buckets than this are made only in a session with more shuffle partitions.
+_MANY_BUCKETS = 512
 
 StageRunner = Callable[[str, Callable[[], object]], object]
 
@@ -37,6 +41,7 @@ class LoadJob:
     """One attempt at those of ``load_runs`` that the warehouse has not finished.
 
     Creating the job stores these runs and their batches in the scratch space, so that all stages see the same.
+    The bars are bucketed by batch, and only those that end up in a table are shuffled again.
 
     A run counts as finished only once its last write is done, and every write is idempotent, so a job that
     stopped anywhere is completed by starting a new one. Runs may arrive in any order: one that is older than
@@ -64,18 +69,24 @@ class LoadJob:
         if rerun_at:
             self._loaded_at, effective_at = F.lit(rerun_at), _after_finished_runs(warehouse, rerun_at)
             is_due = F.col("last_status").isin("load_failed", "audit_failed")
-        self.runs, (first_id, last_id, oldest) = materialize_measured(
+        self.runs, (first_id, last_id, oldest, requested_days) = materialize_measured(
             _unpublished(warehouse, resolve_runs(load_runs)).where(is_due).drop("last_status"),
             F.min("run_id"),
             F.max("run_id"),
             F.unix_micros(F.min(effective_at)),
+            or_zero(F.sum(F.size("symbols").cast("bigint") * (F.abs(F.datediff("end_date", "start_date")) + 1))),
         )
         self.has_work = first_id is not None
         # Both filters reach the file scans, so a day's runs do not pay for the whole history of the logs.
         deliveries = vendor_bars.where(F.col("run_id").between(F.lit(first_id), F.lit(last_id)))
+        if rerun_at:
+            # Failed runs lie scattered over the whole range of ids.
+            deliveries = narrowed_to_runs(deliveries, self.runs)
         self._not_older = F.col("effective_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
         self.windows = run_windows(self.runs).withColumn("effective_at", effective_at)
-        self.bars = materialize(batch_bars(self.windows, deliveries))
+        tasks = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = min(max(tasks, _MANY_BUCKETS), 1 + requested_days // _DAYS_PER_BUCKET)
+        self.bars = materialize_bucketed(batch_bars(self.windows, deliveries, buckets), buckets, BATCH)
         # Each run's status and failed rules as far as they are known; the audit completes them.
         self.outcomes = self.runs.withColumn("failed_rules", F.lit(None).cast("string"))
         self._approved: DataFrame | None = None
@@ -139,7 +150,7 @@ class LoadJob:
         return materialize(pieces.drop("effective_at", "triggered_at"))
 
     def _bars_in(self, pieces: DataFrame) -> DataFrame:
-        return inside(self.bars, pieces, also_on=["run_id"])
+        return inside_own(self.bars, pieces, BATCH)
 
 
 def published_windows(warehouse: Warehouse) -> DataFrame:

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from barforge.plans.load import LoadJob
 from barforge.registry import named_queries
-from tests.builders import bar, closes_of, frame
+from tests.builders import bar, closes_of, delivery, frame, run
 
 QUERIES = named_queries()
 
@@ -57,3 +58,23 @@ def test_counting_scopes_broadcasts_no_windows(spark, data_dir):
 def test_auditing_scopes_broadcasts_no_windows(spark, data_dir, moved):
     QUERIES["audit_run_scopes"](spark, data_dir)
     assert not [names for names in moved("BroadcastExchange") if "month" in names]
+
+
+def load(spark, warehouse, run_id, first, last, days):
+    deliveries = frame(spark, "vendor_bars", [delivery(number, run_id, "A", number) for number in days])
+    LoadJob(warehouse, frame(spark, "load_runs", [run(run_id, ["A"], first, last)]), deliveries).run()
+
+
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, -1)
+    yield
+    spark.conf.unset(setting)
+
+
+def test_batches_are_shuffled_again_only_into_their_tables(spark, warehouse, moved, no_automatic_broadcasts):
+    load(spark, warehouse, 1, 31, 97, [30, 31, 32, 96, 98])
+    assert len([names for names in moved("Exchange") if "close_price" in names]) == 2
+    assert set(closes_of(warehouse.published.read())) == {("A", 31), ("A", 32), ("A", 96)}
+    assert not spark.catalog.listTables(pattern="scratch_*")

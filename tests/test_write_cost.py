@@ -1,5 +1,6 @@
 """A replacement rewrites the partitions that change, whatever its window spans."""
 
+from barforge.operators.batches import narrowed_to_runs
 from barforge.operators.scopes import Scope
 from barforge.plans.load import LoadJob
 from barforge.plans.replace import publish_scope
@@ -29,3 +30,10 @@ def test_long_windows_rewrite_only_the_buckets_that_lose_or_gain_a_bar(spark, tm
     assert closes_of(warehouse.published.read()) == expected
     publish_scope(warehouse, Scope(day(-3000), day(99), ["UNKNOWN"]))
     assert warehouse.published.current().number == 1
+
+
+def test_deliveries_are_narrowed_to_exactly_the_given_runs(spark):
+    wanted, others = [-65, -1, 0, 63, 64, 1 << 40], [-64, 1, 31, 127, None]
+    deliveries = frame(spark, "run_id bigint", [(run_id,) for run_id in wanted + others])
+    runs = frame(spark, "run_id bigint", [(run_id,) for run_id in wanted])
+    assert sorted(row.run_id for row in narrowed_to_runs(deliveries, runs).collect()) == wanted
