@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 
 from barforge.functions.dates import month_start
 from barforge.functions.rows import or_zero
+from barforge.operators.skew import BROADCAST_ROWS
+from barforge.runtime import materialize_measured
+
+# So many months in a symbol's map take about as much memory as one narrow row in a broadcast.
+_MONTHS_PER_ROW = 10
 
 
 @dataclass(frozen=True)
@@ -118,7 +123,7 @@ def inside(bars: DataFrame, pieces: DataFrame, also_on: Sequence[str] = ()) -> D
     return (
         bars.withColumn("month", month_start(F.col("trade_date")))
         .join(pieces.hint("merge"), ["symbol", "month", *also_on])
-        .where(_covers_trade_date())
+        .where(_covers_trade_date(F.col("days")))
         .drop("month", "days")
     )
 
@@ -136,10 +141,29 @@ def inside_own(bars: DataFrame, pieces: DataFrame, owner: Sequence[str]) -> Data
 
 
 def outside(bars: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The bars that no piece covers."""
-    covered = merged_pieces(pieces).withColumnRenamed("symbol", "covered_symbol")
-    same_month = (F.col("symbol") == F.col("covered_symbol")) & (month_start(F.col("trade_date")) == F.col("month"))
-    return bars.join(covered, same_month & _covers_trade_date(), "left_anti")
+    """The bars that no piece covers.
+
+    The pieces are gathered into a row per symbol and counted. While they are few, the bars are not shuffled.
+    """
+    months = F.map_from_entries(F.collect_list(F.struct("month", "days"))).alias("covered_days")
+    by_symbol = merged_pieces(pieces).groupBy(F.col("symbol").alias("covered_symbol")).agg(months)
+    covered, (symbols, entries) = materialize_measured(by_symbol, F.count("*"), or_zero(F.sum(F.size("covered_days"))))
+    is_small = max(symbols, entries // _MONTHS_PER_ROW) <= BROADCAST_ROWS
+    days = F.try_element_at("covered_days", month_start(F.col("trade_date")))
+    is_covered = (F.col("symbol") == F.col("covered_symbol")) & _covers_trade_date(days)
+    return bars.join(covered.hint("broadcast" if is_small else "merge"), is_covered, "left_anti")
+
+
+def occupied_pieces(bars: DataFrame, pieces: DataFrame) -> DataFrame:
+    """One piece per symbol and month, with those days of ``pieces`` that have a bar."""
+    held = bars.groupBy("symbol", month_start(F.col("trade_date")).alias("month")).agg(
+        F.bit_or(day_bit(F.dayofmonth("trade_date"))).alias("held_days")
+    )
+    return (
+        held.join(merged_pieces(pieces).hint("merge"), ["symbol", "month"])
+        .select("symbol", "month", F.col("days").bitwiseAND(F.col("held_days")).alias("days"))
+        .where(F.col("days") != 0)
+    )
 
 
 def merged_pieces(pieces: DataFrame) -> DataFrame:
@@ -157,5 +181,5 @@ def day_bit(day_of_month: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), day_of_month)
 
 
-def _covers_trade_date() -> Column:
-    return F.col("days").bitwiseAND(day_bit(F.dayofmonth("trade_date"))) != 0
+def _covers_trade_date(days: Column) -> Column:
+    return days.bitwiseAND(day_bit(F.dayofmonth("trade_date"))) != 0

@@ -16,9 +16,9 @@ from barforge.operators.scopes import (
     Scope,
     deciding_pieces,
     inside,
-    merged_pieces,
     month_pieces,
     months_touched,
+    occupied_pieces,
     outside,
 )
 from barforge.plans.warehouse import Warehouse
@@ -32,8 +32,9 @@ log = logging.getLogger(__name__)
 
 def replace_pieces(table: StoredTable, pieces: DataFrame, rows: DataFrame) -> None:
     """Put ``rows`` in place of the stored bars that the pieces cover."""
-    lost = inside(table.read(touched=months_touched(pieces)).select(*KEY), merged_pieces(pieces))
-    table.rewrite(lost.unionByName(rows.select(*KEY)), lambda stored: outside(stored, pieces).unionByName(rows))
+    lost = occupied_pieces(table.read(touched=months_touched(pieces)), pieces)
+    touched = months_touched(lost).unionByName(rows.select(*KEY))
+    table.rewrite(touched, lambda stored: outside(stored, lost).unionByName(rows))
 
 
 def replace_scope(table: StoredTable, scope: Scope, rows: DataFrame) -> None:

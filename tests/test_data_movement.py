@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from barforge.operators import scopes
 from barforge.plans.load import LoadJob
 from barforge.registry import named_queries
 from tests.builders import bar, closes_of, delivery, frame, run
@@ -78,3 +79,17 @@ def test_batches_are_shuffled_again_only_into_their_tables(spark, warehouse, mov
     assert len([names for names in moved("Exchange") if "close_price" in names]) == 2
     assert set(closes_of(warehouse.published.read())) == {("A", 31), ("A", 32), ("A", 96)}
     assert not spark.catalog.listTables(pattern="scratch_*")
+
+
+@pytest.mark.parametrize("bound, broadcasts", [(1, 2), (0, 0)])
+def test_replaced_days_are_broadcast_only_while_few(
+    spark, warehouse, moved, no_automatic_broadcasts, monkeypatch, bound, broadcasts
+):
+    monkeypatch.setattr(scopes, "BROADCAST_ROWS", bound)
+    stored = [bar("A", 1), bar("A", 31), bar("A", 40), bar("A", 70), bar("B", 31)]
+    warehouse.raw.overwrite(frame(spark, "raw_bars", stored))
+    warehouse.published.overwrite(frame(spark, "published_bars", stored))
+    load(spark, warehouse, 1, 2, 69, [3])
+    assert moved("BroadcastExchange") == [{"covered_symbol", "covered_days"}] * broadcasts
+    for table in (warehouse.raw, warehouse.published):
+        assert closes_of(table.read()) == {("A", 1): 10.0, ("A", 3): 20.0, ("A", 70): 10.0, ("B", 31): 10.0}
