@@ -93,3 +93,8 @@ def test_replaced_days_are_broadcast_only_while_few(
     assert moved("BroadcastExchange") == [{"covered_symbol", "covered_days"}] * broadcasts
     for table in (warehouse.raw, warehouse.published):
         assert closes_of(table.read()) == {("A", 1): 10.0, ("A", 3): 20.0, ("A", 70): 10.0, ("B", 31): 10.0}
+
+
+def test_publishing_runs_broadcasts_no_windows(spark, data_dir, moved):
+    QUERIES["publish_symbol_windows"](spark, data_dir)
+    assert not [names for names in moved("BroadcastExchange") if "month" in names]
