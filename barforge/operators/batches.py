@@ -50,6 +50,6 @@ def summarize_batches(windows: DataFrame, bars: DataFrame) -> DataFrame:
     """Every window with its batch's ``loaded_rows`` and ``refused`` flag, also if nothing was delivered."""
     refused = F.bool_or("repeated")
     delivered = bars.groupBy(*BATCH).agg(F.when(~refused, F.count("*")).alias("loaded_rows"), refused.alias("refused"))
-    return windows.join(delivered, BATCH, "left").withColumns(
+    return windows.join(delivered.hint("merge"), BATCH, "left").withColumns(
         {"loaded_rows": or_zero("loaded_rows"), "refused": F.coalesce("refused", F.lit(False))}
     )

@@ -2,6 +2,7 @@
 
 The result is that of carrying out the runs one after another, but there is no loop over runs. Each day of
 each symbol belongs to the last run that covers it, so every table is written once for all runs together.
+Runs and their logs compress too well for Spark to judge them by file size, so joins to them are merge joins.
 """
 
 import logging
@@ -193,7 +194,7 @@ def _unpublished(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
     history = warehouse.run_log.read().groupBy("run_id")
     last = history.agg(F.max("pass_no").alias("pass_no"), F.max_by("status", "pass_no").alias("last_status"))
     return (
-        runs.join(last, "run_id", "left")
+        runs.join(last.hint("merge"), "run_id", "left")
         .where(~F.col("last_status").eqNullSafe("published"))
         .withColumn("pass_no", or_zero("pass_no") + 1)
     )
@@ -206,4 +207,4 @@ def _after_finished_runs(warehouse: Warehouse, clock: datetime) -> Column:
 
 
 def _of_passed_runs(windows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    return windows.join(outcomes.where(_has_passed()), list(RUN_ORDER), "left_semi")
+    return windows.join(outcomes.where(_has_passed()).hint("merge"), list(RUN_ORDER), "left_semi")

@@ -87,7 +87,7 @@ def assess_runs(runs: DataFrame, bars: DataFrame, rules: Sequence[Rule] = SCOPE_
     tallies = audit.add_up(audit.tally(rows, BATCH), ["run_id"], loaded, F.count("*").alias("delivered_symbols"))
     loaded_rows = or_zero("loaded_rows")
     return (
-        runs.join(tallies, "run_id", "left")
+        runs.join(tallies.hint("merge"), "run_id", "left")
         .withColumn("failed_rules", audit.failed_rules())
         .withColumn("status", first_label(problems, otherwise="published"))
         .withColumns(

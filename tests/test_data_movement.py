@@ -98,3 +98,10 @@ def test_replaced_days_are_broadcast_only_while_few(
 def test_publishing_runs_broadcasts_no_windows(spark, data_dir, moved):
     QUERIES["publish_symbol_windows"](spark, data_dir)
     assert not [names for names in moved("BroadcastExchange") if "month" in names]
+
+
+def test_successive_loads_broadcast_only_the_counted_days_they_replace(spark, warehouse, moved):
+    load(spark, warehouse, 2, 1, 2, [1, 2])
+    load(spark, warehouse, 1, 2, 3, [3])
+    assert {name for names in moved("BroadcastExchange") for name in names} <= {"covered_symbol", "covered_days"}
+    assert set(closes_of(warehouse.published.read())) == {("A", 1), ("A", 2), ("A", 3)}
