@@ -34,7 +34,7 @@ def replace_pieces(table: StoredTable, pieces: DataFrame, rows: DataFrame) -> No
     """Put ``rows`` in place of the stored bars that the pieces cover."""
     lost = occupied_pieces(table.read(touched=months_touched(pieces)), pieces)
     touched = months_touched(lost).unionByName(rows.select(*KEY))
-    table.rewrite(touched, lambda stored: outside(stored, lost).unionByName(rows))
+    table.rewrite(touched, lambda stored: outside(stored, lost), added=rows)
 
 
 def replace_scope(table: StoredTable, scope: Scope, rows: DataFrame) -> None:

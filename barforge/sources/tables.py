@@ -22,6 +22,9 @@ from barforge.functions.dates import month_start, utc_date
 from barforge.sources.constraints import enforce_constraints
 from barforge.sources.filesystem import create_text, exists, list_names, read_text
 
+# Partitions that hold so many files each are merged when they are next rewritten.
+_SPLINTERED_FILES = 8
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -154,18 +157,30 @@ class StoredTable:
         self._write(rows, self.current(), kept={}, built_from=built_from)
 
     def rewrite(
-        self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], built_from: int | None = None
+        self,
+        touched: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        built_from: int | None = None,
+        added: DataFrame | None = None,
     ) -> None:
         """Replace the partitions that ``touched`` falls in by ``change`` of their rows; others are not read.
 
         ``change`` must pass on rows of other partitions unaltered, as the first write hands it all of them.
+        If it only filters, pass the new rows as ``added``: those that stay are then copied without a shuffle,
+        unless their files have become so many that they need merging.
         """
         version = self.current()
-        if not version.number:
-            self._write(change(self._read(version)), version, kept={}, built_from=built_from)
-        elif partitions := self._partitions_of(touched):
-            kept = {name: folders for name, folders in version.folders.items() if name not in partitions}
-            self._write(change(self._read(version, partitions)), version, kept, built_from)
+        partitions = self._partitions_of(touched) if version.number else None
+        if version.number and not partitions:
+            return
+        kept = {name: folders for name, folders in version.folders.items() if name not in partitions}
+        stored = self._read(version, partitions)
+        if added is None:
+            self._write(change(stored), version, kept, built_from)
+        elif partitions and len(stored.inputFiles()) < _SPLINTERED_FILES * len(partitions):
+            self._write(added, version, kept, built_from, copied=change(stored))
+        else:
+            self._write(change(stored).unionByName(added), version, kept, built_from)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of those with the same key. A key must stay in its partition."""
@@ -229,14 +244,23 @@ class StoredTable:
         return {name.partition("=")[2]: f"{write}/{name}" for name in list_names(self.spark, self.path(write))}
 
     def _write(
-        self, rows: DataFrame, base: Version, kept: Mapping[str, Sequence[str]], built_from: int | None = None
+        self,
+        rows: DataFrame,
+        base: Version,
+        kept: Mapping[str, Sequence[str]],
+        built_from: int | None = None,
+        copied: DataFrame | None = None,
     ) -> None:
         number, partition = base.number + 1, self.partitioning.name
         target = f"data/{number:08d}-{uuid.uuid4().hex[:8]}"
         rows = self._conform(rows).withColumn(partition, self.partitioning.value())
         if self.partitioning is not UNPARTITIONED:
             # Unlike repartition, rebalancing spreads a large partition over as many tasks as it needs.
-            rows = rows.hint("rebalance", partition).sortWithinPartitions(partition, *self.key)
+            rows = rows.hint("rebalance", partition)
+        if copied is not None:
+            rows = rows.unionByName(self._conform(copied).withColumn(partition, self.partitioning.value()))
+        if self.partitioning is not UNPARTITIONED:
+            rows = rows.sortWithinPartitions(partition, *self.key)
         rows.write.partitionBy(partition).parquet(self.path(target))
 
         written = self._folders_in(target)

@@ -105,3 +105,18 @@ def test_successive_loads_broadcast_only_the_counted_days_they_replace(spark, wa
     load(spark, warehouse, 1, 2, 3, [3])
     assert {name for names in moved("BroadcastExchange") for name in names} <= {"covered_symbol", "covered_days"}
     assert set(closes_of(warehouse.published.read())) == {("A", 1), ("A", 2), ("A", 3)}
+
+
+def test_rows_that_stay_are_copied_without_a_shuffle_until_their_files_need_merging(spark, warehouse, moved):
+    table, file_counts = warehouse.raw, []
+    table.overwrite(frame(spark, "raw_bars", [bar("A", 1), bar("B", 1)]))
+    moved("Exchange")
+    table.rewrite(table.read(), lambda stored: stored.where("symbol = 'A'"), added=table.empty())
+    assert moved("Exchange") == []
+
+    for number in range(2, 10):
+        rows = frame(spark, "raw_bars", [bar("A", number)])
+        table.rewrite(rows, lambda stored: stored, added=rows)
+        file_counts.append(len(table.read().inputFiles()))
+    assert max(file_counts) <= 8
+    assert set(closes_of(table.read())) == {("A", number) for number in range(1, 10)}
