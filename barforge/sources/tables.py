@@ -261,7 +261,7 @@ class StoredTable:
             rows = rows.unionByName(self._conform(copied).withColumn(partition, self.partitioning.value()))
         if self.partitioning is not UNPARTITIONED:
             rows = rows.sortWithinPartitions(partition, *self.key)
-        rows.write.partitionBy(partition).parquet(self.path(target))
+        rows.write.partitionBy(partition).parquet(self.path(target), compression="zstd")
 
         written = self._folders_in(target)
         folders = {**kept, **{name: [*kept.get(name, ()), folder] for name, folder in written.items()}}

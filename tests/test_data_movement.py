@@ -120,3 +120,9 @@ def test_rows_that_stay_are_copied_without_a_shuffle_until_their_files_need_merg
         file_counts.append(len(table.read().inputFiles()))
     assert max(file_counts) <= 8
     assert set(closes_of(table.read())) == {("A", number) for number in range(1, 10)}
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, warehouse):
+    warehouse.raw.overwrite(frame(spark, "raw_bars", [bar("A", 1)]))
+    (name,) = warehouse.raw.read().inputFiles()
+    assert name.endswith(".zstd.parquet")
