@@ -125,7 +125,7 @@ class RunRecorder:
         has_built = (F.col("stage") == STAGES[-1]) & (F.col("event_type") == "success")
         last, last_complete = earlier.agg(or_zero(F.max(attempt)), or_zero(F.max(F.when(has_built, attempt)))).first()
         since = earlier.where((attempt > last_complete) & F.lit(last > last_complete))
-        return last + 1, self._published.join(since, "run_id", "left_semi")
+        return last + 1, self._published.join(since.select("run_id").distinct().hint("merge"), "run_id", "left_semi")
 
     def _events_at(self, moment: _Moment) -> DataFrame:
         attempt, carried_over = self._history

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from barforge.monitoring.run_events import RunRecorder
 from barforge.operators import scopes
-from barforge.plans.load import LoadJob
+from barforge.plans.load import LoadJob, published_runs
 from barforge.registry import named_queries
 from tests.builders import bar, closes_of, delivery, frame, run
 
@@ -126,3 +127,14 @@ def test_stored_tables_are_compressed_with_zstd(spark, warehouse):
     warehouse.raw.overwrite(frame(spark, "raw_bars", [bar("A", 1)]))
     (name,) = warehouse.raw.read().inputFiles()
     assert name.endswith(".zstd.parquet")
+
+
+def test_lineage_carries_runs_over_without_broadcasting_their_events(spark, warehouse, moved):
+    load(spark, warehouse, 1, 1, 1, [1])
+    moved("BroadcastExchange")
+    runs = published_runs(warehouse)
+    for stage, own_runs in {"publish": lambda: runs, "build_models": warehouse.run_log.empty}.items():
+        with RunRecorder(warehouse.run_events, own_runs, runs) as recorder, recorder.stage(stage):
+            pass
+    assert moved("BroadcastExchange") == []
+    assert warehouse.run_events.read().where("stage = 'build_models' AND run_id = 1").count() == 2
