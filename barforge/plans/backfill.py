@@ -19,17 +19,15 @@ def run_backfills(warehouse: Warehouse, load_runs: DataFrame, vendor_bars: DataF
     job.run()
     windows = published_windows(warehouse).join(job.runs, "run_id", "left_semi")
     pieces = materialize(deciding_pieces(windows, RUN_ORDER))
-    # Only covered bars can have changed. Both sides get the same run, so comparing it changes nothing.
-    changes = diff_bars(
-        inside(before, pieces),
-        inside(warehouse.published.read(), pieces),
-        compared=(*MEASURES, "run_id"),
-        kinds=("inserted", "deleted", "updated"),
-    )
-    return changes.select(
+    # Only the covered months can have changed, and this filter reaches the file scans.
+    first, last = pieces.agg(F.min("month").cast("string"), F.last_day(F.max("month")).cast("string")).first()
+    in_reach = F.col("trade_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    after = warehouse.published.read()
+    changes = diff_bars(before.where(in_reach), after.where(in_reach), MEASURES, ("inserted", "deleted", "updated"))
+    return inside(changes, pieces).select(
         *KEY,
         "change_type",
         F.col("old.close_price").alias("old_close"),
         F.col("new.close_price").alias("new_close"),
-        F.coalesce("new.run_id", "old.run_id").alias("run_id"),
+        "run_id",
     )

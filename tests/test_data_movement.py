@@ -138,3 +138,8 @@ def test_lineage_carries_runs_over_without_broadcasting_their_events(spark, ware
             pass
     assert moved("BroadcastExchange") == []
     assert warehouse.run_events.read().where("stage = 'build_models' AND run_id = 1").count() == 2
+
+
+def test_a_backfill_shuffles_bars_only_to_compare_them(spark, data_dir, no_automatic_broadcasts):
+    shuffled = moved_columns(plan_of(QUERIES["backfill_corrections"](spark, data_dir)), "Exchange")
+    assert len([names for names in shuffled if "trade_date" in names and "change_type" not in names]) == 2
