@@ -4,10 +4,15 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barforge.functions.dates import month_start
+from barforge.functions.rows import or_zero
+from barforge.operators.scopes import day_bit
+from barforge.schemas import KEY
+
 _EXAMPLES_IN_ERROR = 5
 
 
@@ -17,12 +22,11 @@ class ConstraintError(ValueError):
 
 def constraint_violations(rows: DataFrame, schema: StructType, key: Sequence[str]) -> DataFrame:
     """One row per offending key, with its number of ``occurrences`` and whether one ``lacks_value``."""
-    nulls = [F.col(column.name).isNull() for column in schema if not column.nullable]
     return (
         rows.groupBy(*key)
         .agg(
             F.count("*").alias("occurrences"),
-            F.bool_or(reduce(operator.or_, nulls, F.lit(False))).alias("lacks_value"),
+            F.bool_or(_lacks_value(schema)).alias("lacks_value"),
         )
         .where((F.col("occurrences") > 1) | F.col("lacks_value"))
     )
@@ -30,6 +34,19 @@ def constraint_violations(rows: DataFrame, schema: StructType, key: Sequence[str
 
 def enforce_constraints(rows: DataFrame, schema: StructType, key: Sequence[str]) -> None:
     """Raise ``ConstraintError``, with a few examples, if any row breaks a constraint."""
+    if tuple(key) == KEY and _faulty_months(rows, schema).isEmpty():
+        return
     examples = constraint_violations(rows, schema, key).orderBy(*key).take(_EXAMPLES_IN_ERROR)
     if examples:
         raise ConstraintError(f"Repeated keys or missing values, such as {[row.asDict() for row in examples]}")
+
+
+def _faulty_months(bars: DataFrame, schema: StructType) -> DataFrame:
+    """The months of a symbol that lack a value or have more bars than days. Only these sums are shuffled, no keys."""
+    days = or_zero(F.bit_count(F.bit_or(day_bit(F.dayofmonth("trade_date")))))
+    is_faulty = (F.count("*") > days) | F.bool_or(_lacks_value(schema))
+    return bars.groupBy("symbol", month_start(F.col("trade_date"))).agg(is_faulty.alias("is_faulty")).where("is_faulty")
+
+
+def _lacks_value(schema: StructType) -> Column:
+    return reduce(operator.or_, [F.col(column.name).isNull() for column in schema if not column.nullable], F.lit(False))

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrameWriter
 
 from barforge.monitoring.run_events import RunRecorder
 from barforge.operators import scopes
+from barforge.operators.batches import batch_bars
+from barforge.operators.runs import resolve_runs, run_windows
 from barforge.plans.load import LoadJob, published_runs
 from barforge.registry import named_queries
+from barforge.sources import constraints
+from barforge.sources.inputs import read_inputs
 from tests.builders import bar, closes_of, delivery, frame, run
 
 QUERIES = named_queries()
@@ -143,3 +147,16 @@ def test_lineage_carries_runs_over_without_broadcasting_their_events(spark, ware
 def test_a_backfill_shuffles_bars_only_to_compare_them(spark, data_dir, no_automatic_broadcasts):
     shuffled = moved_columns(plan_of(QUERIES["backfill_corrections"](spark, data_dir)), "Exchange")
     assert len([names for names in shuffled if "trade_date" in names and "change_type" not in names]) == 2
+
+
+def test_deliveries_are_shuffled_once_to_be_merged_and_matched_to_their_runs(spark, data_dir, no_automatic_broadcasts):
+    load_runs, vendor_bars = read_inputs(spark, data_dir, "load_runs", "vendor_bars")
+    for buckets in (None, 3):
+        plan = plan_of(batch_bars(run_windows(resolve_runs(load_runs)), vendor_bars, buckets))
+        assert len([names for names in moved_columns(plan, "Exchange") if "close_price" in names]) == 1
+
+
+def test_sound_bars_pass_their_constraints_without_being_grouped_by_key(spark, warehouse, monkeypatch):
+    monkeypatch.delattr(constraints, "constraint_violations")
+    warehouse.raw.overwrite(frame(spark, "raw_bars", [bar("A", number) for number in range(1, 33)]))
+    assert warehouse.raw.read().count() == 32
