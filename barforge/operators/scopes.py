@@ -9,7 +9,7 @@ days as the bits of ``days``. Pieces join to bars by equality, and overlaps reso
 Spark's estimate of their size overlooks that one request makes many of them, so it is told not to broadcast them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -72,6 +72,12 @@ def whole_scope(bars: DataFrame) -> Scope | None:
     return Scope(found.first_date, found.last_date) if found.first_date else None
 
 
+def clipped(windows: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
+    """Windows cut to a range of days since 1970, which None leaves open. Those outside it come out reversed."""
+    first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in (first_day, last_day))
+    return windows.withColumns({"start_date": F.greatest("start_date", first), "end_date": F.least("end_date", last)})
+
+
 def month_pieces(windows: DataFrame) -> DataFrame:
     """Cut windows into pieces, keeping their other columns. A reversed window covers nothing."""
     start, end, month = F.col("start_date"), F.col("end_date"), F.col("month")
@@ -154,6 +160,40 @@ def outside(bars: DataFrame, pieces: DataFrame) -> DataFrame:
     return bars.join(covered.hint("broadcast" if is_small else "merge"), is_covered, "left_anti")
 
 
+def marked_months(bars: DataFrame, marks: Mapping[str, Column]) -> DataFrame:
+    """One row per symbol and month with, under each name in ``marks``, the days on which a bar meets that condition.
+
+    A day stands for one bar only if the month does not say ``repeats_day``.
+    """
+    day = day_bit(F.dayofmonth("trade_date"))
+    return (
+        bars.dropna(subset=["symbol", "trade_date"])
+        .groupBy("symbol", month_start(F.col("trade_date")).alias("month"))
+        .agg(
+            (F.count("*") > F.bit_count(F.bit_or(day))).alias("repeats_day"),
+            *[F.bit_or(F.when(condition, day)).alias(name) for name, condition in marks.items()],
+        )
+    )
+
+
+def count_marked_days(months: DataFrame, pieces: DataFrame, marks: Sequence[str]) -> DataFrame:
+    """The pieces that fall in ``marked_months``, each with how many days of every mark it covers."""
+    counts = {name: F.bit_count(F.col(name).bitwiseAND(F.col("days"))).cast("bigint") for name in marks}
+    # A merge join holds a key's rows of its right side, so the pieces of a much-requested month belong on the left.
+    return (
+        pieces.join(months.select("symbol", "month", *marks).hint("merge"), ["symbol", "month"])
+        .withColumns(counts)
+        .drop("month", "days")
+    )
+
+
+def in_months(bars: DataFrame, months: DataFrame, month_count: int) -> DataFrame:
+    """The bars whose ``symbol`` and ``month`` are listed. While those are few, the bars are not shuffled."""
+    listed = months.select(F.col("symbol").alias("listed_symbol"), F.col("month").alias("listed_month"))
+    same_month = [F.col("symbol") == F.col("listed_symbol"), month_start(F.col("trade_date")) == F.col("listed_month")]
+    return bars.join(listed.hint("broadcast" if month_count <= BROADCAST_ROWS else "merge"), same_month, "left_semi")
+
+
 def occupied_pieces(bars: DataFrame, pieces: DataFrame) -> DataFrame:
     """One piece per symbol and month, with those days of ``pieces`` that have a bar."""
     held = bars.groupBy("symbol", month_start(F.col("trade_date")).alias("month")).agg(

@@ -71,6 +71,14 @@ class Audit:
                 counts = counts.unionByName(repeated.select(*by, offenders), allowMissingColumns=True)
         return counts
 
+    def marks(self) -> dict[str, Column]:
+        """For each count of a tally, whether a row that repeats no key adds one to it."""
+        offences = {
+            self._counters[rule.name]: rule.offends(self.schema) if isinstance(rule, RowRule) else F.lit(False)
+            for rule in self._counting
+        }
+        return {"row_count": F.lit(True), **offences}
+
     def add_up(self, tallies: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
         """Sum tallies per group, computing the aggregates in ``more`` along with them."""
         counters = ["row_count", *self._counters.values()]

@@ -12,10 +12,11 @@ from barforge.operators.batches import BATCH
 from barforge.operators.instruments import mark_listed
 from barforge.operators.normalize import with_provenance
 from barforge.operators.runs import run_windows, usable
-from barforge.operators.scopes import Scope, inside, month_pieces
+from barforge.operators.scopes import Scope, clipped, count_marked_days, in_months, inside, marked_months, month_pieces
 from barforge.quality.audit import Audit, audit_rows
 from barforge.quality.rules import InSet, Never, Rule
 from barforge.quality.suites import RAW_SUITE, SCOPE_SUITE, SYMBOL_IN_SET
+from barforge.runtime import materialize_measured
 from barforge.schemas import KEY, RAW
 
 OUTCOME_COLUMNS = ("run_id", "status", "failed_rules", "loaded_rows", "published_rows")
@@ -47,9 +48,19 @@ def audit_one_scope(
 
 
 def tally_stored_scopes(audit: Audit, runs: DataFrame, raw: DataFrame) -> DataFrame:
-    """Every usable run with the tally of the stored rows in its scope; a row counts for each run over it."""
-    pieces = month_pieces(run_windows(runs)).drop("triggered_at")
-    covered = inside(audit.counts(raw, KEY), pieces)
+    """Every usable run with the tally of the stored rows in its scope; a row counts for each run over it.
+
+    The bars shrink to a row per symbol and month before any shuffle, and the windows to the months that the table
+    spans. Only months that hold a key twice are tallied day by day.
+    """
+    marks, repeats_day = audit.marks(), F.col("repeats_day")
+    span = F.unix_date(F.min("month")), F.unix_date(F.last_day(F.max("month")))
+    months, (repeating, first, last) = materialize_measured(marked_months(raw, marks), F.count_if(repeats_day), *span)
+    pieces = month_pieces(clipped(run_windows(runs), first, last)).drop("triggered_at")
+    covered = count_marked_days(months.where(~repeats_day), pieces, list(marks))
+    if repeating:
+        days = audit.tally(in_months(raw, months.where(repeats_day), repeating), KEY)
+        covered = covered.unionByName(inside(days, pieces).drop("trade_date"))
     return usable(runs).join(audit.add_up(covered, ["run_id"]), "run_id", "left")
 
 
