@@ -196,13 +196,14 @@ def in_months(bars: DataFrame, months: DataFrame, month_count: int) -> DataFrame
 
 def occupied_pieces(bars: DataFrame, pieces: DataFrame) -> DataFrame:
     """One piece per symbol and month, with those days of ``pieces`` that have a bar."""
-    held = bars.groupBy("symbol", month_start(F.col("trade_date")).alias("month")).agg(
-        F.bit_or(day_bit(F.dayofmonth("trade_date"))).alias("held_days")
-    )
+    month, day = month_start(F.col("trade_date")), day_bit(F.dayofmonth("trade_date"))
+    # One aggregate over both; for a join, each task would hold an aggregate and a sort of either side.
     return (
-        held.join(merged_pieces(pieces).hint("merge"), ["symbol", "month"])
-        .select("symbol", "month", F.col("days").bitwiseAND(F.col("held_days")).alias("days"))
-        .where(F.col("days") != 0)
+        bars.select("symbol", month.alias("month"), day.alias("held_days"))
+        .unionByName(pieces.select("symbol", "month", "days"), allowMissingColumns=True)
+        .groupBy("symbol", "month")
+        .agg(F.bit_or("days").bitwiseAND(F.bit_or("held_days")).alias("days"))
+        .where(F.col("symbol").isNotNull() & (F.col("days") != 0))
     )
 
 

@@ -59,3 +59,14 @@ def test_scope_tallies_are_exact_in_months_with_and_without_repeated_keys(spark,
     )
     found = {(row.run_id, row.rule_name): (row.row_count, row.unexpected_count) for row in report.collect()}
     assert {key: found[key] for key in expected} == expected
+
+
+def test_the_days_that_a_publish_replaces_are_found_in_one_shuffle_without_sorting(spark):
+    keys = [("A", 1), ("A", 3), ("A", 31), ("A", 50), ("B", 3), (None, 3)]
+    bars = frame(spark, "published_bars", [bar(*key) for key in keys])
+    windows = [("A", day(2), day(5)), ("A", day(3), day(40)), ("C", day(1), day(9)), (None, day(1), day(9))]
+    pieces = scopes.month_pieces(frame(spark, "symbol string, start_date date, end_date date", windows))
+    occupied = scopes.occupied_pieces(bars, pieces)
+    plan = plan_of(occupied)
+    assert (len(moved_columns(plan, "Exchange")), moved_columns(plan, "Sort")) == (1, [])
+    assert occupied.collect() == [("A", day(1), 1 << 3 | 1 << 31)]
