@@ -13,6 +13,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from itertools import count
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,9 @@ class StoredTable:
     ``initial`` names existing Parquet data that the table starts from. It is only read, and the first write
     copies it in along with its own change. With ``constrained``, a write that repeats a key or leaves a
     required column null is refused. ``after_write`` is called once a write counts.
+
+    Spark sizes the tasks of a write by compressed bytes. For rows that compress too well for that, ``task_rows``
+    says about how many one task of an upsert may sort.
     """
 
     spark: SparkSession
@@ -109,6 +113,7 @@ class StoredTable:
     constrained: bool = False
     max_folders: int = 32
     after_write: Callable[["StoredTable"], object] | None = None
+    task_rows: int | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -176,7 +181,8 @@ class StoredTable:
         kept = {name: folders for name, folders in version.folders.items() if name not in partitions}
         stored = self._read(version, partitions)
         if added is None:
-            self._write(change(stored), version, kept, built_from)
+            tasks = ceil(stored.select().union(touched.select()).count() / self.task_rows) if self.task_rows else 1
+            self._write(change(stored), version, kept, built_from, least_tasks=tasks)
         elif partitions and len(stored.inputFiles()) < _SPLINTERED_FILES * len(partitions):
             self._write(added, version, kept, built_from, copied=change(stored))
         else:
@@ -250,11 +256,14 @@ class StoredTable:
         kept: Mapping[str, Sequence[str]],
         built_from: int | None = None,
         copied: DataFrame | None = None,
+        least_tasks: int = 1,
     ) -> None:
         number, partition = base.number + 1, self.partitioning.name
         target = f"data/{number:08d}-{uuid.uuid4().hex[:8]}"
         rows = self._conform(rows).withColumn(partition, self.partitioning.value())
-        if self.partitioning is not UNPARTITIONED:
+        if least_tasks > 1:
+            rows = rows.repartitionByRange(least_tasks, partition, *self.key)
+        elif self.partitioning is not UNPARTITIONED:
             # Unlike repartition, rebalancing spreads a large partition over as many tasks as it needs.
             rows = rows.hint("rebalance", partition)
         if copied is not None:
